@@ -59,9 +59,10 @@ def empty_files(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     """The zero-byte files of a folder, which Spark's file sources pass over in silence."""
     uri = Folder(spark, folder).uri
     filesystem, path = locate(uri)
+    given = filesystem.get_file_info(path)
     paths = [
-        f"{uri}/{entry.base_name}"
-        for entry in filesystem.get_file_info(FileSelector(path))
+        uri + entry.path.removeprefix(given.path)
+        for entry in ([given] if given.is_file else filesystem.get_file_info(FileSelector(path)))
         if entry.is_file and entry.size == 0 and not entry.base_name.startswith((".", "_"))
     ]
     files = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

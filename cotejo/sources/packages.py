@@ -119,7 +119,7 @@ def read_packages(
     tables: Collection[str] = DATA_TABLES,
     code_page: str = CODE_PAGE,
 ) -> Packages:
-    """The packages in a folder of archive files."""
+    """The packages in a folder of archive files, or in one such file."""
     return open_packages(read_files(spark, archive_folder, PACKAGE), tables, code_page)
 
 

@@ -21,6 +21,10 @@ from cotejo.streaming.runner import CATCH_UP, Pace, start_into
 FLAGGED = "flagged"
 UNREADABLE = "unreadable"
 
+_SCHEMAS = {
+    FLAGGED: "paquete_id bigint, id_persona bigint, reasons string",
+    UNREADABLE: "paquete_id bigint, nombre string, digest string, problem string",
+}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -31,10 +35,11 @@ def watch_archives(
 
     Senders must move an archive into the folder when it is complete, as for any file stream.
     """
-    files = pace.reader(store.spark).format("binaryFile").schema(_BINARY_FILE).load(landing)
+    spark = store.spark
+    files = pace.reader(spark).format("binaryFile").schema(_BINARY_FILE).load(landing)
 
     def to_changes(archives: DataFrame, scratch: Folder) -> dict[str, Change]:
-        empty = empty_files(store.spark, landing, PACKAGE)
+        empty = empty_files(spark, landing, PACKAGE)
         if UNREADABLE in store.datasets:
             empty = not_listed_in(empty, store.read(UNREADABLE), [PACKAGE])
         packages = open_packages(stack(archives, empty), SCREENED_TABLES).staged(scratch)
@@ -45,6 +50,8 @@ def watch_archives(
         )
         return {FLAGGED: append(flagged), UNREADABLE: append(packages.unreadable())}
 
+    if not store.datasets:
+        store.commit({name: append(spark.createDataFrame([], ddl)) for name, ddl in _SCHEMAS.items()})
     archives = from_binary_files(files, PACKAGE)
     return start_into(store, archives, to_changes, pace, compact_above=None)
 

@@ -38,7 +38,9 @@ CATCH_UP = Pace()
 
 def read_arrivals(spark: SparkSession, landing: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files that appear in ``<landing>/<table>``, with the table's declared schema."""
-    return pace.reader(spark).schema(STORED_SCHEMAS[table]).parquet(f"{landing}/{table}")
+    arrivals = Folder(spark, f"{landing}/{table}")
+    arrivals.create()
+    return pace.reader(spark).schema(STORED_SCHEMAS[table]).parquet(arrivals.uri)
 
 
 @contextmanager
