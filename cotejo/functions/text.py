@@ -76,12 +76,12 @@ def fold(text: str) -> Column:
     Null if no letter or digit is left.
     """
     plain = f"translate(upper({text}), 'ÁÉÍÓÚÜÑ', 'AEIOUUN')"
-    return F.expr(f"regexp_substr(regexp_replace({plain}, '[^A-Z0-9]+', ' '), '[^ ](.*[^ ])?')")
+    return F.expr(f"nullif(trim(regexp_replace({plain}, '[^A-Z0-9]+', ' ')), '')")
 
 
 def plate(text: str = "dominio") -> Column:
     """A licence plate reduced to its upper-case letters and digits; null if there are none."""
-    return F.expr(f"upper(regexp_substr(regexp_replace({text}, '[^A-Za-z0-9]+', ''), '.+'))")
+    return F.expr(f"nullif(upper(regexp_replace({text}, '[^A-Za-z0-9]+', '')), '')")
 
 
 def declared_name() -> Column:

@@ -6,8 +6,7 @@ typed tables, a ``manifest`` and ``load_counts``. Running a job again replaces t
 deliveries in its input and leaves the others alone.
 """
 
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +16,13 @@ from cotejo.functions.labels import each_of
 from cotejo.operators.groups import stack
 from cotejo.plans import coverage, holdings, intake, screening
 from cotejo.rules import CURRENT_LIMITS, EARLY_LIMITS, Limits
-from cotejo.sinks.scratch import materialize, scratch_folder
+from cotejo.sinks.scratch import materialize
 from cotejo.sinks.store import Store, replace_listed, scratch_store, upsert
 from cotejo.sources.packages import Packages, land_stored_archives, read_packages
 
 ARCHIVES = "archives"
 
 
-@contextmanager
-def _unpacked(
-    spark: SparkSession, archive_folder: str, tables: Collection[str] = DATA_TABLES
-) -> Iterator[Packages]:
-    with scratch_folder(spark) as staging:
-        yield read_packages(spark, archive_folder, tables).staged(staging)
-
-
 def _publish(
     output: Store,
     packages: Packages,
@@ -55,7 +46,7 @@ def typed_tables(packages: Packages) -> dict[str, DataFrame]:
 
 def evaluate(archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS) -> None:
     """The regular run: the screening, vehicle and property detail, and coverage as text."""
-    with _unpacked(output.spark, archive_folder) as packages:
+    with read_packages(output.spark, archive_folder).while_staged() as packages:
         reports = {
             "eligibility_screen": screening.screen(packages, limits),
             "multi_vehicle_owners": holdings.vehicles_over_limit(packages, limits.vehicles),
@@ -67,7 +58,7 @@ def evaluate(archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS
 
 def summarize(archive_folder: str, output: Store, limits: Limits = EARLY_LIMITS) -> None:
     """The overview run: a profile, coverage by raw sex code, and the earlier screening."""
-    with _unpacked(output.spark, archive_folder) as packages:
+    with read_packages(output.spark, archive_folder).while_staged() as packages:
         areas = materialize(coverage.by_area(packages, raw_sex=True))
         reports = {
             "profile": intake.column_profiles(packages),
@@ -83,7 +74,7 @@ def evaluate_first_records(
     archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS
 ) -> None:
     """The older run: screening by first records, both detail reports and all data tables."""
-    with _unpacked(output.spark, archive_folder) as packages:
+    with read_packages(output.spark, archive_folder).while_staged() as packages:
         reports = {
             "eligibility_screen_first_record": screening.screen_first_records(packages, limits),
             "multi_vehicle_owners_all_rows": holdings.vehicles_over_limit(
@@ -96,13 +87,13 @@ def evaluate_first_records(
 
 def dump_tables(archive_folder: str, output: Store) -> None:
     """Convert the archives into 14 typed tables that keep each row's delivery and line number."""
-    with _unpacked(output.spark, archive_folder) as packages:
+    with read_packages(output.spark, archive_folder).while_staged() as packages:
         _publish(output, packages, _load_report(packages) | typed_tables(packages))
 
 
 def quarantine(archive_folder: str, output: Store) -> None:
     """Set aside ragged lines and unreadable values, and list unreadable archives apart."""
-    with _unpacked(output.spark, archive_folder) as packages:
+    with read_packages(output.spark, archive_folder).while_staged() as packages:
         tables = {"quarantine": intake.findings(packages), "unreadable": packages.unreadable()}
         _publish(output, packages, tables)
 
@@ -110,7 +101,7 @@ def quarantine(archive_folder: str, output: Store) -> None:
 def merge_vehicle_layouts(archive_folder: str, output: Store) -> None:
     """Load vehicle files of the old and the current layout into one table, keeping ``modelo``."""
     table = "PADRON_AUTOMOTORES"
-    with _unpacked(output.spark, archive_folder, [table]) as packages:
+    with read_packages(output.spark, archive_folder, [table]).while_staged() as packages:
         vehicles = intake.read_by_header(packages, table, retired=[Field("modelo")])
         _publish(output, packages, {"vehicles": vehicles})
 

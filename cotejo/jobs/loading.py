@@ -5,9 +5,6 @@ come as rows of ``paquete_id``, ``nombre`` and ``contenido``, with ``oficina`` a
 job compares deliveries.
 """
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +27,6 @@ JOB_MONTHS = "job_months"
 JOB_MONTH = (PERSON, "cuit_empleador", "periodo_base")
 
 
-@contextmanager
-def _unpacked(archives: DataFrame, tables: Collection[str] = DATA_TABLES) -> Iterator[Packages]:
-    with scratch_folder(archives.sparkSession) as staging:
-        yield open_packages(archives, tables).staged(staging)
-
-
 def _commit_tables(store: Store, packages: Packages, index: str, listed: DataFrame, key: str) -> None:
     tables = typed_tables(packages)
     changes = {name: replace_listed(rows, [key], index) for name, rows in tables.items()}
@@ -71,7 +62,7 @@ def load_archives(archives: DataFrame, store: Store) -> None:
         archives = not_listed_in(archives, store.read(LEDGER), [PACKAGE])
         if archives.isEmpty():
             return
-    with _unpacked(archives) as packages:
+    with open_packages(archives).while_staged() as packages:
         entries = materialize(_ledger_changes(store, packages.archives()))
         loaded = packages.only(entries.where("status = 'loaded'").select(PACKAGE))
         _commit_tables(store, loaded, LEDGER, entries, PACKAGE)
@@ -90,7 +81,7 @@ def refresh_offices(archives: DataFrame, store: Store) -> None:
 
     Newer means a later cut-off, then a greater id. ``offices`` lists the current deliveries.
     """
-    with _unpacked(archives) as packages:
+    with open_packages(archives).while_staged() as packages:
         receipts = archives.selectExpr("oficina", "corte", PACKAGE, "true AS arriving")
         contenders = listed_in(receipts, packages.scopes(), [PACKAGE])
         if OFFICES in store.datasets:
@@ -108,7 +99,7 @@ def merge_identities(archives: DataFrame, store: Store) -> None:
     def newest(records: DataFrame) -> DataFrame:
         return keep_last(records, [PERSON], f"struct(corte, {PACKAGE}, -line_no)")
 
-    with _unpacked(archives, ["DATOS"]) as packages:
+    with open_packages(archives, ["DATOS"]).while_staged() as packages:
         records = with_key(packages.only(archives.select(PACKAGE, "corte")).identities, PERSON)
         records = records.select(*names(DATA_TABLES["DATOS"]), PACKAGE, "corte", "line_no")
         store.commit({IDENTITIES: store.merge(IDENTITIES, records, [PERSON], newest)})

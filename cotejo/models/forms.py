@@ -1,7 +1,7 @@
 """Models that learn from the application form."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.feature import CountVectorizer, FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from cotejo.rules import CURRENT_LIMITS, RULES, Limits
 from cotejo.sinks.scratch import materialize
 from cotejo.sources.delivery import StoredDelivery
 
-_WORD_BUCKETS = 2**15
+_WORD_BUCKETS = 2**16
 
 
 def predict_risk(delivery: StoredDelivery, limits: Limits = CURRENT_LIMITS) -> DataFrame:
@@ -82,14 +82,14 @@ def predict_activity(roster: DataFrame) -> DataFrame:
         .groupBy("qid")
         .agg(
             F.min("cod_actividad").alias("label"),
-            F.expr(f"collect_set(pmod(xxhash64(word), {8 * _WORD_BUCKETS})) AS words"),
+            F.expr(f"collect_set(string(pmod(xxhash64(word), {_WORD_BUCKETS}))) AS words"),
         )
     )
-    vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
-    forms = vectorizer.transform(forms)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_WORD_BUCKETS)
     is_target = held_out("qid") | F.col("label").isNull()
+    forms = vectorizer.fit(forms.where(~is_target)).transform(forms)
     coded = predict_label(
-        forms.where(~is_target), forms.where(is_target), NaiveBayes(smoothing=0.1), "predicted_code"
+        forms.where(~is_target), forms.where(is_target), NaiveBayes(smoothing=0.5), "predicted_code"
     )
     return coded.select("qid", "label", "predicted_code")
 

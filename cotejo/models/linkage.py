@@ -1,5 +1,6 @@
 """Linking declared identities to registered ones without the person key."""
 
+from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from cotejo.functions.labels import strict_sex_label
 from cotejo.functions.text import declared_name, fold
 from cotejo.functions.values import as_integer
 from cotejo.models.training import held_out, predict_probability
+from cotejo.operators.columns import select_once
 from cotejo.operators.groups import keep_first
 from cotejo.operators.joins import flag_listed, listed_in, not_listed_in, skew_join, with_key
 from cotejo.plans.identity import declared_document, known_birth_date
@@ -26,32 +28,66 @@ _HALVES = {
     "document": ("left(document, 4)", "right(document, 4)"),
 }
 
-# Profiles are compared if they agree on all parts of any of these. Each combines independent
-# traits, so a placeholder in one of them does not make a large block.
+# Profiles are compared if they agree on all parts of any of these.
 _BLOCKS = (
     *product(*_HALVES.values()),
     *combinations(_HALVES, 2),
     *product(("document", "tax_id"), _HALVES["name"]),
 )
 
+# A block with more registered profiles than this says little about who is who: its parts are very
+# common or placeholders. It is split further by the whole name, birth date and document.
+_CROWDED_BLOCK = 32
 
-def _profile(name: Column, birth: str, document: Column, tax_id: Column, sex: Column) -> Column:
-    def digits(number: Column) -> Column:
-        return F.when(number > 0, number)
 
-    values = (name, known_birth_date(birth), digits(document), digits(tax_id), sex)
-    return F.struct(*(value.cast("string").alias(trait) for trait, value in zip(_TRAITS, values)))
+def _profiles(
+    rows: DataFrame, side: str, kept: Sequence[str], traits: Sequence[Column]
+) -> DataFrame:
+    """The distinct ``kept`` columns and ``traits``, with a hash of the traits named ``side``."""
+    texts = {name: value.cast("string") for name, value in zip(_TRAITS, traits, strict=True)}
+    profiles = select_once(rows, *kept, **texts).distinct()
+    return materialize(profiles.withColumn(side, F.xxhash64(F.to_json(F.struct(*_TRAITS)))))
 
 
-def _blocked(rows: DataFrame, profile: str) -> DataFrame:
+def _positive(number: Column) -> Column:
+    return F.when(number > 0, number)
+
+
+def _blocked(profiles: DataFrame, side: str) -> DataFrame:
     keys = ", ".join(" || '|' || ".join(parts) for parts in _BLOCKS)
     return (
-        rows.select(profile)
-        .distinct()
-        .select(profile, f"{profile}.*")
-        .selectExpr(profile, f"posexplode(array({keys})) AS (rule, key)")
+        profiles.selectExpr(
+            side,
+            f"hash({', '.join(_HALVES)}) AS whole",
+            f"posexplode(array({keys})) AS (rule, key)",
+        )
         .where("key IS NOT NULL")
-        .selectExpr(profile, "xxhash64(rule, key) AS block")
+        .selectExpr(side, "whole", "xxhash64(rule, key) AS block")
+    )
+
+
+def _candidates(forms: DataFrame, people: DataFrame) -> DataFrame:
+    """The ``declared`` and ``registered`` profiles that share a block, with their ``features``."""
+    declared = forms.select("declared", *_TRAITS).distinct()
+    registered = people.select("registered", *_TRAITS).distinct()
+    crowded = materialize(
+        _blocked(registered, "registered").groupBy("block").count().where(f"count > {_CROWDED_BLOCK}")
+    )
+
+    def refined(profiles: DataFrame, side: str) -> DataFrame:
+        blocks = skew_join(_blocked(profiles, side), crowded, ["block"], "left")
+        return blocks.selectExpr(side, "nvl2(count, xxhash64(block, whole), block) AS block")
+
+    def traits(profiles: DataFrame, side: str, name: str) -> DataFrame:
+        return profiles.select(side, F.struct(*_TRAITS).alias(name))
+
+    return materialize(
+        skew_join(refined(declared, "declared"), refined(registered, "registered"), ["block"])
+        .drop("block")
+        .distinct()
+        .transform(skew_join, traits(declared, "declared", "form"), ["declared"])
+        .transform(skew_join, traits(registered, "registered", "record"), ["registered"])
+        .select("declared", "registered", _agreement().alias("features"))
     )
 
 
@@ -59,11 +95,11 @@ def _agreement() -> Column:
     """For each trait: equal, a slip apart or different. All three are 0 if it is missing."""
     tests = []
     for trait in _TRAITS:
-        distance = f"levenshtein(declared.{trait}, registered.{trait}, 2)"
+        distance = f"levenshtein(form.{trait}, record.{trait}, 2)"
         tests += [f"{distance} = 0", f"{distance} > 0", f"{distance} < 0"]
-    tests.append("startswith(registered.name, declared.name)")
+    tests.append("startswith(record.name, form.name)")
     tests += [
-        f"split_part(declared.name, ' ', {word}) = split_part(registered.name, ' ', {word})"
+        f"split_part(form.name, ' ', {word}) = split_part(record.name, ' ', {word})"
         for word in (1, 2)
     ]
     return array_to_vector(F.expr(f"array({', '.join(f'if({test}, 1D, 0D)' for test in tests)})"))
@@ -75,32 +111,31 @@ def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
     Distinct profiles are compared, not rows, so repeated records cost nothing. Of ids with one
     profile the smallest is proposed, and nobody is if the best score is under ``min_score``.
     """
-    declared = _profile(
+    declared = (
         declared_name(),
-        "fnac_orig",
-        declared_document(),
-        as_integer("replace(cuit_orig, '-', '')"),
+        known_birth_date("fnac_orig"),
+        _positive(declared_document()),
+        _positive(as_integer("replace(cuit_orig, '-', '')")),
         fold("sexo_origen"),
     )
-    registered = _profile(fold("deno"), "fnac", F.col("ndoc"), F.col("cuit"), strict_sex_label())
-    forms = materialize(delivery.roster.select("qid", PERSON, declared.alias("declared")).distinct())
-    people = materialize(
-        with_key(delivery.identities, PERSON).select(PERSON, registered.alias("registered")).distinct()
+    registered = (
+        fold("deno"),
+        known_birth_date("fnac"),
+        _positive(F.col("ndoc")),
+        _positive(F.col("cuit")),
+        strict_sex_label(),
     )
+    forms = _profiles(delivery.roster, "declared", ["qid", PERSON], declared)
+    people = _profiles(with_key(delivery.identities, PERSON), "registered", [PERSON], registered)
+    pairs = _candidates(forms, people)
     targets = (
         with_key(forms, "qid")
         .groupBy("qid")
         .agg(F.min(PERSON).alias("known_id"))
         .where(held_out("qid") | F.col("known_id").isNull())
     )
-    pairs = materialize(
-        skew_join(_blocked(forms, "declared"), _blocked(people, "registered"), ["block"])
-        .drop("block")
-        .distinct()
-        .withColumn("features", _agreement())
-    )
 
-    known = with_key(not_listed_in(forms, targets, ["qid"]), PERSON).drop("qid").distinct()
+    known = with_key(not_listed_in(forms, targets, ["qid"]), PERSON).select(PERSON, "declared")
     true_pairs = listed_in(
         skew_join(pairs.drop("features"), known, ["declared"]), people, [PERSON, "registered"]
     )
@@ -108,7 +143,7 @@ def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
         listed_in(pairs, known, ["declared"]), true_pairs, ["declared", "registered"], "is_match"
     ).selectExpr("features", "int(is_match) AS label")
 
-    asked = listed_in(forms, targets, ["qid"]).drop(PERSON)
+    asked = listed_in(forms, targets, ["qid"]).select("qid", "declared")
     bearers = people.groupBy("registered").agg(F.min(PERSON).alias("predicted_id"))
     scored = predict_probability(
         materialize(training), listed_in(pairs, asked, ["declared"]), penalty=0.001

@@ -1,11 +1,14 @@
 """The home addresses that members declare."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.catalog import PERSON
 from cotejo.functions.text import fold
 from cotejo.functions.values import as_integer
+from cotejo.operators.columns import select_once
 from cotejo.operators.groups import count_rows, keep_first
 from cotejo.operators.joins import with_key
 from cotejo.sources.delivery import StoredDelivery
@@ -22,17 +25,21 @@ MATCH_LEVELS = {
     "number_and_town": ("number", "town"),
 }
 
+# The weak levels count only if the land register is silent on the part that they leave out.
+_ONLY_WITHOUT = {"street_and_number": "town", "number_and_town": "street"}
+
 
 def crowded_addresses(roster: DataFrame, min_members: int = 3) -> DataFrame:
     """The buildings that at least ``min_members`` members give as their home."""
     address = ("provincia", "localidad", "calle", "numero")
-    homes = roster.select(
+    homes = select_once(
+        roster,
         PERSON,
-        fold("prov_orig").alias("provincia"),
-        fold("localidad").alias("localidad"),
-        fold("calle").alias("calle"),
-        as_integer("numero").alias("numero"),
-        fold("apellido_orig").alias("surname"),
+        provincia=fold("prov_orig"),
+        localidad=fold("localidad"),
+        calle=fold("calle"),
+        numero=as_integer("numero"),
+        surname=fold("apellido_orig"),
     )
     return (
         with_key(homes, PERSON, *address)
@@ -45,25 +52,31 @@ def crowded_addresses(roster: DataFrame, min_members: int = 3) -> DataFrame:
     )
 
 
-def _address_keys(
-    rows: DataFrame, kept: list[str], street: str, number: str, flat: str, postcode: str
+def _addresses(
+    rows: DataFrame, kept: Sequence[str], street: str, number: str, flat: str, postcode: str
 ) -> DataFrame:
-    """A row with a ``level`` and a ``key`` for each match level that an address has all parts of."""
-
-    def or_blank(text: str) -> Column:
-        return F.coalesce(fold(text), F.lit(""))
-
-    keys = ", ".join(" || '|' || ".join(parts) for parts in MATCH_LEVELS.values())
-    addresses = with_key(rows, PERSON).select(
+    """The ``kept`` columns and the comparable parts of an address."""
+    return select_once(
+        with_key(rows, PERSON),
         *kept,
-        F.regexp_replace(fold(street), f"^({_STREET_KINDS}) ", "").alias("street"),
-        as_integer(number).cast("string").alias("number"),
-        fold("localidad").alias("town"),
-        fold(postcode).alias("postcode"),
-        or_blank("piso").alias("floor"),
-        or_blank(flat).alias("flat"),
+        street=F.regexp_replace(fold(street), f"^({_STREET_KINDS}) ", ""),
+        number=as_integer(number).cast("string"),
+        town=fold("localidad"),
+        postcode=fold(postcode),
+        floor=F.coalesce(fold("piso"), F.lit("")),
+        flat=F.coalesce(fold(flat), F.lit("")),
     )
-    return with_key(addresses.selectExpr(*kept, f"posexplode(array({keys})) AS (level, key)"), "key")
+
+
+def _match_keys(
+    addresses: DataFrame, kept: Sequence[str], only_without: Mapping[str, str]
+) -> DataFrame:
+    """A ``level`` and a ``key`` for each match level that an address has all the parts of."""
+    keys = {level: " || '|' || ".join(parts) for level, parts in MATCH_LEVELS.items()}
+    for level, part in only_without.items():
+        keys[level] = f"if({part} IS NULL, {keys[level]}, NULL)"
+    leveled = f"posexplode(array({', '.join(keys.values())})) AS (level, key)"
+    return with_key(addresses.selectExpr(*kept, leveled), "key")
 
 
 def match_homes(delivery: StoredDelivery) -> DataFrame:
@@ -77,8 +90,8 @@ def match_homes(delivery: StoredDelivery) -> DataFrame:
     parcel = ["provincia", "partida", "matricula"]
     in_order = "isnull(partida), " + ", ".join(parcel)
     fiscal = r"nullif(regexp_extract(domicilio_fiscal, r'^(.*\S) +([0-9]+)\b', {}), '')"
-    declared = _address_keys(delivery.roster, [PERSON], "calle", "numero", "depto", "cod_post")
-    registered = _address_keys(
+    forms = _addresses(delivery.roster, [PERSON], "calle", "numero", "depto", "cod_post")
+    parcels = _addresses(
         delivery.properties,
         [PERSON, *parcel],
         f"coalesce(calle, {fiscal.format(1)})",
@@ -86,6 +99,8 @@ def match_homes(delivery: StoredDelivery) -> DataFrame:
         "apartamento",
         "cod_postal",
     )
+    declared = _match_keys(forms, [PERSON], {})
+    registered = _match_keys(parcels, [PERSON, *parcel], _ONLY_WITHOUT)
     matches = keep_first(registered, key, f"struct({in_order})").join(declared.distinct(), key)
     homes = keep_first(matches.drop("key"), [PERSON], f"struct(level, {in_order})")
     owners = count_rows(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cotejo.catalog import PERSON
 from cotejo.functions.text import plate
 from cotejo.functions.values import as_date, as_number
+from cotejo.operators.columns import select_once
 from cotejo.operators.groups import count_rows, group_filter, sort_by_key, stack
 from cotejo.operators.joins import flag_listed, skew_join, with_key
 from cotejo.rules import CURRENT_LIMITS, Limits
@@ -81,10 +82,8 @@ def count_assets(delivery: Delivery, limits: Limits = CURRENT_LIMITS) -> DataFra
 def title_chains(vehicles: DataFrame) -> DataFrame:
     """Each distinct title of a plate, with the day it was passed on and its number of owners."""
     title = ["plate", "owned_from"]
-    dated = vehicles.select(
-        plate().alias("plate"), PERSON, as_date("fecha_titu_desde").alias("owned_from")
-    )
-    owners = with_key(dated, PERSON, *title).distinct()
+    dated = select_once(vehicles, PERSON, plate=plate(), owned_from=as_date("fecha_titu_desde"))
+    owners = dated.select("plate", PERSON, "owned_from").dropna().distinct()
     # The window sees one row per day, however many people hold a placeholder plate.
     by_date = Window.partitionBy("plate").orderBy("owned_from")
     titles = (

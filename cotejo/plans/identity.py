@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cotejo.catalog import DATA_TABLES, PERSON, UNKNOWN_BIRTH_DATE, names
 from cotejo.functions.text import declared_name, fold
 from cotejo.functions.values import as_integer
+from cotejo.operators.columns import select_once
 from cotejo.operators.groups import group_filter, stack
 from cotejo.operators.joins import skew_join, with_key
 from cotejo.operators.similarity import closest_distance, edit_distance_join, trigram_self_join
@@ -92,10 +93,8 @@ def declaration_distances(delivery: StoredDelivery) -> DataFrame:
 
 
 def _named_people(identities: DataFrame) -> DataFrame:
-    people = identities.select(
-        PERSON, known_birth_date("fnac").alias("birth"), fold("deno").alias("name")
-    )
-    return with_key(people, PERSON, "birth", "name").distinct()
+    people = select_once(identities, PERSON, birth=known_birth_date("fnac"), name=fold("deno"))
+    return people.dropna().distinct()
 
 
 def propose_identities(delivery: StoredDelivery, max_distance: int = 2) -> DataFrame:

@@ -143,12 +143,17 @@ class Store:
         return [self._path(commit["version"], name) for commit in self._live(name)]
 
     def _scan(self, name: str) -> DataFrame:
+        """The rows of all live versions of a dataset, each with its ``version``."""
         layout = self._layout(name)
-        schema = StructType.fromJson(layout["rows"]).add("version", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
-        if layout["as_tsv"]:
-            return reader.options(**READ_OPTIONS).csv(self.paths(name)).selectExpr(*schema.names)
-        return reader.parquet(*self.paths(name))
+        schema = StructType.fromJson(layout["rows"])
+        if not layout["as_tsv"]:
+            reader = self.spark.read.schema(schema.add("version", "string"))
+            return reader.option("basePath", self.folder.uri).parquet(*self.paths(name))
+        reader = self.spark.read.schema(schema).options(**READ_OPTIONS)
+        return stack(*(
+            reader.csv(path).select(*schema.names, F.lit(commit["version"]).alias("version"))
+            for commit, path in zip(self._live(name), self.paths(name))
+        ))
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """A dataset's current rows, or just those whose key occurs in ``keys``."""

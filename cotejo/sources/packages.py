@@ -1,6 +1,8 @@
 """Deliveries that arrive as archives: a gzip tar of tab-separated files, called a package."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ from cotejo.sources.records import bind, with_fields
 
 # Small row groups let many tasks share the blocks that one task inflated.
 _STAGING_OPTIONS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.max": 100}
+_STRETCH_LINES = 50_000
+
+
+def _of_tables(tables: Collection[str]) -> str:
+    return f"tabla IN ({literals_sql(tables)})"
 
 
 class Packages(Delivery):
@@ -37,15 +44,24 @@ class Packages(Delivery):
         """Inflate the archives once into scratch space, where each table can be read on its own."""
         scratch = scratch or scratch_folder(self.unpacked.sparkSession)
         path = f"{scratch.uri}/unpacked"
-        self.unpacked.write.options(**_STAGING_OPTIONS).partitionBy("tabla").parquet(path)
+        # Gathers the many small files of a table, and cuts a long one up.
+        stretch = F.expr(f"first_line_no div {_STRETCH_LINES}")
+        balanced = self.unpacked.withColumn("stretch", stretch).hint("rebalance", "tabla", "stretch")
+        balanced.drop("stretch").write.options(**_STAGING_OPTIONS).partitionBy("tabla").parquet(path)
         return Packages(scratch.spark.read.schema(self.unpacked.schema).parquet(path), self.scope)
 
+    @contextmanager
+    def while_staged(self) -> Iterator["Packages"]:
+        """Like ``staged``, but the space is given back at the end of a ``with`` block."""
+        with scratch_folder(self.unpacked.sparkSession) as scratch:
+            yield self.staged(scratch)
+
     def only(self, chosen: DataFrame) -> "Packages":
         """The packages that have a row in ``chosen``, whose columns become the scope."""
         return Packages(skew_join(self.unpacked, chosen, [PACKAGE]), tuple(chosen.columns))
 
     def _blocks(self, tables: Collection[str]) -> DataFrame:
-        return self.unpacked.where(f"tabla IN ({literals_sql(tables)})")
+        return self.unpacked.where(_of_tables(tables))
 
     def archives(self) -> DataFrame:
         """Each archive's name, SHA-256 ``digest`` and, if it cannot be read, its ``problem``."""
@@ -79,21 +95,23 @@ class Packages(Delivery):
         first_blocks = self._blocks(tables).where("first_line_no = 2")
         return first_blocks.select(*self.scope, "tabla", header_names("header").alias("header"))
 
+    @cached_property
+    def _all_lines(self) -> DataFrame:
+        widths = " ".join(f"WHEN '{name}' THEN {len(layout)}" for name, layout in TABLES.items())
+        origin = [*self.scope, "tabla", "member_path", "header", "width"]
+        blocks = self.unpacked.withColumns(
+            {"header": header_names("header"), "width": F.expr(f"CASE tabla {widths} END")}
+        )
+        numbered = r"posexplode(split(text, '\n')) AS (offset, line)"
+        lines = blocks.selectExpr(*origin, "first_line_no", numbered)
+        return with_fields(lines.selectExpr(*origin, "first_line_no + offset AS line_no", "line"))
+
     def lines(self, tables: Collection[str]) -> DataFrame:
         """Every non-empty ``line`` after a header, with its ``line_no`` and ``fields``.
 
         Each also carries its file's ``member_path`` and ``header``, and the catalog's ``width``.
         """
-        widths = " ".join(f"WHEN '{name}' THEN {len(TABLES[name])}" for name in tables)
-        origin = [*self.scope, "tabla", "member_path", "header", "width"]
-        return with_fields(
-            self._blocks(tables)
-            .withColumns(
-                {"header": header_names("header"), "width": F.expr(f"CASE tabla {widths} END")}
-            )
-            .selectExpr(*origin, "first_line_no", r"posexplode(split(text, '\n')) AS (offset, line)")
-            .selectExpr(*origin, "first_line_no + offset AS line_no", "line")
-        )
+        return self._all_lines.where(_of_tables(tables))
 
     def records(self, tables: Collection[str]) -> DataFrame:
         """The ``lines`` that have as many fields as the catalog says."""

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from cotejo.catalog import Field
 from cotejo.functions.text import split_fields
 from cotejo.functions.values import is_present_sql, typed_sql
+from cotejo.operators.columns import select_once
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each non-empty ``line``.
-
-    They come out of a generator because Spark would otherwise repeat the split in every filter
-    that it pushes down.
-    """
-    return lines.where("line <> ''").withColumn("fields", F.explode(F.array(split_fields("line"))))
+    """The non-empty lines, with the ``fields`` of each ``line`` added."""
+    return select_once(lines.where("line <> ''"), "*", fields=split_fields("line"))
 
 
 def bind(records: DataFrame, layout: Sequence[Field], keep: Sequence[str]) -> DataFrame:
@@ -39,7 +36,9 @@ def cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def infer_kinds(records: DataFrame, per: Sequence[str]) -> DataFrame:
     """For each ``column_no`` with values, their number and the narrowest ``kind`` that fits all."""
-    kind_bit = f"""CASE WHEN {typed_sql('value', 'long')} IS NOT NULL THEN 1
+    # Anything readable starts with a character that sorts before the colon.
+    kind_bit = f"""CASE WHEN value >= ':' THEN 8
+                        WHEN {typed_sql('value', 'long')} IS NOT NULL THEN 1
                         WHEN {typed_sql('value', 'number')} IS NOT NULL THEN 2
                         WHEN {typed_sql('value', 'date')} IS NOT NULL THEN 4 ELSE 8 END"""
     narrowest = """CASE WHEN seen = 1 THEN 'long' WHEN seen <= 3 THEN 'number'

@@ -26,13 +26,15 @@ _READERS = {
 }
 
 
-def _expand(sql: str) -> str:
+def expand(sql: str) -> str:
+    """The SQL with its shorthands written out."""
+
     def expansion(shorthand: re.Match) -> str:
         name, column = shorthand.groups()
         if column:
             return _READERS[name].format(column)
         included = files("cotejo.plans") / "sql" / f"{name}.sql"
-        return f"(\n{_expand(included.read_text(encoding='utf-8'))})"
+        return f"(\n{expand(included.read_text(encoding='utf-8'))})"
 
     return re.sub(r"@(\w+)(?:\(([\w.]+)\))?", expansion, sql)
 
@@ -41,4 +43,4 @@ def statement_of(report: Callable) -> str | None:
     """A report's SQL over views named like the input tables, or None if it has none."""
     package = report.__module__.rpartition(".")[0]
     file = files(package) / "sql" / f"{report.__name__}.sql"
-    return _expand(file.read_text(encoding="utf-8")) if file.is_file() else None
+    return expand(file.read_text(encoding="utf-8")) if file.is_file() else None

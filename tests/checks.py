@@ -2,13 +2,28 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cotejo.sinks.filesystem import Folder
 from cotejo.sources.delivery import STORED_SCHEMAS
+from tests.inputs import ARROW_TYPES
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    types = {name: ARROW_TYPES[kind] for name, kind in map(str.split, ddl.split(","))}
+    named = [dict(zip(types, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, pa.schema(types)))
+
+
+def stopping_before_commit():
+    """Stops a job when all its files are written and only the commit record is missing."""
+    return patch.object(Folder, "write_text", side_effect=InterruptedError)
 
 
 def _comparable(value):

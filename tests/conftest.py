@@ -1,12 +1,22 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from cotejo.session import build_session
+from cotejo.sinks.store import Store
 from tests.inputs import messy_tables, write_tables
 
-pytest.register_assert_rewrite("tests.checks")
+# Each example is a Spark job, so examples are few and large.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +56,11 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

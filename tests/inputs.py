@@ -34,11 +34,12 @@ def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(numbered, schema)
 
 
-def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+def write_tables(folder: Path, row_group_size: int | None = None, **tables: Iterable[dict]) -> str:
     """Write an input folder. Tables that are not given are empty and columns not given are null."""
     folder.mkdir(exist_ok=True)
     for table in STORED_SCHEMAS:
-        pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
+        rows = arrow_table(table, tables.get(table, []))
+        pq.write_table(rows, folder / f"{table}.parquet", row_group_size=row_group_size)
     return str(folder)
 
 
