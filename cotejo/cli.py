@@ -65,7 +65,7 @@ _on_jobs = partial(_on_table, table="empleo_dependiente")
 _JOBS = {
     "evaluate": (deliveries.evaluate, _on_archives, ["archives"], CURRENT_LIMITS),
     "summarize": (deliveries.summarize, _on_archives, ["archives"], EARLY_LIMITS),
-    "evaluate-first": (deliveries.evaluate_first_records, _on_archives, ["archives"], CURRENT_LIMITS),
+    "legacy": (deliveries.evaluate_first_records, _on_archives, ["archives"], CURRENT_LIMITS),
     "dump": (deliveries.dump_tables, _on_archives, ["archives"], None),
     "quarantine": (deliveries.quarantine, _on_archives, ["archives"], None),
     "merge-layouts": (deliveries.merge_vehicle_layouts, _on_archives, ["archives"], None),
@@ -103,7 +103,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish one of the named reports."""
     store = Store(spark, args.output)
-    store.commit({args.name: replace(named_reports()[args.name](spark, args.input), as_tsv=args.tsv)})
+    rows = named_reports()[args.name](spark, args.input)
+    store.commit({args.name: replace(rows, as_tsv=args.tsv)})
     _print_datasets(store)
 
 

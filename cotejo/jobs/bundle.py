@@ -24,7 +24,8 @@ def _index_entry(name: str, report: DataFrame) -> DataFrame:
 
 def _index_and_text(written: dict[str, DataFrame]) -> dict[str, Change]:
     index = stack(*(_index_entry(name, report) for name, report in written.items()))
-    return {"index": replace(index), COVERAGE_TSV: replace(written["coverage_by_area"], as_tsv=True)}
+    text = replace(written["coverage_by_area"], as_tsv=True)
+    return {"index": replace(index), COVERAGE_TSV: text}
 
 
 def publish_reports(folder: str, output: Store, limits: Limits = CURRENT_LIMITS) -> None:
@@ -58,3 +59,10 @@ def coverage_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_store(spark)
     export_coverage(folder, output)
     return read_written_records(spark, output.paths(COVERAGE_TSV)[0])
+
+
+def screening_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the screening as text for a spreadsheet and return the records as written."""
+    output, name = scratch_store(spark), "screening_tsv"
+    output.commit({name: replace(screening.eligibility_screen(spark, folder), as_tsv=True)})
+    return read_written_records(spark, output.paths(name)[0])

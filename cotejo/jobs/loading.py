@@ -27,7 +27,9 @@ JOB_MONTHS = "job_months"
 JOB_MONTH = (PERSON, "cuit_empleador", "periodo_base")
 
 
-def _commit_tables(store: Store, packages: Packages, index: str, listed: DataFrame, key: str) -> None:
+def _commit_tables(
+    store: Store, packages: Packages, index: str, listed: DataFrame, key: str
+) -> None:
     tables = typed_tables(packages)
     changes = {name: replace_listed(rows, [key], index) for name, rows in tables.items()}
     store.commit(changes | {index: upsert(listed, [key])})
@@ -56,7 +58,7 @@ def _ledger_changes(store: Store, arrivals: DataFrame) -> DataFrame:
 def load_archives(archives: DataFrame, store: Store) -> None:
     """Add the data tables of the archives that the store's ``ledger`` does not list yet.
 
-    Of archives with the same bytes only the one with the smallest id has rows, whichever came first.
+    Of archives with the same bytes only that with the smallest id has rows, whichever came first.
     """
     if LEDGER in store.datasets:
         archives = not_listed_in(archives, store.read(LEDGER), [PACKAGE])
@@ -126,8 +128,10 @@ def merge_job_records(jobs: DataFrame, store: Store) -> None:
     label = f"jobs-{size}-{checksum}"
     if store.has_applied(label):
         return
-    usable = F.expr(f"{PERSON} IS NOT NULL AND cuit_empleador IS NOT NULL") & as_period().isNotNull()
-    versions = jobs.where(usable).selectExpr(*JOB_MONTH, "line_no", "base", "monto", "1L n_versions")
+    usable = F.isnotnull(PERSON) & F.isnotnull("cuit_empleador") & F.isnotnull(as_period())
+    versions = jobs.where(usable).selectExpr(
+        *JOB_MONTH, "line_no", "base", "monto", "1L AS n_versions"
+    )
     changes = {
         JOB_MONTHS: store.merge(JOB_MONTHS, versions, JOB_MONTH, _latest_versions),
         "quarantine": append(jobs.where(~usable)),

@@ -70,9 +70,8 @@ def _candidates(forms: DataFrame, people: DataFrame) -> DataFrame:
     """The ``declared`` and ``registered`` profiles that share a block, with their ``features``."""
     declared = forms.select("declared", *_TRAITS).distinct()
     registered = people.select("registered", *_TRAITS).distinct()
-    crowded = materialize(
-        _blocked(registered, "registered").groupBy("block").count().where(f"count > {_CROWDED_BLOCK}")
-    )
+    sizes = _blocked(registered, "registered").groupBy("block").count()
+    crowded = materialize(sizes.where(F.col("count") > _CROWDED_BLOCK))
 
     def refined(profiles: DataFrame, side: str) -> DataFrame:
         blocks = skew_join(_blocked(profiles, side), crowded, ["block"], "left")
@@ -153,8 +152,8 @@ def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
     per_profile = keep_first(
         proposals.select("declared", "predicted_id", "score"), ["declared"], likeliest
     )
-    best = keep_first(skew_join(asked, per_profile, ["declared"]).drop("declared"), ["qid"], likeliest)
-    return targets.join(best, "qid", "left")
+    answers = skew_join(asked, per_profile, ["declared"]).drop("declared")
+    return targets.join(keep_first(answers, ["qid"], likeliest), "qid", "left")
 
 
 def record_linkage_model(spark: SparkSession, folder: str) -> DataFrame:

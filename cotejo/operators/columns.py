@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def select_once(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     """Select the ``kept`` columns and costly ``computed`` ones, each evaluated once per row.
 
-    Spark pushes a filter below a projection by repeating its expressions, but not below a generator.
+    Spark pushes a filter below a projection by repeating its expressions; a generator stops that.
     """
     values = F.struct(*(value.alias(name) for name, value in computed.items()))
     return rows.select(*kept, F.inline(F.array(values)))

@@ -1,4 +1,4 @@
-"""Per-group operators. All reduce their input before the shuffle, so no task holds a whole group."""
+"""Per-group operators. All reduce before they shuffle, so no task holds a whole group."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce

@@ -136,7 +136,7 @@ def closest_distance(
     tiles = f"""if(on_left,
         transform(sequence(0, width - 1), x -> pmod(xxhash64({text}), height) * width + x),
         transform(sequence(0, height - 1), y -> y * width + pmod(xxhash64({text}), width)))"""
-    nearest = "array_min(transform(lefts, a -> array_min(transform(rights, b -> levenshtein(a, b)))))"
+    nearest = "transform(lefts, a -> array_min(transform(rights, b -> levenshtein(a, b))))"
     compared = (
         skew_join(texts, grids.where("NOT shared AND height > 0 AND width > 0"), key)
         .selectExpr(*key, text, "on_left", f"explode({tiles}) AS tile")
@@ -146,6 +146,6 @@ def closest_distance(
             F.expr(f"collect_list(if(on_left, NULL, {text})) AS rights"),
         )
         .groupBy(*key)
-        .agg(F.expr(f"min({nearest}) AS distance"))
+        .agg(F.expr(f"min(array_min({nearest})) AS distance"))
     )
     return compared.unionByName(grids.where("shared").selectExpr(*key, "0 AS distance"))

@@ -14,7 +14,7 @@ from cotejo.catalog import JOBS, PENSIONS, PERSON
 from cotejo.functions.labels import each_of, sex_label, strict_sex_label
 from cotejo.functions.text import fold
 from cotejo.functions.values import month_number, period_text
-from cotejo.operators.groups import with_total
+from cotejo.operators.groups import sums, with_total
 from cotejo.operators.joins import skew_join, with_key
 from cotejo.plans.income import payments
 from cotejo.sources.delivery import Delivery, StoredDelivery
@@ -76,17 +76,27 @@ def _areas_with_sex(delivery: Delivery) -> DataFrame:
     return skew_join(roster_areas(delivery), codes, delivery.person, "left")
 
 
+def _area_groups(delivery: Delivery) -> DataFrame:
+    return count_coverage(delivery, _areas_with_sex(delivery), [*AREA, "sexo"])
+
+
 def by_area(delivery: Delivery, *, raw_sex: bool = False) -> DataFrame:
     """Coverage per province, locality and sex code, with a TOTAL row that adds up the groups.
 
     Unless ``raw_sex`` is set, codes are shown as M or F after grouping, so a label can repeat.
     """
-    groups = count_coverage(delivery, _areas_with_sex(delivery), [*AREA, "sexo"])
+    groups = _area_groups(delivery)
     if not raw_sex:
         groups = groups.withColumn("sexo", sex_label())
     return with_total(groups, "provincia", COUNTS, per=delivery.scopes())
 
 
+def active_matches(forms: DataFrame, active_list: DataFrame) -> DataFrame:
+    """Add ``matches``: how many entries of the active list have the form's tax id."""
+    entries = active_list.groupBy("cuit").agg(F.count("*").alias("matches"))
+    return skew_join(forms, entries, ["cuit"], "left").fillna({"matches": 0})
+
+
 def against_active_list(delivery: Delivery, active_list: DataFrame) -> DataFrame:
     """Coverage per province, each count paired with its matches on the active list, and a TOTAL.
 
@@ -94,12 +104,11 @@ def against_active_list(delivery: Delivery, active_list: DataFrame) -> DataFrame
     multiply. The pairs are counted and never built.
     """
     person = delivery.person
-    entries = active_list.groupBy("cuit").agg(F.count("*").alias("matches"))
     forms = delivery.roster.selectExpr(*person, "prov_actividad AS provincia", "cuit")
     people = (
-        skew_join(forms, entries, ["cuit"], "left")
+        active_matches(forms, active_list)
         .groupBy(*person, "provincia")
-        .agg(F.expr("coalesce(sum(matches), 0) AS matches"))
+        .agg(F.sum("matches").alias("matches"))
     )
     counts = {"efectores": f"count({PERSON})", "efectores_activos": "sum(matches)"}
     for flag in REGISTRIES:
@@ -226,3 +235,20 @@ def coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def registry_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The members that each pair of registries has in common."""
     return overlaps(StoredDelivery(spark, folder))
+
+
+def coverage_by_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage per declared activity code."""
+    delivery = StoredDelivery(spark, folder)
+    return count_coverage(delivery, delivery.roster, ["cod_actividad"])
+
+
+def coverage_by_member_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage per kind of member, with a TOTAL row."""
+    delivery = StoredDelivery(spark, folder)
+    return with_total(count_coverage(delivery, delivery.roster, ["tipo_ef"]), "tipo_ef", COUNTS)
+
+
+def coverage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures: the column sums of the coverage by area."""
+    return _area_groups(StoredDelivery(spark, folder)).agg(*sums(COUNTS))

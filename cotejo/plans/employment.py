@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cotejo.catalog import PERSON
-from cotejo.functions.values import as_period, month_number, period_text
+from cotejo.functions.values import as_period, month_number, period_text, without_nan
 from cotejo.operators.groups import keep_first
 from cotejo.operators.joins import skew_join, with_key
 from cotejo.plans.coverage import member_provinces
@@ -80,3 +80,18 @@ def employment_spells(spark: SparkSession, folder: str) -> DataFrame:
 def top_employers_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """The five employers of the most members in each province."""
     return top_employers(StoredDelivery(spark, folder))
+
+
+def job_rule_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how many job records trigger each job rule and how many lack an amount to test."""
+    return (
+        StoredDelivery(spark, folder)
+        .jobs.withColumn("period", as_period())
+        .groupBy(period_text("period").alias("periodo"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(CURRENT_LIMITS.is_domestic_service()).alias("n_domestic_service"),
+            F.count_if(CURRENT_LIMITS.is_over_income()).alias("n_over_limit"),
+            F.count_if(without_nan("monto").isNull()).alias("n_without_amount"),
+        )
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.catalog import DATA_TABLES, PERSON, UNKNOWN_BIRTH_DATE, names
+from cotejo.functions.labels import sex_label, strict_sex_label
 from cotejo.functions.text import declared_name, fold
 from cotejo.functions.values import as_integer
 from cotejo.operators.columns import select_once
@@ -75,7 +76,10 @@ def declaration_distances(delivery: StoredDelivery) -> DataFrame:
         return rows.select(PERSON, *texts).unpivot(PERSON, list(values), "trait", "value")
 
     declared = traits(
-        delivery.roster, name=declared_name(), birth=F.col("fnac_orig"), document=declared_document()
+        delivery.roster,
+        name=declared_name(),
+        birth=F.col("fnac_orig"),
+        document=declared_document(),
     )
     registered = traits(
         delivery.identities, name=fold("deno"), birth=F.col("fnac"), document=F.col("ndoc")
@@ -167,3 +171,24 @@ def unidentified_name_match(spark: SparkSession, folder: str) -> DataFrame:
 def similar_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of ids with one birth date and similar names: probably one human registered twice."""
     return likely_duplicates(StoredDelivery(spark, folder).identities)
+
+
+def sex_code_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """The people under each sex code and its label, showing how many are F only by default."""
+    identities = StoredDelivery(spark, folder).identities
+    return identities.groupBy(F.col("sexo").alias("code"), sex_label().alias("label")).agg(
+        F.count_distinct(PERSON).alias("n_people")
+    )
+
+
+def sex_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Members who declared one sex and are registered with the other: a sign of a wrong match."""
+    delivery = StoredDelivery(spark, folder)
+    declared = delivery.roster.select(PERSON, fold("sexo_origen").alias("declared"))
+    registered = delivery.identities.select(PERSON, strict_sex_label().alias("registered"))
+    return (
+        declared.where("declared IN ('M', 'F')")
+        .distinct()
+        .join(registered.distinct(), PERSON)
+        .where("declared <> registered")
+    )

@@ -166,3 +166,10 @@ def benefit_totals_decoded(spark: SparkSession, folder: str) -> DataFrame:
 def approx_income_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated monthly wage and pension percentiles, to show where the income limit falls."""
     return monthly_quantiles(StoredDelivery(spark, folder))
+
+
+def payment_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """All job and benefit records in one table, each tagged with its registry."""
+    return payments(StoredDelivery(spark, folder)).select(
+        "registry", "line_no", PERSON, "payer", period_text("period").alias("periodo"), "monto"
+    )

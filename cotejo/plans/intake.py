@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cotejo.catalog import CODE_LISTS, DATA_TABLES, PACKAGE, PERSON, TABLES, Field, names
 from cotejo.functions.labels import each_of
 from cotejo.functions.values import has_value_sql, is_present_sql, literals_sql, typed_sql
+from cotejo.operators.groups import keep_first
+from cotejo.operators.joins import not_listed_in, with_key
 from cotejo.sources.packages import Packages, stored_packages
 from cotejo.sources.records import bind, cells, infer_kinds
 
@@ -81,6 +83,17 @@ def load_counts(packages: Packages, tables: Collection[str] = DATA_TABLES) -> Da
     )
 
 
+def empty_tables(packages: Packages) -> DataFrame:
+    """The data tables of readable archives that load without a row, and the ``reason``."""
+    expected = packages.manifest().where("status <> 'unreadable'")
+    data_files = expected.where(F.col("tabla").isin(*DATA_TABLES))
+    return not_listed_in(data_files, packages.records(DATA_TABLES), FILE).selectExpr(
+        *FILE,
+        """CASE WHEN status = 'missing' THEN 'no_file' WHEN n_bytes = 0 THEN 'empty_file'
+                ELSE 'no_valid_line' END AS reason""",
+    )
+
+
 def column_profiles(packages: Packages) -> DataFrame:
     """Rows and filled values for every catalog column of every readable archive, in one pass."""
     column = [*FILE, "column_no"]
@@ -188,3 +201,36 @@ def package_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
 def package_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered headers against the catalog: added, dropped and shifted columns."""
     return header_drift(stored_packages(spark, folder))
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The file that stands for each table of each archive, and how many others it shadows."""
+    found = package_manifest(spark, folder).where("status = 'found'")
+    return found.selectExpr(*FILE, "member_path", "n_candidates - 1 AS n_shadowed")
+
+
+def header_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """The layouts in use per table, whatever their case and padding, with their key column."""
+    return (
+        stored_packages(spark, folder)
+        .headers(DATA_TABLES)
+        .selectExpr("tabla", "header[0] AS key_column", "array_join(header, ',') AS column_names")
+        .groupBy("tabla", "key_column", "column_names")
+        .agg(F.count("*").alias("n_deliveries"))
+    )
+
+
+def tables_read_as_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables that give a delivery no rows, and why. Reports take them as "nobody matched"."""
+    return empty_tables(stored_packages(spark, folder).staged())
+
+
+def consolidated_code_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Every code that any archive lists, with the description that most deliveries give it."""
+    code = ["tabla", "codigo"]
+    wordings = (
+        with_key(package_code_tables(spark, folder), "codigo")
+        .groupBy(*code, "descripcion")
+        .agg(F.count_distinct(PACKAGE).alias("n_deliveries"))
+    )
+    return keep_first(wordings, code, "struct(isnull(descripcion), -n_deliveries, descripcion)")

@@ -6,14 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.catalog import DATA_TABLES, Field
-from cotejo.functions.values import is_present_sql, typed_sql
+from cotejo.catalog import CODE_PAGE, DATA_TABLES, Field
+from cotejo.functions.values import as_date, is_present_sql, typed_sql
+from cotejo.operators.joins import with_key
+from cotejo.operators.profile import profile
 from cotejo.sinks.scratch import materialize
 from cotejo.sources.loose import (
+    FILE,
+    POSITION,
     data_lines,
     land_stored_files,
     read_fixed_width,
     read_key_lists,
+    read_lines,
     read_numbered_lines,
     read_tsv,
     read_tsv_inferred,
@@ -75,3 +80,34 @@ def fixed_width_scan(spark: SparkSession, folder: str) -> DataFrame:
 def active_list_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The tax ids in the active lists, whatever other columns those carry."""
     return read_key_lists(spark, land_stored_files(spark, folder, "cuits"))
+
+
+def headerless_roster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """A profile of the roster extracts that come without a header."""
+    return profile(headerless_roster_extracts(spark, folder).drop(*POSITION))
+
+
+def submitted_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The submitted forms with the roster's types, ready to compare with what came back."""
+    dashed = "regexp_replace(fnac_orig, '^([0-9]{4})([0-9]{2})([0-9]{2})$', '$1-$2-$3')"
+    return fixed_width_scan(spark, folder).withColumn("fnac_orig", as_date(dashed))
+
+
+def submission_characters(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-ASCII characters in the submitted forms; odd ones betray a wrong code page."""
+    lines = read_lines(spark, land_stored_files(spark, folder, "envio"), CODE_PAGE)
+    unusual = F.regexp_extract_all("line", F.lit(r"\P{ASCII}"), 0)
+    return (
+        lines.select(FILE, F.explode(unusual).alias("character"))
+        .groupBy("character")
+        .agg(F.count("*").alias("n_uses"), F.count_distinct(FILE).alias("n_files"))
+    )
+
+
+def merged_active_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Each readable tax id of the active lists once, with the lines and files that name it."""
+    return (
+        with_key(active_list_scan(spark, folder), "cuit")
+        .groupBy("cuit")
+        .agg(F.count("*").alias("n_lines"), F.count_distinct(FILE).alias("n_files"))
+    )

@@ -20,7 +20,8 @@ PERSON_TABLES = ("b00", "datos", *REGISTRY_TABLES)
 
 
 def _tagged(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(*(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()))
+    tagged = (rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items())
+    return stack(*tagged)
 
 
 def profile_tables(delivery: StoredDelivery) -> DataFrame:
@@ -49,7 +50,7 @@ def audit_keys(delivery: StoredDelivery) -> DataFrame:
     )
     # An empty table is reported too, through a row that counts for nothing.
     every_table = delivery.spark.range(1).select(
-        each_of(PERSON_TABLES).alias("table_name"), F.lit(0).alias("n"), F.lit(0).alias("n_distinct")
+        each_of(PERSON_TABLES).alias("table_name"), F.expr("0 AS n"), F.expr("0 AS n_distinct")
     )
     return (
         stack(audits, every_table)

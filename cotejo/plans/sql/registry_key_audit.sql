@@ -18,7 +18,8 @@ SELECT table_name, count(content) AS n_rows, count(content) - count(id_persona)
        count(DISTINCT id_persona)
            FILTER ((id_persona IN (SELECT id_persona FROM b00)) IS NOT TRUE) AS n_not_on_roster,
        count(DISTINCT id_persona)
-           FILTER ((id_persona IN (SELECT id_persona FROM datos)) IS NOT TRUE) AS n_without_identity,
+           FILTER ((id_persona IN (SELECT id_persona FROM datos)) IS NOT TRUE)
+           AS n_without_identity,
        coalesce(max(weight), 0) AS max_rows_per_person
 FROM unnest(['b00', 'datos', 'empleo_dependiente', 'beneficios', 'personas_juridicas', 'fallecidos',
              'padron_automotores', 'inmuebles']) tables(table_name)

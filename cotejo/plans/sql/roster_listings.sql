@@ -1,5 +1,5 @@
 -- Each form, with its person's id repeated under every registry that lists them.
-SELECT id_persona, cuit, prov_actividad AS provincia, localidad,
+SELECT id_persona, qid, cuit, tipo_ef, cod_actividad, prov_actividad AS provincia, localidad,
        (SELECT min(r.id_persona) FROM beneficios r
         WHERE r.id_persona = b00.id_persona AND tabla = 'PNC') AS in_pnc,
        (SELECT min(r.id_persona) FROM beneficios r

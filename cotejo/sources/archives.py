@@ -107,7 +107,8 @@ def _unpack_one(archive: dict, tables: Collection[str], characters: str) -> Iter
         for table, (member, *_) in candidates.items():
             if table in tables:
                 origin = {PACKAGE: archive[PACKAGE], "tabla": table, "member_path": member.name}
-                yield from (origin | block for block in _blocks(tar.extractfile(member), characters))
+                for block in _blocks(tar.extractfile(member), characters):
+                    yield origin | block
 
 
 def _batched(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:

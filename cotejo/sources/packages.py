@@ -44,10 +44,14 @@ class Packages(Delivery):
         """Inflate the archives once into scratch space, where each table can be read on its own."""
         scratch = scratch or scratch_folder(self.unpacked.sparkSession)
         path = f"{scratch.uri}/unpacked"
-        # Gathers the many small files of a table, and cuts a long one up.
-        stretch = F.expr(f"first_line_no div {_STRETCH_LINES}")
-        balanced = self.unpacked.withColumn("stretch", stretch).hint("rebalance", "tabla", "stretch")
-        balanced.drop("stretch").write.options(**_STAGING_OPTIONS).partitionBy("tabla").parquet(path)
+        # Rebalancing gathers the many small files of a table, and cuts a long one up.
+        (
+            self.unpacked.withColumn("stretch", F.expr(f"first_line_no div {_STRETCH_LINES}"))
+            .hint("rebalance", "tabla", "stretch")
+            .drop("stretch")
+            .write.options(**_STAGING_OPTIONS)
+            .parquet(path, partitionBy="tabla")
+        )
         return Packages(scratch.spark.read.schema(self.unpacked.schema).parquet(path), self.scope)
 
     @contextmanager

@@ -51,7 +51,9 @@ def watch_archives(
         return {FLAGGED: append(flagged), UNREADABLE: append(packages.unreadable())}
 
     if not store.datasets:
-        store.commit({name: append(spark.createDataFrame([], ddl)) for name, ddl in _SCHEMAS.items()})
+        store.commit({
+            name: append(spark.createDataFrame([], schema)) for name, schema in _SCHEMAS.items()
+        })
     archives = from_binary_files(files, PACKAGE)
     return start_into(store, archives, to_changes, pace, compact_above=None)
 

@@ -45,7 +45,7 @@ def read_arrivals(spark: SparkSession, landing: str, table: str, pace: Pace) ->
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Late records must count, so state is never dropped; keep it off the heap unless told not to."""
+    """State is never dropped, so keep it off the heap unless the session chose otherwise."""
     if spark.conf.get(_STATE_PROVIDER, None):
         yield
         return

@@ -89,11 +89,15 @@ _AMOUNT_TEXTS = [
     "10", "40000.25", "45000", "70981", "70981.001", " 80000 ", "+90000.5", "-5", "9", "1,5", "1e9",
     "NaN", "", ".5",
 ]
-_PLACES = ["Peña", "PENA", " peña ", "El Río", "el-rio", "TOTAL", "", "a\tb", 'the "Ford"', "#1", "-"]
+_PLACES = [
+    "Peña", "PENA", " peña ", "El Río", "el-rio", "TOTAL", "", "a\tb", 'the "Ford"', "#1", "-"
+]
 _POOLS = {
     ("id_persona", "bigint"): [*range(1, 70), *[7] * 25, -3, 0],
     ("qid", "bigint"): range(1, 90),
-    ("cuit", "bigint"): [0, 5, -20123456786, 20123456786, 20123456787, *range(10**10, 10**10 + 150)],
+    ("cuit", "bigint"): [
+        0, 5, -20123456786, 20123456786, 20123456787, *range(10**10, 10**10 + 150)
+    ],
     ("ndoc", "bigint"): [0, -1, 12345678, 12345678, *range(1000, 1060)],
     ("monto", "double"): [
         10.0, 40000.25, 45000.0, 70981.0, 70981.01, 160000.0, 0.0, -20.5, float("nan"), float("inf")
@@ -102,16 +106,22 @@ _POOLS = {
     "monto": _AMOUNT_TEXTS,
     "valuacion": _AMOUNT_TEXTS,
     "base": ["100", "100", "100", "101", "105", "0105", " 105 ", "105.0", "S/D"],
-    "periodo_base": ["202111", "202112", "202201", "202202", "202206", " 202206", "202213", "2021-07"],
+    "periodo_base": [
+        "202111", "202112", "202201", "202202", "202206", " 202206", "202213", "2021-07"
+    ],
+    "sexo_origen": ["M", "F", "f ", "X"],
     "sexo": ["1", "2", "01", " 2", "3", "x"],
-    "deno": ["PEÑA ANA MARÍA", "pena ana maria", "PEÑA ANA MARIO", "RÍOS JUAN", "RIOS JUANA", "AL", "."],
+    "deno": [
+        "PEÑA ANA MARÍA", "pena ana maria", "PEÑA ANA MARIO", "RÍOS JUAN", "RIOS JUANA", "AL", "."
+    ],
     "apellido_orig": ["Peña", "PENA ", "Ríos", "RIO", "A", "-"],
     "nombre_orig": ["Ana María", "ANA MARI", "Juan", ""],
     "ndoc_orig": ["12.345.678", "1001", "001002", "1.003", "x", "0"],
     "nro_formulario": [f"{number:09d}" for number in range(30)] + [" 000000001", " ", "NA"],
-    "dominio": [f"{plate}{number}" for plate in ("AB", "ab-", " A B") for number in range(15)] + ["", "--"],
+    "dominio": [f"{plate}{number}" for plate in ("AB", "ab-", " A B") for number in range(15)]
+    + ["", "--"],
     "partida": [str(number) for number in range(40)],
-    "cuit_soc": [f"{30 + number}{dash}12345678{dash}1" for number in range(25) for dash in ("", "-")]
+    "cuit_soc": [f"{prefix}{dash}12345678{dash}1" for prefix in range(30, 55) for dash in ("", "-")]
     + ["S/D", "301"],
     "tabla": BENEFIT_TABLES,
     "prov_actividad": _PLACES,
@@ -144,7 +154,7 @@ def _messy_rows(table: str, rng: random.Random) -> list[dict]:
         return None if name != "tabla" and rng.random() < 0.12 else rng.choice(_pool(name, kind))
 
     columns = {name: kind for name, kind in stored_columns(table).items() if name != "line_no"}
-    rows = [{name: value(name, kind) for name, kind in columns.items()} for _ in range(_SIZES[table])]
+    rows = [{name: value(name, columns[name]) for name in columns} for _ in range(_SIZES[table])]
     rows += rng.choices(rows, k=len(rows) // 8)
     positions = rng.sample(range(1, 3 * len(rows)), len(rows))
     return [row | {"line_no": position} for row, position in zip(rows, positions)]
@@ -179,7 +189,7 @@ def _messy_lines(table: str, rng: random.Random) -> list[str]:
 
 
 def _messy_archive(rng: random.Random) -> bytes:
-    files = {"DATOS": None, "DATOS/nota.txt": b"a folder named like a table", "datos.txt": b"x\ny\n"}
+    files = {"DATOS": None, "DATOS/nota.txt": b"in a misleading folder", "datos.txt": b"x\ny\n"}
     for table in rng.sample(list(TABLES), 28):
         name = rng.choice([f"{table}.txt", f"salida/OF1_{table}_v1.txt"])
         files[name] = b"" if rng.random() < 0.05 else _text(_messy_lines(table, rng), rng, "cp1252")
@@ -192,8 +202,9 @@ def _messy_packages(rng: random.Random) -> list[dict]:
     contents = [_messy_archive(rng) for _ in range(8)]
     contents += [contents[0], contents[0], archive_of({}), b"", b"", b"not gzip", contents[1][:-30]]
     rng.shuffle(contents)
+    offices = ["A", "B", "c/d=e"]
     return [
-        package(number, content, rng.choice(["A", "B", "c/d=e"]), rng.randint(1, 3), rng.randrange(9))
+        package(number, content, rng.choice(offices), rng.randint(1, 3), rng.randrange(9))
         | {"nombre": rng.choice(["entrega.tar.gz", "../_odd name: [1].tgz"])}
         for number, content in enumerate(contents, start=-1)
     ]
@@ -203,6 +214,7 @@ def _messy_loose_files(rng: random.Random) -> list[dict]:
     def form() -> str:
         values = [rng.choice(["", "NA", "007", "€ñ", "\tx", '"q"']) for _ in FORM_WIDTHS]
         values[1] = rng.choice([*_POOLS["nro_formulario"][10:], "999"])
+        values[4] = rng.choice(["19800131", "19800231", "00000000", ""])
         line = "".join(value[:width].ljust(width) for value, width in zip(values, FORM_WIDTHS))
         return rng.choice([line, line, line + "overflow", line[:20], line[:200], "", " "])
 

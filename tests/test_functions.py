@@ -43,7 +43,11 @@ def test_catalog_is_complete():
             {" 2020-02-29 ": date(2020, 2, 29)},
             ["2021-02-29", "2021-07", "2021-7-1", "31/01/2021", "0000-01-01", "2021-01-01T00"],
         ),
-        (values.as_period, {" 202112 ": 202112}, ["202113", "202100", "2021-07", "20211", "+20211"]),
+        (
+            values.as_period,
+            {" 202112 ": 202112},
+            ["202113", "202100", "2021-07", "20211", "+20211"],
+        ),
         (text.fold, {" peña\tDEL  río.": "PENA DEL RIO", "Nº 1’Š": "N 1"}, ["", " - ", None]),
         (text.plate, {" ab-12 3": "AB123", "ñ1": "1"}, ["", "---", None]),
         (labels.sex_label, {"1": "M", " 01": "M", "2": "F", "3": "F", None: "F"}, []),

@@ -41,8 +41,8 @@ def archives(spark):
 def test_evaluation_writes_every_report_per_delivery(spark, messy, store):
     deliveries.evaluate(land_stored_archives(spark, messy), store)
     for report in (holdings.multi_vehicle_owners, holdings.multi_property_owners):
-        parts = files_of(store, report.__name__)
-        rows = [tuple(row.values()) for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+        parts = map(pq.ParquetFile, files_of(store, report.__name__))
+        rows = [tuple(row.values()) for part in parts for row in part.read().to_pylist()]
         assert_same_rows(rows, per_delivery(messy, report))
         assert [row[:2] for row in rows] == sorted(row[:2] for row in rows)
 
@@ -165,7 +165,8 @@ def test_uploads_replace_listed_rows_exactly_once(spark, monkeypatch):
 
     def upload(listed, *rows):
         index = frame(spark, "k bigint", [(key,) for key in listed])
-        database.replace_listed({"ix": index, "t": frame(spark, "k bigint, v string", rows)}, "k", "ix")
+        data = frame(spark, "k bigint, v string", rows)
+        database.replace_listed({"ix": index, "t": data}, "k", "ix")
 
     upload([1, 2, 3], (1, "ñ" * 40_000), (2, "b"), (3, "c"))
     append, repeated = Database._append, []

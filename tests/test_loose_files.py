@@ -38,12 +38,32 @@ def roster_records(lines):
 @on_all_inputs
 def test_fixed_width_scan(spark, folder):
     spans = list(pairwise(accumulate(FORM_WIDTHS, initial=0)))
+
+    def cut(line):
+        return [read_value(line[start:end].strip(" \t"), "string") for start, end in spans]
+
     expected = [
-        (file["archivo_id"], number, *(read_value(line[a:b].strip(" \t"), "string") for a, b in spans))
+        (file["archivo_id"], number, *cut(line))
         for file, number, line in lines_of(folder, "envio", "cp1252")
     ]
     assert_same_rows(loose_files.fixed_width_scan(spark, folder), expected)
 
+    def dated(row):
+        born = row[6] and read_value(f"{row[6][:4]}-{row[6][4:6]}-{row[6][6:]}", "date")
+        return (*row[:6], born, *row[7:])
+
+    assert_same_rows(loose_files.submitted_forms(spark, folder), map(dated, expected))
+
+
+@on_all_inputs
+def test_submission_characters(spark, folder):
+    uses = {}
+    for file, _, line in lines_of(folder, "envio", "cp1252"):
+        for character in line:
+            uses.setdefault(character, []).append(file["archivo_id"])
+    expected = [(one, len(ids), len(set(ids))) for one, ids in uses.items() if not one.isascii()]
+    assert_same_rows(loose_files.submission_characters(spark, folder), expected)
+
 
 @on_all_inputs
 def test_active_list_scan(spark, folder):
@@ -55,6 +75,12 @@ def test_active_list_scan(spark, folder):
             expected.append((file["archivo_id"], number, text, read_value(text, "long")))
     assert_same_rows(loose_files.active_list_scan(spark, folder), expected)
 
+    files = {}
+    for file, *_, cuit in expected:
+        files.setdefault(cuit, []).append(file)
+    merged = [(cuit, len(ids), len(set(ids))) for cuit, ids in files.items() if cuit is not None]
+    assert_same_rows(loose_files.merged_active_list(spark, folder), merged)
+
 
 @on_all_inputs
 def test_roster_extracts(spark, folder):
@@ -73,6 +99,12 @@ def test_headerless_extracts_keep_a_first_line_unless_it_is_a_header(spark, fold
     )
     assert_same_rows(loose_files.headerless_roster_extracts(spark, folder), expected)
 
+    columns = [
+        (name, number, kind, len(expected), sum(row[number + 1] is not None for row in expected))
+        for number, (name, kind) in enumerate(ROSTER, start=1)
+    ]
+    assert_same_rows(loose_files.headerless_roster_profile(spark, folder), columns)
+
 
 @on_all_inputs
 def test_roster_profile(spark, folder):

@@ -132,10 +132,11 @@ def test_closest_distance_over_many_tiles(spark):
 
 
 def test_stratified_sample_is_exact_fair_and_repeatable(spark):
-    units = spark.range(60_001).selectExpr("id", "if(id = 0, 'one', nullif(id % 3 = 0, true) || '') s")
+    stratum = "CASE WHEN id = 0 THEN 'one' WHEN id % 3 > 0 THEN 'most' END AS s"
+    units = spark.range(60_001).selectExpr("id", stratum)
     sample = stratified_sample(units, "id", ["s"], 20).collect()
     assert Counter(row[1:] for row in sample) == {
-        ("one", 1, 1.0): 1, (None, 20_000, 20.0): 1000, ("false", 40_000, 20.0): 2000
+        ("one", 1, 1.0): 1, (None, 20_000, 20.0): 1000, ("most", 40_000, 20.0): 2000
     }
     tenths = Counter(row.id * 10 // 60_001 for row in sample)
     assert all(240 < tenths[tenth] < 360 for tenth in range(10))

@@ -1,5 +1,6 @@
 """Reports over archives, against the same archives read by hand."""
 
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -33,12 +34,39 @@ def test_manifest(spark, folder):
 
     expected = [(a.id, table, *entry(a, table)) for a in archives_in(folder) for table in TABLES]
     assert_same_rows(intake.package_manifest(spark, folder), expected)
+    chosen = [(*row[:2], row[3], row[5] - 1) for row in expected if row[2] == "found"]
+    assert_same_rows(intake.delivered_files(spark, folder), chosen)
+
+
+def test_tables_read_as_empty(spark, folder):
+    def reason(archive, table):
+        if not archive.candidates(table):
+            return "no_file"
+        return "no_valid_line" if archive.content(table) else "empty_file"
+
+    expected = [
+        (archive.id, table, reason(archive, table))
+        for archive, table, _ in data_files(folder)
+        if not archive.rows(table)
+    ]
+    assert_same_rows(intake.tables_read_as_empty(spark, folder), expected)
+
+
+def test_header_layouts(spark, folder):
+    layouts = Counter(
+        (table, header[0], ",".join(header))
+        for archive, table, _ in data_files(folder)
+        if (header := archive.header(table))
+    )
+    expected = [(*layout, count) for layout, count in layouts.items()]
+    assert_same_rows(intake.header_layouts(spark, folder), expected)
 
 
 def test_scan(spark, folder):
     expected = [
         (
-            archive.id, table, archive.candidates(table)[0][0], number, read_value(fields[0], "long"),
+            archive.id, table, archive.candidates(table)[0][0], number,
+            read_value(fields[0], "long"),
             "|".join(read_value(field, "string") or "" for field in fields),
         )
         for archive, table, layout in data_files(folder)
@@ -57,6 +85,11 @@ def test_code_tables(spark, folder):
     ]
     assert_same_rows(intake.package_code_tables(spark, folder), expected)
 
+    votes = Counter(entry[1:] for entry in {(*row[:2], *row[3:]) for row in expected if row[3]})
+    ranked = sorted(votes, key=lambda entry: (entry[2] is None, -votes[entry], entry[2] or ""))
+    winners = {entry[:2]: (*entry, votes[entry]) for entry in reversed(ranked)}
+    assert_same_rows(intake.consolidated_code_lists(spark, folder), winners.values())
+
 
 def test_quarantine(spark, folder):
     problems = {"long": "bad_integer", "date": "bad_date", "number": "bad_number"}
@@ -157,7 +190,7 @@ def test_boat_and_aircraft_owners(spark, folder):
                 [row for row in archive.rows(table) if row["id_persona"] == person]
                 for table in ("EMBARCACIONES", "AERONAVES")
             )
-            counts = (len({row["matricula"] for row in rows} - {None}) for rows in (boats, aircraft))
+            counts = (len({r["matricula"] for r in rows} - {None}) for rows in (boats, aircraft))
             values = {read_value(row["valuacion"], "number") for row in boats + aircraft} - {None}
             on_roster = person in archive.people("B00")
             expected.append((archive.id, person, *counts, max(values, default=None), on_roster))

@@ -50,7 +50,9 @@ def stopping_after_commit():
         (streams.watch_benefits, "beneficios", "coverage", streams.stream_benefit_coverage),
     ],
 )
-def test_state_survives_stops_around_a_commit(spark, messy, store, landing, watch, table, dataset, report):
+def test_state_survives_stops_around_a_commit(
+    spark, messy, store, landing, watch, table, dataset, report
+):
     def run():
         reopened = Store(spark, store.folder.uri)
         watch(str(landing), reopened, StoredDelivery(spark, messy)).awaitTermination()

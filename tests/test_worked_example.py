@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from cotejo.plans import addresses, coverage, holdings, screening
+from cotejo.plans import addresses, coverage, holdings, screening, worklists
 from cotejo.rules import RULES, Limits
 from cotejo.sources.delivery import StoredDelivery
 from tests.checks import assert_same_rows
@@ -22,7 +22,8 @@ def example(tmp_path_factory):
         b00=records("id_persona prov_actividad localidad cuit", *((*f, 100 + f[0]) for f in forms)),
         datos=records(
             "id_persona sexo",
-            (1, "1"), (2, "2"), (3, "1"), (3, "1"), (4, None), (5, "3"), (6, "2"), (7, "1"), (8, "2"),
+            (1, "1"), (2, "2"), (3, "1"), (3, "1"), (4, None), (5, "3"), (6, "2"), (7, "1"),
+            (8, "2"),
         ),
         padron_automotores=[
             {"id_persona": owner, "dominio": plate} for owner in plates for plate in plates[owner]
@@ -62,6 +63,14 @@ def test_detail_reports_list_owners_in_order(spark, example, report, owners):
     assert [row.id_persona for row in report(spark, example).collect()] == owners
 
 
+@pytest.mark.parametrize(
+    "report", [screening.eligibility_screen_first_record, worklists.death_register]
+)
+def test_reports_come_in_order_of_person(spark, messy, report):
+    people = [row.id_persona for row in report(spark, messy).collect()]
+    assert people == sorted(people, key=lambda person: (person is not None, person))
+
+
 def test_screening_keeps_the_flags_of_different_records_apart(spark, example):
     assert flags(screening.eligibility_screen(spark, example)) == [
         (1, "muebles juridicas"), (3, "muebles"), (4, "inmuebles fallecido"),
@@ -119,7 +128,9 @@ def test_active_counts_multiply_repeats(spark, example):
 
 
 def test_home_is_the_property_with_the_strongest_match(spark, tmp_path):
-    home = {"calle": "Av. Peña", "numero": "012", "depto": "b", "localidad": "El Río", "cod_post": "1"}
+    home = {
+        "calle": "Av. Peña", "numero": "012", "depto": "b", "localidad": "El Río", "cod_post": "1"
+    }
     folder = write_tables(
         tmp_path,
         b00=[home | {"id_persona": person} for person in (1, 1, 2, 3, 4, 5, 6, 7, None)],
