@@ -35,7 +35,8 @@ def _limits(args: argparse.Namespace) -> dict[str, Limits]:
 
 
 def _on_archives(job: Callable, store: Store, args: argparse.Namespace) -> None:
-    job(args.archives, store, **_limits(args))
+    lists = {"active_lists": args.active_lists} if "active_lists" in args else {}
+    job(args.archives, store, **_limits(args), **lists)
     unreadable = store.read(deliveries.ARCHIVES).where("problem IS NOT NULL").count()
     if unreadable:
         print(f"{unreadable} archives could not be read; see the dataset {deliveries.ARCHIVES}")
@@ -158,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
         command = add(name, _run_job, job, *inputs, "output")
         if limits:
             _add_limits(command, limits)
+        if job is deliveries.summarize:
+            command.add_argument("--active-lists", help="a file or folder of active tax ids")
         if "landing" in inputs:
             command.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
 

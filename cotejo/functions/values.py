@@ -87,7 +87,10 @@ def month_number(period: str) -> Column:
 
 def code_equals(text: str, code: int) -> Column:
     """Whether a code reads as the given integer; false if it is null or unreadable."""
-    return as_integer(text).eqNullSafe(code)
+    # Looking for the digits first spares nearly all records the regular expression.
+    return F.expr(
+        f"(contains({text}, '{abs(code)}') AND {typed_sql(text, 'long')} = {code}) <=> true"
+    )
 
 
 def without_nan(amount: str) -> Column:

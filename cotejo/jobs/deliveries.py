@@ -9,15 +9,15 @@ deliveries in its input and leaves the others alone.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cotejo.catalog import DATA_TABLES, PACKAGE, PERSON, Field, names
-from cotejo.functions.labels import each_of
-from cotejo.operators.groups import stack
+from cotejo.catalog import DATA_TABLES, PACKAGE, Field
 from cotejo.plans import coverage, holdings, intake, screening
 from cotejo.rules import CURRENT_LIMITS, EARLY_LIMITS, Limits
 from cotejo.sinks.scratch import materialize
 from cotejo.sinks.store import Store, replace_listed, scratch_store, upsert
+from cotejo.sources.delivery import Delivery
+from cotejo.sources.loaded import LoadedDeliveries
+from cotejo.sources.loose import read_key_lists
 from cotejo.sources.packages import Packages, land_stored_archives, read_packages
 
 ARCHIVES = "archives"
@@ -56,8 +56,16 @@ def evaluate(archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS
         _publish(output, packages, reports | _load_report(packages), texts)
 
 
-def summarize(archive_folder: str, output: Store, limits: Limits = EARLY_LIMITS) -> None:
-    """The overview run: a profile, coverage by raw sex code, and the earlier screening."""
+def summarize(
+    archive_folder: str,
+    output: Store,
+    limits: Limits = EARLY_LIMITS,
+    active_lists: str | None = None,
+) -> None:
+    """The overview run: a profile, coverage by raw sex code, and the earlier screening.
+
+    With a file or folder of ``active_lists``, coverage is also counted against their tax ids.
+    """
     with read_packages(output.spark, archive_folder).while_staged() as packages:
         areas = materialize(coverage.by_area(packages, raw_sex=True))
         reports = {
@@ -67,6 +75,9 @@ def summarize(archive_folder: str, output: Store, limits: Limits = EARLY_LIMITS)
             "multi_vehicle_owners": holdings.vehicles_over_limit(packages, limits.vehicles),
             "multi_property_owners": holdings.properties_over_limit(packages, limits.properties),
         }
+        if active_lists:
+            tax_ids = read_key_lists(output.spark, active_lists)
+            reports["active_coverage"] = coverage.against_active_list(packages, tax_ids)
         _publish(output, packages, reports | _load_report(packages), {"coverage_tsv": areas})
 
 
@@ -91,6 +102,11 @@ def dump_tables(archive_folder: str, output: Store) -> None:
         _publish(output, packages, _load_report(packages) | typed_tables(packages))
 
 
+def dumped(output: Store) -> Delivery:
+    """The deliveries that ``dump_tables`` wrote, for reports that need not inflate them again."""
+    return LoadedDeliveries(output, output.read(ARCHIVES).where("problem IS NULL").select(PACKAGE))
+
+
 def quarantine(archive_folder: str, output: Store) -> None:
     """Set aside ragged lines and unreadable values, and list unreadable archives apart."""
     with read_packages(output.spark, archive_folder).while_staged() as packages:
@@ -113,29 +129,6 @@ def scan(archive_folder: str, output: Store) -> DataFrame:
     return intake.raw_records(packages)
 
 
-def table_sizes(store: Store, deliveries: DataFrame) -> DataFrame:
-    """Rows, people and filled cells that a store's 14 data tables hold for each delivery."""
-    rows = stack(*(
-        store.read(name.lower()).selectExpr(
-            PACKAGE,
-            f"'{name}' AS tabla",
-            PERSON,
-            " + ".join(f"int({column} IS NOT NULL)" for column in names(layout)) + " AS filled",
-        )
-        for name, layout in DATA_TABLES.items()
-    ))
-    sizes = rows.groupBy(PACKAGE, "tabla").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct(PERSON).alias("n_people"),
-        F.sum("filled").alias("n_values"),
-    )
-    return (
-        deliveries.withColumn("tabla", each_of(DATA_TABLES))
-        .join(sizes, [PACKAGE, "tabla"], "left")
-        .fillna(0, ["n_rows", "n_people", "n_values"])
-    )
-
-
 def package_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate the stored archives and return the screening reports that were written."""
     output = scratch_store(spark)
@@ -161,7 +154,14 @@ def package_table_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the stored archives into typed tables and return what those hold per delivery."""
     output = scratch_store(spark)
     dump_tables(land_stored_archives(spark, folder), output)
-    return table_sizes(output, output.read(ARCHIVES).where("problem IS NULL").select(PACKAGE))
+    return intake.table_sizes(dumped(output))
+
+
+def dumped_job_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert the stored archives into typed tables and return the jobs as later work sees them."""
+    output = scratch_store(spark)
+    dump_tables(land_stored_archives(spark, folder), output)
+    return dumped(output).jobs
 
 
 def package_quarantine(spark: SparkSession, folder: str) -> DataFrame:

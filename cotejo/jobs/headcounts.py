@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cotejo.catalog import PERSON
 from cotejo.functions.values import period_text
+from cotejo.operators.groups import merge_lane
 from cotejo.operators.joins import with_key
 from cotejo.plans.income import payments
 from cotejo.sinks.scratch import materialize
@@ -26,8 +27,10 @@ def update_sketches(folder: str, store: Store) -> None:
 
     sketches = (
         with_key(payments(StoredDelivery(store.spark, folder)), PERSON, "period")
-        .groupBy("registry", period_text("period").alias("periodo"))
+        .withColumns({"periodo": period_text("period"), "lane": merge_lane()})
+        .groupBy(*_MONTH, "lane")
         .agg(F.hll_sketch_agg(PERSON, _LOG_REGISTERS).alias("sketch"))
+        .drop("lane")
     )
     store.commit({SKETCHES: store.merge(SKETCHES, materialize(sketches), _MONTH, united)})
 

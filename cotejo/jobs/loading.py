@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from cotejo.catalog import DATA_TABLES, PACKAGE, PERSON, names
 from cotejo.functions.values import as_period
-from cotejo.jobs.deliveries import table_sizes, typed_tables
+from cotejo.jobs.deliveries import typed_tables
 from cotejo.operators.batches import ARRIVAL, in_batches
 from cotejo.operators.groups import keep_last, stack
 from cotejo.operators.joins import listed_in, not_listed_in, skew_join, with_key
+from cotejo.plans.intake import table_sizes
 from cotejo.sinks.scratch import materialize, scratch_folder
 from cotejo.sinks.store import Store, append, replace_listed, scratch_store, upsert
-from cotejo.sources.delivery import read_table
+from cotejo.sources.delivery import Delivery, read_table
+from cotejo.sources.loaded import LoadedDeliveries
 from cotejo.sources.packages import Packages, open_packages
 
 LEDGER = "ledger"
@@ -70,10 +72,15 @@ def load_archives(archives: DataFrame, store: Store) -> None:
         _commit_tables(store, loaded, LEDGER, entries, PACKAGE)
 
 
+def loaded_archives(store: Store) -> Delivery:
+    """The deliveries that ``load_archives`` has stored."""
+    return LoadedDeliveries(store, store.read(LEDGER).where("status = 'loaded'").select(PACKAGE))
+
+
 def ledger(store: Store) -> DataFrame:
     """Each handled archive's status, with the number of rows that the tables hold for it."""
     entries = store.read(LEDGER).select(PACKAGE, "status", "duplicate_of")
-    rows = stack(*(store.read(name.lower()).select(PACKAGE) for name in DATA_TABLES))
+    rows = loaded_archives(store).listings(DATA_TABLES)
     sizes = rows.groupBy(PACKAGE).agg(F.count("*").alias("n_rows"))
     return entries.join(sizes, PACKAGE, "left").fillna({"n_rows": 0})
 
@@ -95,6 +102,11 @@ def refresh_offices(archives: DataFrame, store: Store) -> None:
         _commit_tables(store, chosen, OFFICES, refreshed, "oficina")
 
 
+def current_offices(store: Store) -> Delivery:
+    """The deliveries that ``refresh_offices`` keeps: one per office."""
+    return LoadedDeliveries(store, store.read(OFFICES).select("oficina", PACKAGE))
+
+
 def merge_identities(archives: DataFrame, store: Store) -> None:
     """Keep one record per person: of the latest cut-off, then greatest id, then first line."""
 
@@ -156,7 +168,7 @@ def office_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_store(spark)
     for batch in in_batches(read_table(spark, folder, "paquetes"), ARRIVAL):
         refresh_offices(batch, store)
-    sizes = table_sizes(store, store.read(OFFICES))
+    sizes = table_sizes(current_offices(store))
     return sizes.select("oficina", "tabla", PACKAGE, "n_rows", "n_people")
 
 

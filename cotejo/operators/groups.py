@@ -72,3 +72,8 @@ def sort_by_key(records: DataFrame, key: Sequence[str]) -> DataFrame:
     identical ones.
     """
     return records.orderBy(*key, "line_no").drop("line_no")
+
+
+def merge_lane(n_lanes: int = 512) -> Column:
+    """An extra grouping key that has the sketches of many tasks merged in two steps, not one."""
+    return F.pmod(F.spark_partition_id(), F.lit(n_lanes))

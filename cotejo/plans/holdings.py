@@ -7,7 +7,7 @@ from cotejo.catalog import PERSON
 from cotejo.functions.text import plate
 from cotejo.functions.values import as_date, as_number
 from cotejo.operators.columns import select_once
-from cotejo.operators.groups import count_rows, group_filter, sort_by_key, stack
+from cotejo.operators.groups import count_rows, sort_by_key, stack
 from cotejo.operators.joins import flag_listed, skew_join, with_key
 from cotejo.rules import CURRENT_LIMITS, Limits
 from cotejo.sources.delivery import Delivery, StoredDelivery
@@ -22,6 +22,11 @@ def too_many_vehicles(n_identities: str, n_vehicles: str, limit: int) -> Column:
     return F.expr(f"double({n_identities}) * {n_vehicles}") > limit
 
 
+def _records_of(owners: DataFrame, delivery: Delivery, table: str) -> DataFrame:
+    records = skew_join(delivery.numbered(table), owners, delivery.person, "left_semi")
+    return sort_by_key(records, delivery.person)
+
+
 def vehicles_over_limit(
     delivery: Delivery, limit: int = CURRENT_LIMITS.vehicles, *, count_unplated: bool = False
 ) -> DataFrame:
@@ -33,13 +38,20 @@ def vehicles_over_limit(
     counted = vehicles if count_unplated else with_key(vehicles, "dominio")
     counts = count_rows({"n_identities": delivery.identities, "n_vehicles": counted}, person)
     owners = counts.where(too_many_vehicles("n_identities", "n_vehicles", limit))
-    return sort_by_key(skew_join(vehicles, owners, person, "left_semi"), person)
+    return _records_of(owners, delivery, "PADRON_AUTOMOTORES")
+
+
+def owners_over_property_limit(
+    delivery: Delivery, limit: int = CURRENT_LIMITS.properties
+) -> DataFrame:
+    """The people with more than ``limit`` property records, and their ``n_records``."""
+    counts = count_rows({"n_records": delivery.properties}, delivery.person)
+    return counts.where(F.col("n_records") > limit)
 
 
 def properties_over_limit(delivery: Delivery, limit: int = CURRENT_LIMITS.properties) -> DataFrame:
     """All property records of people with more than ``limit``, ordered by person."""
-    records = group_filter(delivery.properties, delivery.person, F.count("*") > limit)
-    return sort_by_key(records, delivery.person)
+    return _records_of(owners_over_property_limit(delivery, limit), delivery, "INMUEBLES")
 
 
 def asset_records(delivery: Delivery) -> DataFrame:

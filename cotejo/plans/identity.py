@@ -1,5 +1,7 @@
 """Who is who: checks on identity records and matching by name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +10,18 @@ from cotejo.functions.labels import sex_label, strict_sex_label
 from cotejo.functions.text import declared_name, fold
 from cotejo.functions.values import as_integer
 from cotejo.operators.columns import select_once
-from cotejo.operators.groups import group_filter, stack
-from cotejo.operators.joins import skew_join, with_key
+from cotejo.operators.groups import count_rows, group_filter, stack
+from cotejo.operators.joins import listed_in, not_listed_in, skew_join, with_key
 from cotejo.operators.similarity import closest_distance, edit_distance_join, trigram_self_join
-from cotejo.plans.coverage import member_presence
 from cotejo.sinks.scratch import materialize
 from cotejo.sources.delivery import StoredDelivery
 
 # Weights of the eleven digits of a tax id, whose weighted sum is a multiple of 11.
 TAX_ID_WEIGHTS = (5, 4, 3, 2, 7, 6, 5, 4, 3, 2, 1)
 
+_TRAITS = ("name", "birth", "document")
+_FEW_COMPARISONS = 64
+
 
 def declared_document() -> Column:
     """The document number on an application form, where it is often written with dots."""
@@ -64,36 +68,42 @@ def tax_id_problems(identities: DataFrame) -> DataFrame:
     return with_key(checked, "problem").distinct()
 
 
+def _traits(rows: DataFrame, name: Column, birth: str, document: Column) -> DataFrame:
+    texts = (name, F.col(birth).cast("string"), document.cast("string"))
+    return select_once(rows, PERSON, **dict(zip(_TRAITS, texts)))
+
+
 def declaration_distances(delivery: StoredDelivery) -> DataFrame:
     """Per identified member, how many edits separate what they declared from what is registered.
 
     ``name_distance``, ``birth_distance`` and ``document_distance`` each take the closest of the
-    member's forms and identity records, and are null if either side has no usable value.
+    member's forms and identity records, and are null if either side has no usable value. The few
+    records of an ordinary member are simply joined. Those of a catch-all id go, trait by trait,
+    through ``closest_distance``, which gives the same answer without pairing them up.
     """
+    counts = count_rows({"n_forms": delivery.roster, "n_identities": delivery.identities}, [PERSON])
+    crowded = materialize(counts.where(f"double(n_forms) * n_identities > {_FEW_COMPARISONS}"))
+
+    def sides(choose: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
+        forms = choose(delivery.roster, crowded, [PERSON])
+        identities = choose(delivery.identities, crowded, [PERSON])
+        return (
+            _traits(forms, declared_name(), "fnac_orig", declared_document()),
+            _traits(identities, fold("deno"), "fnac", F.col("ndoc")),
+        )
 
-    def traits(rows: DataFrame, **values: Column) -> DataFrame:
-        texts = (value.cast("string").alias(trait) for trait, value in values.items())
-        return rows.select(PERSON, *texts).unpivot(PERSON, list(values), "trait", "value")
-
-    declared = traits(
-        delivery.roster,
-        name=declared_name(),
-        birth=F.col("fnac_orig"),
-        document=declared_document(),
-    )
-    registered = traits(
-        delivery.identities, name=fold("deno"), birth=F.col("fnac"), document=F.col("ndoc")
+    declared, registered = sides(not_listed_in)
+    ordinary = (
+        declared.alias("a")
+        .join(registered.alias("b"), PERSON)
+        .selectExpr(PERSON, *(f"levenshtein(a.{name}, b.{name}) AS {name}" for name in _TRAITS))
     )
-    distances = (
-        closest_distance(declared, registered, [PERSON, "trait"], "value")
-        .groupBy(PERSON)
-        .agg(*(
-            F.expr(f"min(if(trait = '{trait}', distance, NULL)) AS {trait}_distance")
-            for trait in ("name", "birth", "document")
-        ))
+    values = (side.unpivot(PERSON, list(_TRAITS), "trait", "value") for side in sides(listed_in))
+    catch_all = closest_distance(*values, [PERSON, "trait"], "value").selectExpr(
+        PERSON, *(f"if(trait = '{name}', distance, NULL) AS {name}" for name in _TRAITS)
     )
-    identified = member_presence(delivery, {"identified": "DATOS"}).where("identified")
-    return identified.select(PERSON).join(distances, PERSON, "left")
+    least = (F.min(name).alias(f"{name}_distance") for name in _TRAITS)
+    return stack(ordinary, catch_all, crowded).groupBy(PERSON).agg(*least)
 
 
 def _named_people(identities: DataFrame) -> DataFrame:

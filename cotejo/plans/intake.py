@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cotejo.catalog import CODE_LISTS, DATA_TABLES, PACKAGE, PERSON, TABLES, Field, names
 from cotejo.functions.labels import each_of
 from cotejo.functions.values import has_value_sql, is_present_sql, literals_sql, typed_sql
-from cotejo.operators.groups import keep_first
+from cotejo.operators.groups import keep_first, stack
 from cotejo.operators.joins import not_listed_in, with_key
+from cotejo.sources.delivery import Delivery
 from cotejo.sources.packages import Packages, stored_packages
 from cotejo.sources.records import bind, cells, infer_kinds
 
@@ -94,6 +95,25 @@ def empty_tables(packages: Packages) -> DataFrame:
     )
 
 
+def table_sizes(deliveries: Delivery) -> DataFrame:
+    """The rows, people and filled cells of each delivery's 14 data tables."""
+    file = [*deliveries.scope, "tabla"]
+    rows = stack(*(
+        deliveries.table(name).selectExpr(
+            *deliveries.person,
+            f"'{name}' AS tabla",
+            " + ".join(f"int({column} IS NOT NULL)" for column in names(layout)) + " AS filled",
+        )
+        for name, layout in DATA_TABLES.items()
+    ))
+    every_table = deliveries.scopes().withColumn("tabla", each_of(DATA_TABLES))
+    return stack(rows, every_table).groupBy(*file).agg(
+        F.count("filled").alias("n_rows"),
+        F.count_distinct(PERSON).alias("n_people"),
+        F.expr("coalesce(sum(filled), 0) AS n_values"),
+    )
+
+
 def column_profiles(packages: Packages) -> DataFrame:
     """Rows and filled values for every catalog column of every readable archive, in one pass."""
     column = [*FILE, "column_no"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cotejo.catalog import CODE_LIST_OF, PERSON
 from cotejo.functions.labels import each_of
-from cotejo.operators.groups import stack
+from cotejo.operators.groups import merge_lane, stack
 from cotejo.operators.joins import not_listed_in, with_key
 from cotejo.operators.profile import profile
 from cotejo.sources.delivery import StoredDelivery
@@ -94,15 +94,21 @@ def heavy_keys(delivery: StoredDelivery, share: float = 0.005) -> DataFrame:
     items is off by at most 3.5 / m of the rows, here under a tenth of ``share``; the cut is made
     midway between the two bounds.
     """
-    cut = 0.75 * share
-    sketch = f"approx_top_k({PERSON}, {int(2 / share)}, {int(40 / share)})"
+    tracked = int(40 / share)
     ids = _tagged({name: delivery.stored(name).select(PERSON) for name in _RECORD_TABLES})
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share)})"
     return (
         with_key(ids, PERSON)
+        .withColumn("lane", merge_lane())
+        .groupBy("table_name", "lane")
+        .agg(
+            F.expr(f"approx_top_k_accumulate({PERSON}, {tracked}) AS sketch"),
+            F.count("*").alias("n"),
+        )
         .groupBy("table_name")
-        .agg(F.expr(sketch).alias("top"), F.count("*").alias("n_keyed"))
+        .agg(F.expr(top).alias("top"), F.sum("n").alias("n_keyed"))
         .selectExpr("table_name", f"inline(top) AS ({PERSON}, approx_rows)", "n_keyed")
-        .where(F.col("approx_rows") >= F.col("n_keyed") * cut)
+        .where(F.col("approx_rows") >= F.col("n_keyed") * (0.75 * share))
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.catalog import PERSON
@@ -137,7 +137,7 @@ def screen_first_records(delivery: Delivery, limits: Limits = CURRENT_LIMITS) ->
         )
         .where(any_of(RULES))
     )
-    rows = skew_join(delivery.identities, flagged, person).select(
+    rows = skew_join(delivery.numbered("DATOS"), flagged, person).select(
         *person, "line_no", *_IDENTITY, "grado_confiab", *map(yes_no, RULES)
     )
     return sort_by_key(rows, person)
@@ -151,7 +151,7 @@ def screen_on(delivery: Delivery, day: date, limits: Limits = CURRENT_LIMITS) ->
     """
     person = delivery.person
 
-    def begun(text: str):
+    def begun(text: str) -> Column:
         return F.coalesce(as_date(text) <= day, F.lit(True))
 
     not_left = F.coalesce(as_date("fecha_egreso") > day, F.lit(True))

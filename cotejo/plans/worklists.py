@@ -8,6 +8,7 @@ from cotejo.functions.labels import any_of, yes_no
 from cotejo.operators.groups import count_rows, group_filter, keep_first, sort_by_key, stack
 from cotejo.operators.joins import flag_listed, listed_in, skew_join, with_key
 from cotejo.plans.coverage import REGISTRIES, active_matches, member_presence, presence
+from cotejo.plans.holdings import owners_over_property_limit
 from cotejo.plans.screening import assess
 from cotejo.rules import CURRENT_LIMITS, RULES
 from cotejo.sources.delivery import StoredDelivery
@@ -69,7 +70,7 @@ def first_pension_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def death_register(spark: SparkSession, folder: str) -> DataFrame:
     """All death records in order of person, so that conflicting ones stand together."""
-    return sort_by_key(StoredDelivery(spark, folder).deaths, [PERSON])
+    return sort_by_key(StoredDelivery(spark, folder).numbered("FALLECIDOS"), [PERSON])
 
 
 def vehicles_with_owner(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +95,7 @@ def vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def property_counts_over_limit(spark: SparkSession, folder: str) -> DataFrame:
     """The people with more property records than allowed, and how many each has."""
-    counts = count_rows({"n_records": StoredDelivery(spark, folder).properties}, [PERSON])
-    return counts.where(F.col("n_records") > CURRENT_LIMITS.properties)
+    return owners_over_property_limit(StoredDelivery(spark, folder))
 
 
 def identities_with_holdings(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,11 @@ class Delivery(ABC):
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
-        """A catalog table: the scope, ``line_no`` and the typed catalog columns."""
+        """A catalog table: the scope, ``line_no`` where it is kept, and the typed columns."""
+
+    def numbered(self, name: str) -> DataFrame:
+        """Like ``table``, but always with a ``line_no`` that gives a record's place in its file."""
+        return self.table(name)
 
     @abstractmethod
     def listings(self, tables: Collection[str]) -> DataFrame:
@@ -114,12 +118,15 @@ class StoredDelivery(Delivery):
         return read_table(self.spark, self.folder, name)
 
     def table(self, name: str) -> DataFrame:
-        if name in BENEFIT_TABLES:
-            rows = self.benefits.where(f"tabla = '{name}'")
-        else:
-            rows = self.stored(name.lower())
-        position = "line_no" if "line_no" in rows.columns else "_metadata.row_index + 1 AS line_no"
-        return rows.selectExpr(position, *names(DATA_TABLES[name]))
+        if name not in BENEFIT_TABLES:
+            return self.stored(name.lower())
+        return self.benefits.where(f"tabla = '{name}'").select("line_no", *names(DATA_TABLES[name]))
+
+    def numbered(self, name: str) -> DataFrame:
+        rows = self.table(name)
+        if "line_no" in rows.columns:
+            return rows
+        return rows.selectExpr("_metadata.row_index + 1 AS line_no", "*")
 
     def listings(self, tables: Collection[str]) -> DataFrame:
         parts = [

@@ -3,18 +3,25 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cotejo.sinks.filesystem import Folder
 from cotejo.sources.delivery import STORED_SCHEMAS
 from tests.inputs import ARROW_TYPES
 
 
+class Outcome(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+    plan: str
+
+
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     types = {name: ARROW_TYPES[kind] for name, kind in map(str.split, ddl.split(","))}
     named = [dict(zip(types, row, strict=True)) for row in rows]
@@ -55,7 +62,12 @@ def rows_of(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def executed_plan(rows: DataFrame) -> str:
+def plan_of(collected: DataFrame) -> str:
     """The physical plan that was in force when the query ended."""
+    plans = collected._jdf.queryExecution().executedPlan().toString()
+    return plans.split("== Initial Plan ==")[0]
+
+
+def executed_plan(rows: DataFrame) -> str:
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(rows)

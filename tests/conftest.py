@@ -1,11 +1,13 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import hypothesis
 import pytest
 
-from cotejo.session import build_session
+from cotejo.session import build_session, side_by_side
 from cotejo.sinks.store import Store
+from tests.checks import Outcome, plan_of
 from tests.inputs import messy_tables, write_tables
 
 # Each example is a Spark job, so examples are few and large.
@@ -56,6 +58,24 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def on_every_input(spark, messy, sample, empty):
+    """Runs a report on the three standard inputs side by side, and remembers the outcomes."""
+
+    def run(folder, report) -> Outcome:
+        rows = report(spark, folder)
+        return Outcome(rows.columns, rows.collect(), plan_of(rows))
+
+    folders = (messy, sample, empty)
+    return cache(lambda report: side_by_side(spark, run, dict.fromkeys(folders, report)))
+
+
+@pytest.fixture
+def result(on_every_input, folder):
+    """A function that gives a report's rows for the test's input folder."""
+    return lambda report: on_every_input(report)[folder].rows
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

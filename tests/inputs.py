@@ -247,6 +247,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         ("TCA_302", "101", "another list"),
     )
     tables = {table: _messy_rows(table, rng) for table in _SIZES}
+    tables["b00"] += [form | {"id_persona": None} for form in tables["b00"][:40]]
     return tables | {
         "tca": codes, "paquetes": _messy_packages(rng), "archivos": _messy_loose_files(rng)
     }

@@ -9,7 +9,7 @@ from cotejo.catalog import DATA_TABLES
 from cotejo.cli import main
 from cotejo.jobs import deliveries, loading
 from cotejo.jobs.upload import configured_database
-from cotejo.plans import coverage, holdings
+from cotejo.plans import coverage, holdings, screening
 from cotejo.sinks.database import Database
 from cotejo.sinks.store import Store
 from cotejo.sources.delivery import read_table
@@ -56,6 +56,23 @@ def test_evaluation_writes_every_report_per_delivery(spark, messy, store):
     assert all(text.read_bytes().startswith(b"provincia\tlocalidad\t") for text in texts)
 
 
+def test_reports_run_on_dumped_tables(spark, messy, store):
+    deliveries.dump_tables(land_stored_archives(spark, messy), store)
+    dumped = deliveries.dumped(store)
+    assert_same_rows(coverage.by_area(dumped), per_delivery(messy, coverage.coverage_by_area))
+    assert_same_rows(screening.screen(dumped), per_delivery(messy, screening.eligibility_screen))
+
+
+def test_summary_counts_against_an_active_list(spark, tmp_path):
+    forms = [{"id_persona": one, "cuit": one, "prov_actividad": "A"} for one in (1, 2)]
+    archive, lists, output = (tmp_path / name for name in ("id1--a", "cuits.txt", "out"))
+    archive.write_bytes(archive_of({"B00": table_file("B00", *forms)}))
+    lists.write_text("cuit\n2\n3\n")
+    main(["summarize", str(archive), str(output), "--active-lists", str(lists)])
+    counts = Store(spark, str(output)).read("active_coverage").collect()
+    assert_same_rows([row[:4] for row in counts], [(1, "A", 2, 1), (1, "TOTAL", 2, 1)])
+
+
 def test_load_counts_tell_what_was_lost(store, tmp_path):
     jobs = table_file("EMPLEO_DEPENDIENTE", {"id_persona": "x", "monto": "1,5"}, {"monto": "NA"})
     (tmp_path / "id1--a").write_bytes(archive_of({"EMPLEO_DEPENDIENTE": jobs + b"\r\nragged\r\n"}))

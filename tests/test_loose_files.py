@@ -36,7 +36,7 @@ def roster_records(lines):
 
 
 @on_all_inputs
-def test_fixed_width_scan(spark, folder):
+def test_fixed_width_scan(result, folder):
     spans = list(pairwise(accumulate(FORM_WIDTHS, initial=0)))
 
     def cut(line):
@@ -46,68 +46,68 @@ def test_fixed_width_scan(spark, folder):
         (file["archivo_id"], number, *cut(line))
         for file, number, line in lines_of(folder, "envio", "cp1252")
     ]
-    assert_same_rows(loose_files.fixed_width_scan(spark, folder), expected)
+    assert_same_rows(result(loose_files.fixed_width_scan), expected)
 
     def dated(row):
         born = row[6] and read_value(f"{row[6][:4]}-{row[6][4:6]}-{row[6][6:]}", "date")
         return (*row[:6], born, *row[7:])
 
-    assert_same_rows(loose_files.submitted_forms(spark, folder), map(dated, expected))
+    assert_same_rows(result(loose_files.submitted_forms), map(dated, expected))
 
 
 @on_all_inputs
-def test_submission_characters(spark, folder):
+def test_submission_characters(result, folder):
     uses = {}
     for file, _, line in lines_of(folder, "envio", "cp1252"):
         for character in line:
             uses.setdefault(character, []).append(file["archivo_id"])
     expected = [(one, len(ids), len(set(ids))) for one, ids in uses.items() if not one.isascii()]
-    assert_same_rows(loose_files.submission_characters(spark, folder), expected)
+    assert_same_rows(result(loose_files.submission_characters), expected)
 
 
 @on_all_inputs
-def test_active_list_scan(spark, folder):
+def test_active_list_scan(result, folder):
     expected = []
     for file, number, line in lines_of(folder, "cuits"):
         header = header_of(file["contenido"], "utf-8")
         if number > 1 and "cuit" in header:
             text = read_value(dict(enumerate(fields_of(line))).get(header.index("cuit")), "string")
             expected.append((file["archivo_id"], number, text, read_value(text, "long")))
-    assert_same_rows(loose_files.active_list_scan(spark, folder), expected)
+    assert_same_rows(result(loose_files.active_list_scan), expected)
 
     files = {}
     for file, *_, cuit in expected:
         files.setdefault(cuit, []).append(file)
     merged = [(cuit, len(ids), len(set(ids))) for cuit, ids in files.items() if cuit is not None]
-    assert_same_rows(loose_files.merged_active_list(spark, folder), merged)
+    assert_same_rows(result(loose_files.merged_active_list), merged)
 
 
 @on_all_inputs
-def test_roster_extracts(spark, folder):
+def test_roster_extracts(result, folder):
     expected = roster_records(entry for entry in lines_of(folder, "b00") if entry[1] > 1)
-    assert_same_rows(loose_files.roster_extracts(spark, folder), expected)
-    inferred = loose_files.roster_extracts_inferred(spark, folder)
-    assert_same_rows(inferred.select("archivo_id", "line_no"), [row[:2] for row in expected])
+    assert_same_rows(result(loose_files.roster_extracts), expected)
+    inferred = result(loose_files.roster_extracts_inferred)
+    assert_same_rows([row[:2] for row in inferred], [row[:2] for row in expected])
 
 
 @on_all_inputs
-def test_headerless_extracts_keep_a_first_line_unless_it_is_a_header(spark, folder):
+def test_headerless_extracts_keep_a_first_line_unless_it_is_a_header(result, folder):
     expected = roster_records(
         (file, number, line)
         for file, number, line in lines_of(folder, "b00_sin_titulo")
         if number > 1 or header_of(file["contenido"], "utf-8") != names(ROSTER)
     )
-    assert_same_rows(loose_files.headerless_roster_extracts(spark, folder), expected)
+    assert_same_rows(result(loose_files.headerless_roster_extracts), expected)
 
     columns = [
         (name, number, kind, len(expected), sum(row[number + 1] is not None for row in expected))
         for number, (name, kind) in enumerate(ROSTER, start=1)
     ]
-    assert_same_rows(loose_files.headerless_roster_profile(spark, folder), columns)
+    assert_same_rows(result(loose_files.headerless_roster_profile), columns)
 
 
 @on_all_inputs
-def test_roster_profile(spark, folder):
+def test_roster_profile(result, folder):
     lines = [fields_of(line) for _, number, line in lines_of(folder, "b00") if number > 1]
     kept = [line for line in lines if len(line) == len(ROSTER)]
     expected = []
@@ -117,11 +117,11 @@ def test_roster_profile(spark, folder):
             for read_as in ("string", kind)
         )
         expected.append((name, place + 1, kind, len(kept), filled, present - filled))
-    assert_same_rows(loose_files.loose_roster_profile(spark, folder), expected)
+    assert_same_rows(result(loose_files.loose_roster_profile), expected)
 
 
 @on_all_inputs
-def test_submission_reconciliation(spark, folder):
+def test_submission_reconciliation(result, folder):
     sent = Counter(line[15:24].strip(" ") for _, _, line in lines_of(folder, "envio", "cp1252"))
     returned = {}
     for row in rows_of(folder, "b00"):
@@ -133,7 +133,7 @@ def test_submission_reconciliation(spark, folder):
         lacks = {"not_returned": rows, "not_sent": sent[form], "unidentified": people}
         status = next((name for name, found in lacks.items() if not found), "identified")
         expected.append((form, sent[form], len(rows), len(people), status))
-    assert_same_rows(submission_reconciliation(spark, folder), expected)
+    assert_same_rows(result(submission_reconciliation), expected)
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, settings):

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from cotejo.catalog import CODE_LISTS, DATA_TABLES, TABLES, names
+from cotejo.catalog import CODE_LISTS, DATA_TABLES, JOBS, TABLES, names
 from cotejo.jobs import deliveries, loading, upload
 from cotejo.plans import casework, coverage, holdings, intake, screening
 from cotejo.rules import RULES
@@ -24,7 +24,7 @@ def data_files(folder):
     ]
 
 
-def test_manifest(spark, folder):
+def test_manifest(result, folder):
     def entry(archive, table):
         if archive.files is None:
             return "unreadable", None, None, 0
@@ -33,12 +33,12 @@ def test_manifest(spark, folder):
         return "found", found[0][0], len(found[0][1]), len(found)
 
     expected = [(a.id, table, *entry(a, table)) for a in archives_in(folder) for table in TABLES]
-    assert_same_rows(intake.package_manifest(spark, folder), expected)
+    assert_same_rows(result(intake.package_manifest), expected)
     chosen = [(*row[:2], row[3], row[5] - 1) for row in expected if row[2] == "found"]
-    assert_same_rows(intake.delivered_files(spark, folder), chosen)
+    assert_same_rows(result(intake.delivered_files), chosen)
 
 
-def test_tables_read_as_empty(spark, folder):
+def test_tables_read_as_empty(result, folder):
     def reason(archive, table):
         if not archive.candidates(table):
             return "no_file"
@@ -49,20 +49,20 @@ def test_tables_read_as_empty(spark, folder):
         for archive, table, _ in data_files(folder)
         if not archive.rows(table)
     ]
-    assert_same_rows(intake.tables_read_as_empty(spark, folder), expected)
+    assert_same_rows(result(intake.tables_read_as_empty), expected)
 
 
-def test_header_layouts(spark, folder):
+def test_header_layouts(result, folder):
     layouts = Counter(
         (table, header[0], ",".join(header))
         for archive, table, _ in data_files(folder)
         if (header := archive.header(table))
     )
     expected = [(*layout, count) for layout, count in layouts.items()]
-    assert_same_rows(intake.header_layouts(spark, folder), expected)
+    assert_same_rows(result(intake.header_layouts), expected)
 
 
-def test_scan(spark, folder):
+def test_scan(result, folder):
     expected = [
         (
             archive.id, table, archive.candidates(table)[0][0], number,
@@ -73,25 +73,25 @@ def test_scan(spark, folder):
         for number, _, fields in archive.lines(table)
         if len(fields) == len(layout)
     ]
-    assert_same_rows(deliveries.package_scan(spark, folder), expected)
+    assert_same_rows(result(deliveries.package_scan), expected)
 
 
-def test_code_tables(spark, folder):
+def test_code_tables(result, folder):
     expected = [
         (archive.id, table, *row.values())
         for archive in readable_in(folder)
         for table in CODE_LISTS
         for row in archive.rows(table)
     ]
-    assert_same_rows(intake.package_code_tables(spark, folder), expected)
+    assert_same_rows(result(intake.package_code_tables), expected)
 
     votes = Counter(entry[1:] for entry in {(*row[:2], *row[3:]) for row in expected if row[3]})
     ranked = sorted(votes, key=lambda entry: (entry[2] is None, -votes[entry], entry[2] or ""))
     winners = {entry[:2]: (*entry, votes[entry]) for entry in reversed(ranked)}
-    assert_same_rows(intake.consolidated_code_lists(spark, folder), winners.values())
+    assert_same_rows(result(intake.consolidated_code_lists), winners.values())
 
 
-def test_quarantine(spark, folder):
+def test_quarantine(result, folder):
     problems = {"long": "bad_integer", "date": "bad_date", "number": "bad_number"}
     expected = []
     for archive, table, layout in data_files(folder):
@@ -104,20 +104,20 @@ def test_quarantine(spark, folder):
                 for (name, kind), text in zip(layout, fields)
                 if read_value(text, "string") is not None and read_value(text, kind) is None
             ]
-    assert_same_rows(deliveries.package_quarantine(spark, folder), expected)
+    assert_same_rows(result(deliveries.package_quarantine), expected)
 
 
-def test_profile(spark, folder):
+def test_profile(result, folder):
     expected = []
     for archive, table, layout in data_files(folder):
         rows = archive.rows(table)
         for number, (name, kind) in enumerate(layout, start=1):
             filled = sum(row[name] is not None for row in rows)
             expected.append((archive.id, table, name, number, kind, len(rows), filled))
-    assert_same_rows(intake.package_profile(spark, folder), expected)
+    assert_same_rows(result(intake.package_profile), expected)
 
 
-def test_inferred_types(spark, folder):
+def test_inferred_types(result, folder):
     kinds = {"long": "long", "double": "number", "date": "date", "string": "string"}
     expected = []
     for archive, table, _ in data_files(folder):
@@ -132,10 +132,10 @@ def test_inferred_types(spark, folder):
             )
             label = next(fitting) if texts else "empty"
             expected.append((archive.id, table, place + 1, name, label, len(texts)))
-    assert_same_rows(intake.package_inferred_types(spark, folder), expected)
+    assert_same_rows(result(intake.package_inferred_types), expected)
 
 
-def test_header_drift(spark, folder):
+def test_header_drift(result, folder):
     expected = []
     for archive, table, layout in data_files(folder):
         sides = (archive.header(table), names(layout))
@@ -144,10 +144,10 @@ def test_header_drift(spark, folder):
             change = "added" if not in_catalog else "dropped" if not in_file else "moved"
             if in_file != in_catalog:
                 expected.append((archive.id, table, name, change, in_file, in_catalog))
-    assert_same_rows(intake.package_header_drift(spark, folder), expected)
+    assert_same_rows(result(intake.package_header_drift), expected)
 
 
-def test_vehicle_layouts(spark, folder):
+def test_vehicle_layouts(result, folder):
     table = "PADRON_AUTOMOTORES"
     layout = [*TABLES[table], ("modelo", "string")]
     expected = []
@@ -158,16 +158,21 @@ def test_vehicle_layouts(spark, folder):
                 named = dict(zip(reversed(header), reversed(fields)))
                 values = (read_value(named.get(name), kind) for name, kind in layout)
                 expected.append((archive.id, number, *values))
-    assert_same_rows(deliveries.package_vehicle_layouts(spark, folder), expected)
+    assert_same_rows(result(deliveries.package_vehicle_layouts), expected)
 
 
-def test_table_dump(spark, folder):
+def test_table_dump(result, folder):
     expected = []
     for archive, table, layout in data_files(folder):
         rows = archive.rows(table)
         filled = sum(row[name] is not None for row in rows for name in names(layout))
         expected.append((archive.id, table, len(rows), len(archive.people(table)), filled))
-    assert_same_rows(deliveries.package_table_dump(spark, folder), expected)
+    assert_same_rows(result(deliveries.package_table_dump), expected)
+
+
+def test_dumped_rows_keep_their_values_and_position(result, folder):
+    expected = [(a.id, *row.values()) for a in readable_in(folder) for row in a.rows(JOBS)]
+    assert_same_rows(result(deliveries.dumped_job_records), expected)
 
 
 @pytest.mark.parametrize(
@@ -178,11 +183,11 @@ def test_table_dump(spark, folder):
         (deliveries.package_legacy_run, screening.eligibility_screen_first_record),
     ],
 )
-def test_runs_report_each_delivery_on_its_own(spark, folder, run, report):
-    assert_same_rows(run(spark, folder), per_delivery(folder, report))
+def test_runs_report_each_delivery_on_its_own(result, folder, run, report):
+    assert_same_rows(result(run), per_delivery(folder, report))
 
 
-def test_boat_and_aircraft_owners(spark, folder):
+def test_boat_and_aircraft_owners(result, folder):
     expected = []
     for archive in readable_in(folder):
         for person in archive.people("EMBARCACIONES") | archive.people("AERONAVES"):
@@ -194,10 +199,10 @@ def test_boat_and_aircraft_owners(spark, folder):
             values = {read_value(row["valuacion"], "number") for row in boats + aircraft} - {None}
             on_roster = person in archive.people("B00")
             expected.append((archive.id, person, *counts, max(values, default=None), on_roster))
-    assert_same_rows(holdings.boat_and_aircraft_owners(spark, folder), expected)
+    assert_same_rows(result(holdings.boat_and_aircraft_owners), expected)
 
 
-def test_screen_changes(spark, folder):
+def test_screen_changes(result, folder):
     flagged = {row[:2] for row in per_delivery(folder, screening.eligibility_screen)}
 
     def statuses(archive):
@@ -211,19 +216,19 @@ def test_screen_changes(spark, folder):
             before, after = (used[cut].get(person, "absent") for cut in (earlier, later))
             if before != after:
                 expected.append((*later, person, earlier[1], before, after))
-    assert_same_rows(casework.package_screen_changes(spark, folder), expected)
+    assert_same_rows(result(casework.package_screen_changes), expected)
 
 
-def test_streamed_screening(spark, folder):
+def test_streamed_screening(result, folder):
     broken = {}
     for row in per_delivery(folder, screening.eligibility_screen):
         rules = {rule for rule, flag in zip(RULES, row[-7:]) if flag == "Si"}
         broken.setdefault(row[:2], set()).update(rules)
     expected = [(*key, ",".join(sorted(rules, key=RULES.index))) for key, rules in broken.items()]
-    assert_same_rows(stream_package_screen(spark, folder), expected)
+    assert_same_rows(result(stream_package_screen), expected)
 
 
-def test_resumable_load(spark, folder):
+def test_resumable_load(result, folder):
     def entry(archive):
         content = archive.receipt["contenido"]
         original = min(a.id for a in archives_in(folder) if a.receipt["contenido"] == content)
@@ -234,33 +239,33 @@ def test_resumable_load(spark, folder):
         return "loaded", None, sum(len(archive.rows(table)) for table in DATA_TABLES)
 
     expected = [(archive.id, *entry(archive)) for archive in archives_in(folder)]
-    assert_same_rows(loading.package_resumable_load(spark, folder), expected)
+    assert_same_rows(result(loading.package_resumable_load), expected)
 
 
-def test_identity_upsert(spark, folder):
+def test_identity_upsert(result, folder):
     current = {
         row["id_persona"]: (*list(row.values())[1:], archive.id, archive.receipt["corte"])
         for archive in readable_in(folder)
         for row in reversed(archive.rows("DATOS"))
         if row["id_persona"] is not None
     }
-    assert_same_rows(loading.package_identity_upsert(spark, folder), current.values())
+    assert_same_rows(result(loading.package_identity_upsert), current.values())
 
 
-def test_office_snapshot(spark, folder):
+def test_office_snapshot(result, folder):
     current = {archive.receipt["oficina"]: archive for archive in readable_in(folder)}
     expected = [
         (office, table, archive.id, len(archive.rows(table)), len(archive.people(table)))
         for office, archive in current.items()
         for table in DATA_TABLES
     ]
-    assert_same_rows(loading.office_snapshot_refresh(spark, folder), expected)
+    assert_same_rows(result(loading.office_snapshot_refresh), expected)
 
 
-def test_database_upload(spark, folder):
+def test_database_upload(result, folder):
     counts = [(a.id, table.lower(), len(a.rows(table))) for a, table, _ in data_files(folder)]
     counts += [
         (archive.id, "tca", sum(len(archive.rows(table)) for table in CODE_LISTS))
         for archive in readable_in(folder)
     ]
-    assert_same_rows(upload.database_upload(spark, folder), [row for row in counts if row[2]])
+    assert_same_rows(result(upload.database_upload), [row for row in counts if row[2]])
