@@ -9,7 +9,7 @@ from cotejo.operators.groups import merge_lane
 from cotejo.operators.joins import with_key
 from cotejo.plans.income import payments
 from cotejo.sinks.scratch import materialize
-from cotejo.sinks.store import Store, scratch_store
+from cotejo.sinks.store import Store, scratch_store, upsert
 from cotejo.sources.delivery import StoredDelivery
 
 SKETCHES = "sketches"
@@ -21,18 +21,15 @@ _MONTH = ("registry", "periodo")
 
 def update_sketches(folder: str, store: Store) -> None:
     """Fold a delivery's job and benefit records into the sketches; repeats change nothing."""
-
-    def united(sketches: DataFrame) -> DataFrame:
-        return sketches.groupBy(*_MONTH).agg(F.hll_union_agg("sketch").alias("sketch"))
-
-    sketches = (
+    sketches = materialize(
         with_key(payments(StoredDelivery(store.spark, folder)), PERSON, "period")
         .withColumns({"periodo": period_text("period"), "lane": merge_lane()})
         .groupBy(*_MONTH, "lane")
         .agg(F.hll_sketch_agg(PERSON, _LOG_REGISTERS).alias("sketch"))
         .drop("lane")
     )
-    store.commit({SKETCHES: store.merge(SKETCHES, materialize(sketches), _MONTH, united)})
+    months = store.beside_stored(SKETCHES, sketches).groupBy(*_MONTH)
+    store.commit({SKETCHES: upsert(months.agg(F.hll_union_agg("sketch").alias("sketch")), _MONTH)})
 
 
 def _estimate(sketches: DataFrame, *group: str) -> DataFrame:

@@ -16,7 +16,7 @@ from cotejo.operators.groups import keep_last, stack
 from cotejo.operators.joins import listed_in, not_listed_in, skew_join, with_key
 from cotejo.plans.intake import table_sizes
 from cotejo.sinks.scratch import materialize, scratch_folder
-from cotejo.sinks.store import Store, append, replace_listed, scratch_store, upsert
+from cotejo.sinks.store import Batch, Store, append, replace_listed, scratch_store, upsert
 from cotejo.sources.delivery import Delivery, read_table
 from cotejo.sources.loaded import LoadedDeliveries
 from cotejo.sources.packages import Packages, open_packages
@@ -25,6 +25,7 @@ LEDGER = "ledger"
 OFFICES = "offices"
 IDENTITIES = "identities"
 JOB_MONTHS = "job_months"
+PERIODS = "periods"
 
 JOB_MONTH = (PERSON, "cuit_empleador", "periodo_base")
 
@@ -109,46 +110,41 @@ def current_offices(store: Store) -> Delivery:
 
 def merge_identities(archives: DataFrame, store: Store) -> None:
     """Keep one record per person: of the latest cut-off, then greatest id, then first line."""
-
-    def newest(records: DataFrame) -> DataFrame:
-        return keep_last(records, [PERSON], f"struct(corte, {PACKAGE}, -line_no)")
-
     with open_packages(archives, ["DATOS"]).while_staged() as packages:
         records = with_key(packages.only(archives.select(PACKAGE, "corte")).identities, PERSON)
         records = records.select(*names(DATA_TABLES["DATOS"]), PACKAGE, "corte", "line_no")
-        store.commit({IDENTITIES: store.merge(IDENTITIES, records, [PERSON], newest)})
-
-
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    return (
-        versions.groupBy(*JOB_MONTH)
-        .agg(
-            F.expr("max_by(struct(line_no, base, monto), line_no) AS latest"),
-            F.sum("n_versions").alias("n_versions"),
-        )
-        .select(*JOB_MONTH, "latest.*", "n_versions")
-    )
+        contenders = store.beside_stored(IDENTITIES, records)
+        newest = keep_last(contenders, [PERSON], f"struct(corte, {PACKAGE}, -line_no)")
+        store.commit({IDENTITIES: upsert(newest, [PERSON])})
 
 
 def merge_job_records(jobs: DataFrame, store: Store) -> None:
     """Keep the last record of each job and month, and count its versions.
 
-    Records that name no job month go to ``quarantine``. A batch is recognised by its line numbers,
-    so applying it again changes nothing.
+    Only the months that the batch touches are rewritten. Records that name no job month go to
+    ``quarantine``. A batch is recognised by its line numbers, so applying it again changes nothing.
     """
     size, checksum = jobs.selectExpr("count(*)", "bit_xor(xxhash64(line_no))").first()
-    label = f"jobs-{size}-{checksum}"
-    if store.has_applied(label):
+    batch = Batch(f"jobs-{size}-{checksum}")
+    if store.has_applied(batch):
         return
     usable = F.isnotnull(PERSON) & F.isnotnull("cuit_empleador") & F.isnotnull(as_period())
-    versions = jobs.where(usable).selectExpr(
-        *JOB_MONTH, "line_no", "base", "monto", "1L AS n_versions"
+    records = jobs.where(usable).withColumns({"period": as_period(), "n_versions": F.lit(1)})
+    job_months = (
+        store.beside_stored(JOB_MONTHS, records)
+        .groupBy(*JOB_MONTH, "period")
+        .agg(
+            F.expr("max_by(struct(line_no, base, monto), line_no) AS latest"),
+            F.sum("n_versions").alias("n_versions"),
+        )
+        .select(*JOB_MONTH, "latest.*", "n_versions", "period")
     )
     changes = {
-        JOB_MONTHS: store.merge(JOB_MONTHS, versions, JOB_MONTH, _latest_versions),
+        PERIODS: upsert(records.select("period").distinct(), ["period"]),
+        JOB_MONTHS: replace_listed(job_months, ["period"], PERIODS),
         "quarantine": append(jobs.where(~usable)),
     }
-    store.commit(changes, label)
+    store.commit(changes, batch)
 
 
 def package_resumable_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,4 +181,4 @@ def job_corrections_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_store(spark)
     for batch in in_batches(read_table(spark, folder, "empleo_dependiente"), "line_no"):
         merge_job_records(batch, store)
-    return store.read(JOB_MONTHS)
+    return store.read(JOB_MONTHS).drop("period")

@@ -5,18 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cotejo.catalog import PACKAGE, PERSON
+from cotejo.catalog import PERSON
 from cotejo.functions.labels import any_of, names_of_set
-from cotejo.functions.values import as_period, period_text
+from cotejo.functions.values import as_period, period_text, without_nan
 from cotejo.operators.groups import stack
 from cotejo.operators.joins import flag_listed, listed_in, skew_join, with_key
 from cotejo.operators.sampling import stratified_sample
 from cotejo.plans.coverage import member_provinces
-from cotejo.plans.holdings import too_many_vehicles
+from cotejo.plans.holdings import asset_records, owners_over_vehicle_limit, too_many_vehicles
 from cotejo.plans.screening import assess
-from cotejo.rules import CURRENT_LIMITS, RULES, SCREENED_TABLES, Limits
-from cotejo.sources.delivery import Delivery, StoredDelivery, read_table
-from cotejo.sources.packages import Packages, stored_packages
+from cotejo.rules import CURRENT_LIMITS, RULES, Limits
+from cotejo.sources.delivery import Delivery, StoredDelivery
 
 INCOME_LIMITS = (30000, 45000, 60000, 70981, 85000, 100000, 150000)
 
@@ -130,39 +129,54 @@ def sweep_income_limits(
     return people.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
 
 
-def status_changes(
-    packages: Packages, receipts: DataFrame, limits: Limits = CURRENT_LIMITS
-) -> DataFrame:
-    """People whose status (absent, clear or flagged) differs from the office's previous cut-off.
+def doubtful_vehicle_flags(delivery: StoredDelivery, limits: Limits = CURRENT_LIMITS) -> DataFrame:
+    """People whom the vehicle rule flags although they hold no more plates than allowed.
 
-    ``receipts`` gives the ``oficina`` and ``corte`` of each package. Of several readable packages
-    for one cut-off, the one with the greatest id counts.
+    A plate is no longer held once someone has a later title to it. An undated title counts as held.
     """
-    by_date = Window.partitionBy("oficina").orderBy("corte")
-    step = ["oficina", "corte", "previous_corte"]
-    sides = (
-        listed_in(receipts, packages.scopes(), [PACKAGE])
-        .groupBy("oficina", "corte")
-        .agg(F.max(PACKAGE).alias("after"))
-        .withColumns({
-            "before": F.lag("after").over(by_date),
-            "previous_corte": F.lag("corte").over(by_date),
-        })
-        .where("before IS NOT NULL")
-        .unpivot(step, ["before", "after"], "side", PACKAGE)
-    )
-    people = assess(packages, limits).select(PACKAGE, PERSON, any_of(RULES).alias("flagged"))
-    statuses = (
-        F.expr(f"""CASE max(if(side = '{side}', flagged, NULL)) WHEN true THEN 'flagged'
-                   WHEN false THEN 'clear' ELSE 'absent' END AS status_{side}""")
-        for side in ("before", "after")
+    titles = with_key(asset_records(delivery), "plate").select(PERSON, "plate", "owned_from")
+    newest = titles.groupBy("plate").agg(F.max("owned_from").alias("newest"))
+    plates = (
+        skew_join(titles, newest, ["plate"])
+        .groupBy(PERSON, "plate")
+        .agg(F.expr("bool_or(owned_from IS NULL OR owned_from = newest) AS held"))
+        .groupBy(PERSON)
+        .agg(F.count("*").alias("n_plates"), F.count_if("held").alias("n_still_held"))
     )
+    reason = F.when(F.col("n_plates") > limits.vehicles, "sold_on").otherwise("repeated_records")
     return (
-        skew_join(people, sides, [PACKAGE])
-        .groupBy("oficina", "corte", PERSON, "previous_corte")
-        .agg(*statuses)
-        .where("status_before <> status_after")
+        owners_over_vehicle_limit(delivery, limits.vehicles)
+        .select(PERSON)
+        .join(plates, PERSON, "left")
+        .fillna(0, ["n_plates", "n_still_held"])
+        .where(F.col("n_still_held") <= limits.vehicles)
+        .withColumn("reason", reason)
+    )
+
+
+def doubtful_wage_flags(delivery: StoredDelivery, limits: Limits = CURRENT_LIMITS) -> DataFrame:
+    """People whom the wage rule flags only for amounts that their employer has since corrected."""
+    # A record without an employer or a month is a group of its own, which nothing can correct.
+    alone = F.expr("if(cuit_empleador IS NULL OR period IS NULL, line_no, NULL)")
+    over = limits.is_over_income()
+    people = (
+        delivery.jobs.where(without_nan("monto").isNotNull())
+        .withColumn("period", as_period())
+        .groupBy(PERSON, "cuit_empleador", "period", alone)
+        .agg(
+            F.count_if(over).alias("n_over"),
+            F.max("monto").alias("monto"),
+            F.max_by(over, "line_no").alias("stands"),
+        )
+        .where("n_over > 0")
+        .groupBy(PERSON)
+        .agg(
+            F.sum("n_over").alias("n_corrected"),
+            F.max("monto").alias("max_monto"),
+            F.bool_or("stands").alias("stands"),
+        )
     )
+    return listed_in(people.where("NOT stands").drop("stands"), delivery.identities, [PERSON])
 
 
 def sample_members(roster: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
@@ -194,10 +208,14 @@ def income_limit_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return sweep_income_limits(StoredDelivery(spark, folder))
 
 
-def package_screen_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """People who became flagged, were cleared, came or went between an office's deliveries."""
-    packages = stored_packages(spark, folder, SCREENED_TABLES).staged()
-    return status_changes(packages, read_table(spark, folder, "paquetes"))
+def vehicle_flags_to_review(spark: SparkSession, folder: str) -> DataFrame:
+    """People flagged for vehicles only through repeated records or vehicles since sold."""
+    return doubtful_vehicle_flags(StoredDelivery(spark, folder))
+
+
+def flags_from_corrected_wages(spark: SparkSession, folder: str) -> DataFrame:
+    """People flagged for their wage only through records that were later corrected."""
+    return doubtful_wage_flags(StoredDelivery(spark, folder))
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,17 +27,23 @@ def _records_of(owners: DataFrame, delivery: Delivery, table: str) -> DataFrame:
     return sort_by_key(records, delivery.person)
 
 
-def vehicles_over_limit(
+def owners_over_vehicle_limit(
     delivery: Delivery, limit: int = CURRENT_LIMITS.vehicles, *, count_unplated: bool = False
 ) -> DataFrame:
-    """All vehicle records of identified people with more than ``limit``, ordered by person.
+    """The identified people with more than ``limit`` vehicles.
 
-    Records without a plate are listed, but count only if ``count_unplated`` is set.
+    A record without a plate counts only if ``count_unplated`` is set.
     """
-    person, vehicles = delivery.person, delivery.vehicles
-    counted = vehicles if count_unplated else with_key(vehicles, "dominio")
-    counts = count_rows({"n_identities": delivery.identities, "n_vehicles": counted}, person)
-    owners = counts.where(too_many_vehicles("n_identities", "n_vehicles", limit))
+    counted = delivery.vehicles if count_unplated else with_key(delivery.vehicles, "dominio")
+    tables = {"n_identities": delivery.identities, "n_vehicles": counted}
+    return count_rows(tables, delivery.person).where(too_many_vehicles(*tables, limit))
+
+
+def vehicles_over_limit(
+    delivery: Delivery, limit: int = CURRENT_LIMITS.vehicles, *, count_unplated: bool = False
+) -> DataFrame:
+    """All vehicle records, plated or not, of the owners over the limit, ordered by person."""
+    owners = owners_over_vehicle_limit(delivery, limit, count_unplated=count_unplated)
     return _records_of(owners, delivery, "PADRON_AUTOMOTORES")
 
 

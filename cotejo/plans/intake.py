@@ -11,7 +11,7 @@ from cotejo.functions.values import has_value_sql, is_present_sql, literals_sql,
 from cotejo.operators.groups import keep_first, stack
 from cotejo.operators.joins import not_listed_in, with_key
 from cotejo.sources.delivery import Delivery
-from cotejo.sources.packages import Packages, stored_packages
+from cotejo.sources.packages import Packages, stored_headers, stored_packages
 from cotejo.sources.records import bind, cells, infer_kinds
 
 FILE = (PACKAGE, "tabla")
@@ -162,11 +162,10 @@ def inferred_types(packages: Packages) -> DataFrame:
     )
 
 
-def header_drift(packages: Packages) -> DataFrame:
+def header_drift(headers: DataFrame) -> DataFrame:
     """The columns that a file's header adds to the catalog, drops from it or has elsewhere."""
     return (
-        packages.headers(DATA_TABLES)
-        .withColumn("expected", F.expr(_catalog_sql("name")))
+        headers.withColumn("expected", F.expr(_catalog_sql("name")))
         .where("header <> expected")
         .withColumn("column_name", F.explode(F.array_union("header", "expected")))
         .withColumns({
@@ -220,7 +219,7 @@ def package_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def package_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered headers against the catalog: added, dropped and shifted columns."""
-    return header_drift(stored_packages(spark, folder))
+    return header_drift(stored_headers(spark, folder))
 
 
 def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,8 +231,7 @@ def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def header_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """The layouts in use per table, whatever their case and padding, with their key column."""
     return (
-        stored_packages(spark, folder)
-        .headers(DATA_TABLES)
+        stored_headers(spark, folder)
         .selectExpr("tabla", "header[0] AS key_column", "array_join(header, ',') AS column_names")
         .groupBy("tabla", "key_column", "column_names")
         .agg(F.count("*").alias("n_deliveries"))

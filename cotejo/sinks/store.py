@@ -8,8 +8,11 @@ so a stopped job leaves the previous state readable, and what it half wrote is n
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,13 @@ from cotejo.sinks.scratch import scratch_folder
 from cotejo.sinks.tsv import READ_OPTIONS, write_tsv
 
 
+class Batch(NamedTuple):
+    """Names a piece of input, so that a store can tell when it is offered again."""
+
+    source: str
+    number: int = 0
+
+
 @dataclass(frozen=True)
 class Change:
     """New rows for a dataset and what they supersede. Build one with the functions below."""
@@ -31,7 +41,7 @@ class Change:
     rows: DataFrame
     whole: bool = False
     key: Sequence[str] = ()
-    index: str | None = None
+    listed_in: str | None = None
     as_tsv: bool = False
 
 
@@ -57,7 +67,17 @@ def replace_listed(
 
     A listed key without new rows becomes empty, which overwriting partitions cannot express.
     """
-    return Change(rows, key=key, index=index, as_tsv=as_tsv)
+    return Change(rows, key=key, listed_in=index, as_tsv=as_tsv)
+
+
+class _Dataset(NamedTuple):
+    """What a commit record says about a dataset. ``versions`` are those in use, newest first."""
+
+    schema: dict
+    key: Sequence[str]
+    listed_in: str | None
+    as_tsv: bool
+    versions: Sequence[str]
 
 
 class Store:
@@ -69,126 +89,120 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self._commits: list[dict] = []
-        while self.folder.has(self._next_record):
-            self._commits.append(json.loads(self.folder.read_text(self._next_record)))
-
-    @property
-    def _next_record(self) -> str:
-        return f"_commits/{len(self._commits) + 1:08d}.json"
+        self._datasets: dict[str, _Dataset] = {}
+        self._progress: dict[str, int] = {}
+        # Records are numbered without gaps, and the last one holds the whole state.
+        numbers = range(1, 10**8)
+        self._commits = bisect(numbers, False, key=lambda n: not self.folder.has(_record(n)))
+        if self._commits:
+            state = json.loads(self.folder.read_text(_record(self._commits)))
+            self._datasets = {name: _Dataset(**entry) for name, entry in state["datasets"].items()}
+            self._progress = state["progress"]
 
     @property
     def datasets(self) -> list[str]:
-        return sorted({name for commit in self._commits for name in commit["datasets"]})
+        return sorted(self._datasets)
 
-    def has_applied(self, label: str) -> bool:
-        """Whether a commit carries this label, by which a repeated batch can be told."""
-        return any(commit["label"] == label for commit in self._commits)
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether this batch, or a later one of its source, has been committed."""
+        return self._progress.get(batch.source, -1) >= batch.number
 
     def commit(
         self,
         changes: Mapping[str, Change],
-        label: str | None = None,
+        batch: Batch | None = None,
         derive: Callable[[dict[str, DataFrame]], Mapping[str, Change]] | None = None,
     ) -> None:
         """Write the changes side by side, then publish them all in one step.
 
         ``derive`` is given the Parquet rows just written, and returns more changes for this commit.
         """
-        version = f"{len(self._commits) + 1:08d}-{uuid4().hex[:8]}"
-        layouts = self._write(version, changes)
+        number = self._commits + 1
+        version = f"{number:08d}-{uuid4().hex[:8]}"
+        write = partial(self._write, version)
+        datasets = self._datasets | side_by_side(self.spark, write, changes)
         if derive:
             written = {
                 name: self.spark.read.schema(change.rows.schema).parquet(self._path(version, name))
                 for name, change in changes.items()
                 if not change.as_tsv
             }
-            layouts |= self._write(version, derive(written))
-        commit = {"version": version, "label": label, "datasets": layouts}
-        self.folder.write_text(self._next_record, json.dumps(commit))
-        self._commits.append(commit)
-
-    def _write(self, version: str, changes: Mapping[str, Change]) -> dict[str, dict]:
-        """Returns each change as it is recorded, with the schema in place of the rows."""
-
-        def write(name: str, change: Change) -> dict:
-            if change.as_tsv:
-                write_tsv(change.rows, self._path(version, name), change.key)
-            else:
-                change.rows.write.parquet(self._path(version, name))
-            return vars(change) | {"rows": change.rows.schema.jsonValue()}
-
-        return side_by_side(self.spark, write, changes)
+            datasets |= side_by_side(self.spark, write, derive(written))
+        progress = self._progress | ({batch.source: batch.number} if batch else {})
+        entries = {name: dataset._asdict() for name, dataset in datasets.items()}
+        state = {"datasets": entries, "progress": progress}
+        self.folder.write_text(_record(number), json.dumps(state))
+        self._commits, self._datasets, self._progress = number, datasets, progress
+
+    def _write(self, version: str, name: str, change: Change) -> _Dataset:
+        schema = change.rows.schema.jsonValue()
+        dataset = _Dataset(schema, list(change.key), change.listed_in, change.as_tsv, [version])
+        if not change.whole and (earlier := self._datasets.get(name)):
+            if earlier._replace(schema=schema, versions=[version]) != dataset:
+                raise ValueError(f"{name} in {self.folder.uri} belongs to a different job")
+            dataset = dataset._replace(versions=[version, *earlier.versions])
+        if change.as_tsv:
+            write_tsv(change.rows, self._path(version, name), change.key)
+        else:
+            change.rows.write.parquet(self._path(version, name))
+        return dataset
 
     def _path(self, version: str, name: str) -> str:
         return f"{self.folder.uri}/version={version}/{name}"
 
-    def _live(self, name: str) -> list[dict]:
-        """The commits that a dataset is made of, newest first."""
-        live = []
-        for commit in reversed(self._commits):
-            if name in commit["datasets"]:
-                live.append(commit)
-                if commit["datasets"][name]["whole"]:
-                    break
-        if not live:
-            raise KeyError(f"{self.folder.uri} holds no dataset {name}")
-        return live
-
-    def _layout(self, name: str) -> dict:
-        return self._live(name)[0]["datasets"][name]
-
     def paths(self, name: str) -> list[str]:
         """The folders that hold a dataset's current rows, newest first. All others may expire."""
-        return [self._path(commit["version"], name) for commit in self._live(name)]
+        return [self._path(version, name) for version in self._datasets[name].versions]
 
     def _scan(self, name: str) -> DataFrame:
-        """The rows of all live versions of a dataset, each with its ``version``."""
-        layout = self._layout(name)
-        schema = StructType.fromJson(layout["rows"])
-        if not layout["as_tsv"]:
+        """The rows of all versions in use, each with its ``version``."""
+        dataset = self._datasets[name]
+        schema = StructType.fromJson(dataset.schema)
+        if not dataset.as_tsv:
             reader = self.spark.read.schema(schema.add("version", "string"))
             return reader.option("basePath", self.folder.uri).parquet(*self.paths(name))
         reader = self.spark.read.schema(schema).options(**READ_OPTIONS)
         return stack(*(
-            reader.csv(path).select(*schema.names, F.lit(commit["version"]).alias("version"))
-            for commit, path in zip(self._live(name), self.paths(name))
+            reader.csv(path).select(*schema.names, F.lit(version).alias("version"))
+            for version, path in zip(dataset.versions, self.paths(name))
         ))
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """A dataset's current rows, or just those whose key occurs in ``keys``."""
-        layout, rows = self._layout(name), self._scan(name)
-        key, index = layout["key"], layout["index"]
+        if name not in self._datasets:
+            raise KeyError(f"{self.folder.uri} holds no dataset {name}")
+        dataset, rows = self._datasets[name], self._scan(name)
+        key, index = dataset.key, dataset.listed_in
         if keys is not None:
             rows = listed_in(rows, keys, key)
-        if index and len(self._live(index)) > 1:
+        if index and len({*dataset.versions, *self._datasets[index].versions}) > 1:
             newest = self._scan(index).groupBy(*key).agg(F.max("version").alias("version"))
             rows = skew_join(rows, newest, [*key, "version"], "left_semi")
-        elif key and len(self._live(name)) > 1:
+        elif key and len(dataset.versions) > 1:
             rows = keep_last(rows, key, "version")
         return rows.drop("version")
 
-    def merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> Change:
-        """An upsert of ``rows`` and the stored rows with their keys, combined to one per key."""
-        if name in self.datasets:
-            rows = stack(rows, self.read(name, keys=rows))
-        return upsert(combine(rows), key)
-
-    def compact(self, above: int = 1) -> None:
-        """Rewrite all datasets as one version if any is spread over more than ``above``."""
-        if any(len(self._live(name)) > above for name in self.datasets):
+    def beside_stored(self, name: str, rows: DataFrame) -> DataFrame:
+        """The given rows together with any stored rows that have one of their keys."""
+        return stack(rows, self.read(name, keys=rows)) if name in self._datasets else rows
+
+    def compact(self, above: int = 1, leave: Collection[str] = ()) -> None:
+        """Rewrite the datasets as one version if any is spread over more than ``above``.
+
+        ``leave`` names append-only datasets that are not worth rewriting.
+        """
+        chosen = {name: dataset for name, dataset in self._datasets.items() if name not in leave}
+        if any(len(dataset.versions) > above for dataset in chosen.values()):
             self.commit({
-                name: Change(**self._layout(name) | {"rows": self.read(name), "whole": True})
-                for name in self.datasets
+                name: Change(self.read(name), True, dataset.key, dataset.listed_in, dataset.as_tsv)
+                for name, dataset in chosen.items()
             })
 
 
+def _record(number: int) -> str:
+    return f"_commits/{number:08d}.json"
+
+
 def scratch_store(spark: SparkSession) -> Store:
     """A new store in shared scratch space, which lasts as long as the application."""
     return Store(spark, scratch_folder(spark).uri)

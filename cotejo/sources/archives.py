@@ -45,6 +45,9 @@ _BLOCK_BYTES = 32 * 2**10
 _BATCH_ROWS = 256
 _READ_BYTES = 2**20
 
+# What damaged bytes raise. A storage error is not among them: it fails the task, for a retry.
+_DAMAGE = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError, ValueError, OverflowError)
+
 
 def _open(archive: dict) -> BinaryIO:
     if archive["contenido"] is not None:
@@ -64,15 +67,15 @@ def _candidates(tar: tarfile.TarFile) -> dict[str, list[tarfile.TarInfo]]:
         for table in TABLES:
             if table in name:
                 candidates.setdefault(table, []).append(member)
-    ended = tar.fileobj.tell() >= tar.offset + tarfile.BLOCKSIZE
-    while padding := tar.fileobj.read(_READ_BYTES):
-        ended = ended and not padding.strip(b"\0")
-    if not ended:
+    # tarfile stops in silence at a missing or spoilt header, so look for the closing zero blocks.
+    cut_short = tar.fileobj.tell() < tar.offset + tarfile.BLOCKSIZE
+    if cut_short or any(tar.fileobj.read(tarfile.BLOCKSIZE)):
         raise tarfile.ReadError("no end-of-archive marker after the last readable file")
+    tar.fileobj.seek(0, io.SEEK_END)
     return candidates
 
 
-def _blocks(file: BinaryIO, characters: str) -> Iterator[dict]:
+def _blocks(file: BinaryIO, characters: str, header_only: bool) -> Iterator[dict]:
     """The lines after a file's header, in blocks. A file with only a header gives an empty one."""
 
     def decoded(raw: bytes) -> str:
@@ -82,13 +85,15 @@ def _blocks(file: BinaryIO, characters: str) -> Iterator[dict]:
     first_line = file.readline()
     header, line_no, more = decoded(first_line), 2, bool(first_line)
     while more:
-        raw = file.read(_BLOCK_BYTES) + file.readline()
+        raw = b"" if header_only else file.read(_BLOCK_BYTES) + file.readline()
         yield {"header": header, "first_line_no": line_no, "text": decoded(raw)}
         line_no += raw.count(b"\n")
-        more = bool(file.peek(1))
+        more = bool(raw and file.peek(1))
 
 
-def _unpack_one(archive: dict, tables: Collection[str], characters: str) -> Iterator[dict]:
+def _unpack_one(
+    archive: dict, tables: Collection[str], characters: str, headers_only: bool
+) -> Iterator[dict]:
     with _open(archive) as raw:
         summary = {PACKAGE: archive[PACKAGE], "tabla": SUMMARY, "nombre": archive["nombre"]}
         summary["digest"] = hashlib.file_digest(raw, "sha256").hexdigest()
@@ -96,7 +101,7 @@ def _unpack_one(archive: dict, tables: Collection[str], characters: str) -> Iter
         try:
             tar = tarfile.TarFile(fileobj=gzip.GzipFile(fileobj=raw, mode="rb"), errors="replace")
             candidates = _candidates(tar)
-        except (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError) as error:
+        except _DAMAGE as error:
             yield summary | {"problem": f"{type(error).__name__}: {error}"}
             return
         members = [
@@ -107,7 +112,7 @@ def _unpack_one(archive: dict, tables: Collection[str], characters: str) -> Iter
         for table, (member, *_) in candidates.items():
             if table in tables:
                 origin = {PACKAGE: archive[PACKAGE], "tabla": table, "member_path": member.name}
-                for block in _blocks(tar.extractfile(member), characters):
+                for block in _blocks(tar.extractfile(member), characters, headers_only):
                     yield origin | block
 
 
@@ -117,7 +122,9 @@ def _batched(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(batch, _SCHEMA)
 
 
-def unpack(archives: DataFrame, tables: Collection[str], code_page: str) -> DataFrame:
+def unpack(
+    archives: DataFrame, tables: Collection[str], code_page: str, *, headers_only: bool = False
+) -> DataFrame:
     """A summary row for each archive, and blocks of decoded lines for the wanted ``tables``.
 
     ``archives`` has ``paquete_id``, ``nombre`` and ``contenido``, or a ``path`` where that is null.
@@ -131,7 +138,7 @@ def unpack(archives: DataFrame, tables: Collection[str], code_page: str) -> Data
             row
             for batch in batches
             for archive in batch.to_pylist()
-            for row in _unpack_one(archive, wanted, characters)
+            for row in _unpack_one(archive, wanted, characters, headers_only)
         )
 
     needed = [name for name in (PACKAGE, "nombre", "contenido", "path") if name in archives.columns]

@@ -152,6 +152,13 @@ def stored_packages(
     return open_packages(spread(read_table(spark, folder, "paquetes"), PACKAGE), tables)
 
 
+def stored_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``headers`` of the data files in an input folder's packages, without their lines."""
+    archives = spread(read_table(spark, folder, "paquetes"), PACKAGE)
+    unpacked = unpack(archives, DATA_TABLES, CODE_PAGE, headers_only=True)
+    return Packages(unpacked).headers(DATA_TABLES)
+
+
 def land_stored_archives(spark: SparkSession, folder: str) -> str:
     """A scratch folder with the ``paquetes`` table of an input folder as archive files."""
     return land_files(read_table(spark, folder, "paquetes"), PACKAGE, scratch_folder(spark).uri)

@@ -55,7 +55,7 @@ def watch_archives(
             name: append(spark.createDataFrame([], schema)) for name, schema in _SCHEMAS.items()
         })
     archives = from_binary_files(files, PACKAGE)
-    return start_into(store, archives, to_changes, pace, compact_above=None)
+    return start_into(store, archives, to_changes, pace, logs=[FLAGGED])
 
 
 def stream_package_screen(spark: SparkSession, folder: str) -> DataFrame:

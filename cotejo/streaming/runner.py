@@ -1,6 +1,6 @@
 """What the streaming jobs share: landing folders, exactly-once commits and replaying a backlog."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import zip_longest
@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from cotejo.operators.batches import in_batches
 from cotejo.sinks.filesystem import Folder
 from cotejo.sinks.scratch import scratch_folder
-from cotejo.sinks.store import Change, Store, scratch_store
+from cotejo.sinks.store import Batch, Change, Store, scratch_store
 from cotejo.sources.delivery import STORED_SCHEMAS, read_table
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_MAX_VERSIONS = 24
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -61,24 +63,24 @@ def start_into(
     stream: DataFrame,
     to_changes: Callable[[DataFrame, Folder], Mapping[str, Change]],
     pace: Pace,
-    compact_above: int | None = 24,
+    logs: Collection[str] = (),
 ) -> StreamingQuery:
-    """Commit ``to_changes(batch, scratch)`` to the store for every micro-batch, exactly once.
+    """Commit ``to_changes(rows, scratch)`` to the store for every micro-batch, exactly once.
 
     The checkpoint lies in the store's folder, and each commit is labelled with its batch. A batch
     that Spark repeats after a stop is still computed, because that advances the state, but is not
-    committed again. ``scratch`` is removed after the batch.
+    committed again. ``scratch`` is removed after the batch. Now and then the store is compacted,
+    except for the append-only ``logs`` that the stream never reads back.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if store.has_applied(label):
-            batch.write.format("noop").mode("append").save()
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        batch = Batch("stream", batch_id)
+        if store.has_applied(batch):
+            rows.write.format("noop").mode("append").save()
             return
         with scratch_folder(store.spark) as scratch:
-            store.commit(to_changes(batch, scratch), label)
-        if compact_above:
-            store.compact(compact_above)
+            store.commit(to_changes(rows, scratch), batch)
+        store.compact(_MAX_VERSIONS, leave=logs)
 
     with _state_on_disk(store.spark):
         return (

@@ -248,6 +248,12 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     )
     tables = {table: _messy_rows(table, rng) for table in _SIZES}
     tables["b00"] += [form | {"id_persona": None} for form in tables["b00"][:40]]
+    tables["datos"] += records("id_persona", (101,), (102,))
+    tables["empleo_dependiente"] += records(
+        "line_no id_persona cuit_empleador periodo_base monto",
+        (1001, 101, "1", "202201", 800000.0), (1002, 101, "1", "202201", 8000.0),
+        (1003, 102, "1", "202201", 800000.0), (1004, 102, "1", "202201", None),
+    )
     return tables | {
         "tca": codes, "paquetes": _messy_packages(rng), "archivos": _messy_loose_files(rng)
     }

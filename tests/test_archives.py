@@ -19,7 +19,10 @@ FILES = {
 def test_only_complete_archives_are_read(spark, tmp_path):
     tar, good = tar_of(FILES), archive_of(FILES)
     second_header = 2 * tarfile.BLOCKSIZE
+    absurd = tarfile.TarInfo("DATOS.txt")
+    absurd.size = 2**80
     damaged = {
+        "absurd size": gzip.compress(absurd.tobuf(tarfile.GNU_FORMAT) + tar),
         "empty": b"",
         "not compressed": tar,
         "not a tar": gzip.compress(b"hello"),

@@ -170,10 +170,11 @@ def test_a_stopped_or_late_merge_leaves_newer_identities_alone(spark, store, arc
 
 def test_job_corrections_do_not_depend_on_the_batches(spark, messy, store):
     jobs = read_table(spark, messy, "empleo_dependiente")
-    for batch in ("line_no % 2 = 1", "line_no % 2 = 1", "line_no % 2 = 0"):
+    late = "line_no % 2 = 1 AND periodo_base <=> '202201'"
+    for batch in (f"NOT ({late})", late, late):
         loading.merge_job_records(jobs.where(batch), store)
     expected = database_of(messy).execute(statement_of(loading.job_corrections_upsert)).fetchall()
-    assert_same_rows(store.read("job_months"), expected)
+    assert_same_rows(store.read("job_months").drop("period"), expected)
     assert store.read("quarantine").count() == jobs.count() - sum(row[-1] for row in expected)
 
 

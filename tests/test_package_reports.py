@@ -7,7 +7,7 @@ import pytest
 
 from cotejo.catalog import CODE_LISTS, DATA_TABLES, JOBS, TABLES, names
 from cotejo.jobs import deliveries, loading, upload
-from cotejo.plans import casework, coverage, holdings, intake, screening
+from cotejo.plans import coverage, holdings, intake, offices, screening
 from cotejo.rules import RULES
 from cotejo.streaming.archives import stream_package_screen
 from tests.by_hand import archives_in, per_delivery, read_value, readable_in
@@ -216,7 +216,30 @@ def test_screen_changes(result, folder):
             before, after = (used[cut].get(person, "absent") for cut in (earlier, later))
             if before != after:
                 expected.append((*later, person, earlier[1], before, after))
-    assert_same_rows(result(casework.package_screen_changes), expected)
+    assert_same_rows(result(offices.package_screen_changes), expected)
+
+
+def test_volume_swings(result, folder):
+    used = {(a.receipt["oficina"], a.receipt["corte"]): a for a in readable_in(folder)}
+    expected = []
+    for earlier, later in pairwise(sorted(used)):
+        for table in DATA_TABLES if earlier[0] == later[0] else ():
+            sizes = [len(used[cut].rows(table)) for cut in (earlier, later)]
+            if max(sizes) > 2 * min(sizes):
+                expected.append((*later, earlier[1], table, *sizes))
+    assert_same_rows(result(offices.package_volume_swings), expected)
+
+
+def test_members_of_several_offices(result, folder):
+    newest = {archive.receipt["oficina"]: archive for archive in readable_in(folder)}
+    members = [
+        (person, office, archive.receipt["corte"], archive.id)
+        for office, archive in newest.items()
+        for person in archive.people("B00")
+    ]
+    rosters = Counter(member[0] for member in members)
+    expected = [member for member in members if rosters[member[0]] > 1]
+    assert_same_rows(result(offices.members_of_several_offices), expected)
 
 
 def test_streamed_screening(result, folder):

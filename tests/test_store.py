@@ -67,6 +67,12 @@ def test_a_second_writer_cannot_undo_the_first(spark, store, rows):
     assert_same_rows(Store(spark, store.folder.uri).read("a"), [(1, "first")])
 
 
+def test_jobs_cannot_mix_their_rows_in_one_dataset(store, rows):
+    store.commit({"a": replace(rows((1, "x")))})
+    with pytest.raises(ValueError, match="different job"):
+        store.commit({"a": upsert(rows((1, "y")), ["k"])})
+
+
 def test_text_output_is_read_back_exactly_by_another_reader(spark, rows, tmp_path):
     texts = [" a ", "#b", "ñ€", "t\tab", 'q"uote', "n\nl", "c\rr", "back\\", "NA", "", None]
     write_tsv(rows(*enumerate(texts)).select("v", "k").repartition(2), str(tmp_path / "out"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cotejo.cli import main
-from cotejo.sinks.store import Store
+from cotejo.sinks.store import Batch, Store
 from cotejo.sources.delivery import StoredDelivery
 from cotejo.statements import statement_of
 from cotejo.streaming import records as streams
@@ -69,7 +69,9 @@ def test_state_survives_stops_around_a_commit(
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_notice_catches_earlier_payments_and_can_be_corrected(spark, store, landing):
+def test_a_notice_catches_earlier_payments_and_can_be_corrected(spark, store, landing, monkeypatch):
+    monkeypatch.setattr("cotejo.streaming.runner._MAX_VERSIONS", 1)
+
     def pay(*payments):
         rows = records("line_no periodo_base", *payments)
         land(landing, "beneficios", [row | {"id_persona": 1, "tabla": "PNC"} for row in rows])
@@ -97,7 +99,7 @@ def test_each_archive_is_screened_or_recorded_once(store, landing):
     for name, content in {"id1--a": dead, "id2--b": dead[:50]}.items():
         (landing / name).write_bytes(content)
     run(pace=Pace(max_batch_bytes=1)).awaitTermination()
-    assert store.has_applied("batch-1")
+    assert store.has_applied(Batch("stream", 1))
     (landing / "id3--c").write_bytes(b"")
     with stopping_after_commit(), pytest.raises(StreamingQueryException):
         run().awaitTermination()
