@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from cotejo.catalog import PERSON
 from cotejo.functions.labels import any_of
 from cotejo.functions.text import fold
-from cotejo.models.training import held_out, logistic_regression, predict_label, predict_probability
+from cotejo.models.training import (
+    held_out,
+    logistic_regression,
+    predict_label,
+    predict_probability,
+    weighted,
+)
 from cotejo.operators.groups import keep_first
 from cotejo.operators.joins import with_key
 from cotejo.plans.identity import declaration_distances, known_birth_date
@@ -43,9 +49,10 @@ def predict_risk(delivery: StoredDelivery, limits: Limits = CURRENT_LIMITS) -> D
         )
     )
     hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=2**12)
-    members = hasher.transform(members)
     scored = predict_probability(
-        members.where(~held_out(PERSON)), members.where(held_out(PERSON)), penalty=0.003
+        hasher.transform(weighted(members.where(~held_out(PERSON)), *traits)),
+        hasher.transform(members.where(held_out(PERSON))),
+        penalty=0.003,
     )
     return scored.select(PERSON, "label", "score")
 
@@ -59,11 +66,10 @@ def predict_grade(delivery: StoredDelivery) -> DataFrame:
     }
     members = materialize(declaration_distances(delivery).join(grades, PERSON).withColumns(slips))
     hasher = FeatureHasher(inputCols=list(slips), outputCol="features", numFeatures=2**10)
-    members = hasher.transform(members)
     is_target = held_out(PERSON) | F.col("label").isNull()
     graded = predict_label(
-        members.where(~is_target),
-        members.where(is_target),
+        hasher.transform(weighted(members.where(~is_target), *slips)),
+        hasher.transform(members.where(is_target)),
         logistic_regression(penalty=0.0003),
         "predicted_grade",
     )
@@ -82,6 +88,7 @@ def predict_activity(roster: DataFrame) -> DataFrame:
         .groupBy("qid")
         .agg(
             F.min("cod_actividad").alias("label"),
+            F.lit(1).alias("weight"),
             F.expr(f"collect_set(string(pmod(xxhash64(word), {_WORD_BUCKETS}))) AS words"),
         )
     )

@@ -11,7 +11,7 @@ from cotejo.catalog import PERSON
 from cotejo.functions.labels import strict_sex_label
 from cotejo.functions.text import declared_name, fold
 from cotejo.functions.values import as_integer
-from cotejo.models.training import held_out, predict_probability
+from cotejo.models.training import held_out, predict_probability, weighted
 from cotejo.operators.columns import select_once
 from cotejo.operators.groups import keep_first
 from cotejo.operators.joins import flag_listed, listed_in, not_listed_in, skew_join, with_key
@@ -67,7 +67,7 @@ def _blocked(profiles: DataFrame, side: str) -> DataFrame:
 
 
 def _candidates(forms: DataFrame, people: DataFrame) -> DataFrame:
-    """The ``declared`` and ``registered`` profiles that share a block, with their ``features``."""
+    """The ``declared`` and ``registered`` profiles that share a block, and their ``agreement``."""
     declared = forms.select("declared", *_TRAITS).distinct()
     registered = people.select("registered", *_TRAITS).distinct()
     sizes = _blocked(registered, "registered").groupBy("block").count()
@@ -86,22 +86,39 @@ def _candidates(forms: DataFrame, people: DataFrame) -> DataFrame:
         .distinct()
         .transform(skew_join, traits(declared, "declared", "form"), ["declared"])
         .transform(skew_join, traits(registered, "registered", "record"), ["registered"])
-        .select("declared", "registered", _agreement().alias("features"))
+        .select("declared", "registered", _agreement().alias("agreement"))
     )
 
 
-def _agreement() -> Column:
-    """For each trait: equal, a slip apart or different. All three are 0 if it is missing."""
+def _agreement_tests() -> list[str]:
+    """For each trait: equal, a slip apart or different. None holds if the trait is missing."""
     tests = []
     for trait in _TRAITS:
         distance = f"levenshtein(form.{trait}, record.{trait}, 2)"
         tests += [f"{distance} = 0", f"{distance} > 0", f"{distance} < 0"]
-    tests.append("startswith(record.name, form.name)")
-    tests += [
-        f"split_part(form.name, ' ', {word}) = split_part(record.name, ' ', {word})"
-        for word in (1, 2)
-    ]
-    return array_to_vector(F.expr(f"array({', '.join(f'if({test}, 1D, 0D)' for test in tests)})"))
+    for word in (1, 2):
+        tests.append(f"split_part(form.name, ' ', {word}) = split_part(record.name, ' ', {word})")
+    return [*tests, "startswith(record.name, form.name)"]
+
+
+def _agreement() -> Column:
+    """The tests that a pair passes, as the bits of one integer."""
+    bits = (f"if({test}, {1 << place}, 0)" for place, test in enumerate(_agreement_tests()))
+    return F.expr(" + ".join(bits))
+
+
+def _pattern_scores(pairs: DataFrame, known: DataFrame, people: DataFrame) -> DataFrame:
+    """The chance of a true match for each ``agreement``, learned from the ``known`` forms."""
+    bits = (f"double(getbit(agreement, {place}))" for place in range(len(_agreement_tests())))
+    features = array_to_vector(F.expr(f"array({', '.join(bits)})"))
+    examples = (
+        skew_join(pairs, known.select(PERSON, "declared").distinct(), ["declared"])
+        .transform(flag_listed, people, [PERSON, "registered"], "is_match")
+        .withColumn("label", F.col("is_match").cast("int"))
+    )
+    training = weighted(examples, "agreement").withColumn("features", features)
+    patterns = pairs.select("agreement").distinct().withColumn("features", features)
+    return materialize(predict_probability(training, patterns, penalty=0.001).drop("features"))
 
 
 def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
@@ -133,21 +150,13 @@ def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
         .agg(F.min(PERSON).alias("known_id"))
         .where(held_out("qid") | F.col("known_id").isNull())
     )
-
-    known = with_key(not_listed_in(forms, targets, ["qid"]), PERSON).select(PERSON, "declared")
-    true_pairs = listed_in(
-        skew_join(pairs.drop("features"), known, ["declared"]), people, [PERSON, "registered"]
-    )
-    training = flag_listed(
-        listed_in(pairs, known, ["declared"]), true_pairs, ["declared", "registered"], "is_match"
-    ).selectExpr("features", "int(is_match) AS label")
+    known = with_key(not_listed_in(forms, targets, ["qid"]), PERSON)
+    scores = _pattern_scores(pairs, known, people)
 
     asked = listed_in(forms, targets, ["qid"]).select("qid", "declared")
     bearers = people.groupBy("registered").agg(F.min(PERSON).alias("predicted_id"))
-    scored = predict_probability(
-        materialize(training), listed_in(pairs, asked, ["declared"]), penalty=0.001
-    )
-    proposals = skew_join(scored.where(F.col("score") >= min_score), bearers, ["registered"])
+    likely = skew_join(pairs, scores.where(F.col("score") >= min_score), ["agreement"])
+    proposals = skew_join(listed_in(likely, asked, ["declared"]), bearers, ["registered"])
     likeliest = "struct(-score, predicted_id)"
     per_profile = keep_first(
         proposals.select("declared", "predicted_id", "score"), ["declared"], likeliest

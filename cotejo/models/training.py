@@ -1,4 +1,7 @@
-"""Fitting Spark ML classifiers, also when there is little or nothing to learn from."""
+"""Fitting Spark ML classifiers, also when there is little or nothing to learn from.
+
+Training rows have ``features``, a ``label`` and a ``weight``.
+"""
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -7,44 +10,49 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotejo.sinks.scratch import materialize
+
 
 def held_out(key: str, one_in: int = 5) -> Column:
     """Whether a row is kept out of training, so that it can measure the model."""
     return F.pmod(key, F.lit(one_in)) == 0
 
 
+def weighted(examples: DataFrame, *traits: str) -> DataFrame:
+    """Equal examples as one row with a ``weight``, so that fitting iterates over far fewer rows."""
+    return materialize(examples.groupBy(*traits, "label").agg(F.count("*").alias("weight")))
+
+
 def logistic_regression(penalty: float) -> LogisticRegression:
     """For features of like scale, so that rare ones are shrunk as hard as common ones."""
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
+    return LogisticRegression(
+        regParam=penalty, standardization=False, maxIter=40, tol=1e-4, weightCol="weight"
+    )
 
 
 def predict_label(
     training: DataFrame, targets: DataFrame, classifier: Estimator, output: str
 ) -> DataFrame:
-    """Learn the text ``label`` from ``features`` and add the prediction to ``targets``.
-
-    The prediction is null if there are no training rows.
-    """
-    examples = training.select("features", "label")
+    """Learn a text label and add the prediction to ``targets``; null without training rows."""
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
-    classes = indexer.fit(examples)
+    classes = indexer.fit(training)
     labels = list(classes.labels)
     if len(labels) < 2:
         return targets.withColumn(output, F.lit(labels[0] if labels else None).cast("string"))
-    model = classifier.setLabelCol("class").fit(classes.transform(examples))
+    model = classifier.setLabelCol("class").setWeightCol("weight").fit(classes.transform(training))
     predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
     return model.transform(targets).select(*targets.columns, predicted.alias(output))
 
 
 def predict_probability(training: DataFrame, targets: DataFrame, penalty: float) -> DataFrame:
-    """Learn a ``label`` of 0 or 1 from ``features`` and add the probability of 1 as ``score``.
+    """Learn a label of 0 or 1 and add the probability of 1 to ``targets`` as ``score``.
 
     Unless both labels occur in training, every score is Laplace's estimate of the base rate.
     """
-    examples = training.select("features", "label")
-    total, positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positive in (0, total):
-        return targets.withColumn("score", F.lit((positive + 1) / (total + 2)))
-    model = logistic_regression(penalty).fit(examples)
+    weights = dict(training.groupBy("label").sum("weight").collect())
+    if len(weights) < 2:
+        base_rate = (weights.get(1, 0) + 1) / (sum(weights.values()) + 2)
+        return targets.withColumn("score", F.lit(base_rate))
+    model = logistic_regression(penalty).fit(training)
     score = F.round(vector_to_array("probability")[1], 6)
     return model.transform(targets).select(*targets.columns, score.alias("score"))
