@@ -56,7 +56,8 @@ def _on_archive_rows(job: Callable, store: Store, args: argparse.Namespace) -> N
 
 def _on_landing(job: Callable, store: Store, args: argparse.Namespace) -> None:
     static = {"delivery": StoredDelivery(store.spark, args.input)} if "input" in args else {}
-    job(args.landing, store, pace=Pace(args.every), **static, **_limits(args)).awaitTermination()
+    pace = Pace(args.every, state_partitions=args.state_partitions)
+    job(args.landing, store, pace=pace, **static, **_limits(args)).awaitTermination()
 
 
 _on_packages = partial(_on_table, table="paquetes")
@@ -163,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--active-lists", help="a file or folder of active tax ids")
         if "landing" in inputs:
             command.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
+            command.add_argument("--state-partitions", type=int, help="fixed by the first run")
 
     report = add("report", _report, _report)
     report.add_argument("name", choices=named_reports(), metavar="name", help="see 'cotejo list'")

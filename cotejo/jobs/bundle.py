@@ -24,7 +24,7 @@ def _index_entry(name: str, report: DataFrame) -> DataFrame:
 
 def _index_and_text(written: dict[str, DataFrame]) -> dict[str, Change]:
     index = stack(*(_index_entry(name, report) for name, report in written.items()))
-    text = replace(written["coverage_by_area"], as_tsv=True)
+    text = replace(coverage.for_print(written["coverage_by_area"]), as_tsv=True)
     return {"index": replace(index), COVERAGE_TSV: text}
 
 
@@ -44,7 +44,7 @@ def publish_reports(folder: str, output: Store, limits: Limits = CURRENT_LIMITS)
 def export_coverage(folder: str, output: Store) -> None:
     """Publish the coverage report as tab-separated text, in place of any earlier export."""
     report = coverage.by_area(StoredDelivery(output.spark, folder))
-    output.commit({COVERAGE_TSV: replace(report, as_tsv=True)})
+    output.commit({COVERAGE_TSV: replace(coverage.for_print(report), as_tsv=True)})
 
 
 def report_bundle(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,11 +27,13 @@ def _publish(
     output: Store,
     packages: Packages,
     tables: Mapping[str, DataFrame],
-    texts: Mapping[str, DataFrame] | None = None,
+    areas: DataFrame | None = None,
 ) -> None:
+    """Replace the packages' rows in the ``tables``, and their coverage text if it is given."""
     changes = {name: replace_listed(rows, [PACKAGE], ARCHIVES) for name, rows in tables.items()}
-    for name, rows in (texts or {}).items():
-        changes[name] = replace_listed(rows, [PACKAGE], ARCHIVES, as_tsv=True)
+    if areas is not None:
+        sheets = coverage.for_print(areas, [PACKAGE])
+        changes["coverage_tsv"] = replace_listed(sheets, [PACKAGE], ARCHIVES, as_tsv=True)
     output.commit(changes | {ARCHIVES: upsert(packages.archives(), [PACKAGE])})
 
 
@@ -52,8 +54,7 @@ def evaluate(archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS
             "multi_vehicle_owners": holdings.vehicles_over_limit(packages, limits.vehicles),
             "multi_property_owners": holdings.properties_over_limit(packages, limits.properties),
         }
-        texts = {"coverage_tsv": coverage.by_area(packages)}
-        _publish(output, packages, reports | _load_report(packages), texts)
+        _publish(output, packages, reports | _load_report(packages), coverage.by_area(packages))
 
 
 def summarize(
@@ -78,7 +79,7 @@ def summarize(
         if active_lists:
             tax_ids = read_key_lists(output.spark, active_lists)
             reports["active_coverage"] = coverage.against_active_list(packages, tax_ids)
-        _publish(output, packages, reports | _load_report(packages), {"coverage_tsv": areas})
+        _publish(output, packages, reports | _load_report(packages), areas)
 
 
 def evaluate_first_records(

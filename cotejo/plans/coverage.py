@@ -14,7 +14,7 @@ from cotejo.catalog import JOBS, PENSIONS, PERSON
 from cotejo.functions.labels import each_of, sex_label, strict_sex_label
 from cotejo.functions.text import fold
 from cotejo.functions.values import month_number, period_text
-from cotejo.operators.groups import sums, with_total
+from cotejo.operators.groups import TOTAL, sums, with_total
 from cotejo.operators.joins import skew_join, with_key
 from cotejo.plans.income import payments
 from cotejo.sources.delivery import Delivery, StoredDelivery
@@ -91,6 +91,16 @@ def by_area(delivery: Delivery, *, raw_sex: bool = False) -> DataFrame:
     return with_total(groups, "provincia", COUNTS, per=delivery.scopes())
 
 
+def for_print(report: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """A ``by_area`` report in reading order, with TOTAL last and each delivery in one piece."""
+    is_total = F.expr(f"provincia <=> '{TOTAL}' AND localidad IS NULL AND sexo IS NULL")
+    order = [*scope, is_total, *AREA, "sexo", "efectores"]
+    if not scope:
+        return report.orderBy(order)
+    cores = report.sparkSession.sparkContext.defaultParallelism
+    return report.repartition(cores, *scope).sortWithinPartitions(order)
+
+
 def active_matches(forms: DataFrame, active_list: DataFrame) -> DataFrame:
     """Add ``matches``: how many entries of the active list have the form's tax id."""
     entries = active_list.groupBy("cuit").agg(F.count("*").alias("matches"))

@@ -28,8 +28,6 @@ def write_tsv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> Non
 
     Only a value with a tab, a double quote or a line break is quoted.
     """
-    if folder_per:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folder_per)
     rows.write.options(**WRITE_OPTIONS).partitionBy(*folder_per).csv(path)
 
 

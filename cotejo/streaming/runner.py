@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import zip_longest
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -14,18 +15,24 @@ from cotejo.sinks.scratch import scratch_folder
 from cotejo.sinks.store import Batch, Change, Store, scratch_store
 from cotejo.sources.delivery import STORED_SCHEMAS, read_table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _MAX_VERSIONS = 24
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input. Without an ``interval`` it stops once it has caught up."""
+    """How a stream takes its input. Without an ``interval`` it stops once it has caught up.
+
+    ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first run.
+    """
 
     interval: str | None = None
     max_batch_bytes: int = 64 * 2**30
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
@@ -46,16 +53,24 @@ def read_arrivals(spark: SparkSession, landing: str, table: str, pace: Pace) ->
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State is never dropped, so keep it off the heap unless the session chose otherwise."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_PROVIDER)
+def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Applies the settings that a stream copies when it starts, and then restores the session's.
+
+    State is never dropped, so it is kept off the heap unless the session chose otherwise.
+    """
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in (_STATE_PROVIDER, _PARTITIONS)}
+        spark.conf.set(_STATE_PROVIDER, before[_STATE_PROVIDER] or _ROCKSDB)
+        if pace.state_partitions:
+            spark.conf.set(_PARTITIONS, pace.state_partitions)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def start_into(
@@ -82,7 +97,7 @@ def start_into(
             store.commit(to_changes(rows, scratch), batch)
         store.compact(_MAX_VERSIONS, leave=logs)
 
-    with _state_on_disk(store.spark):
+    with _state_settings(store.spark, pace):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.folder.uri}/_checkpoint")
@@ -96,7 +111,7 @@ def replay(
     spark: SparkSession,
     folder: str,
     orders: Mapping[str, str],
-    start: Callable[[str, Store], StreamingQuery],
+    start: Callable[..., StreamingQuery],
 ) -> Store:
     """Feed whole stored tables through a streaming job, and return the store that it filled.
 
@@ -104,11 +119,15 @@ def replay(
     which the job is started from its checkpoint and runs until it has caught up.
     """
     output = scratch_store(spark)
-    batches = [in_batches(read_table(spark, folder, name), by) for name, by in orders.items()]
+    tables = [read_table(spark, folder, name) for name in orders]
+    batches = list(map(in_batches, tables, orders.values()))
+    # The whole input is known, so the state can be sized to it: a partition per split or core.
+    splits = sum(table.rdd.getNumPartitions() for table in tables)
+    pace = Pace(state_partitions=max(splits, spark.sparkContext.defaultParallelism))
     with scratch_folder(spark) as landing:
         for wave in zip_longest(*batches):
             for name, rows in zip(orders, wave):
                 if rows is not None:
                     rows.write.mode("append").parquet(f"{landing.uri}/{name}")
-            start(landing.uri, output).awaitTermination()
+            start(landing.uri, output, pace=pace).awaitTermination()
     return output

@@ -53,7 +53,9 @@ def test_evaluation_writes_every_report_per_delivery(spark, messy, store):
     assert sorted(text.parent.name for text in texts) == sorted(
         f"paquete_id={archive.id}" for archive in readable_in(messy)
     )
-    assert all(text.read_bytes().startswith(b"provincia\tlocalidad\t") for text in texts)
+    for text in texts:
+        header, *_, last = text.read_bytes().splitlines()
+        assert header.startswith(b"provincia\tlocalidad\t") and last.startswith(b"TOTAL\t\t\t")
 
 
 def test_reports_run_on_dumped_tables(spark, messy, store):
@@ -107,6 +109,8 @@ def test_a_stopped_bundle_never_looks_complete(spark, messy, tmp_path, capsys):
     assert index == {name: store.read(name).count() for name in index}
     assert index["multi_property_owners"] == 0
     assert store.read("coverage_tsv").count() == index["coverage_by_area"]
+    last_file = files_of(store, "coverage_tsv")[-1]
+    assert last_file.read_bytes().splitlines()[-1].startswith(b"TOTAL\t\t\t")
     main(["show", output, "index"])
     assert "|multi_property_owners|0" in capsys.readouterr().out
 
