@@ -37,9 +37,6 @@ def _limits(args: argparse.Namespace) -> dict[str, Limits]:
 def _on_archives(job: Callable, store: Store, args: argparse.Namespace) -> None:
     lists = {"active_lists": args.active_lists} if "active_lists" in args else {}
     job(args.archives, store, **_limits(args), **lists)
-    unreadable = store.read(deliveries.ARCHIVES).where("problem IS NOT NULL").count()
-    if unreadable:
-        print(f"{unreadable} archives could not be read; see the dataset {deliveries.ARCHIVES}")
 
 
 def _on_input(job: Callable, store: Store, args: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ typed tables, a ``manifest`` and ``load_counts``. Running a job again replaces t
 deliveries in its input and leaves the others alone.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from cotejo.sources.loaded import LoadedDeliveries
 from cotejo.sources.loose import read_key_lists
 from cotejo.sources.packages import Packages, land_stored_archives, read_packages
 
+log = logging.getLogger(__name__)
+
 ARCHIVES = "archives"
 
 
@@ -35,6 +38,8 @@ def _publish(
         sheets = coverage.for_print(areas, [PACKAGE])
         changes["coverage_tsv"] = replace_listed(sheets, [PACKAGE], ARCHIVES, as_tsv=True)
     output.commit(changes | {ARCHIVES: upsert(packages.archives(), [PACKAGE])})
+    if unreadable := packages.unreadable().count():
+        log.warning("%d archives could not be read; see %s", unreadable, output.paths(ARCHIVES)[0])
 
 
 def _load_report(packages: Packages) -> dict[str, DataFrame]:

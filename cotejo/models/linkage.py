@@ -14,7 +14,14 @@ from cotejo.functions.values import as_integer
 from cotejo.models.training import held_out, predict_probability, weighted
 from cotejo.operators.columns import select_once
 from cotejo.operators.groups import keep_first
-from cotejo.operators.joins import flag_listed, listed_in, not_listed_in, skew_join, with_key
+from cotejo.operators.joins import (
+    expanded_join,
+    flag_listed,
+    listed_in,
+    not_listed_in,
+    skew_join,
+    with_key,
+)
 from cotejo.plans.identity import declared_document, known_birth_date
 from cotejo.sinks.scratch import materialize
 from cotejo.sources.delivery import StoredDelivery
@@ -81,7 +88,7 @@ def _candidates(forms: DataFrame, people: DataFrame) -> DataFrame:
         return profiles.select(side, F.struct(*_TRAITS).alias(name))
 
     return materialize(
-        skew_join(refined(declared, "declared"), refined(registered, "registered"), ["block"])
+        expanded_join(refined(declared, "declared"), refined(registered, "registered"), ["block"])
         .drop("block")
         .distinct()
         .transform(skew_join, traits(declared, "declared", "form"), ["declared"])

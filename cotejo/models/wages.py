@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cotejo.catalog import PERSON
 from cotejo.functions.values import as_integer, as_period, finite, without_nan
 from cotejo.models.training import held_out
-from cotejo.operators.joins import skew_join
+from cotejo.operators.joins import expanded_join
 from cotejo.sinks.scratch import materialize
 from cotejo.sources.delivery import StoredDelivery
 
@@ -65,7 +65,7 @@ def estimate_wages(jobs: DataFrame, test_one_in: int = 10) -> DataFrame:
     amount = f"round(exp(greatest(ln(0.01), least(700, level + {factor}))), 2)"
     targets = _with_groups(with_level(jobs.where(is_target)), "line_no", "monto", "level")
     return (
-        skew_join(targets, factors, ["depth", "members"], "left")
+        expanded_join(targets, factors, ["depth", "members"], "left")
         .groupBy("line_no", "level")
         .agg(
             F.first("monto").alias("monto"),

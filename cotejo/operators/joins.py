@@ -38,6 +38,16 @@ def skew_join(
     return joined.drop(*aliases.values())
 
 
+def expanded_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``skew_join`` of exploded rows, which never broadcasts.
+
+    Spark's size estimate ignores how many rows a generator adds, so its check cannot be trusted.
+    """
+    return skew_join(left, right.hint("merge"), key, how)
+
+
 def listed_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, each as often as before."""
     return skew_join(rows, other.select(*key).distinct(), key, "left_semi")

@@ -6,11 +6,13 @@ neither compared pair by pair nor sent to one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotejo.operators.columns import select_once
 from cotejo.operators.groups import stack
-from cotejo.operators.joins import skew_join, with_key
+from cotejo.operators.joins import expanded_join, skew_join, with_key
+from cotejo.sinks.scratch import materialize
 
 # Keeps floating-point error from making a lower bound one too high.
 _SLACK = 1e-9
@@ -49,27 +51,35 @@ def edit_distance_join(
 
     index = pieces(known, ", ".join(segments)).withColumnRenamed(text, "match")
     return (
-        skew_join(pieces(queries, ", ".join(probes)), index, [*block, "_piece"])
+        expanded_join(pieces(queries, ", ".join(probes)), index, [*block, "_piece"])
         .select(*block, text, "match", F.levenshtein(text, "match", max_distance).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _ranked_trigrams(names: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """Add ``grams``: the name's trigrams as numbers, from the rarest to the most common."""
-    trigrams = (
+def _trigrams(text: str) -> Column:
+    return F.expr(
         f"array_distinct(transform(sequence(1, length({text}) - 2), i -> substr({text}, i, 3)))"
     )
-    grams = names.selectExpr(*block, text, f"explode({trigrams}) AS gram")
+
+
+def _trigram_summaries(names: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Each name's ``grams`` as numbers, rarest first, and a ``summary`` of them in 128 bits."""
+    grams = names.select(*block, text, F.explode(_trigrams(text)).alias("gram"))
     # Folded names use 37 characters, so there are at most 37**3 = 50,653 trigrams to broadcast.
     ranks = grams.groupBy("gram").agg(
-        F.expr("shiftleft(count(*), 24) + bigint(conv(hex(gram), 16, 10)) AS rank")
+        F.expr("shiftleft(count(*), 24) + bigint(conv(hex(gram), 16, 10)) AS rank"),
+        F.expr("pmod(hash(gram), 128) AS bit"),
     )
+    summary = f"""struct({text} AS name, count(*) AS size,
+                         bit_or(if(bit < 64, shiftleft(1L, bit), 0)) AS low,
+                         bit_or(if(bit < 64, 0, shiftleft(1L, bit - 64))) AS high) AS summary"""
     return (
         grams.join(F.broadcast(ranks), "gram")
         .groupBy(*block, text)
-        .agg(F.sort_array(F.collect_list("rank")).alias("grams"))
+        .agg(F.sort_array(F.collect_list("rank")).alias("grams"), F.expr(summary))
+        .drop(text)
     )
 
 
@@ -81,30 +91,37 @@ def trigram_self_join(
     Similarity is the Jaccard index of the trigram sets. Two sets that reach the threshold must
     share one of their rarest few trigrams, early enough to leave room for the rest of the overlap
     (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008).
+    They also differ in at least as many trigrams as their summaries differ in bits.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     bound = threshold - _SLACK
     names = rows.select(*block, text).where(f"length({text}) >= 3").distinct()
-    sets = _ranked_trigrams(names, block, text)
+    sets = materialize(_trigram_summaries(names, block, text))
 
-    def rarest(needed_share: float) -> DataFrame:
+    def rarest(side: str, needed_share: float) -> DataFrame:
         length = f"size(grams) - int(ceil(size(grams) * {needed_share}D)) + 1"
-        return sets.selectExpr(
-            *block, text, "grams", f"posexplode(slice(grams, 1, {length})) AS (skipped, gram)"
-        )
-
-    larger = rarest(bound)
-    smaller = rarest(2 * bound / (1 + bound)).toDF(*block, "match", "other", "passed", "gram")
+        numbered = f"posexplode(slice(grams, 1, {length})) AS ({side}_skipped, gram)"
+        return sets.selectExpr(*block, f"summary AS {side}", numbered)
+
+    overlap = f"(big.size + small.size) * {bound / (1 + bound)}D"
+    big, small = rarest("big", bound), rarest("small", 2 * bound / (1 + bound))
+    candidates = (
+        expanded_join(big, small, [*block, "gram"])
+        .where("small.size < big.size OR (small.size = big.size AND small.name < big.name)")
+        .where(f"least(big.size - big_skipped, small.size - small_skipped) >= {overlap}")
+        .where(f"""bit_count(big.low ^ small.low) + bit_count(big.high ^ small.high)
+                   <= big.size + small.size - 2 * {overlap}""")
+        .selectExpr(*block, f"big.name AS {text}", "small.name AS match")
+        .distinct()
+    )
     return (
-        skew_join(larger, smaller, [*block, "gram"])
-        .where(f"size(other) < size(grams) OR (size(other) = size(grams) AND match < {text})")
-        .where(f"""least(size(grams) - skipped, size(other) - passed)
-                   >= (size(grams) + size(other)) * {bound / (1 + bound)}D""")
-        .withColumn("shared", F.array_intersect("grams", "other"))
-        .withColumn("similarity", F.expr("size(shared) / size(array_union(grams, other))"))
-        .where(f"similarity >= {threshold}D AND gram = array_min(shared)")
-        .select(*block, text, "match", "similarity")
+        select_once(candidates, "*", ours=_trigrams(text), theirs=_trigrams("match"))
+        .selectExpr(
+            *candidates.columns,
+            "size(array_intersect(ours, theirs)) / size(array_union(ours, theirs)) AS similarity",
+        )
+        .where(F.col("similarity") >= threshold)
     )
 
 

@@ -10,7 +10,7 @@ from cotejo.functions.text import fold
 from cotejo.functions.values import as_integer
 from cotejo.operators.columns import select_once
 from cotejo.operators.groups import count_rows, keep_first
-from cotejo.operators.joins import with_key
+from cotejo.operators.joins import expanded_join, listed_in, with_key
 from cotejo.sources.delivery import StoredDelivery
 
 # Words for the kind of street, which one source writes and another leaves out or abbreviates.
@@ -90,7 +90,8 @@ def match_homes(delivery: StoredDelivery) -> DataFrame:
     parcel = ["provincia", "partida", "matricula"]
     in_order = "isnull(partida), " + ", ".join(parcel)
     fiscal = r"nullif(regexp_extract(domicilio_fiscal, r'^(.*\S) +([0-9]+)\b', {}), '')"
-    forms = _addresses(delivery.roster, [PERSON], "calle", "numero", "depto", "cod_post")
+    of_owners = listed_in(delivery.roster, delivery.properties, [PERSON])
+    forms = _addresses(of_owners, [PERSON], "calle", "numero", "depto", "cod_post")
     parcels = _addresses(
         delivery.properties,
         [PERSON, *parcel],
@@ -101,7 +102,7 @@ def match_homes(delivery: StoredDelivery) -> DataFrame:
     )
     declared = _match_keys(forms, [PERSON], {})
     registered = _match_keys(parcels, [PERSON, *parcel], _ONLY_WITHOUT)
-    matches = keep_first(registered, key, f"struct({in_order})").join(declared.distinct(), key)
+    matches = expanded_join(registered, declared.distinct(), key)
     homes = keep_first(matches.drop("key"), [PERSON], f"struct(level, {in_order})")
     owners = count_rows(
         {"n_forms": delivery.roster, "n_property_rows": delivery.properties}, [PERSON]

@@ -9,7 +9,7 @@ from cotejo.catalog import CODE_LISTS, DATA_TABLES, PACKAGE, PERSON, TABLES, Fie
 from cotejo.functions.labels import each_of
 from cotejo.functions.values import has_value_sql, is_present_sql, literals_sql, typed_sql
 from cotejo.operators.groups import keep_first, stack
-from cotejo.operators.joins import not_listed_in, with_key
+from cotejo.operators.joins import expanded_join, not_listed_in, with_key
 from cotejo.sources.delivery import Delivery
 from cotejo.sources.packages import Packages, stored_headers, stored_packages
 from cotejo.sources.records import bind, cells, infer_kinds
@@ -155,7 +155,7 @@ def inferred_types(packages: Packages) -> DataFrame:
         .selectExpr(*FILE, "position + 1 AS column_no", "column_name")
     )
     kinds = infer_kinds(packages.lines(DATA_TABLES).where("size(fields) = size(header)"), FILE)
-    return columns.join(kinds, [*FILE, "column_no"], "left").selectExpr(
+    return expanded_join(columns, kinds, [*FILE, "column_no"], "left").selectExpr(
         *columns.columns,
         "if(kind = 'number', 'double', coalesce(kind, 'empty')) AS inferred_type",
         "coalesce(n_values, 0) AS n_values",

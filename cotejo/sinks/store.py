@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotejo.operators.groups import keep_last, stack
-from cotejo.operators.joins import listed_in, skew_join
+from cotejo.operators.joins import skew_join
 from cotejo.session import side_by_side
 from cotejo.sinks.filesystem import Folder
 from cotejo.sinks.scratch import scratch_folder
@@ -174,7 +174,7 @@ class Store:
         dataset, rows = self._datasets[name], self._scan(name)
         key, index = dataset.key, dataset.listed_in
         if keys is not None:
-            rows = listed_in(rows, keys, key)
+            rows = skew_join(rows, keys.select(*key).distinct(), key, "left_semi", match_nulls=True)
         if index and len({*dataset.versions, *self._datasets[index].versions}) > 1:
             newest = self._scan(index).groupBy(*key).agg(F.max("version").alias("version"))
             rows = skew_join(rows, newest, [*key, "version"], "left_semi")

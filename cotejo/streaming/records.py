@@ -1,5 +1,6 @@
 """Streams of registry records. None has a watermark: a record counts however late it is."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cotejo.catalog import PERSON
 from cotejo.functions.text import plate
 from cotejo.functions.values import as_period, period_text
+from cotejo.operators.columns import select_once
 from cotejo.operators.groups import stack
-from cotejo.operators.joins import listed_in, with_key
+from cotejo.operators.joins import listed_in, skew_join, with_key
 from cotejo.plans.coverage import member_provinces
 from cotejo.plans.income import after_death, death_dates
 from cotejo.rules import CURRENT_LIMITS, Limits
@@ -18,13 +20,21 @@ from cotejo.sinks.filesystem import Folder
 from cotejo.sinks.scratch import materialize
 from cotejo.sinks.store import Change, Store, append, upsert
 from cotejo.sources.delivery import StoredDelivery
-from cotejo.streaming.runner import CATCH_UP, Pace, read_arrivals, replay, start_into
+from cotejo.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_sightings,
+    read_arrivals,
+    replay,
+    start_into,
+)
 
 ALERTS = "alerts"
 OWNERS = "owners"
 COVERAGE = "coverage"
 MATCHES = "matches"
 
+_PLATES = "plate_counts"
 _PAYMENTS = "payments"
 _DEATHS = "death_dates"
 
@@ -32,6 +42,12 @@ _DEATHS = "death_dates"
 _SHUFFLED = "hash(*)"
 
 
+def _add_up(store: Store, name: str, rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """Per key of the new ``rows``, their number plus the ``count`` that the dataset has so far."""
+    added = rows.groupBy(*key).agg(F.count("*").alias(count))
+    return store.beside_stored(name, added).groupBy(*key).agg(F.sum(count).alias(count))
+
+
 def watch_jobs(
     landing: str,
     store: Store,
@@ -75,22 +91,18 @@ def watch_vehicles(
 ) -> StreamingQuery:
     """Keep the list of people identified in ``delivery`` who pass the limit of distinct plates.
 
-    The state has an entry per person and plate and a count per person, never a person's whole set.
+    The state has an entry per person and plate, never a person's whole set.
     """
     vehicles = read_arrivals(store.spark, landing, "padron_automotores", pace)
-    counts = (
-        with_key(vehicles.select(PERSON, plate().alias("plate")), PERSON, "plate")
-        .dropDuplicates()
-        .groupBy(PERSON)
-        .agg(F.count("*").alias("n_plates"))
-        .where(F.col("n_plates") > limits.vehicles)
-    )
+    plates = first_sightings(select_once(vehicles, PERSON, plate=plate()).dropna())
 
-    def to_changes(updated: DataFrame, scratch: Folder) -> dict[str, Change]:
-        identified = listed_in(materialize(updated, scratch), delivery.identities, [PERSON])
-        return {OWNERS: upsert(identified, [PERSON])}
+    def to_changes(new_plates: DataFrame, scratch: Folder) -> dict[str, Change]:
+        totals = _add_up(store, _PLATES, materialize(new_plates, scratch), [PERSON], "n_plates")
+        over_limit = totals.where(F.col("n_plates") > limits.vehicles)
+        owners = listed_in(over_limit, delivery.identities, [PERSON])
+        return {_PLATES: upsert(totals, [PERSON]), OWNERS: upsert(owners, [PERSON])}
 
-    return start_into(store, counts, to_changes, pace)
+    return start_into(store, plates, to_changes, pace)
 
 
 def watch_benefits(
@@ -99,15 +111,14 @@ def watch_benefits(
     """Keep the exact number of members of ``delivery`` per province, registry and month."""
     cell = ["provincia", "tabla", "periodo"]
     benefits = read_arrivals(store.spark, landing, "beneficios", pace)
-    counts = (
-        with_key(benefits.select(PERSON, "tabla", as_period().alias("period")), PERSON, "period")
-        .dropDuplicates()
-        .join(member_provinces(delivery), PERSON)
-        .withColumn("periodo", period_text("period"))
-        .groupBy(*cell)
-        .agg(F.count("*").alias("n_members"))
-    )
-    return start_into(store, counts, lambda updated, _: {COVERAGE: upsert(updated, cell)}, pace)
+    months = first_sightings(select_once(benefits, PERSON, "tabla", period=as_period()).dropna())
+
+    def to_changes(new_months: DataFrame, scratch: Folder) -> dict[str, Change]:
+        people = materialize(new_months, scratch).withColumn("periodo", period_text("period"))
+        members = skew_join(people, member_provinces(delivery), [PERSON])
+        return {COVERAGE: upsert(_add_up(store, COVERAGE, members, cell, "n_members"), cell)}
+
+    return start_into(store, months, to_changes, pace)
 
 
 def watch_deaths(landing: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -7,6 +7,7 @@ from itertools import zip_longest
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cotejo.operators.batches import in_batches
@@ -52,6 +53,21 @@ def read_arrivals(spark: SparkSession, landing: str, table: str, pace: Pace) ->
     return pace.reader(spark).schema(STORED_SCHEMAS[table]).parquet(arrivals.uri)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate reduces them
+    before the shuffle. A row is new while the first and last batch that brought it are the same.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 @contextmanager
 def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
     """Applies the settings that a stream copies when it starts, and then restores the session's.

@@ -85,13 +85,13 @@ def test_load_counts_tell_what_was_lost(store, tmp_path):
         assert written == ["paquete_id", "line_no", *(field.name for field in layout)]
 
 
-def test_a_rerun_replaces_only_its_own_deliveries(spark, tmp_path, capsys):
+def test_a_rerun_replaces_only_its_own_deliveries(spark, tmp_path, caplog):
     incoming, output = tmp_path / "in", str(tmp_path / "out")
     incoming.mkdir()
     for name, content in {"id1--a": delivery(1), "id2--b": delivery(2), "id3--c": b""}.items():
         (incoming / name).write_bytes(content)
     main(["evaluate", str(incoming), output])
-    assert "1 archives could not be read" in capsys.readouterr().out
+    assert "1 archives could not be read" in caplog.text
     main(["evaluate", str(incoming / "id2--b"), output, "--income", "90000"])
     store = Store(spark, output)
     assert_same_rows(store.read("eligibility_screen").select("paquete_id", "id_persona"), [(1, 1)])

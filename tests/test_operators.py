@@ -14,7 +14,7 @@ from cotejo.operators.groups import group_filter, keep_first, keep_last, with_to
 from cotejo.operators.joins import flag_listed, skew_join
 from cotejo.operators.sampling import stratified_sample
 from cotejo.operators.similarity import closest_distance, edit_distance_join, trigram_self_join
-from tests.checks import assert_same_rows, frame
+from tests.checks import assert_same_rows, executed_plan, frame
 
 
 def random_texts(seed, count, letters, longest):
@@ -116,6 +116,7 @@ def test_trigram_join_finds_every_similar_pair_once(spark, threshold):
     found = trigram_self_join(frame(spark, "k bigint, t string", texts), ["k"], "t", threshold)
     expected = [row for row in scored if row[3] >= threshold]
     assert expected
+    assert "Broadcast" not in executed_plan(found)
     assert_same_rows([(k, *sorted(pair), score) for k, *pair, score in found.collect()], expected)
 
 

@@ -24,6 +24,7 @@ def test_replace_append_and_upsert_survive_reopening_and_compaction(spark, store
         reopened = Store(spark, store.folder.uri)
         assert_same_rows(reopened.read("last"), [(1, None), (None, "d")])
         assert_same_rows(reopened.read("keyed"), [(1, None), (None, "d"), (2, "c")])
+        assert_same_rows(reopened.read("keyed", keys=rows((None, "?"))), [(None, "d")])
         assert (reopened.read("all").count(), len(reopened.paths("all"))) == (5, n_folders)
         reopened.compact()
 
