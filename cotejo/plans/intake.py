@@ -1,6 +1,6 @@
 """What the delivered archives hold, and where they depart from the catalog."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cotejo.operators.groups import keep_first, stack
 from cotejo.operators.joins import expanded_join, not_listed_in, with_key
 from cotejo.sources.delivery import Delivery
 from cotejo.sources.packages import Packages, stored_headers, stored_packages
-from cotejo.sources.records import bind, cells, infer_kinds
+from cotejo.sources.records import bind, infer_kinds
 
 FILE = (PACKAGE, "tabla")
 
@@ -46,8 +46,8 @@ def code_lists(packages: Packages) -> DataFrame:
     return bind(packages.records(CODE_LISTS), layout, [*FILE, "line_no"])
 
 
-def _checked_lines(packages: Packages, tables: Collection[str]) -> DataFrame:
-    """Each line of some data tables with an array of its ``findings``."""
+def _checked_lines(packages: Packages) -> DataFrame:
+    """Each line of the data tables with an array of its ``findings``."""
 
     def finding(column: str, problem: str, text: str) -> str:
         return f"struct('{column}' AS column_name, '{problem}' AS problem, {text} AS raw_text)"
@@ -58,22 +58,22 @@ def _checked_lines(packages: Packages, tables: Collection[str]) -> DataFrame:
         return f"if({unreadable}, {finding(field.name, _PROBLEMS[field.kind], text)}, NULL)"
 
     cases = [f"WHEN size(fields) <> width THEN array({finding('*', 'field_count', 'line')})"]
-    for table in tables:
-        checks = (check(*item) for item in enumerate(TABLES[table]) if item[1].kind in _PROBLEMS)
+    for table, layout in DATA_TABLES.items():
+        checks = (check(*item) for item in enumerate(layout) if item[1].kind in _PROBLEMS)
         cases.append(f"WHEN tabla = '{table}' THEN array({', '.join(checks)})")
     findings = F.expr(f"array_compact(CASE {' '.join(cases)} END)")
-    return packages.lines(tables).withColumn("findings", findings)
+    return packages.lines(DATA_TABLES).withColumn("findings", findings)
 
 
 def findings(packages: Packages) -> DataFrame:
     """The ragged lines that loading skips, and the values that it turns into null."""
-    return _checked_lines(packages, DATA_TABLES).selectExpr(*FILE, "line_no", "inline(findings)")
+    return _checked_lines(packages).selectExpr(*FILE, "line_no", "inline(findings)")
 
 
-def load_counts(packages: Packages, tables: Collection[str] = DATA_TABLES) -> DataFrame:
+def load_counts(packages: Packages) -> DataFrame:
     """Per file with any lines: rows loaded, ragged lines skipped and unreadable values."""
     return (
-        _checked_lines(packages, tables)
+        _checked_lines(packages)
         .selectExpr(*FILE, "size(fields) = width AS loaded", "size(findings) AS n_findings")
         .groupBy(*FILE)
         .agg(
@@ -116,35 +116,25 @@ def table_sizes(deliveries: Delivery) -> DataFrame:
 
 def column_profiles(packages: Packages) -> DataFrame:
     """Rows and filled values for every catalog column of every readable archive, in one pass."""
-    column = [*FILE, "column_no"]
-    # A constant extra field, which is always filled, counts the rows.
-    records = packages.records(DATA_TABLES).selectExpr(
-        *FILE,
-        "concat(array('row'), fields) AS fields",
-        f"concat(array('string'), {_catalog_sql('kind')}) AS kinds",
-    )
+    kinds = F.expr(_catalog_sql("kind"))
     counts = (
-        cells(records, [*FILE, "kinds"])
-        .where(has_value_sql("value", "element_at(kinds, column_no)"))
-        .groupBy(*column)
-        .count()
-        .groupBy(*FILE)
-        .agg(F.expr("map_from_entries(collect_list(struct(column_no - 1, count))) AS counts"))
+        packages.records(DATA_TABLES)
+        .withColumn("kinds", kinds)
+        .selectExpr(*FILE, "kinds", "posexplode(fields) AS (position, value)")
+        .groupBy(*FILE, "position")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr(f"count_if({has_value_sql('value', 'get(kinds, position)')}) AS n_filled"),
+        )
     )
-    return (
+    columns = (
         packages.scopes()
         .withColumn("tabla", each_of(DATA_TABLES))
-        .join(counts, list(FILE), "left")
-        .selectExpr("*", f"posexplode({_catalog_sql('name')}) AS (position, column_name)")
-        .selectExpr(
-            *FILE,
-            "column_name",
-            "position + 1 AS column_no",
-            f"get({_catalog_sql('kind')}, position) AS column_type",
-            "coalesce(counts[0], 0) AS n_rows",
-            "coalesce(counts[position + 1], 0) AS n_filled",
-        )
+        .selectExpr(*FILE, f"posexplode({_catalog_sql('name')}) AS (position, column_name)")
+        .withColumns({"column_no": F.col("position") + 1, "column_type": F.get(kinds, "position")})
     )
+    profiles = expanded_join(columns, counts, [*FILE, "position"], "left")
+    return profiles.drop("position").fillna(0, ["n_rows", "n_filled"])
 
 
 def inferred_types(packages: Packages) -> DataFrame:

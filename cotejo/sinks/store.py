@@ -154,31 +154,32 @@ class Store:
         """The folders that hold a dataset's current rows, newest first. All others may expire."""
         return [self._path(version, name) for version in self._datasets[name].versions]
 
-    def _scan(self, name: str) -> DataFrame:
-        """The rows of all versions in use, each with its ``version``."""
-        dataset = self._datasets[name]
+    def _scan(self, name: str, versions: Sequence[str]) -> DataFrame:
+        """The rows that some versions wrote to a dataset, each with its ``version``."""
+        dataset, paths = self._datasets[name], [self._path(version, name) for version in versions]
         schema = StructType.fromJson(dataset.schema)
         if not dataset.as_tsv:
             reader = self.spark.read.schema(schema.add("version", "string"))
-            return reader.option("basePath", self.folder.uri).parquet(*self.paths(name))
+            return reader.option("basePath", self.folder.uri).parquet(*paths)
         reader = self.spark.read.schema(schema).options(**READ_OPTIONS)
         return stack(*(
             reader.csv(path).select(*schema.names, F.lit(version).alias("version"))
-            for version, path in zip(dataset.versions, self.paths(name))
+            for version, path in zip(versions, paths)
         ))
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """A dataset's current rows, or just those whose key occurs in ``keys``."""
         if name not in self._datasets:
             raise KeyError(f"{self.folder.uri} holds no dataset {name}")
-        dataset, rows = self._datasets[name], self._scan(name)
-        key, index = dataset.key, dataset.listed_in
+        _, key, index, _, versions = self._datasets[name]
+        rows = self._scan(name, versions)
         if keys is not None:
             rows = skew_join(rows, keys.select(*key).distinct(), key, "left_semi", match_nulls=True)
-        if index and len({*dataset.versions, *self._datasets[index].versions}) > 1:
-            newest = self._scan(index).groupBy(*key).agg(F.max("version").alias("version"))
+        if len(versions) > 1 and index:
+            listings = self._scan(index, versions)
+            newest = listings.groupBy(*key).agg(F.max("version").alias("version"))
             rows = skew_join(rows, newest, [*key, "version"], "left_semi")
-        elif key and len(dataset.versions) > 1:
+        elif len(versions) > 1 and key:
             rows = keep_last(rows, key, "version")
         return rows.drop("version")
 

@@ -18,7 +18,7 @@ from cotejo.operators.groups import stack
 from cotejo.sinks.filesystem import Folder
 
 # A larger file is not loaded into a row; the task that needs it streams it from its path.
-MAX_INLINE_BYTES = 128 * 2**20
+MAX_INLINE_BYTES = 32 * 2**20
 
 _ID_PREFIX = "^id(-?[0-9]+)--"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}

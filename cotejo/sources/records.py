@@ -25,15 +25,6 @@ def bind(records: DataFrame, layout: Sequence[Field], keep: Sequence[str]) -> Da
     return records.selectExpr(*keep, *columns)
 
 
-def cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns, ``column_no`` and ``value`` of each field that is no missing marker."""
-    return (
-        records.selectExpr(*keep, "posexplode(fields) AS (position, value)")
-        .where(is_present_sql("value"))
-        .selectExpr(*keep, "position + 1 AS column_no", "value")
-    )
-
-
 def infer_kinds(records: DataFrame, per: Sequence[str]) -> DataFrame:
     """For each ``column_no`` with values, their number and the narrowest ``kind`` that fits all."""
     # Anything readable starts with a character that sorts before the colon.
@@ -44,8 +35,9 @@ def infer_kinds(records: DataFrame, per: Sequence[str]) -> DataFrame:
     narrowest = """CASE WHEN seen = 1 THEN 'long' WHEN seen <= 3 THEN 'number'
                         WHEN seen = 4 THEN 'date' ELSE 'string' END"""
     return (
-        cells(records, per)
-        .groupBy(*per, "column_no")
+        records.selectExpr(*per, "posexplode(fields) AS (position, value)")
+        .where(is_present_sql("value"))
+        .groupBy(*per, (F.col("position") + 1).alias("column_no"))
         .agg(F.expr(f"bit_or({kind_bit}) AS seen"), F.count("*").alias("n_values"))
         .selectExpr(*per, "column_no", f"{narrowest} AS kind", "n_values")
     )

@@ -44,6 +44,14 @@ def test_listed_keys_are_replaced_even_by_nothing(store, rows, as_tsv):
     assert_same_rows(store.read("data"), [(2, "new")])
 
 
+def test_datasets_that_share_an_index_are_replaced_independently(store, rows):
+    for name, value in [("reports", "first"), ("findings", "other"), ("findings", "newer")]:
+        data = replace_listed(rows((1, value)), ["k"], "index")
+        store.commit({"index": upsert(rows((1, "")), ["k"]), name: data})
+    assert_same_rows(store.read("reports"), [(1, "first")])
+    assert_same_rows(store.read("findings"), [(1, "newer")])
+
+
 def test_a_failed_commit_publishes_nothing_and_removes_nothing(spark, store, rows):
     store.commit({"a": replace(rows((1, "old")))})
     root = Path(store.folder.uri.removeprefix("file:"))
