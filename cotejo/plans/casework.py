@@ -155,7 +155,10 @@ def doubtful_vehicle_flags(delivery: StoredDelivery, limits: Limits = CURRENT_LI
 
 
 def doubtful_wage_flags(delivery: StoredDelivery, limits: Limits = CURRENT_LIMITS) -> DataFrame:
-    """People whom the wage rule flags only for amounts that their employer has since corrected."""
+    """People with wages over the limit that a later record of that job and month brought under it.
+
+    ``n_standing`` counts their other wages over the limit; at 0 nothing supports the flag any more.
+    """
     # A record without an employer or a month is a group of its own, which nothing can correct.
     alone = F.expr("if(cuit_empleador IS NULL OR period IS NULL, line_no, NULL)")
     over = limits.is_over_income()
@@ -165,18 +168,16 @@ def doubtful_wage_flags(delivery: StoredDelivery, limits: Limits = CURRENT_LIMIT
         .groupBy(PERSON, "cuit_empleador", "period", alone)
         .agg(
             F.count_if(over).alias("n_over"),
-            F.max("monto").alias("monto"),
             F.max_by(over, "line_no").alias("stands"),
         )
         .where("n_over > 0")
         .groupBy(PERSON)
         .agg(
-            F.sum("n_over").alias("n_corrected"),
-            F.max("monto").alias("max_monto"),
-            F.bool_or("stands").alias("stands"),
+            F.expr("sum(if(stands, 0, n_over)) AS n_corrected"),
+            F.expr("sum(if(stands, n_over, 0)) AS n_standing"),
         )
     )
-    return listed_in(people.where("NOT stands").drop("stands"), delivery.identities, [PERSON])
+    return listed_in(people.where("n_corrected > 0"), delivery.identities, [PERSON])
 
 
 def sample_members(roster: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
@@ -214,7 +215,7 @@ def vehicle_flags_to_review(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flags_from_corrected_wages(spark: SparkSession, folder: str) -> DataFrame:
-    """People flagged for their wage only through records that were later corrected."""
+    """People flagged for wages that were later corrected, and how many such wages still stand."""
     return doubtful_wage_flags(StoredDelivery(spark, folder))
 
 

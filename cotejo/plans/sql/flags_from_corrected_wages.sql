@@ -1,15 +1,14 @@
 WITH high AS (
-    SELECT id_persona, monto,
-           EXISTS (
-               FROM @job_records later
-               WHERE later.id_persona = job.id_persona AND later.cuit_empleador = job.cuit_empleador
-                 AND @period(later.periodo_base) = @period(job.periodo_base)
-                 AND later.line_no > job.line_no AND later.monto IS NOT NULL
-           ) AS corrected
+    SELECT id_persona,
+           (SELECT arg_max(other.monto, other.line_no) FROM @job_records other
+            WHERE other.id_persona = job.id_persona AND other.cuit_empleador = job.cuit_empleador
+              AND @period(other.periodo_base) = @period(job.periodo_base)
+              AND other.monto IS NOT NULL) AS final_monto
     FROM @job_records job
     WHERE monto > 70981 AND id_persona IN (SELECT id_persona FROM datos)
 )
-SELECT id_persona, count(*) AS n_corrected, max(monto) AS max_monto
+SELECT id_persona, count(*) FILTER (final_monto <= 70981) AS n_corrected,
+       count(*) - n_corrected AS n_standing
 FROM high
 GROUP BY id_persona
-HAVING bool_and(corrected)
+HAVING n_corrected > 0
