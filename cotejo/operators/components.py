@@ -6,7 +6,9 @@ whole paths within its own share of the edges, so a few passes are usually enoug
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from functools import partial
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,8 @@ from pyspark.sql import functions as F
 from cotejo.operators.joins import skew_join
 from cotejo.sinks.scratch import materialize
 
-# With Arrow batches of 10,000 rows, a task holds at most two million edges at a time.
-_BATCHES_AT_ONCE = 200
 
-
-def _lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to n_nodes - 1, the lowest node that the given edges connect each one to."""
     lowest = np.arange(n_nodes)
     while (apart := lowest[left] != lowest[right]).any():
@@ -31,19 +30,30 @@ def _lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.n
     return lowest
 
 
-def _propose_merges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while share := list(islice(batches, _BATCHES_AT_ONCE)):
-        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(share))
+def _shares(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    share = []
+    for batch in batches:
+        share.append(batch)
+        if sum(map(len, share)) >= n_rows:
+            yield pa.Table.from_batches(share)
+            share = []
+    if share:
+        yield pa.Table.from_batches(share)
+
+
+def _propose_merges(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for share in _shares(batches, at_once):
+        a, b, hash_a, hash_b = (column.to_numpy() for column in share)
         _, first, ranks = np.unique(np.r_[hash_a, hash_b], return_index=True, return_inverse=True)
         nodes = np.r_[a, b][first]
-        lowest = _lowest_connected(len(nodes), ranks[: len(a)], ranks[len(a) :])
+        lowest = lowest_connected(len(nodes), ranks[: len(a)], ranks[len(a) :])
         yield pa.record_batch({"node": nodes, "component": nodes[lowest]})
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
+def _merges(edges: DataFrame, seed: int, at_once: int) -> DataFrame:
     return (
         edges.selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
-        .mapInArrow(_propose_merges, "node bigint, component bigint")
+        .mapInArrow(partial(_propose_merges, at_once), "node bigint, component bigint")
         .groupBy("node")
         .agg(F.expr(f"min_by(component, xxhash64({seed}, component)) AS component"))
     )
@@ -54,21 +64,23 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """``(node, component)`` for every end of the undirected ``edges``, two bigint columns.
 
-    A component is named after one of its nodes. Each pass is written to shared storage, so a lost
-    executor costs only the pass in progress.
+    A component is named after one of its nodes. A task holds about ``edges_per_task`` edges at a
+    time, and the passes end once a single such share is left. Each pass is written to shared
+    storage, so a lost executor costs only the pass in progress.
     """
-    edges = materialize(edges.toDF("a", "b").dropna().distinct())
+    edges = edges.toDF("a", "b").dropna()
     passes = []
     for seed in count():
-        merges = materialize(_merges(edges, seed))
+        edges = materialize(edges.distinct())
+        n_shares = max(1, ceil(edges.count() / edges_per_task))
+        merges = materialize(_merges(edges.coalesce(n_shares), seed, edges_per_task))
         passes.append(merges)
-        contracted = _relabel(_relabel(edges, "a", merges), "b", merges)
-        edges = materialize(contracted.where("a <> b").distinct())
-        if edges.isEmpty():
+        if n_shares == 1:
             break
+        edges = _relabel(_relabel(edges, "a", merges), "b", merges).where("a <> b")
     components = passes.pop()
     for merges in reversed(passes):
         components = _relabel(merges, "component", components)

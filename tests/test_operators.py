@@ -92,7 +92,7 @@ def test_components_that_no_task_sees_whole(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain, star = range(2000), range(10_000, 12_000)
     edges = [*pairwise(chain), *((star[0], node) for node in star), (-(2**63), 2**63 - 1)]
-    found = connected_components(frame(spark, "a bigint, b bigint", edges))
+    found = connected_components(frame(spark, "a bigint, b bigint", edges), edges_per_task=500)
     assert partition_of(found) == [[-(2**63), 2**63 - 1], list(chain), list(star)]
 
 
