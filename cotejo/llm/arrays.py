@@ -61,3 +61,12 @@ def split_words(texts: pa.Array) -> Words:
     words = flat.filter(filled).dictionary_encode()
     offsets = bounds - np.searchsorted(np.flatnonzero(~filled), bounds)
     return Words(words.dictionary, words.indices.to_numpy(), offsets)
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
+def mix(hashes: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values, multiplying by 2**64 over the golden ratio."""
+    return (hashes ^ (hashes >> 29)) * np.uint64(0x9E3779B97F4A7C15)

@@ -1,15 +1,31 @@
 """Each corpus operator, with its production settings, on a whole table of an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cotejo.llm.corpus import read_table
+from cotejo.llm.decontamination import flag_contaminated
 from cotejo.llm.embedding_dedup import near_duplicate_vectors
 from cotejo.llm.encoding import Vocabulary
+from cotejo.llm.labels import is_held_out
+from cotejo.llm.main_text import extract_main_text
+from cotejo.llm.markov import labelled_samples, train_randomness
 from cotejo.llm.packing import pack_sequences, pieces_of
+from cotejo.llm.quality import score_quality
+from cotejo.llm.secret_scan import PATTERN_KINDS, find_secrets
 from cotejo.llm.simhash import near_duplicates
 from cotejo.llm.token_files import read_token_files, write_token_files
+from cotejo.llm.toxicity import score_toxicity, train_toxicity
+from cotejo.llm.url_filter import judge_urls, rule_table
 from cotejo.sinks.scratch import scratch_folder
 
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
 
 def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links at cosine 0.98 within its label, its group, and whether it is kept."""
@@ -38,3 +54,52 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(docs, shingle_words=4, max_distance=4).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
+
+
+def _of_kind(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _listing(spans: Column) -> Column:
+    written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(written, ",")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those of known shapes, and all the spans."""
+    docs = read_table(spark, folder, "documents")
+    return find_secrets(docs, train_randomness(labelled_samples(docs))).select(
+        "doc_id",
+        *(F.size(_of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listing(_of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        _listing(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~is_held_out()))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by its content, its metadata and both, and whether it is kept."""
+    return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page as plain text."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and from how many of its items."""
+    docs = read_table(spark, folder, "documents")
+    return flag_contaminated(docs, read_table(spark, folder, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return judge_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
