@@ -103,18 +103,20 @@ def _confident(unlabelled: DataFrame, model: QualityModel, confidence: float) ->
 
 
 def _calibrated(labelled: _Examples, taught: list[_Examples]) -> tuple[np.ndarray, np.ndarray]:
-    """A view's coefficients after Platt scaling, and its probabilities for rows it has not seen."""
+    """A view's calibrated coefficients, and its probabilities for rows that it has not seen.
+
+    Only a temperature is fitted, to Platt's softened targets. A shift would put the boundary back
+    between the labelled rows and undo what the other view has taught.
+    """
     folds = np.arange(len(labelled.targets)) % _FOLDS
-    margins = np.ones((len(folds), 2))
+    margins = np.empty(len(folds))
     for fold in range(_FOLDS):
         fitted = _fit([labelled.where(folds != fold), *taught])
-        margins[folds == fold, 1] = labelled.inputs[folds == fold] @ fitted
+        margins[folds == fold] = labelled.inputs[folds == fold] @ fitted
     n_bad, n_good = np.bincount(labelled.targets)
     softened = np.where(labelled.targets, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    shift, slope = scaling = _fit([_Examples(margins, softened, labelled.weights)])
-    coefficients = slope * _fit([labelled, *taught])
-    coefficients[0] += shift
-    return coefficients, sigmoid(margins @ scaling)
+    (sharpness,) = _fit([_Examples(margins[:, None], softened, labelled.weights)]).clip(0)
+    return sharpness * _fit([labelled, *taught]), sigmoid(sharpness * margins)
 
 
 def _has_words() -> Column:

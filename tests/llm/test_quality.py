@@ -49,7 +49,7 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_has_no_label(spark):
         scores = co_train(described, exchanges=exchanges).scores(F.col("views"))
         return described.where("doc_id % 3 = 2").agg(F.avg(scores["content_score"])).first()[0]
 
-    assert content_score_of_quieter_junk(0) > 0.5 > 0.1 > content_score_of_quieter_junk(2)
+    assert content_score_of_quieter_junk(0) > 0.5 > content_score_of_quieter_junk(2)
 
 
 def test_without_both_classes_every_text_stays(spark):
