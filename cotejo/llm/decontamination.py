@@ -74,16 +74,19 @@ def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _surroundings(overlap: Overlap) -> Column:
-    places = range(-overlap.lead, overlap.window)
-    return F.array(*(F.get("words", F.col("position") + place) for place in places))
+    """The words from ``lead`` before the position to a window after it; null before the text."""
+    before = f"least(position, {overlap.lead})"
+    return F.expr(f"""concat(
+        array_repeat(bigint(NULL), {overlap.lead} - {before}),
+        slice(words, position - {before} + 1, {before} + {overlap.window}))""")
 
 
 def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """The hits that lie in an overlap, with that overlap's ``first_word`` and ``end_word``."""
-    agreement = " | ".join(
-        f"if(found[{place}] = expected[{place}], {1 << place}L, 0L)"
-        for place in range(overlap.lead + overlap.window)
-    )
+    # Unrolled, this would join the loop over all seeds and make it too long for the JVM to compile.
+    agreement = """aggregate(
+        transform(found, (word, i) -> if(word = get(expected, i), shiftleft(1L, i), 0L)),
+        0L, (bits, bit) -> bits | bit)"""
     whole, ends = (1 << overlap.window) - 1, 1 | 1 << (overlap.window - 1)
     starts = ", ".join(
         f"CASE WHEN ~agreement & {ends << shift}L = 0 AND "
