@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,7 +39,11 @@ _CHROME_WORDS = frozenset(
     "share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 # A name with one of these words describes a layout ("has-sidebar"), not the part itself.
-_LAYOUT_WORDS = frozenset("has no with without".split())
+_LAYOUT_WORDS = frozenset("has layout no with without".split())
+# A header with one of these words in its name is the article's own.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# The characters in a window of lines from which they are prose, and more than a byline.
+_PROSE = 120
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*+>?
@@ -66,12 +70,17 @@ class _Element(NamedTuple):
     # Containers that are siblings of the same tag and class are in the same series.
     series: tuple = ()
     number: int = 0
+    part_depth: int = 0
+    # The innermost block, such as a paragraph or the headline.
+    block: str = ""
 
 
 class _Line(NamedTuple):
     text: str
     linked: int
     element: _Element
+    # How many open elements it shares with the line before.
+    shared_depth: int
 
 
 def _events(html: str) -> Iterator[str | re.Match]:
@@ -88,22 +97,25 @@ def _events(html: str) -> Iterator[str | re.Match]:
     yield html[position:]
 
 
-def _is_marked_chrome(attributes: dict[str, str]) -> bool:
+def _is_marked_chrome(attributes: dict[str, str], in_article: bool) -> bool:
     if "hidden" in attributes or _HIDDEN.search(attributes.get("style", "")):
         return True
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    spelt = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return any(words & _CHROME_WORDS and not words & _LAYOUT_WORDS for words in spelt)
+    for name in " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if in_article or words & _ARTICLE_WORDS:
+            words.discard("header")
+        if words & _CHROME_WORDS and not words & _LAYOUT_WORDS:
+            return True
+    return False
 
 
 def _open(parent: _Element, tag: str, source: str, number: int) -> _Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    if tag in ("html", "body", "main"):
-        chrome = False
-    elif tag == "header" and parent.article:
-        chrome = parent.chrome
-    else:
-        chrome = parent.chrome or tag in _CHROME or bool(source) and _is_marked_chrome(attributes)
+    # Inside an article, a header is its own and another article is a comment on it.
+    by_tag = tag == "article" if parent.article and tag in ("header", "article") else tag in _CHROME
+    chrome = tag not in ("html", "body", "main") and (
+        parent.chrome or by_tag or _is_marked_chrome(attributes, bool(parent.article))
+    )
     if tag in _CONTAINERS:
         part, series = number, (parent.part, tag, attributes.get("class"))
     elif tag in _BLOCKS and parent.tag == "td":
@@ -120,9 +132,19 @@ def _open(parent: _Element, tag: str, source: str, number: int) -> _Element:
         part,
         series,
         number,
+        parent.part_depth + (part != parent.part),
+        tag if tag in _BLOCKS else parent.block,
     )
 
 
+def _reopen_form(stack: list[_Element]) -> None:
+    """A form that holds the headline wraps the whole page, so its text counts after all."""
+    place = len(stack) - 1
+    while stack[place].in_form:
+        stack[place] = stack[place]._replace(in_form=False)
+        place -= 1
+
+
 def _plain(pieces: list[str]) -> str:
     decoded = (unescape(_OVERLONG_NUMBER.sub(r"&#0\1\2", p)) if "&" in p else p for p in pieces)
     return " ".join("".join(decoded).split())
@@ -132,19 +154,22 @@ def _strip_markup(html: str) -> list[_Line]:
     """The visible blocks of text outside the page's chrome. Unclosed and stray tags are tolerated."""
     lines, pieces, linked, holder = [], [], 0, None
     stack, n_open, broken = [_Element("")], Counter(), False
+    lowest = shared_depth = 0
 
     def end_block() -> None:
         nonlocal linked, holder
         if holder and (text := _plain(pieces)):
-            lines.append(_Line(text, linked, holder))
+            lines.append(_Line(text, linked, holder, shared_depth))
         pieces.clear()
         linked, holder = 0, None
 
     def close(tag: str) -> None:
+        nonlocal lowest
         while n_open[tag]:
             n_open[ended := stack.pop().tag] -= 1
             if ended == tag:
                 break
+        lowest = min(lowest, len(stack))
 
     for number, event in enumerate(_events(html)):
         if isinstance(event, str):
@@ -152,7 +177,9 @@ def _strip_markup(html: str) -> list[_Line]:
                 pieces.append(event)
                 if size := len(event.strip()):
                     linked += size * stack[-1].in_link
-                    holder, broken = holder or stack[-1], False
+                    broken = False
+                    if not holder:
+                        holder, shared_depth, lowest = stack[-1], lowest, len(stack)
             continue
         tag = event["tag"].lower()
         if tag in _BLOCKS and tag not in _INLINE_CHROME or tag == "br" and broken:
@@ -167,6 +194,8 @@ def _strip_markup(html: str) -> list[_Line]:
                 close("p")
             if tag in _SELF_ENDING and stack[-1].tag == tag:
                 close(tag)
+            if tag == "h1":
+                _reopen_form(stack)
             if event["attributes"] != "/":
                 stack.append(_open(stack[-1], tag, event["attributes"], number))
                 n_open[tag] += 1
@@ -186,38 +215,93 @@ def _continues(before: _Element, after: _Element) -> bool:
     return tag == "section" or bool(name) or before.tag == after.tag == tag
 
 
-def _lay_out(lines: list[_Line], window: int) -> tuple[list[str], list[int]]:
-    """The lines with a window of empty ones between parts, and the text length of each.
+def _is_link(line: _Line) -> bool:
+    return 2 * line.linked > len(line.text)
 
-    Where the page marks an article, only that has length. Elsewhere a line that is mostly links is
-    a menu entry, and is emptied.
+
+def _lay_out(lines: list[_Line], window: int) -> list[int | None]:
+    """The numbers of the lines, with a window of empty lines, as None, between the page's parts.
+
+    A line that is mostly links is a menu entry and is emptied, unless it is a paragraph among
+    others. Where the page marks an article, so is every line outside it.
     """
-    marked = any(line.element.article and 2 * line.linked <= len(line.text) for line in lines)
-    texts, before = [], None
-    for text, linked, element in lines:
-        if not (before and _continues(before, element)):
-            texts += [""] * window
-        texts.append(text if (element.article if marked else 2 * linked <= len(text)) else "")
-        before = element
-    texts += [""] * window
-    return texts, [len(text) for text in texts]
+    marked = any(line.element.article and not _is_link(line) for line in lines)
+    laid, before = [], None
+    for number, line in enumerate(lines):
+        follows = before and _continues(before, line.element)
+        if not follows:
+            laid += [None] * window
+        is_menu = _is_link(line) and not (follows and line.element.block == "p")
+        laid.append(None if is_menu or marked and not line.element.article else number)
+        before = line.element
+    return laid + [None] * window
+
+
+class _Hill(NamedTuple):
+    """The lines from where the distribution leaves zero to where it dives again, and its height."""
+
+    lines: list[int]
+    height: int
+
+
+def _hills(lines: list[_Line], window: int) -> list[_Hill]:
+    laid = _lay_out(lines, window)
+    weightless = {None, *(n for n, line in enumerate(lines) if line.element.block == "h1")}
+    lengths = (
+        int(n is not None) if n in weightless else max(len(lines[n].text) - lines[n].linked, 1)
+        for n in laid
+    )
+    before = [0, *accumulate(lengths)]
+    sums = [after - start for start, after in zip(before, before[window:])]
+    dives = [place for place, total in enumerate(sums) if not total]
+    return [
+        _Hill([n for n in laid[foot:dive] if n is not None], max(sums[foot:dive]))
+        for foot, dive in pairwise(dives)
+        if dive > foot + 1
+    ]
+
+
+def _under_headline(lines: list[_Line], hills: list[_Hill], surge: float) -> list[_Hill]:
+    """The hills from the headline to the end of the element that it shares with the first prose.
+
+    There are none if the page has no headline before any prose.
+    """
+    least, headline = min(_PROSE, surge * max(hill.height for hill in hills)), None
+    for place, hill in enumerate(hills):
+        if titles := [n for n in hill.lines if lines[n].element.block == "h1"]:
+            first, headline = place, titles[0]
+        if headline is not None and hill.height >= least and hill.lines[-1] > headline:
+            depth = min(line.shared_depth for line in lines[headline + 1 : hill.lines[-1] + 1])
+            outside = (n for n in range(hill.lines[-1], len(lines)) if lines[n].shared_depth < depth)
+            end = next(outside, len(lines))
+            return [other for other in hills[first:] if other.lines[0] < end]
+    return []
 
 
 def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
     """The blocks from the foot of the first surge to the dive after the last, joined by blank lines.
 
     A window of lines surges if it holds ``surge`` times as much text as the fullest one, and dives
-    if it holds none. The threshold is relative, so the shortest article is still found.
+    if it holds none. The threshold is relative, so the shortest article is still found. A headline
+    narrows the search to its own element, and a surge that lies deeper in the page than the highest
+    is taken for a comment.
     """
-    texts, lengths = _lay_out(_strip_markup(html), window)
-    before = [0, *accumulate(lengths)]
-    sums = [after - start for start, after in zip(before, before[window:])]
-    if not (peak := max(sums)):
+    lines = _strip_markup(html)
+    if not (hills := _hills(lines, window)):
         return ""
-    surges = [line for line, total in enumerate(sums) if total >= surge * peak]
-    foot = max(line for line in range(surges[0]) if not sums[line])
-    dive = sums.index(0, surges[-1])
-    return "\n\n".join(filter(None, texts[foot:dive]))
+    titled = _under_headline(lines, hills, surge)
+    hills = titled or hills
+    highest = max(hills, key=lambda hill: hill.height)
+    body = lines[highest.lines[-1]].element
+
+    def belongs(hill: _Hill) -> bool:
+        element = lines[hill.lines[0]].element
+        surges = hill.height >= surge * highest.height and element.part_depth <= body.part_depth
+        return surges or hill is highest or element.part == body.part
+
+    chosen = [place for place, hill in enumerate(hills) if belongs(hill)]
+    first = 0 if titled and chosen[0] == 1 else chosen[0]
+    return "\n\n".join(lines[n].text for hill in hills[first : chosen[-1] + 1] for n in hill.lines)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.5) -> DataFrame:

@@ -33,6 +33,12 @@ LAYOUTS = {
     + "".join(f"<div>{block}</div>" for block in BLOCKS)
     + "</div><div>Copyright</div>",
     "interrupted": "<div>" + BODY.replace("<p>End", f'<div class="promo">{TALK}</div><p>End') + "</div>",
+    "long nameless comments": f"<div><div class=a>{BODY}</div><div class=b>{TALK * 3}</div></div>",
+    "comments beside the text": f"<div>{BODY}<div><div class=c><p>{LONG}</div></div></div>",
+    "headline apart": f"""<div><p>{LONG}</div><div><div class="post-header"><h1>Title</h1></div>
+        <div>{BODY.removeprefix("<h1>Title</h1>")}</div></div><div>{TALK}</div>""",
+    "links and comments in the article": f"<article>{BODY}{LINKS}<article>{TALK}</article></article>",
+    "wrapped in a form": f"<form>Log in<div>{BODY}</div><div>Copyright</div></form>",
     "inside a form": f"<form><nav>{LINKS}</nav><main>{BODY}</main><p>Search</p></form>",
     "indented": re.sub("(<[^/])", r"\n\n\n\n  \1", f"<div>{BODY}</div><div hidden>{TALK}</div>"),
 }
