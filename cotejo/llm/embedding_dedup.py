@@ -96,6 +96,7 @@ def near_duplicate_vectors(
     *,
     label: str | None = "label",
     recall: float = 0.9999,
+    unrelated: float = 0.0,
     block_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
@@ -106,19 +107,20 @@ def near_duplicate_vectors(
     probability ``recall`` and a closer one more surely; no pair below it links. ``n_links`` counts
     the other rows linked directly, ``component_id`` is the smallest id reachable, and ``kept``
     marks the row with that id. Exact copies are hashed once, only vectors that share a cell are
-    shuffled, and a cell of over ``block_rows`` vectors is shared among tasks.
+    shuffled, and a cell of over ``block_rows`` vectors is shared among tasks. ``unrelated`` is the
+    usual cosine of vectors that are no copies; cells are made fine enough to keep those apart.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null
     or non-finite component. Vectors of different lengths never link. Repeated rows are copies of one
     another, and each is returned. A null id names no group, so its row is kept only where the group
     has no other id. Other columns are ignored, and no vectors give no rows.
     """
-    if not (-1 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("threshold must be in (-1, 1] and recall in (0, 1)")
+    if not (0 <= unrelated < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("need 0 <= unrelated < threshold <= 1 and 0 < recall < 1")
     labels = F.col(label) if label else F.lit(0)
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"), labels.alias("label"))
     largest = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    hashing = LatticeHash.sized(threshold, recall, largest, seed)
+    hashing = LatticeHash.sized(threshold, recall, largest, unrelated, seed)
 
     distinct = rows.where(_COMPARABLE).groupBy("label", "vector").agg(F.count("*").alias("copies"))
     vectors = materialize(distinct.withColumns({

@@ -9,8 +9,7 @@ import numpy as np
 _DIMENSIONS = 8
 # Per coordinate, the standard deviation between two vectors at the threshold, in lattice units.
 _SPREAD = 0.1
-# With that spread, roughly how often unrelated vectors share a cell of one lattice.
-_CHANCE_COLLISION = 0.004
+_NEARLY_ONE = 1 - 1e-9
 _TRIAL_PAIRS = 4000
 
 
@@ -56,19 +55,27 @@ class LatticeHash:
     seed: int = 0
 
     @classmethod
-    def sized(cls, threshold: float, recall: float, n_vectors: int, seed: int = 0) -> "LatticeHash":
-        """Enough lattices to keep chance meetings rare, and enough tables for ``recall``.
+    def sized(
+        cls, threshold: float, recall: float, n_vectors: int, unrelated: float = 0, seed: int = 0
+    ) -> "LatticeHash":
+        """Enough lattices that pairs at the ``unrelated`` cosine rarely meet, and tables for ``recall``.
 
         Gaussian projections make the chance that a pair meets depend on its angle alone, so it is
-        measured on simulated pairs at the threshold and holds for any data.
+        measured on simulated pairs and holds for any data.
         """
-        lattices = max(2, ceil(log(max(n_vectors, 1) * cls.probes**2) / -log(_CHANCE_COLLISION)))
+        far = _SPREAD * sqrt((1 - unrelated) / (1 - min(threshold, _NEARLY_ONE)))
+        by_chance = cls(threshold, 1, 1, 1, seed)._meeting_rate(far)
+        lattices = max(2, ceil(log(max(n_vectors, 1) * cls.probes**2) / -log(by_chance)))
         single = cls(threshold, 1, lattices, seed=seed)
-        random = np.random.default_rng(seed)
-        points = random.uniform(0, 2, (_TRIAL_PAIRS, lattices, _DIMENSIONS))
-        moved = points + random.normal(0, _SPREAD, points.shape)
-        met = single._probe(points, 0)[:, :, None] == single._probe(moved, 0)[:, None, :]
-        return replace(single, tables=ceil(log(1 - recall) / log(1 - met.any((1, 2)).mean())))
+        return replace(single, tables=ceil(log(1 - recall) / log(1 - single._meeting_rate(_SPREAD))))
+
+    def _meeting_rate(self, spread: float) -> float:
+        """How often two points that far apart per coordinate share a cell of one table."""
+        random = np.random.default_rng(self.seed)
+        points = random.uniform(0, 2, (_TRIAL_PAIRS, self.lattices, _DIMENSIONS))
+        moved = points + random.normal(0, spread, points.shape)
+        met = self._probe(points, 0)[:, :, None] == self._probe(moved, 0)[:, None, :]
+        return (met.any((1, 2)).sum() + 0.5) / (_TRIAL_PAIRS + 1)
 
     def _probe(self, points: np.ndarray, table: int) -> np.ndarray:
         """The hashes of the cells to enter. They are linear, so a neighbour's is one addition away."""
@@ -86,7 +93,7 @@ class LatticeHash:
 
         Vectors with different ``salts`` enter different cells.
         """
-        scale = _SPREAD / sqrt(2 - 2 * min(self.threshold, 1 - 1e-9))
+        scale = _SPREAD / sqrt(2 - 2 * min(self.threshold, _NEARLY_ONE))
         table_bits = self.tables.bit_length() + 1
         cells = []
         for table in range(self.tables):

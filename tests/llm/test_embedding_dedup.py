@@ -55,8 +55,9 @@ def test_decoding_finds_the_nearest_lattice_point():
     assert ((points - nearest) @ steps.T <= 1 + 1e-12).all()
 
 
-@pytest.mark.parametrize("n_vectors", [10**3, 10**10])
-@pytest.mark.parametrize("threshold", [0.9, 0.98])
+@pytest.mark.parametrize(
+    ("n_vectors", "threshold"), [(10**3, 0.9), (10**3, 0.98), (10**10, 0.98), (10**10, 0.999)]
+)
 def test_recall_at_the_threshold_holds_at_any_size(n_vectors, threshold):
     rng, hashing = np.random.default_rng(1), LatticeHash.sized(threshold, 0.999, n_vectors)
     vectors = units(rng, 1000)
