@@ -35,16 +35,18 @@ _HALVES = {
     "document": ("left(document, 4)", "right(document, 4)"),
 }
 
-# Profiles are compared if they agree on all parts of any of these.
+# A block holds the profiles that agree on all parts of one of these.
 _BLOCKS = (
-    *product(*_HALVES.values()),
-    *combinations(_HALVES, 2),
+    _TRAITS,
+    *(parts for size in (4, 3, 2) for parts in combinations(_TRAITS[:4], size)),
+    ("tax_id",),
     *product(("document", "tax_id"), _HALVES["name"]),
+    *product(*_HALVES.values()),
 )
 
-# A block with more registered profiles than this says little about who is who: its parts are very
-# common or placeholders. It is split further by the whole name, birth date and document.
-_CROWDED_BLOCK = 32
+# The document, whole and without each of its digits. A number shares one of these with any other
+# that has a digit changed, added or lost, or two neighbours swapped.
+_NEAR_DOCUMENTS = "transform(sequence(1, length(document) + 1), i -> overlay(document, '', i, 1))"
 
 
 def _profiles(
@@ -60,35 +62,38 @@ def _positive(number: Column) -> Column:
     return F.when(number > 0, number)
 
 
-def _blocked(profiles: DataFrame, side: str) -> DataFrame:
-    keys = ", ".join(" || '|' || ".join(parts) for parts in _BLOCKS)
-    return (
-        profiles.selectExpr(
-            side,
-            f"hash({', '.join(_HALVES)}) AS whole",
-            f"posexplode(array({keys})) AS (rule, key)",
-        )
-        .where("key IS NOT NULL")
-        .selectExpr(side, "whole", "xxhash64(rule, key) AS block")
+def _blocked(profiles: DataFrame, *kept: str) -> DataFrame:
+    exact = ", ".join(
+        " || '|' || ".join([f"'{rule}'", *parts]) for rule, parts in enumerate(_BLOCKS)
+    )
+    near = (
+        f"nvl(transform({_NEAR_DOCUMENTS}, one -> '{trait}|' || {trait} || '|' || one), array())"
+        for trait in ("name", "birth")
     )
+    keys = profiles.selectExpr(*kept, f"explode(concat(array({exact}), {', '.join(near)})) AS key")
+    return keys.where("key IS NOT NULL").selectExpr(*kept, "xxhash64(key) AS block")
 
 
-def _candidates(forms: DataFrame, people: DataFrame) -> DataFrame:
-    """The ``declared`` and ``registered`` profiles that share a block, and their ``agreement``."""
-    declared = forms.select("declared", *_TRAITS).distinct()
-    registered = people.select("registered", *_TRAITS).distinct()
-    sizes = _blocked(registered, "registered").groupBy("block").count()
-    crowded = materialize(sizes.where(F.col("count") > _CROWDED_BLOCK))
+def candidates(forms: DataFrame, people: DataFrame) -> DataFrame:
+    """``declared`` profiles with the ``registered`` ones worth comparing, and their ``agreement``.
 
-    def refined(profiles: DataFrame, side: str) -> DataFrame:
-        blocks = skew_join(_blocked(profiles, side), crowded, ["block"], "left")
-        return blocks.selectExpr(side, "nvl2(count, xxhash64(block, whole), block) AS block")
+    Every block, of whatever size, is stood for by its smallest id, which would win a tie anyway. A
+    person who agrees with the form on more than the others do also stands for a narrower block. So
+    a form has at most one candidate per block, however many people there are.
+    """
+    declared = forms.select("declared", *_TRAITS).distinct()
+    registered = people.groupBy("registered", *_TRAITS).agg(F.min(PERSON).alias(PERSON))
+    representatives = (
+        _blocked(registered, "registered", PERSON)
+        .groupBy("block")
+        .agg(F.expr(f"min_by(registered, struct({PERSON}, registered)) AS registered"))
+    )
 
     def traits(profiles: DataFrame, side: str, name: str) -> DataFrame:
         return profiles.select(side, F.struct(*_TRAITS).alias(name))
 
     return materialize(
-        expanded_join(refined(declared, "declared"), refined(registered, "registered"), ["block"])
+        expanded_join(_blocked(declared, "declared"), representatives, ["block"])
         .drop("block")
         .distinct()
         .transform(skew_join, traits(declared, "declared", "form"), ["declared"])
@@ -114,6 +119,16 @@ def _agreement() -> Column:
     return F.expr(" + ".join(bits))
 
 
+def _plain_score() -> Column:
+    """For when nothing can be learned: equal traits speak for a pair, different ones against."""
+    evidence = " + ".join(
+        f"{weight} * getbit(agreement, {3 * place + outcome})"
+        for place, trait in enumerate(_TRAITS)
+        for outcome, weight in enumerate((0.5, -0.5, 0) if trait == "sex" else (2, 1, -2))
+    )
+    return F.expr(f"round(1 / (1 + exp(2 - ({evidence}))), 6)")
+
+
 def _pattern_scores(pairs: DataFrame, known: DataFrame, people: DataFrame) -> DataFrame:
     """The chance of a true match for each ``agreement``, learned from the ``known`` forms."""
     bits = (f"double(getbit(agreement, {place}))" for place in range(len(_agreement_tests())))
@@ -125,7 +140,8 @@ def _pattern_scores(pairs: DataFrame, known: DataFrame, people: DataFrame) -> Da
     )
     training = weighted(examples, "agreement").withColumn("features", features)
     patterns = pairs.select("agreement").distinct().withColumn("features", features)
-    return materialize(predict_probability(training, patterns, penalty=0.001).drop("features"))
+    scores = predict_probability(training, patterns, penalty=0.001, untrained=_plain_score())
+    return materialize(scores.drop("features"))
 
 
 def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
@@ -150,7 +166,7 @@ def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
     )
     forms = _profiles(delivery.roster, "declared", ["qid", PERSON], declared)
     people = _profiles(with_key(delivery.identities, PERSON), "registered", [PERSON], registered)
-    pairs = _candidates(forms, people)
+    pairs = candidates(forms, people)
     targets = (
         with_key(forms, "qid")
         .groupBy("qid")

@@ -44,15 +44,18 @@ def predict_label(
     return model.transform(targets).select(*targets.columns, predicted.alias(output))
 
 
-def predict_probability(training: DataFrame, targets: DataFrame, penalty: float) -> DataFrame:
+def predict_probability(
+    training: DataFrame, targets: DataFrame, penalty: float, untrained: Column | None = None
+) -> DataFrame:
     """Learn a label of 0 or 1 and add the probability of 1 to ``targets`` as ``score``.
 
-    Unless both labels occur in training, every score is Laplace's estimate of the base rate.
+    Unless both labels occur in training, the score is ``untrained``, or else Laplace's estimate
+    of the base rate.
     """
     weights = dict(training.groupBy("label").sum("weight").collect())
     if len(weights) < 2:
         base_rate = (weights.get(1, 0) + 1) / (sum(weights.values()) + 2)
-        return targets.withColumn("score", F.lit(base_rate))
+        return targets.withColumn("score", F.lit(base_rate) if untrained is None else untrained)
     model = logistic_regression(penalty).fit(training)
     score = F.round(vector_to_array("probability")[1], 6)
     return model.transform(targets).select(*targets.columns, score.alias("score"))
