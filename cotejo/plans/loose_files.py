@@ -59,17 +59,18 @@ def loose_roster_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the loose roster extracts, with the declared names and types."""
-    return read_tsv(spark, land_stored_files(spark, folder, "b00"), ROSTER)
+    return read_tsv(spark, land_stored_files(spark, folder, "b00"), ROSTER).rows
 
 
 def roster_extracts_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the loose roster extracts, named by their header and typed by their values."""
-    return read_tsv_inferred(spark, land_stored_files(spark, folder, "b00"))
+    return read_tsv_inferred(spark, land_stored_files(spark, folder, "b00")).rows
 
 
 def headerless_roster_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the roster extracts that come without a header, or have one by mistake."""
-    return read_tsv(spark, land_stored_files(spark, folder, "b00_sin_titulo"), ROSTER, header=False)
+    extracts = land_stored_files(spark, folder, "b00_sin_titulo")
+    return read_tsv(spark, extracts, ROSTER, header=False).rows
 
 
 def fixed_width_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from cotejo.catalog import DATA_TABLES, FORM_WIDTHS, fields, names
 from cotejo.plans import loose_files
 from cotejo.plans.reconciliation import submission_reconciliation
-from cotejo.sources.loose import read_fixed_width, read_numbered_lines, read_tsv_inferred
+from cotejo.sources.loose import read_fixed_width, read_numbered_lines, read_tsv, read_tsv_inferred
 from tests.by_hand import fields_of, header_of, numbered_lines, read_value
 from tests.checks import assert_same_rows, rows_of
 
@@ -86,8 +86,25 @@ def test_active_list_scan(result, folder):
 def test_roster_extracts(result, folder):
     expected = roster_records(entry for entry in lines_of(folder, "b00") if entry[1] > 1)
     assert_same_rows(result(loose_files.roster_extracts), expected)
-    inferred = result(loose_files.roster_extracts_inferred)
-    assert_same_rows([row[:2] for row in inferred], [row[:2] for row in expected])
+
+
+@on_all_inputs
+def test_inferred_extracts_hold_every_value_under_its_own_header(result, folder):
+    texts = {}
+    for file, number, line in lines_of(folder, "b00"):
+        header = header_of(file["contenido"], "utf-8")
+        if number > 1 and len(fields_of(line)) == len(header):
+            texts[file["archivo_id"], number] = dict(zip(header[::-1], fields_of(line)[::-1]))
+    inferred = {row[:2]: row for row in result(loose_files.roster_extracts_inferred)}
+    assert_same_rows(inferred, texts)
+    for name in {name for named in texts.values() for name in named}:
+        given = {place: read_value(named.get(name), "string") for place, named in texts.items()}
+        kind = next(
+            kind
+            for kind in ("long", "number", "date", "string")
+            if all(read_value(text, kind) is not None for text in given.values() if text)
+        )
+        assert all(inferred[place][name] == read_value(text, kind) for place, text in given.items())
 
 
 @on_all_inputs
@@ -155,13 +172,34 @@ def test_fixed_width_layout_and_code_page_are_parameters(spark, tmp_path):
 def test_inferred_scan_cleans_names_and_picks_the_narrowest_type(spark, tmp_path):
     (tmp_path / "a.txt").write_text(" ID \tAmount\tDAY\tnote\tnothing\n1\t2\t2021-01-31\t5\tNA\n")
     (tmp_path / "b.txt").write_text("id\tamount\tday\tnote\tnothing\nNA\t2.5\t\tx\t\nragged\n")
-    rows = read_tsv_inferred(spark, str(tmp_path)).drop("archivo_id", "line_no")
+    rows = read_tsv_inferred(spark, str(tmp_path)).rows.drop("archivo_id", "line_no")
     assert dict(rows.dtypes) == {
         "id": "bigint", "amount": "double", "day": "date", "note": "string", "nothing": "string"
     }
     assert_same_rows(rows, [(1, 2.0, date(2021, 1, 31), "5", None), (None, 2.5, None, "x", None)])
 
 
+def test_inferred_scan_loses_no_file_to_a_commoner_header(spark, tmp_path):
+    files = [
+        "id\tmonto\n1\t10\n",
+        "id\tmonto\n2\t20\n2\t20\textra\n",
+        "monto\tid\n99999\t4\n",
+        "id\tmonto\ta.b\tid\tline_no\n5\t50\tx\t6\t7\n5\t50\n",
+        "id\n8\n",
+    ]
+    for number, text in enumerate(files):
+        (tmp_path / f"id{number}--a.txt").write_text(text)
+    rows, n_skipped = read_tsv_inferred(spark, str(tmp_path))
+    assert rows.columns == ["archivo_id", "line_no", "id", "monto", "a.b", "id#2", "line_no#2"]
+    lacking = (None, None, None)
+    assert_same_rows(rows, [
+        (0, 2, 1, 10, *lacking), (1, 2, 2, 20, *lacking), (2, 2, 4, 99999, *lacking),
+        (3, 2, 5, 50, "x", 6, 7), (4, 2, 8, None, *lacking),
+    ])
+    assert n_skipped == 2
+    assert read_tsv(spark, str(tmp_path), fields("id:long monto")).n_skipped == 3
+
+
 def test_profile_counts_skipped_lines(spark, tmp_path):
     (tmp_path / "a.txt").write_text("a\tb\n1\tx\n\nshort\n1\t2\t3\nbad\ty\n")
     columns, n_skipped = loose_files.profile_tsv(spark, str(tmp_path), fields("a:long b"))
