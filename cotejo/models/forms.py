@@ -61,10 +61,11 @@ def predict_grade(delivery: StoredDelivery) -> DataFrame:
     """The reliability grade of held-out and ungraded members, from how their data agree."""
     grades = delivery.identities.groupBy(PERSON).agg(F.min("grado_confiab").alias("label"))
     slips = {
-        trait: F.expr(f"string(least(coalesce({trait}_distance, -1), 3))")
+        trait: F.expr(f"string(coalesce({trait}_distance, -1))")
         for trait in ("name", "birth", "document")
     }
-    members = materialize(declaration_distances(delivery).join(grades, PERSON).withColumns(slips))
+    distances = declaration_distances(delivery, limit=2)
+    members = materialize(distances.join(grades, PERSON).withColumns(slips))
     hasher = FeatureHasher(inputCols=list(slips), outputCol="features", numFeatures=2**10)
     is_target = held_out(PERSON) | F.col("label").isNull()
     graded = predict_label(

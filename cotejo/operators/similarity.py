@@ -125,6 +125,57 @@ def trigram_self_join(
     )
 
 
+def _sided_texts(left: DataFrame, right: DataFrame, key: Sequence[str], text: str) -> DataFrame:
+    """Each key's distinct texts, with whether they occur ``on_left`` and ``on_right``."""
+    both = stack(
+        left.selectExpr(*key, text, "true AS is_left"),
+        right.selectExpr(*key, text, "false AS is_left"),
+    )
+    return (
+        with_key(both, *key, text)
+        .groupBy(*key, text)
+        .agg(F.expr("bool_or(is_left) AS on_left"), F.expr("bool_or(NOT is_left) AS on_right"))
+    )
+
+
+def closest_within(
+    left: DataFrame, right: DataFrame, key: Sequence[str], text: str, limit: int
+) -> DataFrame:
+    """Like ``closest_distance`` for short texts, with ``limit + 1`` for anything beyond the limit.
+
+    Texts within the limit have a common remainder after at most that many deletions each, and the
+    gaps where they were made give the distance (Bocek, Hunt and Stiller, "FastSS", 2007). A
+    remainder has a bounded number of such gaps, so the work is linear in the number of texts.
+    """
+    variants = _sided_texts(left, right, key, text).withColumns(
+        {"gaps": F.array().cast("array<int>"), "place": F.lit(0)}
+    )
+    # Deletions go from left to right. Several in one gap are numbered, so that gaps form a set.
+    onwards = f"filter(sequence(0, length({text})), p -> p >= place AND p < length({text}))"
+    gap = f"place * {limit} + size(filter(gaps, gap -> gap div {limit} = place))"
+    for _ in range(limit):
+        chosen = variants.withColumn("place", F.expr(f"explode(array_append({onwards}, NULL))"))
+        variants = chosen.withColumns({
+            text: F.expr(f"coalesce(overlay({text}, '', place + 1, 1), {text})"),
+            "gaps": F.expr(f"nvl2(place, array_append(gaps, {gap}), gaps)"),
+        })
+    nearest = "transform(lefts, a -> array_min(transform(rights, b -> size(array_union(a, b)))))"
+    return (
+        variants.groupBy(*key, text)
+        .agg(
+            F.expr("collect_set(if(on_left, gaps, NULL)) AS lefts"),
+            F.expr("collect_set(if(on_right, gaps, NULL)) AS rights"),
+        )
+        .groupBy(*key)
+        .agg(
+            F.expr(f"least(min(array_min({nearest})), {limit + 1}) AS distance"),
+            F.expr("max(size(lefts)) > 0 AND max(size(rights)) > 0 AS on_both"),
+        )
+        .where("on_both")
+        .drop("on_both")
+    )
+
+
 def closest_distance(
     left: DataFrame, right: DataFrame, key: Sequence[str], text: str, tile_size: int = 128
 ) -> DataFrame:
@@ -133,18 +184,7 @@ def closest_distance(
     A key whose sides share a text is settled without comparing anything. The texts of any other
     key are dealt into tiles of about ``tile_size`` a side, each of which is reduced to one number.
     """
-    texts = (
-        with_key(
-            stack(
-                left.selectExpr(*key, text, "true AS is_left"),
-                right.selectExpr(*key, text, "false AS is_left"),
-            ),
-            *key,
-            text,
-        )
-        .groupBy(*key, text)
-        .agg(F.expr("bool_or(is_left) AS on_left"), F.expr("bool_or(NOT is_left) AS on_right"))
-    )
+    texts = _sided_texts(left, right, key, text)
     grids = texts.groupBy(*key).agg(
         F.expr("bool_or(on_left AND on_right) AS shared"),
         F.expr(f"ceil(count_if(on_left) / {tile_size}) AS height"),

@@ -12,14 +12,20 @@ from cotejo.functions.values import as_integer
 from cotejo.operators.columns import select_once
 from cotejo.operators.groups import count_rows, group_filter, stack
 from cotejo.operators.joins import listed_in, not_listed_in, skew_join, with_key
-from cotejo.operators.similarity import closest_distance, edit_distance_join, trigram_self_join
+from cotejo.operators.similarity import (
+    closest_distance,
+    closest_within,
+    edit_distance_join,
+    trigram_self_join,
+)
 from cotejo.sinks.scratch import materialize
 from cotejo.sources.delivery import StoredDelivery
 
 # Weights of the eleven digits of a tax id, whose weighted sum is a multiple of 11.
 TAX_ID_WEIGHTS = (5, 4, 3, 2, 7, 6, 5, 4, 3, 2, 1)
 
-_TRAITS = ("name", "birth", "document")
+_NUMERALS = ("birth", "document")
+_TRAITS = ("name", *_NUMERALS)
 _FEW_COMPARISONS = 64
 
 
@@ -73,13 +79,14 @@ def _traits(rows: DataFrame, name: Column, birth: str, document: Column) -> Data
     return select_once(rows, PERSON, **dict(zip(_TRAITS, texts)))
 
 
-def declaration_distances(delivery: StoredDelivery) -> DataFrame:
+def declaration_distances(delivery: StoredDelivery, limit: int) -> DataFrame:
     """Per identified member, how many edits separate what they declared from what is registered.
 
     ``name_distance``, ``birth_distance`` and ``document_distance`` each take the closest of the
-    member's forms and identity records, and are null if either side has no usable value. The few
-    records of an ordinary member are simply joined. Those of a catch-all id go, trait by trait,
-    through ``closest_distance``, which gives the same answer without pairing them up.
+    member's forms and identity records, and are null if either side has no usable value. Birth
+    dates and documents further apart than ``limit`` count as ``limit + 1``. The few records of an
+    ordinary member are simply joined. Those of a catch-all id get the same answer trait by trait,
+    and only its names are ever compared in tiles.
     """
     counts = count_rows({"n_forms": delivery.roster, "n_identities": delivery.identities}, [PERSON])
     crowded = materialize(counts.where(f"double(n_forms) * n_identities > {_FEW_COMPARISONS}"))
@@ -98,12 +105,18 @@ def declaration_distances(delivery: StoredDelivery) -> DataFrame:
         .join(registered.alias("b"), PERSON)
         .selectExpr(PERSON, *(f"levenshtein(a.{name}, b.{name}) AS {name}" for name in _TRAITS))
     )
-    values = (side.unpivot(PERSON, list(_TRAITS), "trait", "value") for side in sides(listed_in))
-    catch_all = closest_distance(*values, [PERSON, "trait"], "value").selectExpr(
-        PERSON, *(f"if(trait = '{name}', distance, NULL) AS {name}" for name in _TRAITS)
+    catch_all = sides(listed_in)
+    names_apart = closest_distance(*catch_all, [PERSON], "name").toDF(PERSON, "name")
+    values = (side.unpivot(PERSON, list(_NUMERALS), "trait", "value") for side in catch_all)
+    numerals_apart = closest_within(*values, [PERSON, "trait"], "value", limit).selectExpr(
+        PERSON, *(f"if(trait = '{name}', distance, NULL) AS {name}" for name in _NUMERALS)
     )
-    least = (F.min(name).alias(f"{name}_distance") for name in _TRAITS)
-    return stack(ordinary, catch_all, crowded).groupBy(PERSON).agg(*least)
+    capped = (
+        F.expr(f"min(if({name} > {limit}, {limit + 1}, {name})) AS {name}_distance")
+        for name in _NUMERALS
+    )
+    distances = stack(ordinary, names_apart, numerals_apart, crowded)
+    return distances.groupBy(PERSON).agg(F.min("name").alias("name_distance"), *capped)
 
 
 def _named_people(identities: DataFrame) -> DataFrame:
@@ -165,7 +178,7 @@ def tax_id_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def declared_identity_check(spark: SparkSession, folder: str) -> DataFrame:
     """The name, birth date and document that members declared, against their registered ones."""
-    return declaration_distances(StoredDelivery(spark, folder)).selectExpr(
+    return declaration_distances(StoredDelivery(spark, folder), limit=0).selectExpr(
         PERSON,
         "name_distance",
         "birth_distance = 0 AS birth_matches",

@@ -13,7 +13,12 @@ from cotejo.operators.components import connected_components
 from cotejo.operators.groups import group_filter, keep_first, keep_last, with_total
 from cotejo.operators.joins import flag_listed, skew_join
 from cotejo.operators.sampling import stratified_sample
-from cotejo.operators.similarity import closest_distance, edit_distance_join, trigram_self_join
+from cotejo.operators.similarity import (
+    closest_distance,
+    closest_within,
+    edit_distance_join,
+    trigram_self_join,
+)
 from tests.checks import assert_same_rows, executed_plan, frame
 
 
@@ -143,3 +148,17 @@ def test_stratified_sample_is_exact_fair_and_repeatable(spark):
     assert all(240 < tenths[tenth] < 360 for tenth in range(10))
     assert_same_rows(stratified_sample(units.repartition(7), "id", ["s"], 20), sample)
     assert set(stratified_sample(units, "id", ["s"], 20, seed=1).collect()) != set(sample)
+
+
+@pytest.mark.parametrize("limit", [0, 1, 2, 3])
+def test_closest_within_a_limit_equals_all_pairs(spark, limit):
+    rng = random.Random(limit)
+    left, right = (
+        [(rng.randrange(300), "".join(rng.choices("123", k=rng.randint(0, 7)))) for _ in range(500)]
+        for _ in range(2)
+    )
+    expected = {}
+    for key, _, _, distance in distances(left, right):
+        expected[key] = min(distance, expected.get(key, limit + 1))
+    sides = (frame(spark, "k bigint, t string", [*side, (1, None)]) for side in (left, right))
+    assert_same_rows(closest_within(*sides, ["k"], "t", limit), expected.items())
