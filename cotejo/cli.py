@@ -1,14 +1,15 @@
 """Cross-check a roster against administrative registries."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from cotejo.catalog import PACKAGE
-from cotejo.jobs import bundle, deliveries, headcounts, loading, upload
+from cotejo.catalog import CODE_PAGE, PACKAGE
+from cotejo.jobs import bundle, deliveries, headcounts, loading, submission, upload
 from cotejo.reports import named_reports
 from cotejo.rules import CURRENT_LIMITS, EARLY_LIMITS, Limits
 from cotejo.session import build_session
@@ -39,6 +40,11 @@ def _on_archives(job: Callable, store: Store, args: argparse.Namespace) -> None:
     job(args.archives, store, **_limits(args), **lists)
 
 
+def _on_offices(job: Callable, store: Store, args: argparse.Namespace) -> None:
+    tables = (read_table(store.spark, args.input, name) for name in ("paquetes", "cuits_oficinas"))
+    job(args.archives, *tables, store)
+
+
 def _on_input(job: Callable, store: Store, args: argparse.Namespace) -> None:
     job(args.input, store, **_limits(args))
 
@@ -58,11 +64,14 @@ def _on_landing(job: Callable, store: Store, args: argparse.Namespace) -> None:
 
 
 _on_packages = partial(_on_table, table="paquetes")
+_on_roster = partial(_on_table, table="b00")
 _on_jobs = partial(_on_table, table="empleo_dependiente")
 
 # Each command's job, how it is called, its input arguments and its default limits, if it has any.
 _JOBS = {
     "evaluate": (deliveries.evaluate, _on_archives, ["archives"], CURRENT_LIMITS),
+    "by-header": (deliveries.evaluate_by_header, _on_archives, ["archives"], CURRENT_LIMITS),
+    "cover-active": (deliveries.cover_active, _on_offices, ["archives", "input"], None),
     "summarize": (deliveries.summarize, _on_archives, ["archives"], EARLY_LIMITS),
     "legacy": (deliveries.evaluate_first_records, _on_archives, ["archives"], CURRENT_LIMITS),
     "dump": (deliveries.dump_tables, _on_archives, ["archives"], None),
@@ -71,6 +80,7 @@ _JOBS = {
     "load": (loading.load_archives, _on_archive_rows, ["archives"], None),
     "bundle": (bundle.publish_reports, _on_input, ["input"], CURRENT_LIMITS),
     "export-coverage": (bundle.export_coverage, _on_input, ["input"], None),
+    "export-forms": (submission.export_forms, _on_roster, ["input"], None),
     "sketch": (headcounts.update_sketches, _on_input, ["input"], None),
     "refresh-offices": (loading.refresh_offices, _on_packages, ["input"], None),
     "merge-identities": (loading.merge_identities, _on_packages, ["input"], None),
@@ -95,7 +105,7 @@ def _print_datasets(store: Store) -> None:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job, call, *_ = _JOBS[args.command]
     store = Store(spark, args.output)
-    call(job, store, args)
+    call(partial(job, code_page=args.code_page) if "code_page" in args else job, store, args)
     _print_datasets(store)
 
 
@@ -112,7 +122,7 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     url = spark.conf.get(upload.URL_SETTING, None)
     if not url:
         raise SystemExit(f"set {upload.URL_SETTING} to the JDBC URL of the database")
-    upload.upload(args.archives, Database(spark, url))
+    upload.upload(args.archives, Database(spark, url), args.code_page)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,6 +152,10 @@ def _add_limits(parser: argparse.ArgumentParser, defaults: Limits) -> None:
     parser.set_defaults(**vars(defaults))
 
 
+def _add_code_page(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--code-page", default=CODE_PAGE, help="of the text files (%(default)s)")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cotejo", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -157,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
         command = add(name, _run_job, job, *inputs, "output")
         if limits:
             _add_limits(command, limits)
+        if "code_page" in inspect.signature(job).parameters:
+            _add_code_page(command)
         if job is deliveries.summarize:
             command.add_argument("--active-lists", help="a file or folder of active tax ids")
         if "landing" in inputs:
@@ -168,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     for argument in ("input", "output"):
         report.add_argument(argument, help=_ARGUMENTS[argument])
     report.add_argument("--tsv", action="store_true", help="write tab-separated text")
-    add("upload", _upload, _upload, "archives")
+    _add_code_page(add("upload", _upload, _upload, "archives"))
     add("show", _show, _show, "output").add_argument("dataset", nargs="?")
     add("compact", _compact, _compact, "output")
     commands.add_parser("list", help="List the named reports.")

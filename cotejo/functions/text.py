@@ -1,6 +1,7 @@
 """Decoding, splitting and normalising text. ``text`` is a column name or an SQL expression."""
 
 import codecs
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,24 +31,35 @@ def is_utf8(encoding: str) -> bool:
     return codecs.lookup(encoding).name == "utf-8"
 
 
-def decode(raw: Column, encoding: str) -> Column:
-    """Bytes as text, from UTF-8 or any single-byte code page.
+def character_class(characters: Iterable[str]) -> str:
+    """The inside of a regular expression's class that holds exactly these characters."""
+    return "".join(rf"\x{{{ord(character):x}}}" for character in characters)
 
-    Spark knows no code page but Latin-1, so the characters that differ from it are translated.
-    """
+
+def _departures_from_latin(code_page: str) -> dict[str, str]:
+    """Spark knows no code page but Latin-1, so characters that differ from it are translated."""
+    characters = enumerate(code_page_characters(code_page))
+    return {chr(byte): character for byte, character in characters if character != chr(byte)}
+
+
+def _translated(text: Column, changes: Mapping[str, str]) -> Column:
+    if not changes:
+        return text
+    translated = F.translate(text, "".join(changes), "".join(changes.values()))
+    return F.when(text.rlike(f"[{character_class(changes)}]"), translated).otherwise(text)
+
+
+def decode(raw: Column, encoding: str) -> Column:
+    """Bytes as text, from UTF-8 or any single-byte code page."""
     if is_utf8(encoding):
         return F.make_valid_utf8(raw.cast("string"))
-    latin = F.decode(raw.cast("binary"), "ISO-8859-1")
-    changes = {
-        chr(byte): character
-        for byte, character in enumerate(code_page_characters(encoding))
-        if character != chr(byte)
-    }
-    if not changes:
-        return latin
-    affected = "[" + "".join(rf"\x{ord(character):02x}" for character in changes) + "]"
-    translated = F.translate(latin, "".join(changes), "".join(changes.values()))
-    return F.when(latin.rlike(affected), translated).otherwise(latin)
+    return _translated(F.decode(raw.cast("binary"), "ISO-8859-1"), _departures_from_latin(encoding))
+
+
+def encode(text: Column, code_page: str) -> Column:
+    """Text as the bytes of a single-byte code page, which must have all of its characters."""
+    to_latin = {own: latin for latin, own in _departures_from_latin(code_page).items()}
+    return F.encode(_translated(text, to_latin), "ISO-8859-1")
 
 
 def split_fields(line: str) -> Column:

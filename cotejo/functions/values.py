@@ -48,12 +48,6 @@ def typed_sql(text: str, kind: str) -> str:
     return _cast_sql(text, _SHAPES[kind], SPARK_TYPES[kind])
 
 
-def has_value_sql(text: str, kind_column: str) -> str:
-    """True if a field reads as the kind that another column names."""
-    cases = (f"WHEN '{kind}' THEN {typed_sql(text, kind)} IS NOT NULL" for kind in SPARK_TYPES)
-    return f"CASE {kind_column} {' '.join(cases)} END"
-
-
 def as_integer(text: str) -> Column:
     return F.expr(typed_sql(text, "long"))
 
@@ -87,10 +81,13 @@ def month_number(period: str) -> Column:
 
 def code_equals(text: str, code: int) -> Column:
     """Whether a code reads as the given integer; false if it is null or unreadable."""
-    # Looking for the digits first spares nearly all records the regular expression.
-    return F.expr(
-        f"(contains({text}, '{abs(code)}') AND {typed_sql(text, 'long')} = {code}) <=> true"
-    )
+    # Parquet can look for the digits, which also spares nearly all records the regular expression.
+    return F.expr(f"contains({text}, '{abs(code)}') AND {typed_sql(text, 'long')} <=> {code}")
+
+
+def period_equals(period: int, text: str = "periodo_base") -> Column:
+    """Whether a month written as yyyyMM is the given one, in a form that Parquet can prune by."""
+    return F.expr(text).contains(f"{period:06d}") & (as_period(text) == period)
 
 
 def without_nan(amount: str) -> Column:
@@ -100,7 +97,8 @@ def without_nan(amount: str) -> Column:
 
 def exceeds(amount: str, limit: float) -> Column:
     """Whether an amount is strictly above the limit; false if it is null or NaN."""
-    return (without_nan(amount) > limit).eqNullSafe(True)
+    value = F.expr(amount)
+    return (value > limit) & ~F.isnan(value) & value.isNotNull()
 
 
 def finite(amount: str) -> Column:

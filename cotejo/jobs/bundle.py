@@ -7,6 +7,7 @@ from cotejo.catalog import PERSON
 from cotejo.operators.groups import stack
 from cotejo.plans import coverage, holdings, screening
 from cotejo.rules import CURRENT_LIMITS, Limits
+from cotejo.sinks.scratch import materialize, scratch_folder
 from cotejo.sinks.store import Change, Store, replace, scratch_store
 from cotejo.sinks.tsv import read_written_records
 from cotejo.sources.delivery import StoredDelivery
@@ -31,14 +32,17 @@ def _index_and_text(written: dict[str, DataFrame]) -> dict[str, Change]:
 def publish_reports(folder: str, output: Store, limits: Limits = CURRENT_LIMITS) -> None:
     """Publish five reports, coverage as text and an ``index`` of what was written, all at once."""
     delivery = StoredDelivery(output.spark, folder)
-    reports = {
-        "eligibility_screen": screening.screen(delivery, limits),
-        "multi_vehicle_owners": holdings.vehicles_over_limit(delivery, limits.vehicles),
-        "multi_property_owners": holdings.properties_over_limit(delivery, limits.properties),
-        "coverage_by_area": coverage.by_area(delivery),
-        "active_coverage": coverage.against_active_list(delivery, delivery.active_list),
-    }
-    output.commit({name: replace(rows) for name, rows in reports.items()}, derive=_index_and_text)
+    with scratch_folder(output.spark) as scratch:
+        listed = materialize(coverage.presence(delivery), scratch)
+        reports = {
+            "eligibility_screen": screening.screen(delivery, limits),
+            "multi_vehicle_owners": holdings.vehicles_over_limit(delivery, limits.vehicles),
+            "multi_property_owners": holdings.properties_over_limit(delivery, limits.properties),
+            "coverage_by_area": coverage.by_area(delivery, listed=listed),
+            "active_coverage": coverage.against_active_list(delivery, delivery.active_list, listed),
+        }
+        changes = {name: replace(rows) for name, rows in reports.items()}
+        output.commit(changes, derive=_index_and_text)
 
 
 def export_coverage(folder: str, output: Store) -> None:

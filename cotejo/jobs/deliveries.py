@@ -10,16 +10,17 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cotejo.catalog import DATA_TABLES, PACKAGE, Field
+from cotejo.catalog import CODE_PAGE, DATA_TABLES, PACKAGE, Field
 from cotejo.plans import coverage, holdings, intake, screening
 from cotejo.rules import CURRENT_LIMITS, EARLY_LIMITS, Limits
-from cotejo.sinks.scratch import materialize
+from cotejo.sinks.scratch import materialize, scratch_folder
 from cotejo.sinks.store import Store, replace_listed, scratch_store, upsert
-from cotejo.sources.delivery import Delivery
+from cotejo.sources.delivery import Delivery, read_table
 from cotejo.sources.loaded import LoadedDeliveries
 from cotejo.sources.loose import read_key_lists
-from cotejo.sources.packages import Packages, land_stored_archives, read_packages
+from cotejo.sources.packages import Archived, ParsedPackages, land_stored_archives, read_packages
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ ARCHIVES = "archives"
 
 def _publish(
     output: Store,
-    packages: Packages,
+    packages: Archived,
     tables: Mapping[str, DataFrame],
     areas: DataFrame | None = None,
 ) -> None:
@@ -42,24 +43,48 @@ def _publish(
         log.warning("%d archives could not be read; see %s", unreadable, output.paths(ARCHIVES)[0])
 
 
-def _load_report(packages: Packages) -> dict[str, DataFrame]:
-    return {"manifest": packages.manifest(), "load_counts": intake.load_counts(packages)}
+def _load_report(packages: ParsedPackages) -> dict[str, DataFrame]:
+    return {"manifest": packages.manifest(), "load_counts": packages.load_counts()}
 
 
-def typed_tables(packages: Packages) -> dict[str, DataFrame]:
+def _details(packages: Delivery, limits: Limits) -> dict[str, DataFrame]:
+    return {
+        "multi_vehicle_owners": holdings.vehicles_over_limit(packages, limits.vehicles),
+        "multi_property_owners": holdings.properties_over_limit(packages, limits.properties),
+    }
+
+
+def typed_tables(packages: Delivery) -> dict[str, DataFrame]:
     """The 14 data tables under their lower-case names."""
     return {name.lower(): packages.table(name) for name in DATA_TABLES}
 
 
-def evaluate(archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS) -> None:
+def evaluate(
+    archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS, code_page: str = CODE_PAGE
+) -> None:
     """The regular run: the screening, vehicle and property detail, and coverage as text."""
-    with read_packages(output.spark, archive_folder).while_staged() as packages:
+    archives = read_packages(output.spark, archive_folder, code_page=code_page)
+    with archives.while_parsed() as packages:
+        reports = {"eligibility_screen": screening.screen(packages, limits)}
+        reports |= _details(packages, limits) | _load_report(packages)
+        _publish(output, packages, reports, coverage.by_area(packages))
+
+
+def evaluate_by_header(
+    archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS, code_page: str = CODE_PAGE
+) -> None:
+    """The regular run with each file read by its own header, so that old layouts keep their rows.
+
+    It also writes ``reasons``: the broken rules and the vehicle and PNC records of each person.
+    """
+    archives = read_packages(output.spark, archive_folder, code_page=code_page)
+    with archives.while_parsed(by_header=True) as packages:
         reports = {
             "eligibility_screen": screening.screen(packages, limits),
-            "multi_vehicle_owners": holdings.vehicles_over_limit(packages, limits.vehicles),
-            "multi_property_owners": holdings.properties_over_limit(packages, limits.properties),
+            "coverage_by_area": coverage.by_area(packages),
+            "reasons": screening.reasons(packages, limits),
         }
-        _publish(output, packages, reports | _load_report(packages), coverage.by_area(packages))
+        _publish(output, packages, reports | _details(packages, limits) | _load_report(packages))
 
 
 def summarize(
@@ -67,19 +92,20 @@ def summarize(
     output: Store,
     limits: Limits = EARLY_LIMITS,
     active_lists: str | None = None,
+    code_page: str = CODE_PAGE,
 ) -> None:
     """The overview run: a profile, coverage by raw sex code, and the earlier screening.
 
     With a file or folder of ``active_lists``, coverage is also counted against their tax ids.
     """
-    with read_packages(output.spark, archive_folder).while_staged() as packages:
-        areas = materialize(coverage.by_area(packages, raw_sex=True))
+    with scratch_folder(output.spark) as scratch:
+        packages = read_packages(output.spark, archive_folder, code_page=code_page).parsed(scratch)
+        areas = materialize(coverage.by_area(packages, raw_sex=True), scratch)
         reports = {
             "profile": intake.column_profiles(packages),
             "coverage_by_area_raw_sex": areas,
             "eligibility_screen_early": screening.screen(packages, limits, show_death_date=False),
-            "multi_vehicle_owners": holdings.vehicles_over_limit(packages, limits.vehicles),
-            "multi_property_owners": holdings.properties_over_limit(packages, limits.properties),
+            **_details(packages, limits),
         }
         if active_lists:
             tax_ids = read_key_lists(output.spark, active_lists)
@@ -87,11 +113,31 @@ def summarize(
         _publish(output, packages, reports | _load_report(packages), areas)
 
 
+def cover_active(
+    archive_folder: str,
+    receipts: DataFrame,
+    active_lists: DataFrame,
+    output: Store,
+    code_page: str = CODE_PAGE,
+) -> None:
+    """Coverage per delivery and province, beside its matches on the office's own active list.
+
+    ``receipts`` gives the ``oficina`` of each ``paquete_id``, and ``active_lists`` the ``cuit``
+    entries of each ``oficina``. A delivery without a receipt or a list has no matches.
+    """
+    tables = ["B00", *coverage.REGISTRIES.values()]
+    with read_packages(output.spark, archive_folder, tables, code_page).while_staged() as packages:
+        senders = receipts.groupBy(PACKAGE).agg(F.min("oficina").alias("oficina"))
+        report = coverage.against_office_lists(packages, senders, active_lists)
+        _publish(output, packages, {"active_coverage": report, "unreadable": packages.unreadable()})
+
+
 def evaluate_first_records(
-    archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS
+    archive_folder: str, output: Store, limits: Limits = CURRENT_LIMITS, code_page: str = CODE_PAGE
 ) -> None:
     """The older run: screening by first records, both detail reports and all data tables."""
-    with read_packages(output.spark, archive_folder).while_staged() as packages:
+    archives = read_packages(output.spark, archive_folder, code_page=code_page)
+    with archives.while_parsed() as packages:
         reports = {
             "eligibility_screen_first_record": screening.screen_first_records(packages, limits),
             "multi_vehicle_owners_all_rows": holdings.vehicles_over_limit(
@@ -102,9 +148,10 @@ def evaluate_first_records(
         _publish(output, packages, reports | _load_report(packages) | typed_tables(packages))
 
 
-def dump_tables(archive_folder: str, output: Store) -> None:
+def dump_tables(archive_folder: str, output: Store, code_page: str = CODE_PAGE) -> None:
     """Convert the archives into 14 typed tables that keep each row's delivery and line number."""
-    with read_packages(output.spark, archive_folder).while_staged() as packages:
+    archives = read_packages(output.spark, archive_folder, code_page=code_page)
+    with archives.while_parsed() as packages:
         _publish(output, packages, _load_report(packages) | typed_tables(packages))
 
 
@@ -113,24 +160,25 @@ def dumped(output: Store) -> Delivery:
     return LoadedDeliveries(output, output.read(ARCHIVES).where("problem IS NULL").select(PACKAGE))
 
 
-def quarantine(archive_folder: str, output: Store) -> None:
+def quarantine(archive_folder: str, output: Store, code_page: str = CODE_PAGE) -> None:
     """Set aside ragged lines and unreadable values, and list unreadable archives apart."""
-    with read_packages(output.spark, archive_folder).while_staged() as packages:
+    archives = read_packages(output.spark, archive_folder, code_page=code_page)
+    with archives.while_staged() as packages:
         tables = {"quarantine": intake.findings(packages), "unreadable": packages.unreadable()}
         _publish(output, packages, tables)
 
 
-def merge_vehicle_layouts(archive_folder: str, output: Store) -> None:
+def merge_vehicle_layouts(archive_folder: str, output: Store, code_page: str = CODE_PAGE) -> None:
     """Load vehicle files of the old and the current layout into one table, keeping ``modelo``."""
     table = "PADRON_AUTOMOTORES"
-    with read_packages(output.spark, archive_folder, [table]).while_staged() as packages:
+    with read_packages(output.spark, archive_folder, [table], code_page).while_staged() as packages:
         vehicles = intake.read_by_header(packages, table, retired=[Field("modelo")])
         _publish(output, packages, {"vehicles": vehicles})
 
 
-def scan(archive_folder: str, output: Store) -> DataFrame:
+def scan(archive_folder: str, output: Store, code_page: str = CODE_PAGE) -> DataFrame:
     """The raw records of all data tables. Archives that give none are listed in ``output``."""
-    packages = read_packages(output.spark, archive_folder).staged()
+    packages = read_packages(output.spark, archive_folder, code_page=code_page).staged()
     _publish(output, packages, {"unreadable": packages.unreadable()})
     return intake.raw_records(packages)
 
@@ -142,6 +190,21 @@ def package_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
     return output.read("eligibility_screen")
 
 
+def package_screen_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluate the stored archives by their own headers and return each person's reasons."""
+    output = scratch_store(spark)
+    evaluate_by_header(land_stored_archives(spark, folder), output)
+    return output.read("reasons")
+
+
+def package_active_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross each stored archive with its office's active list and return the written reports."""
+    output = scratch_store(spark)
+    receipts, lists = (read_table(spark, folder, name) for name in ("paquetes", "cuits_oficinas"))
+    cover_active(land_stored_archives(spark, folder), receipts, lists, output)
+    return output.read("active_coverage")
+
+
 def package_summary_run(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize the stored archives and return the coverage reports that were written."""
     output = scratch_store(spark)

@@ -8,15 +8,15 @@ job compares deliveries.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.catalog import DATA_TABLES, PACKAGE, PERSON, names
+from cotejo.catalog import CODE_PAGE, DATA_TABLES, PACKAGE, PERSON, names
 from cotejo.functions.values import as_period
 from cotejo.jobs.deliveries import typed_tables
-from cotejo.operators.batches import ARRIVAL, in_batches
+from cotejo.operators.batches import ARRIVAL, in_batches, in_groups
 from cotejo.operators.groups import keep_last, stack
 from cotejo.operators.joins import listed_in, not_listed_in, skew_join, with_key
 from cotejo.plans.intake import table_sizes
 from cotejo.sinks.scratch import materialize, scratch_folder
-from cotejo.sinks.store import Batch, Store, append, replace_listed, scratch_store, upsert
+from cotejo.sinks.store import Store, append, replace_listed, scratch_store, upsert
 from cotejo.sources.delivery import Delivery, read_table
 from cotejo.sources.loaded import LoadedDeliveries
 from cotejo.sources.packages import Packages, open_packages
@@ -25,10 +25,17 @@ LEDGER = "ledger"
 OFFICES = "offices"
 IDENTITIES = "identities"
 JOB_MONTHS = "job_months"
-PERIODS = "periods"
+APPLIED = "applied_records"
+QUARANTINE = "quarantine"
 
 JOB_MONTH = (PERSON, "cuit_empleador", "periodo_base")
 
+# Enough archives for one commit to occupy a large cluster.
+GROUP_SIZE = 20_000
+
+_RECENCY = f"struct(corte, {PACKAGE})"
+_MAX_VERSIONS = 24
+
 
 def _commit_tables(
     store: Store, packages: Packages, index: str, listed: DataFrame, key: str
@@ -58,19 +65,28 @@ def _ledger_changes(store: Store, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def load_archives(archives: DataFrame, store: Store) -> None:
+def _load_group(archives: DataFrame, store: Store, code_page: str) -> None:
+    with open_packages(archives, code_page=code_page).while_staged() as packages:
+        entries = materialize(_ledger_changes(store, packages.archives()))
+        loaded = packages.only(entries.where("status = 'loaded'").select(PACKAGE))
+        _commit_tables(store, loaded, LEDGER, entries, PACKAGE)
+
+
+def load_archives(
+    archives: DataFrame, store: Store, code_page: str = CODE_PAGE, group_size: int = GROUP_SIZE
+) -> None:
     """Add the data tables of the archives that the store's ``ledger`` does not list yet.
 
-    Of archives with the same bytes only that with the smallest id has rows, whichever came first.
+    They are committed ``group_size`` at a time, so a stop loses only the group in hand. Of archives
+    with the same bytes only that with the smallest id has rows, whichever came first.
     """
+    pending = archives.select(PACKAGE)
     if LEDGER in store.datasets:
-        archives = not_listed_in(archives, store.read(LEDGER), [PACKAGE])
-        if archives.isEmpty():
-            return
-    with open_packages(archives).while_staged() as packages:
-        entries = materialize(_ledger_changes(store, packages.archives()))
-        loaded = packages.only(entries.where("status = 'loaded'").select(PACKAGE))
-        _commit_tables(store, loaded, LEDGER, entries, PACKAGE)
+        pending = not_listed_in(pending, store.read(LEDGER), [PACKAGE])
+    for group in in_groups(archives, pending, group_size):
+        _load_group(group, store, code_page)
+    if LEDGER not in store.datasets:
+        _load_group(archives.limit(0), store, code_page)
 
 
 def loaded_archives(store: Store) -> Delivery:
@@ -86,31 +102,46 @@ def ledger(store: Store) -> DataFrame:
     return entries.join(sizes, PACKAGE, "left").fillna({"n_rows": 0})
 
 
-def refresh_offices(archives: DataFrame, store: Store) -> None:
-    """Replace the rows of each office for which the batch has a newer readable delivery.
+def _newer_than_stored(archives: DataFrame, store: Store) -> DataFrame:
+    receipts = archives.select("oficina", "corte", PACKAGE)
+    if OFFICES not in store.datasets:
+        return receipts
+    stored = store.read(OFFICES).selectExpr("oficina", f"{_RECENCY} AS stored")
+    compared = skew_join(receipts, stored, ["oficina"], "left")
+    return compared.where(f"stored IS NULL OR {_RECENCY} > stored").drop("stored")
 
-    Newer means a later cut-off, then a greater id. ``offices`` lists the current deliveries.
-    """
-    with open_packages(archives).while_staged() as packages:
-        receipts = archives.selectExpr("oficina", "corte", PACKAGE, "true AS arriving")
-        contenders = listed_in(receipts, packages.scopes(), [PACKAGE])
-        if OFFICES in store.datasets:
-            current = store.read(OFFICES, keys=receipts).withColumn("arriving", F.lit(False))
-            contenders = stack(contenders, current)
-        newest = keep_last(contenders, ["oficina"], f"struct(corte, {PACKAGE}, NOT arriving)")
-        refreshed = materialize(newest.where("arriving").drop("arriving"))
+
+def _refresh_group(archives: DataFrame, store: Store, code_page: str) -> None:
+    with open_packages(archives, code_page=code_page).while_staged() as packages:
+        readable = listed_in(_newer_than_stored(archives, store), packages.scopes(), [PACKAGE])
+        refreshed = materialize(keep_last(readable, ["oficina"], _RECENCY))
         chosen = packages.only(refreshed.select("oficina", PACKAGE))
         _commit_tables(store, chosen, OFFICES, refreshed, "oficina")
 
 
+def refresh_offices(
+    archives: DataFrame, store: Store, code_page: str = CODE_PAGE, group_size: int = GROUP_SIZE
+) -> None:
+    """Replace the rows of each office for which the batch has a newer readable delivery.
+
+    Newer means a later cut-off, then a greater id. An archive that is no newer than the stored
+    delivery is not even inflated. ``offices`` lists the current deliveries.
+    """
+    pending = _newer_than_stored(archives, store).select(PACKAGE)
+    for group in in_groups(archives, pending, group_size):
+        _refresh_group(group, store, code_page)
+    if OFFICES not in store.datasets:
+        _refresh_group(archives.limit(0), store, code_page)
+
+
 def current_offices(store: Store) -> Delivery:
     """The deliveries that ``refresh_offices`` keeps: one per office."""
     return LoadedDeliveries(store, store.read(OFFICES).select("oficina", PACKAGE))
 
 
-def merge_identities(archives: DataFrame, store: Store) -> None:
+def merge_identities(archives: DataFrame, store: Store, code_page: str = CODE_PAGE) -> None:
     """Keep one record per person: of the latest cut-off, then greatest id, then first line."""
-    with open_packages(archives, ["DATOS"]).while_staged() as packages:
+    with open_packages(archives, ["DATOS"], code_page).while_staged() as packages:
         records = with_key(packages.only(archives.select(PACKAGE, "corte")).identities, PERSON)
         records = records.select(*names(DATA_TABLES["DATOS"]), PACKAGE, "corte", "line_no")
         contenders = store.beside_stored(IDENTITIES, records)
@@ -118,33 +149,53 @@ def merge_identities(archives: DataFrame, store: Store) -> None:
         store.commit({IDENTITIES: upsert(newest, [PERSON])})
 
 
+def _unapplied(jobs: DataFrame, store: Store) -> DataFrame:
+    """The records, each with a ``digest`` of its content, that no earlier batch has brought."""
+    records = jobs.withColumn("digest", F.xxhash64(F.to_json(F.struct(*sorted(jobs.columns)))))
+    if APPLIED in store.datasets:
+        lowest, highest = jobs.agg(F.min("line_no"), F.max("line_no")).first()
+        nearby = F.col("line_no").between(lowest, highest) | F.isnull("line_no")
+        applied = store.read(APPLIED).where(nearby)
+        records = skew_join(records, applied, applied.columns, "left_anti", match_nulls=True)
+    return records.distinct()
+
+
 def merge_job_records(jobs: DataFrame, store: Store) -> None:
     """Keep the last record of each job and month, and count its versions.
 
-    Only the months that the batch touches are rewritten. Records that name no job month go to
-    ``quarantine``. A batch is recognised by its line numbers, so applying it again changes nothing.
+    A record is known by its ``line_no`` and content, so batches may overlap, repeat or be cut anew,
+    and a known line with other content is a further record. Only the job months that new records
+    touch are written. Records that name no job month go to ``quarantine``.
     """
-    size, checksum = jobs.selectExpr("count(*)", "bit_xor(xxhash64(line_no))").first()
-    batch = Batch(f"jobs-{size}-{checksum}")
-    if store.has_applied(batch):
-        return
-    usable = F.isnotnull(PERSON) & F.isnotnull("cuit_empleador") & F.isnotnull(as_period())
-    records = jobs.where(usable).withColumns({"period": as_period(), "n_versions": F.lit(1)})
-    job_months = (
-        store.beside_stored(JOB_MONTHS, records)
-        .groupBy(*JOB_MONTH, "period")
-        .agg(
-            F.expr("max_by(struct(line_no, base, monto), line_no) AS latest"),
-            F.sum("n_versions").alias("n_versions"),
+    usable = F.isnotnull(PERSON) & F.isnotnull("cuit_empleador") & F.isnotnull("period")
+    with scratch_folder(store.spark) as scratch:
+        new = materialize(_unapplied(jobs, store).withColumn("period", as_period()), scratch)
+        n_new, periods = new.agg(F.count("*"), F.collect_set("period")).first()
+        if not n_new and APPLIED in store.datasets:
+            return
+        key = [*JOB_MONTH, "period"]
+        job_months = (
+            store.beside_stored(JOB_MONTHS, new.where(usable).withColumn("n_versions", F.lit(1)))
+            .where(F.col("period").isin(periods))
+            .groupBy(*key)
+            .agg(
+                F.expr("max(struct(line_no, digest, base, monto)) AS latest"),
+                F.sum("n_versions").alias("n_versions"),
+            )
+            .select(*JOB_MONTH, "latest.*", "n_versions", "period")
+            .sortWithinPartitions("period")
         )
-        .select(*JOB_MONTH, "latest.*", "n_versions", "period")
-    )
-    changes = {
-        PERIODS: upsert(records.select("period").distinct(), ["period"]),
-        JOB_MONTHS: replace_listed(job_months, ["period"], PERIODS),
-        "quarantine": append(jobs.where(~usable)),
-    }
-    store.commit(changes, batch)
+        store.commit({
+            APPLIED: append(new.select("line_no", "digest")),
+            JOB_MONTHS: upsert(job_months, key),
+            QUARANTINE: append(new.where(~usable).select(*jobs.columns)),
+        })
+    store.compact(_MAX_VERSIONS, leave=[APPLIED, QUARANTINE])
+
+
+def corrected_jobs(store: Store) -> DataFrame:
+    """The job months that ``merge_job_records`` keeps."""
+    return store.read(JOB_MONTHS).drop("digest", "period")
 
 
 def package_resumable_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,4 +232,4 @@ def job_corrections_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_store(spark)
     for batch in in_batches(read_table(spark, folder, "empleo_dependiente"), "line_no"):
         merge_job_records(batch, store)
-    return store.read(JOB_MONTHS).drop("period")
+    return corrected_jobs(store)

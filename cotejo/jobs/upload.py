@@ -1,14 +1,17 @@
 """Uploading deliveries to a relational database."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cotejo.catalog import DATA_TABLES, PACKAGE, TABLES
+from cotejo.catalog import CODE_LISTS, CODE_PAGE, DATA_TABLES, PACKAGE, TABLES
 from cotejo.jobs.deliveries import ARCHIVES, typed_tables
-from cotejo.plans.intake import code_lists
+from cotejo.operators.batches import in_groups
 from cotejo.session import is_local
 from cotejo.sinks.database import Database
 from cotejo.sinks.scratch import materialize, scratch_folder
-from cotejo.sources.packages import land_stored_archives, read_packages
+from cotejo.sources.files import read_files
+from cotejo.sources.packages import land_stored_archives, open_packages
 
 URL_SETTING = "spark.cotejo.jdbc.url"
 
@@ -32,15 +35,21 @@ def configured_database(spark: SparkSession) -> Database:
     return Database(spark, f"jdbc:derby:{home}/database;create=true")
 
 
-def upload(archive_folder: str, database: Database) -> None:
+def upload(
+    archive_folder: str, database: Database, code_page: str = CODE_PAGE, group_size: int = 500
+) -> None:
     """Upload the 14 data tables, the code lists as ``tca`` and the list of ``archives``.
 
-    A delivery that was uploaded before is replaced, and readers see all of an upload or none.
+    Each transaction swaps in ``group_size`` deliveries and replaces any earlier upload of them, so
+    readers see only whole deliveries, even after a stop.
     """
-    with scratch_folder(database.spark) as staging:
-        packages = read_packages(database.spark, archive_folder, TABLES).staged(staging)
-        extras = {_CODE_LISTS: code_lists(packages), ARCHIVES: packages.archives()}
-        database.replace_listed(typed_tables(packages) | extras, PACKAGE, ARCHIVES)
+    archives = read_files(database.spark, archive_folder, PACKAGE)
+    groups = in_groups(archives, archives.select(PACKAGE), group_size)
+    # Without any archives, an empty group still creates the tables.
+    for group in chain([next(groups, archives)], groups):
+        with open_packages(group, TABLES, code_page).while_parsed() as packages:
+            extras = {_CODE_LISTS: packages.alike(CODE_LISTS), ARCHIVES: packages.archives()}
+            database.replace_listed(typed_tables(packages) | extras, PACKAGE, ARCHIVES)
 
 
 def uploaded_rows(database: Database) -> DataFrame:

@@ -1,7 +1,8 @@
 """How many roster members appear in each registry.
 
 Every report joins the roster to ``presence``, which has one row per person. Counts are therefore
-exact without ``COUNT(DISTINCT)`` over a multiplied join.
+exact without ``COUNT(DISTINCT)`` over a multiplied join. A job with several reports stores the
+presence once and passes it to each as ``listed``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -58,11 +59,18 @@ def member_provinces(delivery: Delivery) -> DataFrame:
     return with_key(roster_areas(delivery), PERSON).drop("localidad").distinct()
 
 
-def count_coverage(delivery: Delivery, placements: DataFrame, group: Sequence[str]) -> DataFrame:
+def _with_presence(people: DataFrame, delivery: Delivery, listed: DataFrame | None) -> DataFrame:
+    flags = presence(delivery) if listed is None else listed
+    return skew_join(people, flags, delivery.person, "left")
+
+
+def count_coverage(
+    delivery: Delivery, placements: DataFrame, group: Sequence[str], listed: DataFrame | None = None
+) -> DataFrame:
     """Per group that ``placements`` puts people in, its distinct people and their registries."""
     people = placements.select(*delivery.person, *group).distinct()
     return (
-        skew_join(people, presence(delivery), delivery.person, "left")
+        _with_presence(people, delivery, listed)
         .groupBy(*delivery.scope, *group)
         .agg(
             F.count(PERSON).alias("efectores"),
@@ -76,16 +84,18 @@ def _areas_with_sex(delivery: Delivery) -> DataFrame:
     return skew_join(roster_areas(delivery), codes, delivery.person, "left")
 
 
-def _area_groups(delivery: Delivery) -> DataFrame:
-    return count_coverage(delivery, _areas_with_sex(delivery), [*AREA, "sexo"])
+def _area_groups(delivery: Delivery, listed: DataFrame | None = None) -> DataFrame:
+    return count_coverage(delivery, _areas_with_sex(delivery), [*AREA, "sexo"], listed)
 
 
-def by_area(delivery: Delivery, *, raw_sex: bool = False) -> DataFrame:
+def by_area(
+    delivery: Delivery, *, raw_sex: bool = False, listed: DataFrame | None = None
+) -> DataFrame:
     """Coverage per province, locality and sex code, with a TOTAL row that adds up the groups.
 
     Unless ``raw_sex`` is set, codes are shown as M or F after grouping, so a label can repeat.
     """
-    groups = _area_groups(delivery)
+    groups = _area_groups(delivery, listed)
     if not raw_sex:
         groups = groups.withColumn("sexo", sex_label())
     return with_total(groups, "provincia", COUNTS, per=delivery.scopes())
@@ -101,30 +111,37 @@ def for_print(report: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return report.repartition(cores, *scope).sortWithinPartitions(order)
 
 
-def active_matches(forms: DataFrame, active_list: DataFrame) -> DataFrame:
-    """Add ``matches``: how many entries of the active list have the form's tax id."""
-    entries = active_list.groupBy("cuit").agg(F.count("*").alias("matches"))
-    return skew_join(forms, entries, ["cuit"], "left").fillna({"matches": 0})
+def active_matches(forms: DataFrame, active_list: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Add ``matches``: how many entries of the active list have the form's tax id and ``per``."""
+    entries = active_list.groupBy(*per, "cuit").agg(F.count("*").alias("matches"))
+    return skew_join(forms, entries, [*per, "cuit"], "left").fillna({"matches": 0})
 
 
-def against_active_list(delivery: Delivery, active_list: DataFrame) -> DataFrame:
+def against_active_list(
+    delivery: Delivery, active_list: DataFrame, listed: DataFrame | None = None
+) -> DataFrame:
     """Coverage per province, each count paired with its matches on the active list, and a TOTAL.
 
     A match is a pair of a form and a list entry with the same tax id, so repeats on either side
     multiply. The pairs are counted and never built.
     """
-    person = delivery.person
-    forms = delivery.roster.selectExpr(*person, "prov_actividad AS provincia", "cuit")
-    people = (
-        active_matches(forms, active_list)
-        .groupBy(*person, "provincia")
-        .agg(F.sum("matches").alias("matches"))
-    )
+    return _beside_matches(delivery, active_matches(delivery.roster, active_list), listed)
+
+
+def against_office_lists(deliveries: Delivery, senders: DataFrame, lists: DataFrame) -> DataFrame:
+    """Like ``against_active_list``, with the list of each delivery's ``oficina``."""
+    forms = skew_join(deliveries.roster, senders, deliveries.scope, "left")
+    return _beside_matches(deliveries, active_matches(forms, lists, ["oficina"]), None)
+
+
+def _beside_matches(delivery: Delivery, forms: DataFrame, listed: DataFrame | None) -> DataFrame:
+    province = F.col("prov_actividad").alias("provincia")
+    people = forms.groupBy(*delivery.person, province).agg(F.sum("matches").alias("matches"))
     counts = {"efectores": f"count({PERSON})", "efectores_activos": "sum(matches)"}
     for flag in REGISTRIES:
         counts |= {flag: f"count_if({flag})", f"{flag}_activos": f"sum(if({flag}, matches, 0))"}
     groups = (
-        skew_join(people, presence(delivery), person, "left")
+        _with_presence(people, delivery, listed)
         .groupBy(*delivery.scope, "provincia")
         .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
     )

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from cotejo.catalog import CODE_LISTS, DATA_TABLES, PACKAGE, PERSON, TABLES, Field, names
 from cotejo.functions.labels import each_of
-from cotejo.functions.values import has_value_sql, is_present_sql, literals_sql, typed_sql
+from cotejo.functions.values import is_present_sql, literals_sql, typed_sql
 from cotejo.operators.groups import keep_first, stack
 from cotejo.operators.joins import expanded_join, not_listed_in, with_key
 from cotejo.sources.delivery import Delivery
-from cotejo.sources.packages import Packages, stored_headers, stored_packages
+from cotejo.sources.packages import (
+    SLOTS,
+    Packages,
+    ParsedPackages,
+    catalog_array,
+    slots_of,
+    stored_headers,
+    stored_packages,
+)
 from cotejo.sources.records import bind, infer_kinds
 
 FILE = (PACKAGE, "tabla")
@@ -19,15 +27,6 @@ FILE = (PACKAGE, "tabla")
 _PROBLEMS = {"long": "bad_integer", "date": "bad_date", "number": "bad_number"}
 
 
-def _catalog_sql(attribute: str) -> str:
-    """An array with the ``name`` or ``kind`` of each catalog column of the row's ``tabla``."""
-    cases = (
-        f"WHEN '{table}' THEN array({literals_sql(getattr(field, attribute) for field in layout)})"
-        for table, layout in DATA_TABLES.items()
-    )
-    return f"CASE tabla {' '.join(cases)} END"
-
-
 def raw_records(packages: Packages) -> DataFrame:
     """The records of all data tables in one shape, with their fields joined by bars."""
     fields = f"transform(fields, field -> {typed_sql('field', 'string')})"
@@ -40,14 +39,8 @@ def raw_records(packages: Packages) -> DataFrame:
     )
 
 
-def code_lists(packages: Packages) -> DataFrame:
-    """All code lists in one table, each row tagged with its list."""
-    layout = next(iter(CODE_LISTS.values()))
-    return bind(packages.records(CODE_LISTS), layout, [*FILE, "line_no"])
-
-
-def _checked_lines(packages: Packages) -> DataFrame:
-    """Each line of the data tables with an array of its ``findings``."""
+def findings(packages: Packages) -> DataFrame:
+    """The ragged lines that loading skips, and the values that it turns into null."""
 
     def finding(column: str, problem: str, text: str) -> str:
         return f"struct('{column}' AS column_name, '{problem}' AS problem, {text} AS raw_text)"
@@ -61,27 +54,8 @@ def _checked_lines(packages: Packages) -> DataFrame:
     for table, layout in DATA_TABLES.items():
         checks = (check(*item) for item in enumerate(layout) if item[1].kind in _PROBLEMS)
         cases.append(f"WHEN tabla = '{table}' THEN array({', '.join(checks)})")
-    findings = F.expr(f"array_compact(CASE {' '.join(cases)} END)")
-    return packages.lines(DATA_TABLES).withColumn("findings", findings)
-
-
-def findings(packages: Packages) -> DataFrame:
-    """The ragged lines that loading skips, and the values that it turns into null."""
-    return _checked_lines(packages).selectExpr(*FILE, "line_no", "inline(findings)")
-
-
-def load_counts(packages: Packages) -> DataFrame:
-    """Per file with any lines: rows loaded, ragged lines skipped and unreadable values."""
-    return (
-        _checked_lines(packages)
-        .selectExpr(*FILE, "size(fields) = width AS loaded", "size(findings) AS n_findings")
-        .groupBy(*FILE)
-        .agg(
-            F.expr("count_if(loaded) AS n_rows"),
-            F.expr("count_if(NOT loaded) AS n_skipped_lines"),
-            F.expr("sum(if(loaded, n_findings, 0)) AS n_unreadable_values"),
-        )
-    )
+    found = f"inline(array_compact(CASE {' '.join(cases)} END))"
+    return packages.lines(DATA_TABLES).selectExpr(*FILE, "line_no", found)
 
 
 def empty_tables(packages: Packages) -> DataFrame:
@@ -114,27 +88,28 @@ def table_sizes(deliveries: Delivery) -> DataFrame:
     )
 
 
-def column_profiles(packages: Packages) -> DataFrame:
+def column_profiles(packages: ParsedPackages) -> DataFrame:
     """Rows and filled values for every catalog column of every readable archive, in one pass."""
-    kinds = F.expr(_catalog_sql("kind"))
-    counts = (
-        packages.records(DATA_TABLES)
-        .withColumn("kinds", kinds)
-        .selectExpr(*FILE, "kinds", "posexplode(fields) AS (position, value)")
-        .groupBy(*FILE, "position")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"count_if({has_value_sql('value', 'get(kinds, position)')}) AS n_filled"),
+    every_table = packages.scopes().withColumn("tabla", each_of(DATA_TABLES))
+    filled = ", ".join(f"'{slot}', count({slot})" for slot in SLOTS)
+    return (
+        stack(packages.records(DATA_TABLES), every_table)
+        .groupBy(*FILE)
+        .agg(F.count("line_no").alias("n_rows"), F.expr(f"map({filled}) AS filled"))
+        .withColumns({
+            "kinds": catalog_array(lambda layout: [field.kind for field in layout]),
+            "slots": catalog_array(slots_of),
+        })
+        .select("*", F.posexplode(catalog_array(names)).alias("position", "column_name"))
+        .selectExpr(
+            *FILE,
+            "column_name",
+            "position + 1 AS column_no",
+            "kinds[position] AS column_type",
+            "n_rows",
+            "filled[slots[position]] AS n_filled",
         )
     )
-    columns = (
-        packages.scopes()
-        .withColumn("tabla", each_of(DATA_TABLES))
-        .selectExpr(*FILE, f"posexplode({_catalog_sql('name')}) AS (position, column_name)")
-        .withColumns({"column_no": F.col("position") + 1, "column_type": F.get(kinds, "position")})
-    )
-    profiles = expanded_join(columns, counts, [*FILE, "position"], "left")
-    return profiles.drop("position").fillna(0, ["n_rows", "n_filled"])
 
 
 def inferred_types(packages: Packages) -> DataFrame:
@@ -155,7 +130,7 @@ def inferred_types(packages: Packages) -> DataFrame:
 def header_drift(headers: DataFrame) -> DataFrame:
     """The columns that a file's header adds to the catalog, drops from it or has elsewhere."""
     return (
-        headers.withColumn("expected", F.expr(_catalog_sql("name")))
+        headers.withColumn("expected", catalog_array(names))
         .where("header <> expected")
         .withColumn("column_name", F.explode(F.array_union("header", "expected")))
         .withColumns({
@@ -194,12 +169,12 @@ def package_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def package_code_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The 19 code lists of every archive in one table."""
-    return code_lists(stored_packages(spark, folder, CODE_LISTS).staged())
+    return stored_packages(spark, folder, CODE_LISTS).parsed().alike(CODE_LISTS)
 
 
 def package_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, column types and filled values of every data table of every delivery."""
-    return column_profiles(stored_packages(spark, folder).staged())
+    return column_profiles(stored_packages(spark, folder).parsed())
 
 
 def package_inferred_types(spark: SparkSession, folder: str) -> DataFrame:

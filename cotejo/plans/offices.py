@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from cotejo.catalog import DATA_TABLES, PACKAGE, PERSON
 from cotejo.functions.labels import any_of
+from cotejo.functions.values import as_period, period_text
+from cotejo.operators.columns import select_once
 from cotejo.operators.groups import group_filter, keep_last
-from cotejo.operators.joins import listed_in, skew_join
+from cotejo.operators.joins import listed_in, skew_join, with_key
 from cotejo.plans.screening import assess
 from cotejo.rules import CURRENT_LIMITS, RULES, SCREENED_TABLES, Limits
 from cotejo.sinks.scratch import materialize
 from cotejo.sources.delivery import Delivery, read_table
 from cotejo.sources.packages import stored_packages
 
+_SELF_EMPLOYMENT = "EMPLEO_INDEPENDIENTE"
 _STEP = ("oficina", "corte", "previous_corte")
 
 
@@ -80,6 +83,31 @@ def shared_members(packages: Delivery, receipts: DataFrame) -> DataFrame:
     return group_filter(materialize(members), [PERSON], F.count("*") > 1)
 
 
+def self_employment(packages: Delivery, receipts: DataFrame) -> DataFrame:
+    """Per person, the months of self-employment that any office reports, and the last category."""
+    counted = _counted_receipts(packages, receipts)
+    reported = listed_in(packages.table(_SELF_EMPLOYMENT), counted, [PACKAGE])
+    dated = select_once(reported, PERSON, "categoria", period=as_period())
+    categorised = F.when(F.isnotnull("categoria"), F.struct("period", "categoria"))
+    return (
+        with_key(dated, PERSON, "period")
+        .groupBy(PERSON)
+        .agg(
+            period_text("min(period)").alias("first_period"),
+            period_text("max(period)").alias("last_period"),
+            F.count_distinct("period").alias("n_months"),
+            F.count_distinct("categoria").alias("n_categories"),
+            F.max(categorised)["categoria"].alias("last_category"),
+        )
+    )
+
+
+def self_employment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's months of self-employment and latest category, over all deliveries."""
+    packages = stored_packages(spark, folder, [_SELF_EMPLOYMENT]).staged()
+    return self_employment(packages, read_table(spark, folder, "paquetes"))
+
+
 def package_screen_changes(spark: SparkSession, folder: str) -> DataFrame:
     """People who became flagged, were cleared, came or went between an office's deliveries."""
     packages = stored_packages(spark, folder, SCREENED_TABLES).staged()

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.catalog import PERSON
-from cotejo.functions.labels import any_of, sex_label, yes_no
-from cotejo.functions.values import as_date, as_period, without_nan
+from cotejo.functions.labels import any_of, names_of_set, sex_label, yes_no
+from cotejo.functions.values import as_date, period_equals, without_nan
 from cotejo.operators.groups import count_rows, sort_by_key, stack
 from cotejo.operators.joins import skew_join, with_key
 from cotejo.plans.holdings import too_many_vehicles
@@ -109,13 +109,23 @@ def screen(
     shown = list(_IDENTITY)
     if show_death_date:
         death_dates = with_key(delivery.deaths.select(*person, "ffall"), PERSON).distinct()
-        outcomes = outcomes.join(death_dates, person, "left")
+        # Only an inner join can split its right side, where one id may have very many dates.
+        dead = skew_join(outcomes.where("fallecido"), death_dates, person)
+        outcomes = stack(dead, outcomes.where("NOT fallecido"))
         shown.append("ffall")
     return skew_join(people, outcomes, person).select(
         *person, *shown, "grado_confiab", *map(yes_no, RULES)
     )
 
 
+def reasons(delivery: Delivery, limits: Limits = CURRENT_LIMITS) -> DataFrame:
+    """Per identified person, the rules that they break and their vehicle and PNC records."""
+    tables = {"n_vehicle_rows": delivery.vehicles, "n_pnc_rows": delivery.table("PNC")}
+    people = assess(delivery, limits).select(*delivery.person, names_of_set(RULES).alias("reasons"))
+    counts = count_rows(tables, delivery.person)
+    return people.join(counts, delivery.person, "left").fillna(0, list(tables))
+
+
 def screen_first_records(delivery: Delivery, limits: Limits = CURRENT_LIMITS) -> DataFrame:
     """The older screening: one row per identity record with any Si, ordered by person.
 
@@ -156,22 +166,25 @@ def screen_on(delivery: Delivery, day: date, limits: Limits = CURRENT_LIMITS) ->
 
     not_left = F.coalesce(as_date("fecha_egreso") > day, F.lit(True))
     registered = F.coalesce(F.col("fecha_inscripcion") <= day, F.lit(True))
-    that_month = as_period() == day.year * 100 + day.month
-    jobs = delivery.jobs.where(that_month)
+    that_month = period_equals(day.year * 100 + day.month)
+    domestic, high = limits.is_domestic_service(), limits.is_over_income()
     vehicles = with_key(delivery.vehicles, "dominio").where(begun("fecha_titu_desde"))
-    counts = count_rows(
-        {
-            "n_identities": delivery.identities,
-            "inmuebles": delivery.properties.where(registered),
-            "muebles": vehicles.select(*person, "dominio").distinct(),
-            "servicio_domestico": jobs.where(limits.is_domestic_service()),
-            "dependiente": jobs.where(limits.is_over_income()),
-            "juridicas": delivery.company_ties.where(begun("fecha_ingreso") & not_left),
-            "jub_pen": delivery.pensions.where(that_month & limits.is_over_income()),
-            "fallecido": delivery.deaths.where(begun("ffall")),
-        },
-        person,
+    counted = {
+        "n_identities": delivery.identities,
+        "inmuebles": delivery.properties.where(registered),
+        "muebles": vehicles.select(*person, "dominio").distinct(),
+        "juridicas": delivery.company_ties.where(begun("fecha_ingreso") & not_left),
+        "jub_pen": delivery.pensions.where(that_month & high),
+        "fallecido": delivery.deaths.where(begun("ffall")),
+    }
+    signals = stack(
+        *(rows.selectExpr(*person, f"true AS {name}") for name, rows in counted.items()),
+        delivery.jobs.where(that_month & (domestic | high)).select(
+            *person, domestic.alias("servicio_domestico"), high.alias("dependiente")
+        ),
     )
+    tallies = (F.count_if(name).alias(name) for name in ("n_identities", *RULES))
+    counts = with_key(signals, PERSON).groupBy(*person).agg(*tallies)
     allowed = f"""CASE rule_name WHEN 'inmuebles' THEN {limits.properties}
                                  WHEN 'muebles' THEN {limits.vehicles} ELSE 0 END"""
     return (

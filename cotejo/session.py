@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Past 2,000 partitions Spark averages block sizes, which would hide a hot key from the above.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets a task write parsed rows into a folder per table without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A load compiles several hundred classes, which the next batch needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column makes wide plans slow to build.

@@ -1,6 +1,6 @@
 """An output folder whose named datasets change together or not at all.
 
-    <folder>/version=00000002-<token>/<dataset>/part-...   plain Parquet or tab-separated files
+    <folder>/version=00000002-<token>/<dataset>/part-...   plain Parquet or text files
     <folder>/_commits/00000002.json                        written last; makes that version count
 
 A rerun replaces earlier results by publishing a newer version. Nothing is overwritten or removed,
@@ -43,11 +43,15 @@ class Change:
     key: Sequence[str] = ()
     listed_in: str | None = None
     as_tsv: bool = False
+    as_lines: bool = False
 
 
-def replace(rows: DataFrame, *, as_tsv: bool = False) -> Change:
-    """The rows take the place of the whole dataset."""
-    return Change(rows, whole=True, as_tsv=as_tsv)
+def replace(rows: DataFrame, *, as_tsv: bool = False, as_lines: bool = False) -> Change:
+    """The rows take the place of the whole dataset.
+
+    With ``as_lines``, the bytes of their one string column are written as they are, a line each.
+    """
+    return Change(rows, whole=True, as_tsv=as_tsv, as_lines=as_lines)
 
 
 def append(rows: DataFrame) -> Change:
@@ -78,6 +82,7 @@ class _Dataset(NamedTuple):
     listed_in: str | None
     as_tsv: bool
     versions: Sequence[str]
+    as_lines: bool = False
 
 
 class Store:
@@ -125,7 +130,7 @@ class Store:
             written = {
                 name: self.spark.read.schema(change.rows.schema).parquet(self._path(version, name))
                 for name, change in changes.items()
-                if not change.as_tsv
+                if not (change.as_tsv or change.as_lines)
             }
             datasets |= side_by_side(self.spark, write, derive(written))
         progress = self._progress | ({batch.source: batch.number} if batch else {})
@@ -136,13 +141,17 @@ class Store:
 
     def _write(self, version: str, name: str, change: Change) -> _Dataset:
         schema = change.rows.schema.jsonValue()
-        dataset = _Dataset(schema, list(change.key), change.listed_in, change.as_tsv, [version])
+        dataset = _Dataset(
+            schema, list(change.key), change.listed_in, change.as_tsv, [version], change.as_lines
+        )
         if not change.whole and (earlier := self._datasets.get(name)):
             if earlier._replace(schema=schema, versions=[version]) != dataset:
                 raise ValueError(f"{name} in {self.folder.uri} belongs to a different job")
             dataset = dataset._replace(versions=[version, *earlier.versions])
         if change.as_tsv:
             write_tsv(change.rows, self._path(version, name), change.key)
+        elif change.as_lines:
+            change.rows.write.text(self._path(version, name), lineSep="\r\n")
         else:
             change.rows.write.parquet(self._path(version, name))
         return dataset
@@ -158,6 +167,9 @@ class Store:
         """The rows that some versions wrote to a dataset, each with its ``version``."""
         dataset, paths = self._datasets[name], [self._path(version, name) for version in versions]
         schema = StructType.fromJson(dataset.schema)
+        if dataset.as_lines:
+            lines = self.spark.read.text(paths).toDF(*schema.names)
+            return lines.withColumn("version", F.lit(versions[0]))
         if not dataset.as_tsv:
             reader = self.spark.read.schema(schema.add("version", "string"))
             return reader.option("basePath", self.folder.uri).parquet(*paths)
@@ -171,7 +183,7 @@ class Store:
         """A dataset's current rows, or just those whose key occurs in ``keys``."""
         if name not in self._datasets:
             raise KeyError(f"{self.folder.uri} holds no dataset {name}")
-        _, key, index, _, versions = self._datasets[name]
+        _, key, index, _, versions, _ = self._datasets[name]
         rows = self._scan(name, versions)
         if keys is not None:
             rows = skew_join(rows, keys.select(*key).distinct(), key, "left_semi", match_nulls=True)
@@ -192,7 +204,11 @@ class Store:
 
         ``leave`` names append-only datasets that are not worth rewriting.
         """
-        chosen = {name: dataset for name, dataset in self._datasets.items() if name not in leave}
+        chosen = {
+            name: dataset
+            for name, dataset in self._datasets.items()
+            if name not in leave and not dataset.as_lines
+        }
         if any(len(dataset.versions) > above for dataset in chosen.values()):
             self.commit({
                 name: Change(self.read(name), True, dataset.key, dataset.listed_in, dataset.as_tsv)

@@ -11,6 +11,7 @@ import hashlib
 import io
 import tarfile
 import zlib
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from itertools import islice
 from posixpath import basename
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cotejo.catalog import PACKAGE, TABLES
 from cotejo.functions.text import code_page_characters
-from cotejo.sources.files import locate
+from cotejo.sources.files import locate, original_name
 
 # The value of ``tabla`` in the row that describes an archive as a whole.
 SUMMARY = "ARCHIVE"
@@ -35,6 +36,7 @@ _SCHEMA = pa.schema({
     "digest": pa.string(),
     "problem": pa.string(),
     "members": pa.map_(pa.string(), _MEMBER),
+    "has_strays": pa.bool_(),
     "member_path": pa.string(),
     "header": pa.string(),
     "first_line_no": pa.int64(),
@@ -43,6 +45,7 @@ _SCHEMA = pa.schema({
 
 _BLOCK_BYTES = 32 * 2**10
 _BATCH_ROWS = 256
+_HELD_BLOCKS = 1024
 _READ_BYTES = 2**20
 
 # What damaged bytes raise. A storage error is not among them: it fails the task, for a retry.
@@ -56,23 +59,20 @@ def _open(archive: dict) -> BinaryIO:
     return io.BufferedReader(filesystem.open_input_file(path), _READ_BYTES)
 
 
-def _candidates(tar: tarfile.TarFile) -> dict[str, list[tarfile.TarInfo]]:
-    """Per catalog table, the regular files whose base name contains its name, in archive order.
+def _regular_files(raw: BinaryIO) -> Iterator[tuple[tarfile.TarInfo, BinaryIO]]:
+    """The regular files in archive order, inflated once.
 
     Reads to the very end, and raises if the tar is cut short or the gzip checksum is wrong.
     """
-    candidates: dict[str, list[tarfile.TarInfo]] = {}
+    tar = tarfile.TarFile(fileobj=gzip.GzipFile(fileobj=raw, mode="rb"), errors="replace")
     for member in tar:
-        name = basename(member.name) if member.isreg() else ""
-        for table in TABLES:
-            if table in name:
-                candidates.setdefault(table, []).append(member)
+        if member.isreg():
+            yield member, tar.extractfile(member)
     # tarfile stops in silence at a missing or spoilt header, so look for the closing zero blocks.
     cut_short = tar.fileobj.tell() < tar.offset + tarfile.BLOCKSIZE
     if cut_short or any(tar.fileobj.read(tarfile.BLOCKSIZE)):
         raise tarfile.ReadError("no end-of-archive marker after the last readable file")
     tar.fileobj.seek(0, io.SEEK_END)
-    return candidates
 
 
 def _blocks(file: BinaryIO, characters: str, header_only: bool) -> Iterator[dict]:
@@ -94,26 +94,31 @@ def _blocks(file: BinaryIO, characters: str, header_only: bool) -> Iterator[dict
 def _unpack_one(
     archive: dict, tables: Collection[str], characters: str, headers_only: bool
 ) -> Iterator[dict]:
+    """The blocks, then the summary. Blocks are held back a while, in case the end is damaged."""
+    name = original_name(archive["nombre"], archive.get("path"))
+    summary = {PACKAGE: archive[PACKAGE], "tabla": SUMMARY, "nombre": name}
+    chosen, n_candidates, held, released = {}, Counter(), [], False
     with _open(archive) as raw:
-        summary = {PACKAGE: archive[PACKAGE], "tabla": SUMMARY, "nombre": archive["nombre"]}
         summary["digest"] = hashlib.file_digest(raw, "sha256").hexdigest()
         raw.seek(0)
         try:
-            tar = tarfile.TarFile(fileobj=gzip.GzipFile(fileobj=raw, mode="rb"), errors="replace")
-            candidates = _candidates(tar)
+            for member, file in _regular_files(raw):
+                named = [table for table in TABLES if table in basename(member.name)]
+                n_candidates.update(named)
+                first_for = [table for table in named if chosen.setdefault(table, member) is member]
+                wanted = [table for table in first_for if table in tables]
+                origin = {PACKAGE: archive[PACKAGE], "member_path": member.name}
+                for block in _blocks(file, characters, headers_only) if wanted else ():
+                    held += (origin | block | {"tabla": table} for table in wanted)
+                    if len(held) >= _HELD_BLOCKS:
+                        yield from held
+                        held, released = [], True
         except _DAMAGE as error:
-            yield summary | {"problem": f"{type(error).__name__}: {error}"}
+            yield summary | {"problem": f"{type(error).__name__}: {error}", "has_strays": released}
             return
-        members = [
-            (table, (files[0].name, files[0].size, len(files)))
-            for table, files in candidates.items()
-        ]
-        yield summary | {"members": members}
-        for table, (member, *_) in candidates.items():
-            if table in tables:
-                origin = {PACKAGE: archive[PACKAGE], "tabla": table, "member_path": member.name}
-                for block in _blocks(tar.extractfile(member), characters, headers_only):
-                    yield origin | block
+    yield from held
+    members = [(table, (one.name, one.size, n_candidates[table])) for table, one in chosen.items()]
+    yield summary | {"members": members}
 
 
 def _batched(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +134,8 @@ def unpack(
 
     ``archives`` has ``paquete_id``, ``nombre`` and ``contenido``, or a ``path`` where that is null.
     The summary holds the file found for each catalog table, or the ``problem`` of an archive that
-    is not a complete gzip tar file. Such an archive gives no blocks, even if its start is readable.
+    is not a complete gzip tar file. If blocks of a large archive had already gone out by then, its
+    summary says ``has_strays`` and the reader must discard them.
     """
     wanted, characters = frozenset(tables), code_page_characters(code_page)
 

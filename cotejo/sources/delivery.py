@@ -25,6 +25,7 @@ STORED_SCHEMAS = {
     "padron_automotores": ddl(DATA_TABLES["PADRON_AUTOMOTORES"]),
     "inmuebles": ddl(DATA_TABLES["INMUEBLES"]),
     "cuits": "cuit bigint",
+    "cuits_oficinas": "oficina string, cuit bigint",
     "tca": "tabla string, codigo string, descripcion string",
     "paquetes": (
         "paquete_id bigint, oficina string, corte date, nombre string, recibido timestamp, "

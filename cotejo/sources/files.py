@@ -1,7 +1,8 @@
 """Whole files: reading them from a folder, and landing stored ones in a folder.
 
 A file called ``id<number>--<name>`` has that number as its id. Any other file gets a hash of its
-name, so it keeps its id from run to run.
+name, so it keeps its id from run to run. A name that no file can bear is landed as a stand-in that
+begins with a tilde, beside a hidden file that holds the real one.
 """
 
 import re
@@ -21,6 +22,7 @@ from cotejo.sinks.filesystem import Folder
 MAX_INLINE_BYTES = 32 * 2**20
 
 _ID_PREFIX = "^id(-?[0-9]+)--"
+_STAND_IN = "~"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -36,11 +38,25 @@ def file_id(name: str) -> Column:
     return F.expr(f"coalesce({number}, xxhash64({name}) & {2**63 - 1})")
 
 
+def _name_file(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.{name}.name"
+
+
+def original_name(name: str, uri: str | None) -> str:
+    """The name that a file had before it was landed at ``uri``."""
+    if uri and name.startswith(_STAND_IN):
+        filesystem, path = locate(_name_file(uri))
+        if filesystem.get_file_info(path).is_file:
+            with filesystem.open_input_file(path) as file:
+                return file.read().decode()
+    return name
+
+
 def _identified(files: DataFrame, id_column: str) -> DataFrame:
-    name = "substring_index(path, '/', -1)"
     return files.select(
-        file_id(name).alias(id_column),
-        F.expr(f"regexp_replace({name}, '{_ID_PREFIX}', '') AS nombre"),
+        file_id("name").alias(id_column),
+        F.regexp_replace("name", _ID_PREFIX, "").alias("nombre"),
         "path",
         "contenido",
     )
@@ -49,9 +65,13 @@ def _identified(files: DataFrame, id_column: str) -> DataFrame:
 def from_binary_files(
     files: DataFrame, id_column: str, max_inline_bytes: int = MAX_INLINE_BYTES
 ) -> DataFrame:
-    """``(id, nombre, path, contenido)`` from a batch or streaming ``binaryFile`` source."""
-    small = files.where(f"length <= {max_inline_bytes}").selectExpr("path", "content AS contenido")
-    large = files.where(f"length > {max_inline_bytes}").select("path")
+    """``(id, nombre, path, contenido)`` from a batch or streaming ``binaryFile`` source.
+
+    The id comes from the file's metadata, so a filter on it opens only the files that pass.
+    """
+    named = ("path", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name")
+    small = files.where(f"length <= {max_inline_bytes}").selectExpr(*named, "content AS contenido")
+    large = files.where(f"length > {max_inline_bytes}").selectExpr(*named)
     return _identified(stack(small, large), id_column)
 
 
@@ -66,7 +86,8 @@ def empty_files(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
         if entry.is_file and entry.size == 0 and not entry.base_name.startswith((".", "_"))
     ]
     files = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return _identified(files.selectExpr("path", "X'' AS contenido"), id_column)
+    named = files.selectExpr("path", "substring_index(path, '/', -1) AS name", "X'' AS contenido")
+    return _identified(named, id_column)
 
 
 def read_files(
@@ -85,6 +106,13 @@ def spread(files: DataFrame, id_column: str) -> DataFrame:
     return files.repartition(cores, id_column) if files.rdd.getNumPartitions() < cores else files
 
 
+def _write_whole(filesystem: FileSystem, path: str, content: pa.Buffer) -> None:
+    draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
+    with filesystem.open_output_stream(draft, compression=None) as output:
+        output.write(content)
+    filesystem.move(draft, path)
+
+
 def land_files(files: DataFrame, id_column: str, folder: str, suffix: str = "") -> str:
     """Have the executors write rows of ``(id, nombre, contenido)`` as files; returns the folder.
 
@@ -99,11 +127,12 @@ def land_files(files: DataFrame, id_column: str, folder: str, suffix: str = "")
         filesystem, path = locate(uri)
         for batch in batches:
             for number, name, content in zip(*batch.columns):
-                plain = re.sub(r"[^A-Za-z0-9._-]", "_", name.as_py())[:150].removesuffix(suffix)
-                draft = f"{path}/.{uuid4().hex}"
-                with filesystem.open_output_stream(draft, compression=None) as output:
-                    output.write(content.as_buffer())
-                filesystem.move(draft, f"{path}/id{number}--{plain}{suffix}")
+                plain = re.sub(r"[^A-Za-z0-9._-]", "_", name.as_py())[:150]
+                mark = "" if plain == name.as_py() else _STAND_IN
+                file = f"{path}/id{number}--{mark}{plain.removesuffix(suffix)}{suffix}"
+                if mark:
+                    _write_whole(filesystem, _name_file(file), name.as_buffer())
+                _write_whole(filesystem, file, content.as_buffer())
             yield batch.select([id_column])
 
     written = files.select(id_column, "nombre", "contenido").mapInArrow(write, f"{id_column} long")

@@ -1,17 +1,21 @@
 """Deliveries that arrive as archives: a gzip tar of tab-separated files, called a package."""
 
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.catalog import CODE_PAGE, DATA_TABLES, PACKAGE, PERSON, TABLES, Field
+from cotejo.catalog import CODE_PAGE, DATA_TABLES, PACKAGE, PERSON, TABLES, Field, names
 from cotejo.functions.labels import each_of
-from cotejo.functions.text import header_names
-from cotejo.functions.values import literals_sql
-from cotejo.operators.joins import skew_join
+from cotejo.functions.text import header_names, split_fields
+from cotejo.functions.values import is_present_sql, literals_sql, typed_sql
+from cotejo.operators.columns import select_once
+from cotejo.operators.joins import not_listed_in, skew_join
 from cotejo.sinks.filesystem import Folder
 from cotejo.sinks.scratch import scratch_folder
 from cotejo.sources.archives import SUMMARY, unpack
@@ -22,13 +26,57 @@ from cotejo.sources.records import bind, with_fields
 # Small row groups let many tasks share the blocks that one task inflated.
 _STAGING_OPTIONS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.max": 100}
 _STRETCH_LINES = 50_000
+_SUMMARY_COLUMNS = ("nombre", "digest", "problem", "members", "has_strays")
+
+
+def slots_of(layout: Sequence[Field]) -> list[str]:
+    """The column of parsed rows that holds each field: its kind, numbered within the table."""
+    seen = Counter()
+    slots = []
+    for _, kind in layout:
+        slots.append(f"{kind}_{seen[kind]}")
+        seen[kind] += 1
+    return slots
+
+
+# All tables share these typed columns, which lets one pass parse them all.
+SLOTS = {
+    slot: field.kind for layout in TABLES.values() for slot, field in zip(slots_of(layout), layout)
+}
 
 
 def _of_tables(tables: Collection[str]) -> str:
     return f"tabla IN ({literals_sql(tables)})"
 
 
-class Packages(Delivery):
+def catalog_array(texts: Callable[[Sequence[Field]], Sequence[str]]) -> Column:
+    """The array of ``texts``, free of commas, that describes the layout of the row's ``tabla``."""
+    cases = (f"WHEN '{name}' THEN '{','.join(texts(layout))}'" for name, layout in TABLES.items())
+    return F.expr(f"split(CASE tabla {' '.join(cases)} END, ',')")
+
+
+def _names_by_slot(layout: Sequence[Field]) -> list[str]:
+    held = dict(zip(slots_of(layout), names(layout)))
+    return [held.get(slot, "") for slot in SLOTS]
+
+
+def _rebalanced(unpacked: DataFrame) -> DataFrame:
+    """Gathers the many small files of a table, and cuts a long one up."""
+    stretched = unpacked.withColumn("stretch", F.expr(f"first_line_no div {_STRETCH_LINES}"))
+    return stretched.hint("rebalance", "tabla", "stretch").drop("stretch")
+
+
+def _stored_by_table(rows: DataFrame, scratch: Folder | None) -> tuple[DataFrame, bool]:
+    """The rows from a folder per table, and whether any stem from a damaged archive."""
+    scratch = scratch or scratch_folder(rows.sparkSession)
+    path = f"{scratch.uri}/unpacked"
+    rows.write.options(**_STAGING_OPTIONS).parquet(path, partitionBy="tabla")
+    stored = scratch.spark.read.schema(rows.schema).parquet(path)
+    return stored, not stored.where(f"{_of_tables([SUMMARY])} AND has_strays").isEmpty()
+
+
+@dataclass(eq=False)
+class Archived(Delivery):
     """Any number of archived deliveries, kept apart by ``paquete_id``.
 
     In each readable archive a table is the first regular file whose base name contains the table's
@@ -36,40 +84,28 @@ class Packages(Delivery):
     with the wrong number of fields are skipped, and missing or unreadable values become null.
     """
 
-    def __init__(self, unpacked: DataFrame, scope: tuple[str, ...] = (PACKAGE,)):
-        self.unpacked = unpacked
-        self.scope = scope
+    unpacked: DataFrame
+    has_strays: bool = True
+    scope: tuple[str, ...] = (PACKAGE,)
 
-    def staged(self, scratch: Folder | None = None) -> "Packages":
-        """Inflate the archives once into scratch space, where each table can be read on its own."""
-        scratch = scratch or scratch_folder(self.unpacked.sparkSession)
-        path = f"{scratch.uri}/unpacked"
-        # Rebalancing gathers the many small files of a table, and cuts a long one up.
-        (
-            self.unpacked.withColumn("stretch", F.expr(f"first_line_no div {_STRETCH_LINES}"))
-            .hint("rebalance", "tabla", "stretch")
-            .drop("stretch")
-            .write.options(**_STAGING_OPTIONS)
-            .parquet(path, partitionBy="tabla")
-        )
-        return Packages(scratch.spark.read.schema(self.unpacked.schema).parquet(path), self.scope)
-
-    @contextmanager
-    def while_staged(self) -> Iterator["Packages"]:
-        """Like ``staged``, but the space is given back at the end of a ``with`` block."""
-        with scratch_folder(self.unpacked.sparkSession) as scratch:
-            yield self.staged(scratch)
-
-    def only(self, chosen: DataFrame) -> "Packages":
+    def only(self, chosen: DataFrame) -> Self:
         """The packages that have a row in ``chosen``, whose columns become the scope."""
-        return Packages(skew_join(self.unpacked, chosen, [PACKAGE]), tuple(chosen.columns))
+        unpacked = skew_join(self.unpacked, chosen, [PACKAGE])
+        return replace(self, unpacked=unpacked, scope=tuple(chosen.columns))
 
-    def _blocks(self, tables: Collection[str]) -> DataFrame:
-        return self.unpacked.where(_of_tables(tables))
+    @property
+    def _summaries(self) -> DataFrame:
+        return self.unpacked.where(_of_tables([SUMMARY]))
+
+    @property
+    def _contents(self) -> DataFrame:
+        if not self.has_strays:
+            return self.unpacked
+        return not_listed_in(self.unpacked, self._summaries.where("has_strays"), [PACKAGE])
 
     def archives(self) -> DataFrame:
         """Each archive's name, SHA-256 ``digest`` and, if it cannot be read, its ``problem``."""
-        return self._blocks([SUMMARY]).select(*self.scope, "nombre", "digest", "problem")
+        return self._summaries.select(*self.scope, "nombre", "digest", "problem")
 
     def unreadable(self) -> DataFrame:
         return self.archives().where("problem IS NOT NULL")
@@ -80,8 +116,7 @@ class Packages(Delivery):
     def manifest(self) -> DataFrame:
         """Per archive and catalog table: found (and in which file), missing or unreadable."""
         return (
-            self._blocks([SUMMARY])
-            .select(*self.scope, "problem", "members", each_of(TABLES).alias("tabla"))
+            self._summaries.withColumn("tabla", each_of(TABLES))
             .withColumn("member", F.try_element_at("members", "tabla"))
             .selectExpr(
                 *self.scope,
@@ -94,16 +129,107 @@ class Packages(Delivery):
             )
         )
 
+
+class ParsedPackages(Archived):
+    """Packages whose lines have been split and typed, so that a report reads only its columns."""
+
+    def records(self, tables: Collection[str]) -> DataFrame:
+        """The rows of some tables, with their values in the ``SLOTS``."""
+        return self._contents.where(f"{_of_tables(tables)} AND is_record")
+
+    def alike(self, tables: Collection[str]) -> DataFrame:
+        """Tables of one layout together, told apart by ``tabla``."""
+        layout = TABLES[next(iter(tables))]
+        columns = (f"{slot} AS {name}" for slot, name in zip(slots_of(layout), names(layout)))
+        return self.records(tables).selectExpr(*self.scope, "tabla", "line_no", *columns)
+
+    def table(self, name: str) -> DataFrame:
+        return self.alike([name]).drop("tabla")
+
+    def listings(self, tables: Collection[str]) -> DataFrame:
+        return self.records(tables).selectExpr(*self.scope, "tabla", f"long_0 AS {PERSON}")
+
+    def load_counts(self) -> DataFrame:
+        """Per data file with any lines: rows loaded, ragged lines skipped and unreadable values."""
+        return (
+            self._contents.where(_of_tables(DATA_TABLES))
+            .groupBy(*self.scope, "tabla")
+            .agg(
+                F.expr("count_if(is_record) AS n_rows"),
+                F.expr("count_if(NOT is_record) AS n_skipped_lines"),
+                F.expr("sum(if(is_record, n_unreadable, 0)) AS n_unreadable_values"),
+            )
+        )
+
+
+class Packages(Archived):
+    """Packages as lines of text, for work that needs what was written and not only its value."""
+
+    def staged(self, scratch: Folder | None = None) -> "Packages":
+        """Inflate the archives once into scratch space, where each table can be read on its own."""
+        return Packages(*_stored_by_table(_rebalanced(self.unpacked), scratch), self.scope)
+
+    @contextmanager
+    def while_staged(self) -> Iterator["Packages"]:
+        """Like ``staged``, but the space is given back at the end of a ``with`` block."""
+        with scratch_folder(self.unpacked.sparkSession) as scratch:
+            yield self.staged(scratch)
+
+    def parsed(self, scratch: Folder | None = None, *, by_header: bool = False) -> ParsedPackages:
+        """Inflate, split and type the archives in one pass into scratch space.
+
+        With ``by_header``, a file's own header takes the catalog's place in naming its fields and
+        in saying how many a line must have. A repeated name means its first position, a catalog
+        column that the file lacks is null, and further columns are ignored.
+        """
+        kept = [*self.scope, "tabla", *_SUMMARY_COLUMNS]
+        places = "transform(wanted, name -> int(array_position(given, nullif(name, ''))) - 1)"
+        lines = (
+            _rebalanced(self.unpacked)
+            .withColumns({
+                "given": header_names("header") if by_header else catalog_array(names),
+                "wanted": catalog_array(_names_by_slot),
+            })
+            .selectExpr("*", f"{places} AS places", "size(given) AS width")
+            .selectExpr("*", r"posexplode_outer(split(text, '\n')) AS (offset, line)")
+            .where("line IS DISTINCT FROM ''")
+        )
+        texts = {slot: f"get(fields, get(places, {number}))" for number, slot in enumerate(SLOTS)}
+        values = (f"{typed_sql(texts[slot], kind)} AS {slot}" for slot, kind in SLOTS.items())
+        unreadable = " + ".join(
+            f"if({slot} IS NULL AND {is_present_sql(texts[slot])}, 1, 0)"
+            for slot, kind in SLOTS.items()
+            if kind != "string"
+        )
+        rows = (
+            select_once(lines, "*", fields=split_fields("line"))
+            .selectExpr("*", *values)
+            .selectExpr(
+                *kept,
+                "first_line_no + offset AS line_no",
+                "size(fields) = width AS is_record",
+                f"{unreadable} AS n_unreadable",
+                *SLOTS,
+            )
+        )
+        return ParsedPackages(*_stored_by_table(rows, scratch), self.scope)
+
+    @contextmanager
+    def while_parsed(self, *, by_header: bool = False) -> Iterator[ParsedPackages]:
+        """Like ``parsed``, but the space is given back at the end of a ``with`` block."""
+        with scratch_folder(self.unpacked.sparkSession) as scratch:
+            yield self.parsed(scratch, by_header=by_header)
+
     def headers(self, tables: Collection[str]) -> DataFrame:
         """The ``header`` of each file that has one, as trimmed, lower-case names."""
-        first_blocks = self._blocks(tables).where("first_line_no = 2")
+        first_blocks = self._contents.where(f"{_of_tables(tables)} AND first_line_no = 2")
         return first_blocks.select(*self.scope, "tabla", header_names("header").alias("header"))
 
     @cached_property
     def _all_lines(self) -> DataFrame:
         widths = " ".join(f"WHEN '{name}' THEN {len(layout)}" for name, layout in TABLES.items())
         origin = [*self.scope, "tabla", "member_path", "header", "width"]
-        blocks = self.unpacked.withColumns(
+        blocks = self._contents.withColumns(
             {"header": header_names("header"), "width": F.expr(f"CASE tabla {widths} END")}
         )
         numbered = r"posexplode(split(text, '\n')) AS (offset, line)"
@@ -156,7 +282,7 @@ def stored_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The ``headers`` of the data files in an input folder's packages, without their lines."""
     archives = spread(read_table(spark, folder, "paquetes"), PACKAGE)
     unpacked = unpack(archives, DATA_TABLES, CODE_PAGE, headers_only=True)
-    return Packages(unpacked).headers(DATA_TABLES)
+    return Packages(unpacked, has_strays=False).headers(DATA_TABLES)
 
 
 def land_stored_archives(spark: SparkSession, folder: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cotejo.catalog import PACKAGE
+from cotejo.catalog import CODE_PAGE, PACKAGE
 from cotejo.functions.labels import any_of, names_of_set
 from cotejo.operators.batches import ARRIVAL, in_batches
 from cotejo.operators.groups import stack
@@ -29,7 +29,11 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def watch_archives(
-    landing: str, store: Store, limits: Limits = CURRENT_LIMITS, pace: Pace = CATCH_UP
+    landing: str,
+    store: Store,
+    limits: Limits = CURRENT_LIMITS,
+    pace: Pace = CATCH_UP,
+    code_page: str = CODE_PAGE,
 ) -> StreamingQuery:
     """Screen each archive once, appending its ``flagged`` people or listing it as ``unreadable``.
 
@@ -42,7 +46,7 @@ def watch_archives(
         empty = empty_files(spark, landing, PACKAGE)
         if UNREADABLE in store.datasets:
             empty = not_listed_in(empty, store.read(UNREADABLE), [PACKAGE])
-        packages = open_packages(stack(archives, empty), SCREENED_TABLES).staged(scratch)
+        packages = open_packages(stack(archives, empty), SCREENED_TABLES, code_page).staged(scratch)
         flagged = (
             assess(packages, limits)
             .where(any_of(RULES))

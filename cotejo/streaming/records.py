@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cotejo.catalog import PERSON
 from cotejo.functions.text import plate
-from cotejo.functions.values import as_period, period_text
+from cotejo.functions.values import as_period, period_of, period_text
 from cotejo.operators.columns import select_once
 from cotejo.operators.groups import stack
 from cotejo.operators.joins import listed_in, skew_join, with_key
@@ -127,6 +127,7 @@ def watch_deaths(landing: str, store: Store, pace: Pace = CATCH_UP) -> Streaming
     A stream-to-stream join would keep all payments of a catch-all id in one task's state. Here both
     histories are stored tables: new payments meet all known deaths, and earlier payments meet the
     deaths that this batch added or moved. A date only moves earlier, so no match is ever withdrawn.
+    Earlier payments are written once, and read only from the month of such a death onwards.
     """
     benefits = read_arrivals(store.spark, landing, "beneficios", pace)
     deaths = read_arrivals(store.spark, landing, "fallecidos", pace)
@@ -149,17 +150,19 @@ def watch_deaths(landing: str, store: Store, pace: Pace = CATCH_UP) -> Streaming
                 scratch,
             )
             dates = stack(moved, known.join(moved, PERSON, "left_anti"))
-            affected = stack(payments, listed_in(store.read(_PAYMENTS), moved, [PERSON]))
+            if earliest := moved.agg(F.min(period_of("death_date"))).first()[0]:
+                history = store.read(_PAYMENTS).where(F.col("period") > earliest)
+                affected = stack(payments, listed_in(history, moved, [PERSON]))
         matches = after_death(affected, dates).select(
             "line_no", PERSON, "tabla", period_text("period").alias("periodo"), "death_date"
         )
         return {
             MATCHES: upsert(matches, ["line_no"]),
-            _PAYMENTS: append(payments),
+            _PAYMENTS: append(payments.sortWithinPartitions("period")),
             _DEATHS: upsert(moved, [PERSON]),
         }
 
-    return start_into(store, events, to_changes, pace)
+    return start_into(store, events, to_changes, pace, logs=[_PAYMENTS])
 
 
 def stream_job_alerts(spark: SparkSession, folder: str) -> DataFrame:

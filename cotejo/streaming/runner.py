@@ -101,7 +101,7 @@ def start_into(
     The checkpoint lies in the store's folder, and each commit is labelled with its batch. A batch
     that Spark repeats after a stop is still computed, because that advances the state, but is not
     committed again. ``scratch`` is removed after the batch. Now and then the store is compacted,
-    except for the append-only ``logs`` that the stream never reads back.
+    except for the append-only ``logs``, which would only be copied.
     """
 
     def apply(rows: DataFrame, batch_id: int) -> None:

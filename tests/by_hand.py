@@ -5,14 +5,14 @@ import gzip
 import io
 import re
 import tarfile
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache
 
 import duckdb
 
-from cotejo.catalog import BENEFIT_TABLES, DATA_TABLES, TABLES
+from cotejo.catalog import BENEFIT_TABLES, DATA_TABLES, TABLES, names
 from cotejo.functions.values import MISSING_MARKERS
 from cotejo.sources.delivery import STORED_SCHEMAS
 from cotejo.statements import statement_of
@@ -57,6 +57,7 @@ def header_of(content: bytes, encoding: str) -> list[str]:
 class Archive:
     receipt: dict
     files: list[tuple[str, bytes]] | None
+    by_header: bool = False
 
     @property
     def id(self) -> int:
@@ -77,17 +78,21 @@ class Archive:
 
     def rows(self, table: str) -> list[dict]:
         layout = TABLES[table]
-        return [
-            {"line_no": number}
-            | {name: read_value(text, kind) for (name, kind), text in zip(layout, fields)}
+        header = self.header(table) if self.by_header else names(layout)
+        named = (
+            (number, dict(zip(reversed(header), reversed(fields))))
             for number, _, fields in self.lines(table)
-            if len(fields) == len(layout)
+            if len(fields) == len(header)
+        )
+        return [
+            {"line_no": number} | {name: read_value(texts.get(name), kind) for name, kind in layout}
+            for number, texts in named
         ]
 
     def people(self, table: str) -> set[int]:
         return {row["id_persona"] for row in self.rows(table)} - {None}
 
-    def run(self, report: Callable) -> list[tuple]:
+    def run(self, report: Callable, active_list: Iterable[dict] = ()) -> list[tuple]:
         """A report's SQL statement over this archive's tables alone."""
         database = duckdb.connect()
         for table in DATA_TABLES:
@@ -99,6 +104,7 @@ class Archive:
             for row in self.rows(table)
         ]
         database.register("beneficios", arrow_table("beneficios", benefits))
+        database.register("cuits", arrow_table("cuits", active_list))
         return database.execute(statement_of(report)).fetchall()
 
 
@@ -115,12 +121,12 @@ def archives_in(folder: str) -> list[Archive]:
     return [Archive(row, _regular_files(row["contenido"])) for row in rows_of(folder, "paquetes")]
 
 
-def readable_in(folder: str) -> list[Archive]:
+def readable_in(folder: str, by_header: bool = False) -> list[Archive]:
     """The readable archives, from the oldest cut-off and smallest id to the newest."""
-    readable = [archive for archive in archives_in(folder) if archive.files is not None]
+    readable = [replace(a, by_header=by_header) for a in archives_in(folder) if a.files is not None]
     return sorted(readable, key=lambda archive: (archive.receipt["corte"], archive.id))
 
 
 @cache
-def per_delivery(folder: str, report: Callable) -> list[tuple]:
-    return [(archive.id, *row) for archive in readable_in(folder) for row in archive.run(report)]
+def per_delivery(folder: str, report: Callable, by_header: bool = False) -> list[tuple]:
+    return [(a.id, *row) for a in readable_in(folder, by_header) for row in a.run(report)]

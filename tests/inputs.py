@@ -255,5 +255,11 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         (1003, 102, "1", "202201", 800000.0), (1004, 102, "1", "202201", None),
     )
     return tables | {
-        "tca": codes, "paquetes": _messy_packages(rng), "archivos": _messy_loose_files(rng)
+        "tca": codes,
+        "paquetes": _messy_packages(rng),
+        "archivos": _messy_loose_files(rng),
+        "cuits_oficinas": [
+            {"oficina": rng.choice(["A", "c/d=e", "Z"]), "cuit": rng.choice([None, *range(14)])}
+            for _ in range(30)
+        ],
     }

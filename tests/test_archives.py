@@ -2,12 +2,16 @@
 
 import gzip
 import tarfile
+from unittest.mock import patch
 
 import pytest
 
-from cotejo.sources.files import read_files
+from cotejo.functions.text import code_page_characters
+from cotejo.plans import coverage, screening
+from cotejo.sources import archives
+from cotejo.sources.files import land_files, read_files
 from cotejo.sources.packages import open_packages, read_packages
-from tests.checks import assert_same_rows
+from tests.checks import assert_same_rows, frame
 from tests.inputs import archive_of, table_file, tar_of
 
 FILES = {
@@ -54,3 +58,50 @@ def test_large_files_are_streamed_from_their_path(spark, tmp_path, max_inline_by
     files = read_files(spark, str(tmp_path), "paquete_id", max_inline_bytes)
     assert (files.first().contenido is None) == (max_inline_bytes == 10)
     assert_same_rows(open_packages(files).table("PNC").groupBy("paquete_id").count(), [(42, 200)])
+
+
+def test_an_archive_is_inflated_in_one_pass():
+    large = table_file("PNC", *({"id_persona": number} for number in range(50_000)))
+    content = archive_of({"a PNC and RUBPS": large, "PNC again": large, **FILES})
+    archive = {"paquete_id": 1, "nombre": "a", "contenido": content}
+    with patch.object(gzip._GzipReader, "_rewind", side_effect=AssertionError):
+        *blocks, summary = archives._unpack_one(
+            archive, ["PNC", "RUBPS"], code_page_characters("cp1252"), False
+        )
+    assert sum(block["text"].count("\n") + 1 for block in blocks) == 2 * 50_000
+    assert dict(summary["members"])["PNC"] == ("a PNC and RUBPS", len(large), 3)
+
+
+def test_damage_at_the_end_of_a_large_archive_discards_its_start(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_HELD_BLOCKS", 1)
+    large = archive_of(FILES | {"padding": bytes(1_000_000)})
+    (tmp_path / "id1--whole").write_bytes(large)
+    (tmp_path / "id2--cut").write_bytes(large[:-4])
+    packages = read_packages(spark, str(tmp_path))
+    for form in (packages, packages.staged(), packages.parsed()):
+        assert form.has_strays
+        assert_same_rows(form.table("PNC").groupBy("paquete_id").count(), [(1, 200)])
+
+
+def test_reports_on_parsed_archives_split_no_lines(spark, tmp_path):
+    (tmp_path / "one.tar.gz").write_bytes(archive_of(FILES))
+    packages = read_packages(spark, str(tmp_path)).parsed()
+    for report in (screening.screen(packages), coverage.by_area(packages)):
+        assert "split(" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_any_name_survives_landing(spark, tmp_path):
+    given = list(enumerate(["plain.tgz", "Año: ../100% más+ " * 40, "~tilde", ""]))
+    files = frame(spark, "paquete_id bigint, nombre string, contenido binary", [
+        (number, name, b"" if number % 2 else archive_of(FILES)) for number, name in given
+    ])
+    landed = read_packages(spark, land_files(files, "paquete_id", str(tmp_path)))
+    assert_same_rows(landed.archives().select("paquete_id", "nombre"), given)
+
+
+def test_a_filter_on_the_id_opens_no_other_file(spark, tmp_path):
+    for name in ("id1--a+b 50%", "id2--b"):
+        (tmp_path / name).write_bytes(b"x")
+    wanted = read_files(spark, str(tmp_path), "paquete_id").where("paquete_id IN (1, 3)")
+    (tmp_path / "id2--b").unlink()
+    assert_same_rows(wanted.select("nombre", "contenido"), [("a+b 50%", b"x")])

@@ -1,15 +1,16 @@
 """What the batch jobs write, and how they behave when stopped or run again."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from cotejo.catalog import DATA_TABLES
 from cotejo.cli import main
-from cotejo.jobs import deliveries, loading
+from cotejo.jobs import deliveries, loading, upload
 from cotejo.jobs.upload import configured_database
-from cotejo.plans import coverage, holdings, screening
+from cotejo.plans import coverage, holdings, intake, screening
 from cotejo.sinks.database import Database
 from cotejo.sinks.store import Store
 from cotejo.sources.delivery import read_table
@@ -33,6 +34,17 @@ def files_of(store, name):
     return sorted(Path(store.paths(name)[0].removeprefix("file:")).rglob("part-*"))
 
 
+def stopping_at_second_call(owner, method):
+    original, calls = getattr(owner, method), []
+
+    def once(*arguments):
+        if calls:
+            raise InterruptedError
+        calls.append(original(*arguments))
+
+    return patch.object(owner, method, once)
+
+
 @pytest.fixture
 def archives(spark):
     return lambda *rows: spark.createDataFrame(arrow_table("paquetes", rows))
@@ -58,6 +70,59 @@ def test_evaluation_writes_every_report_per_delivery(spark, messy, store):
         assert header.startswith(b"provincia\tlocalidad\t") and last.startswith(b"TOTAL\t\t\t")
 
 
+def assert_load_report(store, archives):
+    counts = []
+    for archive in archives:
+        for table in filter(archive.lines, DATA_TABLES):
+            n_rows = len(archive.rows(table))
+            counts.append((archive.id, table, n_rows, len(archive.lines(table)) - n_rows))
+    assert_same_rows(store.read("load_counts").drop("n_unreadable_values"), counts)
+    assert store.read("manifest").where("status <> 'unreadable'").count() == 33 * len(archives)
+
+
+def test_the_summary_writes_every_dataset(spark, messy, store):
+    deliveries.summarize(land_stored_archives(spark, messy), store)
+    details = (holdings.multi_vehicle_owners, holdings.multi_property_owners)
+    for report in (screening.eligibility_screen_early, *details):
+        assert_same_rows(store.read(report.__name__), per_delivery(messy, report))
+    assert_same_rows(store.read("profile"), intake.package_profile(spark, messy))
+    areas = per_delivery(messy, coverage.coverage_by_area_raw_sex)
+    as_text = [[None if value == "" else value for value in row] for row in areas]
+    assert_same_rows(store.read("coverage_tsv"), as_text)
+    assert_load_report(store, readable_in(messy))
+
+
+def test_the_older_run_writes_every_dataset(spark, messy, store):
+    deliveries.evaluate_first_records(land_stored_archives(spark, messy), store)
+    for report in (holdings.multi_vehicle_owners_all_rows, holdings.multi_property_owners):
+        assert_same_rows(store.read(report.__name__), per_delivery(messy, report))
+    for table in DATA_TABLES:
+        rows = [(a.id, *row.values()) for a in readable_in(messy) for row in a.rows(table)]
+        assert_same_rows(store.read(table.lower()), rows)
+
+
+def test_the_run_by_header_writes_every_dataset(spark, messy, store):
+    deliveries.evaluate_by_header(land_stored_archives(spark, messy), store)
+    details = (holdings.multi_vehicle_owners, holdings.multi_property_owners)
+    for report in (screening.eligibility_screen, coverage.coverage_by_area, *details):
+        assert_same_rows(store.read(report.__name__), per_delivery(messy, report, by_header=True))
+    assert_load_report(store, readable_in(messy, by_header=True))
+
+
+def test_old_layouts_and_another_code_page(spark, tmp_path):
+    files = {
+        "DATOS": "DENO\tID_PERSONA\nPeña\t1\n",
+        "PADRON_AUTOMOTORES": "ID_PERSONA\tMODELO\tDOMINIO\n" + "1\t1999\tAB1\n" * 3,
+        "PNC": "ID_PERSONA\tTBENE\tSUB_TBENE\n1\ta\tb\n",
+    }
+    archive, output = tmp_path / "id1--a", str(tmp_path / "out")
+    archive.write_bytes(archive_of({name: text.encode("cp850") for name, text in files.items()}))
+    main(["by-header", str(archive), output, "--code-page", "cp850"])
+    store = Store(spark, output)
+    assert_same_rows(store.read("reasons"), [(1, 1, "muebles", 3, 1)])
+    assert_same_rows(store.read("eligibility_screen").select("deno", "muebles"), [("Peña", "Si")])
+
+
 def test_reports_run_on_dumped_tables(spark, messy, store):
     deliveries.dump_tables(land_stored_archives(spark, messy), store)
     dumped = deliveries.dumped(store)
@@ -142,6 +207,16 @@ def test_loading_resumes_and_gives_the_rows_to_the_smallest_id(spark, store, arc
     )
 
 
+def test_a_load_that_stops_midway_keeps_its_finished_groups(spark, store, archives):
+    backlog = archives(*(package(number, delivery(number % 2)) for number in range(3)))
+    with stopping_at_second_call(Store, "commit"), pytest.raises(InterruptedError):
+        loading.load_archives(backlog, store, group_size=2)
+    store, finished = Store(spark, store.folder.uri), [(n, "loaded", None, 2) for n in (0, 1)]
+    assert_same_rows(loading.ledger(store), finished)
+    loading.load_archives(backlog, store, group_size=2)
+    assert_same_rows(loading.ledger(store), [*finished, (2, "duplicate", 0, 0)])
+
+
 def test_only_offices_with_a_newer_delivery_are_rewritten(spark, store, archives):
     current = [package(n, delivery(n), office, month=2) for n, office in enumerate("ABCDE")]
     loading.refresh_offices(archives(*current), store)
@@ -152,7 +227,9 @@ def test_only_offices_with_a_newer_delivery_are_rewritten(spark, store, archives
         package(13, archive_of({}), "D", month=3),
         current[4],
     )
-    loading.refresh_offices(arrivals, store)
+    with patch.object(loading, "open_packages", wraps=loading.open_packages) as opened:
+        loading.refresh_offices(arrivals, store)
+    assert_same_rows(opened.call_args.args[0].select("paquete_id"), [(10,), (12,), (13,)])
     people = store.read("datos").select("oficina", "id_persona")
     assert_same_rows(people, [("A", 10), ("B", 1), ("C", 2), ("E", 4)])
     assert_same_rows(spark.read.parquet(store.paths("datos")[0]).select("oficina"), [("A",)])
@@ -175,22 +252,50 @@ def test_a_stopped_or_late_merge_leaves_newer_identities_alone(spark, store, arc
 def test_job_corrections_do_not_depend_on_the_batches(spark, messy, store):
     jobs = read_table(spark, messy, "empleo_dependiente")
     late = "line_no % 2 = 1 AND periodo_base <=> '202201'"
-    for batch in (f"NOT ({late})", late, late):
+    for batch in (f"line_no < 300 AND NOT ({late})", f"NOT ({late})", "true", late):
         loading.merge_job_records(jobs.where(batch), store)
     expected = database_of(messy).execute(statement_of(loading.job_corrections_upsert)).fetchall()
-    assert_same_rows(store.read("job_months").drop("period"), expected)
+    assert_same_rows(loading.corrected_jobs(store), expected)
     assert store.read("quarantine").count() == jobs.count() - sum(row[-1] for row in expected)
 
+    last_written = spark.read.parquet(store.paths("job_months")[0])
+    touched = jobs.where(late).select(*loading.JOB_MONTH).dropna().distinct()
+    assert_same_rows(last_written.select(*loading.JOB_MONTH), touched)
+
+
+def test_known_line_numbers_with_other_content_are_applied(spark, store, monkeypatch):
+    monkeypatch.setattr(loading, "_MAX_VERSIONS", 1)
+    job = {"cuit_empleador": "9", "periodo_base": "202201"}
+    for person in (1, 2, 1):
+        batch = arrow_table("empleo_dependiente", [job | {"id_persona": person}])
+        loading.merge_job_records(spark.createDataFrame(batch), store)
+    versions = loading.corrected_jobs(store).select("id_persona", "line_no", "n_versions")
+    assert_same_rows(versions, [(1, 1, 1), (2, 1, 1)])
+
+
+def test_a_stopped_upload_leaves_whole_deliveries(spark, tmp_path):
+    for number in (1, 2):
+        (tmp_path / f"id{number}--a").write_bytes(delivery(*range(number)))
+    expected = [(n, table, n) for n in (1, 2) for table in ("datos", "empleo_dependiente")]
+    database = configured_database(spark)
+    with stopping_at_second_call(Database, "replace_listed"), pytest.raises(InterruptedError):
+        upload.upload(str(tmp_path), database, group_size=1)
+    assert_same_rows(upload.uploaded_rows(database), expected[:2])
+    upload.upload(str(tmp_path), database)
+    assert_same_rows(upload.uploaded_rows(database), expected)
+    indexes = "SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex"
+    assert database.query(indexes).where("conglomeratename LIKE '%_PAQUETE_ID'").count() == 16
+
 
 def test_uploads_replace_listed_rows_exactly_once(spark, monkeypatch):
     database = configured_database(spark)
 
-    def upload(listed, *rows):
+    def replace(listed, *rows):
         index = frame(spark, "k bigint", [(key,) for key in listed])
         data = frame(spark, "k bigint, v string", rows)
         database.replace_listed({"ix": index, "t": data}, "k", "ix")
 
-    upload([1, 2, 3], (1, "ñ" * 40_000), (2, "b"), (3, "c"))
+    replace([1, 2, 3], (1, "ñ" * 40_000), (2, "b"), (3, "c"))
     append, repeated = Database._append, []
 
     def append_twice_once(self, rows, table):
@@ -200,7 +305,7 @@ def test_uploads_replace_listed_rows_exactly_once(spark, monkeypatch):
             append(self, rows, table)
 
     monkeypatch.setattr(Database, "_append", append_twice_once)
-    upload([2, 3], (2, None), (2, None))
+    replace([2, 3], (2, None), (2, None))
     assert repeated
     assert_same_rows(database.query("SELECT * FROM t"), [(1, "ñ" * 40_000), (2, None), (2, None)])
     assert database.query("SELECT * FROM sys.systables WHERE tablename LIKE 'STAGE%'").isEmpty()

@@ -1,5 +1,6 @@
 """Reports over archives, against the same archives read by hand."""
 
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -11,7 +12,7 @@ from cotejo.plans import coverage, holdings, intake, offices, screening
 from cotejo.rules import RULES
 from cotejo.streaming.archives import stream_package_screen
 from tests.by_hand import archives_in, per_delivery, read_value, readable_in
-from tests.checks import assert_same_rows
+from tests.checks import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.parametrize("folder", ["messy", "sample", "empty"], indirect=True)
 
@@ -242,13 +243,57 @@ def test_members_of_several_offices(result, folder):
     assert_same_rows(result(offices.members_of_several_offices), expected)
 
 
-def test_streamed_screening(result, folder):
+def reasons_of(screened):
     broken = {}
-    for row in per_delivery(folder, screening.eligibility_screen):
+    for row in screened:
         rules = {rule for rule, flag in zip(RULES, row[-7:]) if flag == "Si"}
         broken.setdefault(row[:2], set()).update(rules)
-    expected = [(*key, ",".join(sorted(rules, key=RULES.index))) for key, rules in broken.items()]
-    assert_same_rows(result(stream_package_screen), expected)
+    return {key: ",".join(sorted(rules, key=RULES.index)) for key, rules in broken.items()}
+
+
+def test_streamed_screening(result, folder):
+    reasons = reasons_of(per_delivery(folder, screening.eligibility_screen))
+    assert_same_rows(result(stream_package_screen), [(*key, why) for key, why in reasons.items()])
+
+
+def test_screening_by_header(result, folder):
+    reasons = reasons_of(per_delivery(folder, screening.eligibility_screen, by_header=True))
+    expected = []
+    for archive in readable_in(folder, by_header=True):
+        vehicles, pensions = (
+            Counter(row["id_persona"] for row in archive.rows(table))
+            for table in ("PADRON_AUTOMOTORES", "PNC")
+        )
+        expected += [
+            (archive.id, one, reasons.get((archive.id, one), ""), vehicles[one], pensions[one])
+            for one in archive.people("DATOS")
+        ]
+    assert_same_rows(result(deliveries.package_screen_by_header), expected)
+
+
+def test_each_delivery_meets_only_the_active_list_of_its_office(result, folder):
+    entries, expected = rows_of(folder, "cuits_oficinas"), []
+    for archive in readable_in(folder):
+        own = [entry for entry in entries if entry["oficina"] == archive.receipt["oficina"]]
+        expected += [(archive.id, *row) for row in archive.run(coverage.active_coverage, own)]
+    assert_same_rows(result(deliveries.package_active_coverage), expected)
+
+
+def test_self_employment_history(result, folder):
+    months = {}
+    used = {(a.receipt["oficina"], a.receipt["corte"]): a for a in readable_in(folder)}
+    for archive in used.values():
+        for row in archive.rows("EMPLEO_INDEPENDIENTE"):
+            period = (row["periodo_base"] or "").strip(" ")
+            if row["id_persona"] is not None and re.fullmatch("[0-9]{4}(0[1-9]|1[0-2])", period):
+                months.setdefault(row["id_persona"], []).append((period, row["categoria"]))
+    expected = []
+    for person, reported in months.items():
+        periods = {period for period, _ in reported}
+        known = [category for _, category in sorted(one for one in reported if one[1] is not None)]
+        last = known[-1] if known else None
+        expected.append((person, min(periods), max(periods), len(periods), len(set(known)), last))
+    assert_same_rows(result(offices.self_employment_history), expected)
 
 
 def test_resumable_load(result, folder):

@@ -1,11 +1,15 @@
 """A catch-all person with a third of all rows must not end up in one task."""
 
+from datetime import date, timedelta
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
-from cotejo.plans import coverage, holdings, screening
+from cotejo.operators import components
+from cotejo.plans import coverage, holdings, identity, income, networks, screening, worklists
 from cotejo.sources.packages import read_packages
-from tests.checks import executed_plan
+from tests.checks import assert_same_rows, executed_plan
 from tests.inputs import archive_of, table_file, write_tables
 
 ROWS = 30_000
@@ -16,7 +20,7 @@ def skewed(tmp_path_factory):
     people = [0 if number % 3 == 0 else number // 6 for number in range(ROWS)]
     copies = [{"id_persona": person, "dominio": "AB1", "monto": 1e6} for person in people]
     varied = [
-        {"id_persona": person, "cuit": number, "localidad": str(number)}
+        {"id_persona": person, "cuit": number, "localidad": "A", "prov_actividad": str(number)}
         for number, person in enumerate(people)
     ]
     return write_tables(
@@ -26,7 +30,12 @@ def skewed(tmp_path_factory):
         datos=varied,
         padron_automotores=copies,
         inmuebles=copies,
-        empleo_dependiente=copies,
+        empleo_dependiente=[
+            copy | {"periodo_base": "202201", "cuit_empleador": str(number)}
+            for number, copy in enumerate(copies)
+        ],
+        fallecidos=[{"id_persona": person, "ffall": "2021-01-01"} for person in set(people)],
+        cuits=[{"cuit": number} for number in range(ROWS)],
     )
 
 
@@ -51,6 +60,8 @@ def small_cluster(settings):
         screening.eligibility_screen,
         screening.eligibility_screen_first_record,
         coverage.coverage_by_area,
+        coverage.active_coverage,
+        income.payments_after_death,
     ],
 )
 def test_the_hot_partition_of_a_join_is_split(spark, skewed, report):
@@ -59,6 +70,68 @@ def test_the_hot_partition_of_a_join_is_split(spark, skewed, report):
     assert "Broadcast" not in plan
 
 
+def test_the_many_death_dates_of_one_id_are_split(spark, tmp_path):
+    people = [{"id_persona": number} for number in range(ROWS // 10)]
+    notices = [{"id_persona": 0, "ffall": str(number)} for number in range(ROWS // 3)]
+    folder = write_tables(tmp_path, row_group_size=1000, datos=people, fallecidos=people + notices)
+    joins = [
+        line
+        for line in executed_plan(screening.eligibility_screen(spark, folder)).splitlines()
+        if "Join" in line
+    ]
+    assert len(joins) == 2 and all("skew=true" in join for join in joins)
+
+
+def test_screening_reads_jobs_once(spark, skewed, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = executed_plan(screening.eligibility_screen(spark, skewed))
+    assert plan.count("empleo_dependiente.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "report", [networks.identity_clusters, networks.company_networks, networks.co_ownership_groups]
+)
+def test_the_holders_of_one_popular_item_are_linked_by_many_tasks(spark, tmp_path, report):
+    items = [10**10 + (0 if number % 3 == 0 else number // 4) for number in range(ROWS // 2)]
+    rows = [
+        {"id_persona": number, "cuit": item, "cuit_soc": str(item), "dominio": str(item)}
+        for number, item in enumerate(items)
+    ]
+    tables = dict.fromkeys(["datos", "personas_juridicas", "padron_automotores"], rows)
+    with patch.object(components, "connected_components", side_effect=InterruptedError) as linked:
+        with pytest.raises(InterruptedError):
+            report(spark, write_tables(tmp_path, row_group_size=1000, **tables))
+    assert "skew=true" in executed_plan(linked.call_args.args[0])
+
+
+def test_dates_and_documents_of_a_catch_all_id_never_reach_the_tiles(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "4"})
+    days = [date(1950, 1, 1) + timedelta(days=number) for number in range(6000)]
+    folder = write_tables(
+        tmp_path,
+        b00=[{"id_persona": 0, "fnac_orig": day, "ndoc_orig": f"{day:%j%Y}"} for day in days[::2]],
+        datos=[{"id_persona": 0, "fnac": day, "ndoc": int(f"{day:%j%Y}")} for day in days[1::2]],
+    )
+    with patch.object(identity, "closest_distance", wraps=identity.closest_distance) as tiled:
+        assert_same_rows(identity.declared_identity_check(spark, folder), [(0, None, False, False)])
+    assert [call.args[-1] for call in tiled.call_args_list] == ["name"]
+
+
+@pytest.mark.parametrize(
+    ("report", "predicate"),
+    [
+        (screening.screen_as_of_date, "StringContains(periodo_base,202206)"),
+        (worklists.domestic_service_jobs, "StringContains(base,105)"),
+        (worklists.records_over_income_limit, "GreaterThan(monto,70981.0)"),
+    ],
+)
+def test_jobs_are_scanned_once_with_the_filter_pushed(spark, skewed, settings, report, predicate):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = report(spark, skewed)._jdf.queryExecution().sparkPlan().toString()
+    (scan,) = [line for line in plan.splitlines() if "empleo_dependiente.parquet" in line]
+    assert predicate in scan.partition("PushedFilters")[2]
+
+
 def test_ordering_cuts_through_identical_records(spark, skewed):
     report = holdings.multi_property_owners(spark, skewed)
     rows = report.select("id_persona", F.spark_partition_id().alias("part")).collect()

@@ -91,6 +91,13 @@ def test_a_notice_catches_earlier_payments_and_can_be_corrected(spark, store, la
     notify("2021-01-01", "2021-12-01")
     assert_same_rows(matches(), [(line, date(2021, 1, 1)) for line in (1, 2, 4)])
 
+    pay((5, "202106"))
+    notify("2021-02-01")
+    with patch.object(Store, "read", autospec=True, side_effect=Store.read) as read:
+        assert matches().count() == 4
+    assert "payments" not in {call.args[1] for call in read.call_args_list}
+    assert spark.read.parquet(f"{store.folder.uri}/*/payments").count() == 5
+
 
 def test_each_archive_is_screened_or_recorded_once(store, landing):
     person = {"id_persona": 1}
