@@ -36,11 +36,12 @@ def text_slices(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``values`` between successive ``offsets``, as one binary value each."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 class Words(NamedTuple):
-    """The words of some texts: ``distinct[codes[offsets[i]:offsets[i + 1]]]`` are those of text i."""
+    """Split texts. The words of text i are ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
 
     distinct: pa.Array
     codes: np.ndarray

@@ -161,7 +161,7 @@ def flag_contaminated(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, and the ``n_items`` it overlaps.
 
-    Odd rows are treated as in ``find_overlaps``, but a repeated row is returned as often as it came.
+    Odd rows are treated as in ``find_overlaps``, but every repeat of a row is returned.
     """
     found = find_overlaps(docs, benchmark, overlap)
     counts = found.groupBy("row_key").agg(F.count("*").alias("n_items"))

@@ -111,9 +111,9 @@ def near_duplicate_vectors(
     usual cosine of vectors that are no copies; cells are made fine enough to keep those apart.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null
-    or non-finite component. Vectors of different lengths never link. Repeated rows are copies of one
-    another, and each is returned. A null id names no group, so its row is kept only where the group
-    has no other id. Other columns are ignored, and no vectors give no rows.
+    or non-finite component. Vectors of different lengths never link. Repeated rows are copies, and
+    each is returned. A null id names no group, so its row is kept only where the group has no other
+    id. Other columns are ignored, and no vectors give no rows.
     """
     if not (0 <= unrelated < threshold <= 1 and 0 < recall < 1):
         raise ValueError("need 0 <= unrelated < threshold <= 1 and 0 < recall < 1")

@@ -17,7 +17,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(so_far: Column, stride: Column) -> Column:
         return F.transform(
             so_far,
-            lambda value, i: F.when(i >= stride, combine(value, so_far[i - stride])).otherwise(value),
+            lambda own, i: F.when(i >= stride, combine(own, so_far[i - stride])).otherwise(own),
         )
 
     def scan(bound: Column) -> Column:

@@ -58,7 +58,7 @@ class LatticeHash:
     def sized(
         cls, threshold: float, recall: float, n_vectors: int, unrelated: float = 0, seed: int = 0
     ) -> "LatticeHash":
-        """Enough lattices that pairs at the ``unrelated`` cosine rarely meet, and tables for ``recall``.
+        """Lattices enough to part pairs at the ``unrelated`` cosine, and tables for ``recall``.
 
         Gaussian projections make the chance that a pair meets depend on its angle alone, so it is
         measured on simulated pairs and holds for any data.
@@ -67,7 +67,8 @@ class LatticeHash:
         by_chance = cls(threshold, 1, 1, 1, seed)._meeting_rate(far)
         lattices = max(2, ceil(log(max(n_vectors, 1) * cls.probes**2) / -log(by_chance)))
         single = cls(threshold, 1, lattices, seed=seed)
-        return replace(single, tables=ceil(log(1 - recall) / log(1 - single._meeting_rate(_SPREAD))))
+        missed = 1 - single._meeting_rate(_SPREAD)
+        return replace(single, tables=ceil(log(1 - recall) / log(missed)))
 
     def _meeting_rate(self, spread: float) -> float:
         """How often two points that far apart per coordinate share a cell of one table."""
@@ -78,7 +79,7 @@ class LatticeHash:
         return (met.any((1, 2)).sum() + 0.5) / (_TRIAL_PAIRS + 1)
 
     def _probe(self, points: np.ndarray, table: int) -> np.ndarray:
-        """The hashes of the cells to enter. They are linear, so a neighbour's is one addition away."""
+        """The cells to enter, by a linear hash that puts a neighbour one addition away."""
         random = np.random.default_rng([self.seed, table])
         factors = random.integers(-(2**63), 2**63, (self.lattices, _DIMENSIONS))
         centres = nearest_e8(points)

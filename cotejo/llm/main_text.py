@@ -33,10 +33,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _SELF_ENDING = frozenset("a li dt dd tr th td".split())
 # Words in a class, id or role that mark a part of the page other than the article.
 _CHROME_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog footer header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 # A name with one of these words describes a layout ("has-sidebar"), not the part itself.
 _LAYOUT_WORDS = frozenset("has layout no with without".split())
@@ -151,7 +151,7 @@ def _plain(pieces: list[str]) -> str:
 
 
 def _strip_markup(html: str) -> list[_Line]:
-    """The visible blocks of text outside the page's chrome. Unclosed and stray tags are tolerated."""
+    """The visible blocks of text outside the chrome. Unclosed and stray tags are tolerated."""
     lines, pieces, linked, holder = [], [], 0, None
     stack, n_open, broken = [_Element("")], Counter(), False
     lowest = shared_depth = 0
@@ -272,14 +272,14 @@ def _under_headline(lines: list[_Line], hills: list[_Hill], surge: float) -> lis
             first, headline = place, titles[0]
         if headline is not None and hill.height >= least and hill.lines[-1] > headline:
             depth = min(line.shared_depth for line in lines[headline + 1 : hill.lines[-1] + 1])
-            outside = (n for n in range(hill.lines[-1], len(lines)) if lines[n].shared_depth < depth)
-            end = next(outside, len(lines))
+            later = range(hill.lines[-1], len(lines))
+            end = next((n for n in later if lines[n].shared_depth < depth), len(lines))
             return [other for other in hills[first:] if other.lines[0] < end]
     return []
 
 
 def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
-    """The blocks from the foot of the first surge to the dive after the last, joined by blank lines.
+    """The blocks from the foot of the first surge to the dive after the last.
 
     A window of lines surges if it holds ``surge`` times as much text as the fullest one, and dives
     if it holds none. The threshold is relative, so the shortest article is still found. A headline
@@ -305,12 +305,14 @@ def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.5) -> DataFrame:
-    """``(page_id, url, text, n_chars)`` for every row of ``(page_id, url, html)``, without a shuffle.
+    """``(page_id, url, text, n_chars)`` for every row of ``(page_id, url, html)``.
 
-    The whole page is read, in time linear in its length. Character references are decoded and white
-    space inside a block becomes one space. Null or empty HTML, and a page with nothing but chrome,
-    give the empty text. Of equally full parts, both and all between them are kept. Null ids and
-    addresses and repeated rows pass through, other columns are ignored, and no pages give no rows.
+    The whole page is read, in linear time and without a shuffle. Character references are decoded,
+    white space inside a block becomes one space, and blocks are joined by a blank line.
+
+    Null or empty HTML, and a page with nothing but chrome, give the empty text. Of equally full
+    parts, both and all between them are kept. Null ids and addresses and repeated rows pass
+    through, other columns are ignored, and no pages give no rows.
     """
     if window < 1 or not 0 < surge <= 1:
         raise ValueError("window must be positive and surge in (0, 1]")

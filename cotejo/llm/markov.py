@@ -45,7 +45,7 @@ def _pairs(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each pair of successive characters, the log of how much likelier random strings make it."""
+    """For each two successive characters, the log of how much likelier they are if random."""
 
     log_ratios: tuple[float, ...]
 
@@ -104,7 +104,8 @@ def labelled_samples(docs: DataFrame, n_docs: int = 2000, n_words: int = 20_000)
         CASE pmod(number, 8) WHEN 0 THEN string(number) WHEN 1 THEN word || number % 10000
             WHEN 2 THEN word || '_' || number % 100 || '_' || word
             WHEN 3 THEN word || '-' || number % 10000 || '-' || number % 97 || '/' || word
-            WHEN 4 THEN repeat(substr('{ALPHABET}', int(number % {len(ALPHABET)}) + 1, 1), 20) END)"""
+            WHEN 4 THEN repeat(substr('{ALPHABET}', int(number % {len(ALPHABET)}) + 1, 1), 20)
+        END)"""
     random = """array(
         CASE pmod(number, 8) WHEN 0 THEN digest WHEN 1 THEN upper(digest)
             WHEN 2 THEN conv(left(digest, 16), 16, 36) || conv(right(digest, 16), 16, 36)

@@ -90,7 +90,7 @@ def _examples(drawn: pa.Table, total_weight: float) -> list[_Examples]:
 
 
 def _confident(unlabelled: DataFrame, model: QualityModel, confidence: float) -> DataFrame:
-    """The rows that a view, the ``teacher``, is sure of, unless the other is sure of the opposite."""
+    """The rows that a ``teacher`` view is sure of, unless the other is sure of the opposite."""
     opinions = F.array(*(f"scores.{view}_score" for view in VIEWS))
     disputed = (F.array_max(opinions) >= confidence) & (1 - F.array_min(opinions) >= confidence)
     lessons = F.posexplode(F.when(~disputed, opinions)).alias("teacher", "chance")
@@ -148,8 +148,8 @@ def co_train(
     A fit holds at most ``rows_per_class`` labelled rows of each class. Each exchange adds at most
     ``pseudo_labels_per_class`` of the rows to which the other view gives a probability of at least
     ``confidence``, and all these together weigh no more than the true labels. Copies of a text are
-    drawn once. With fewer than two examples of either class there is nothing to tell apart, and the model
-    gives every row 0.5.
+    drawn once. With fewer than two examples of either class there is nothing to tell apart, and the
+    model gives every row 0.5.
     """
     with_label = described.where("label IS NOT NULL").select("digest", "views", "label")
     in_order = [("label", "ascending"), ("digest", "ascending")]

@@ -87,7 +87,7 @@ def _content(words: Words, byte_counts: np.ndarray) -> np.ndarray:
 def _describe(texts: pa.Array, n_chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words, codec = split_words(texts), pa.Codec("zstd", 1)
     buffers = [text.as_buffer() for text in texts]
-    byte_counts = np.array([np.bincount(np.frombuffer(b, np.uint8), minlength=256) for b in buffers])
+    byte_counts = np.array([np.bincount(np.frombuffer(b, "u1"), minlength=256) for b in buffers])
     n_bytes, n_lines = byte_counts.sum(1) + 1, byte_counts[:, ord("\n")] + 1
     measures = np.column_stack([
         np.log1p(n_chars),
@@ -138,7 +138,8 @@ def design_matrices(described: pa.StructArray) -> list[np.ndarray]:
     )
     # Origins are scaled down, so that the ridge penalty asks for more evidence before using them.
     origins = 0.1 * np.c_[
-        sources[:, None] == np.arange(_SOURCE_BUCKETS), langs[:, None] == np.arange(_LANGUAGE_BUCKETS)
+        sources[:, None] == np.arange(_SOURCE_BUCKETS),
+        langs[:, None] == np.arange(_LANGUAGE_BUCKETS),
     ]
     constant = np.ones(len(described))
     return [np.column_stack([constant, content]), np.column_stack([constant, origins, *ramps])]

@@ -32,11 +32,15 @@ def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
 
 
+def _checksum() -> Column:
+    return F.crc32("ids").alias("ids_crc32")
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum."""
     sequences = pack_sequences(read_table(spark, folder, "documents"), Vocabulary.from_file(), 2048)
-    return pieces_of(sequences).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pieces_of(sequences).select(
+        "doc_id", "start", "length", _checksum(), "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -44,8 +48,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place and checksum."""
     path = scratch_folder(spark).uri
     write_token_files(read_table(spark, folder, "documents"), Vocabulary.from_file(), path)
-    stored = read_token_files(spark, path)
-    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", _checksum())
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +89,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality by its content, its metadata and both, and whether it is kept."""
-    return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    docs = read_table(spark, folder, "documents")
+    return score_quality(docs, read_table(spark, folder, "labels"))
 
 
 def html_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ _ASSIGNMENT = (
 _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 _HEX = "[0-9a-f]{32,}"
 _CANDIDATE = "[A-Za-z0-9+/_-]{16,}={0,2}"
+_SHOWN = ("kind", "start", "end")
 _SPANS = "array<struct<start int, rank int, end int, kind string>>"
 
 
@@ -75,9 +76,10 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = 12
 
     def keep(span: Column, reach: Column) -> Column:
         adds = (span["kind"] != RANDOM_KIND) | (span["end"] > reach)
-        return F.when(adds, F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        return F.when(adds, F.struct(*(span[name].alias(name) for name in _SHOWN)))
 
-    found = F.sort_array(F.concat(*(_matches(text, rank, *rule) for rank, rule in enumerate(rules))))
+    by_kind = (_matches(text, rank, *rule) for rank, rule in enumerate(rules))
+    found = F.sort_array(F.concat(*by_kind))
     return let(found, lambda spans: F.array_compact(F.zip_with(spans, _reach(spans), keep)))
 
 

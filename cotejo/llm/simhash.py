@@ -79,7 +79,7 @@ class Ring:
     def keys(self, head: int) -> Iterator[tuple[int, int]]:
         """``(start, mask)`` for each way to spend the budget of a chain's first ``head`` segments.
 
-        Two fingerprints within the distance are equal under one of the masks of their chain's start.
+        Two fingerprints within the distance are equal under a mask of their chain's start.
         """
         for spent in combinations(range(head), self.budget(head)):
             if all(rank < self.budget(place + 1) for rank, place in enumerate(spent)):
@@ -157,7 +157,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
     prints = fingerprint(whole_text(), shingle_words).alias("fingerprint")
-    return fingerprint_components(materialize(docs.select("doc_id", row_key(), prints)), max_distance)
+    rows = materialize(docs.select("doc_id", row_key(), prints))
+    return fingerprint_components(rows, max_distance)
 
 
 def drop_near_duplicates(

@@ -247,7 +247,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score, predicted)`` for every row, from its whole text alone and without a shuffle.
+    """``(doc_id, score, predicted)`` for every row, from its whole text and without a shuffle.
 
     ``predicted`` is 1 from a score of 0.5 up. A null or empty text averages to the zero vector and
     gets the score of a text without any telling n-gram. Rows with null or repeated ids are scored

@@ -29,7 +29,7 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 
 
 def _digested(rows: DataFrame, host: str, path: str, digest: str, prefix_bits: int) -> DataFrame:
-    """Add the expression's digest and its ``prefix``. No host holds the ``#`` that separates them."""
+    """Add the digest of ``host#path``, which no other pair spells, and its ``prefix``."""
     hashed = rows.withColumn(digest, F.sha2(F.concat_ws("#", host, path), 256))
     leading = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
     return hashed.withColumns(

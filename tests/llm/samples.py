@@ -1,6 +1,7 @@
 """Small tables for the corpus operators. All their text is made up for the tests."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 from itertools import product
 
@@ -24,7 +25,7 @@ ODD_TEXTS = [
     (9004, "the same row twice"),
     (9005, "one id"),
     (9005, "but two texts"),
-    (-7, "ÄÖ ΟΔΟΣ İ e\u0301 \u0301x 😀\u00a0no\u2003break\x0bVT\x0cFF\x1cFS\x00 it's <|endoftext|>!"),
+    (-7, "Ä ΟΣ İ e\u0301 \u0301x 😀\u00a0no\u2003break\x0bVT\x0cFF\x1cFS\x00 it's <|endoftext|>!"),
 ]
 
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -46,10 +47,11 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, texts: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Documents with extra columns of clashing names, and with nulls among their metadata."""
-    rows = [
-        (doc_id, text, *(("en", f"site{len(text) % 3}", len(text)) if len(text or "") % 9 else [None] * 3))
-        for doc_id, text in texts
-    ]
+
+    def metadata(size: int) -> tuple:
+        return ("en", f"site{size % 3}", size) if size % 9 else (None, None, None)
+
+    rows = [(doc_id, text, *metadata(len(text or ""))) for doc_id, text in texts]
     return with_clashes(table(spark, DOCUMENT, rows))
 
 
@@ -79,4 +81,4 @@ def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
 
 
 def is_native(plan: str) -> bool:
-    return not any(step in plan for step in ("Python", "Pandas", "InArrow", "Cartesian", "NestedLoop"))
+    return not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)

@@ -43,7 +43,8 @@ def test_every_stage_takes_effect(spark, tmp_path, ids_of):
 
 def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     folder, docs = write_inputs(spark, tmp_path, []), documents(spark, ODD_TEXTS)
-    *filtered, packed = (materialize(stage(spark, docs, folder)) for _, stage in corpus_pipeline.STAGES)
+    results = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    *filtered, packed = map(materialize, results)
     assert all(kept.dtypes == docs.dtypes for kept in filtered)
     assert [kept.count() for kept in filtered] == [7, 7, 10, 10]
     assert_same_rows(filtered[-1].select("doc_id", "text"), ODD_TEXTS)

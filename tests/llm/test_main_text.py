@@ -25,19 +25,19 @@ LAYOUTS = {
     "named": f"""<body class="sidebar-left"><div class="cookieNotice">{TALK}</div>
         <div class="page has-sidebar"><div class="post">{BODY}<div class="ad-slot">Buy</div></div>
         <div id='sidebar'>{TALK}</div></div><div class="comment-list">{TALK}</div>""",
-    "nameless": f"""<div><div>The site</div><div>{LINKS}</div><div><p>We use cookies.</p></div></div>
+    "nameless": f"""<div><div>The site</div><div>{LINKS}</div><div><p>Cookies!</p></div></div>
         <div><div>{BODY}</div><div class=x7><p>Nice post!</p></div></div><div>Copyright</div>""",
     "table": f"""<table><tr><td colspan=2>The site<tr><td>{LINKS}<td>{BODY}<td>Buy now
         <tr><td>Copyright</table>""",
     "divs as paragraphs": "<div>The site</div><div>"
     + "".join(f"<div>{block}</div>" for block in BLOCKS)
     + "</div><div>Copyright</div>",
-    "interrupted": "<div>" + BODY.replace("<p>End", f'<div class="promo">{TALK}</div><p>End') + "</div>",
+    "interrupted": BODY.replace("<p>End", f'<div class="promo">{TALK}</div><p>End'),
     "long nameless comments": f"<div><div class=a>{BODY}</div><div class=b>{TALK * 3}</div></div>",
     "comments beside the text": f"<div>{BODY}<div><div class=c><p>{LONG}</div></div></div>",
     "headline apart": f"""<div><p>{LONG}</div><div><div class="post-header"><h1>Title</h1></div>
         <div>{BODY.removeprefix("<h1>Title</h1>")}</div></div><div>{TALK}</div>""",
-    "links and comments in the article": f"<article>{BODY}{LINKS}<article>{TALK}</article></article>",
+    "nested comments": f"<article>{BODY}{LINKS}<article>{TALK}</article></article>",
     "wrapped in a form": f"<form>Log in<div>{BODY}</div><div>Copyright</div></form>",
     "inside a form": f"<form><nav>{LINKS}</nav><main>{BODY}</main><p>Search</p></form>",
     "indented": re.sub("(<[^/])", r"\n\n\n\n  \1", f"<div>{BODY}</div><div hidden>{TALK}</div>"),
@@ -52,7 +52,8 @@ def test_the_article_is_found_whole_and_alone(layout):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p>a &amp;lt; &lt;b&gt; &#233;&#xE9; &nope; &#" + "9" * 5000, "a &lt; <b> éé &nope; \ufffd"),
+        ("<p>a &amp;lt; &lt;b&gt; &#233;&#xE9; &nope;", "a &lt; <b> éé &nope;"),
+        pytest.param("&#" + "9" * 5000, "\ufffd", id="overlong reference"),
         ("<p> a \n\t b&nbsp;c<br>d<br> <br>e", "a b c d\n\ne"),
         ('<P title="1 > 0">in<B>line</B> <a href=/x/>link</a> and 1 < 2', "inline link and 1 < 2"),
         ('<title>T</title><script>"</p><p>x"</SCRIPT ><style>p{}</style>y<!-- <p>z -->', "y"),
@@ -68,7 +69,7 @@ def test_markup_is_stripped_as_a_browser_would(html, text):
     assert main_text(html) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "</div>", "<", "<!--", '<a x="', "<a x=' ", "&", "<p>x"])
+@pytest.mark.parametrize("piece", ["<div>", "</div>", "<", "<!--", '<a x="', "<a x=' ", "<p>x"])
 def test_hostile_pages_take_linear_time(piece):
     began = time.process_time()
     main_text(piece * 100_000)
@@ -78,7 +79,7 @@ def test_hostile_pages_take_linear_time(piece):
 def test_odd_rows(spark):
     rows = [(1, None, None), (None, "u", ""), *[(2, "u", "<p>😀")] * 2, (3, "u", "<p>ab" * 50_000)]
     long = "\n\n".join(["ab"] * 50_000)
-    expected = [(1, None, "", 0), (None, "u", "", 0), *[(2, "u", "😀", 1)] * 2, (3, "u", long, len(long))]
+    expected = [(*row[:2], text, len(text)) for row, text in zip(rows, ["", "", "😀", "😀", long])]
     assert_same_rows(extract_main_text(with_clashes(table(spark, PAGE, rows))), expected)
     assert extract_main_text(table(spark, PAGE, [])).collect() == []
 

@@ -40,7 +40,7 @@ def test_every_id_lies_in_exactly_one_piece(spark, vocabulary, ids_of):
             found.append((doc_id, start, doc_tokens, tuple(ids[offset:used])))
         assert used == n_tokens <= 100
         assert ids[used:] == ([] if used.bit_count() == 1 else [7] * (100 - used))
-        assert [piece.length for piece in pieces] == sorted((p.length for p in pieces), reverse=True)
+        assert pieces == sorted(pieces, key=lambda piece: -piece.length)
     whole = [(doc_id, ids_of(text)) for doc_id, text in texts]
     assert_same_rows(found, [
         (doc_id, start, len(ids), tuple(ids[start : start + 100]))

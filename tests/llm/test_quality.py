@@ -61,7 +61,8 @@ def test_without_both_classes_every_text_stays(spark):
 
 def test_held_out_accuracy_and_calibration(spark, sample):
     shown = read_table(spark, sample, "labels").where("doc_id % 2 = 0")
-    scored = dict(score_quality(read_table(spark, sample, "documents"), shown)["doc_id", "score"].collect())
+    docs = read_table(spark, sample, "documents")
+    scored = dict(score_quality(docs, shown).select("doc_id", "score").collect())
     hidden = [label for label in rows_of(sample, "labels") if label["doc_id"] % 2]
     truth, scores = np.array([(one["quality"], scored[one["doc_id"]]) for one in hidden]).T
     assert np.mean((scores >= 0.5) == truth) >= 0.97

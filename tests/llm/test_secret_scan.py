@@ -14,11 +14,13 @@ from cotejo.llm.secret_scan import find_secrets, redact_secrets
 from tests.checks import assert_same_rows, plan_of, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, is_native, prose, table
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 RULES = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 FRAGMENTS = [
     "password", "API_KEY", "Token", "to\u212aen", "secret", "=", ": ", " = '", '"', " ", "\n", "😀",
-    "\ufeff", "é", "AKIA", "MADEUP234567", "0123456789abcdef", "0123456789abcdef", "short", "token=",
+    "\ufeff", "é", "AKIA", "MADEUP234567", *["0123456789abcdef"] * 2, "short", "token=",
 ]
 
 
@@ -50,7 +52,8 @@ def model(spark):
 def test_spans_and_redaction_equal_a_plain_scan(spark, model):
     rng = random.Random(1)
     texts = [(n, "".join(rng.choices(FRAGMENTS, k=60))) for n in range(400)]
-    texts += [*ODD_TEXTS, (500, "é token=madeup12345 " * 20_000), (501, "token=secret: madeup12345")]
+    texts += [*ODD_TEXTS, (500, "é token=madeup12345 " * 20_000)]
+    texts += [(501, "token=secret: madeup12345")]
     docs = documents(spark, texts)
     scanned, cleaned = find_secrets(docs, model).collect(), redact_secrets(docs, model)
     assert cleaned.columns == docs.columns
@@ -68,7 +71,7 @@ def test_the_models_tell_unseen_keys_from_identifiers(spark, model):
     names = """getUserAccountBalance MAX_CONNECTION_POOL_SIZE internationalization 4111111111111111
         AbstractSingletonProxyFactoryBean src/main/resources/application x86_64-unknown-linux-gnu
         state-of-the-art-performance XMLHttpRequestUpload convert_utf8_to_utf16 2024-01-31-release
-        Donaudampfschifffahrtsgesellschaft ---------------------------- test_sha256_checksum""".split()
+        Donaudampfschifffahrtsgesellschaft ------------------------- test_sha256_checksum""".split()
     docs = documents(spark, [(n, f"see {one}, then") for n, one in enumerate(keys + names)])
     found = [row.spans for row in find_secrets(docs, model).collect()]
     assert sum(spans == [("random", 4, 32)] for spans in found[: len(keys)]) >= 0.95 * len(keys)
@@ -76,7 +79,8 @@ def test_the_models_tell_unseen_keys_from_identifiers(spark, model):
 
 
 def test_the_models_follow_the_labels_they_are_given(spark):
-    rows = [*[("abababab", True), ("aabbaabb", False)] * 50, (None, True), ("", False), ("ab", None)]
+    rows = [*[("abababab", True), ("aabbaabb", False)] * 50, (None, True), ("", False)]
+    rows += [("ab", None)]
     model = train_randomness(table(spark, "sample string, is_random boolean", rows))
     ratios = [model.log_likelihood_ratio(F.lit(value)) for value in ("ababab", "aaabbb")]
     alternating, doubled = spark.range(1).select(*ratios).first()
@@ -94,7 +98,8 @@ def test_the_sample_corpus_has_only_secrets_of_known_shapes(spark, sample):
         spans = plain_spans(doc["text"])
         listing = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in RULES)
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listing.encode()).hexdigest(), listing))
+        digest = hashlib.sha256(listing.encode()).hexdigest()
+        expected.append((doc["doc_id"], *counts, digest, listing))
     scanned = secret_scan(spark, sample)
     assert_same_rows(scanned, expected)
     assert is_native(plan_of(scanned)) and "Exchange" not in plan_of(scanned)

@@ -68,7 +68,7 @@ def test_chains_and_crowds_of_fingerprints_equal_all_pairs(spark, tuning):
 
 def test_odd_rows(spark):
     long = prose(random.Random(2), 70_000)
-    texts = [*ODD_TEXTS, (20, long), (10, long.upper() + " and more"), (30, "a tie of two shingles")]
+    texts = [*ODD_TEXTS, (20, long), (10, long.upper() + " more"), (30, "a tie of two shingles")]
     docs = documents(spark, texts)
     expected = by_all_pairs([(doc_id, plain_fingerprint(text)) for doc_id, text in texts])
     found = near_duplicates(docs).collect()

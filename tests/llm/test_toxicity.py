@@ -31,7 +31,7 @@ def model(spark):
 
 def test_unseen_misspellings_share_the_vectors_of_the_word(spark, model):
     rng = random.Random(1)
-    endings = ["blorkheadz BLORKHED!", "snazzzwit snazzwitt", "krudmonger, crudmongers", "", "hello"]
+    endings = ["blorkheadz BLORKHED!", "snazzzwit snazzwitt", "krudmonger, crudmongers", "", "hi"]
     docs = documents(spark, [(n, f"{prose(rng, 40)} {end}") for n, end in enumerate(endings)])
     assert [row.predicted for row in score_toxicity(docs, model).collect()] == [1, 1, 1, 0, 0]
 
@@ -47,7 +47,8 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
 
 def test_nothing_to_learn_from_or_to_score(spark):
     blank = train_toxicity(documents(spark, []), table(spark, LABEL, []))
-    assert {row.score for row in score_toxicity(documents(spark, ODD_TEXTS), blank).collect()} == {0.5}
+    scored = score_toxicity(documents(spark, ODD_TEXTS), blank)
+    assert {row.score for row in scored.collect()} == {0.5}
     assert score_toxicity(documents(spark, []), blank).collect() == []
 
 
@@ -57,8 +58,8 @@ def test_held_out_labels_are_predicted_but_never_read(spark, sample, tmp_path):
     labels = rows_of(sample, "labels")
     held_out = [label for label in labels if scored[label["doc_id"]].held_out]
     for toxic, least in ((1, 0.75), (0, 0.95)):
-        hits = [scored[one["doc_id"]].predicted == toxic for one in held_out if one["toxic"] == toxic]
-        assert sum(hits) >= least * len(hits)
+        guesses = [scored[one["doc_id"]].predicted for one in held_out if one["toxic"] == toxic]
+        assert guesses.count(toxic) >= least * len(guesses)
 
     for label in held_out:
         label["toxic"] ^= 1

@@ -11,8 +11,9 @@ from tests.checks import assert_same_rows, plan_of
 from tests.llm.samples import is_native, table, with_clashes
 
 PAGE, RULE = "page_id bigint, url string", "verdict string, host string, path string"
-HOSTS = ["test", "a.test", "A.B.test", "aa.test", "b.test", "É.test", "a.test.", "a.test:80", ".test"]
+HOSTS = "test a.test A.B.test aa.test b.test É.test a.test. a.test:80 .test".split()
 PATHS = ["", "/", "/e", "/en", "/en/", "/EN/", "/en/é/1", "/a"]
+ENDINGS = ["", "?u=y://b.test/", "#/en"]
 
 
 def plain_verdict(url, rules):
@@ -31,20 +32,23 @@ def plain_verdict(url, rules):
 @pytest.mark.parametrize("tuning", [{}, {"prefix_bits": 2, "broadcast_bytes": 0}])
 def test_verdicts_equal_trying_every_rule(spark, tuning):
     rng = random.Random(len(tuning))
-    urls = ["".join(parts) for parts in product(["x://"], HOSTS, PATHS, ["", "?u=y://b.test/", "#/en"])]
+    urls = ["".join(parts) for parts in product(["x://"], HOSTS, PATHS, ENDINGS)]
     urls += [None, "", "a.test/en/", "://", "x:///en", "x://" + "a." * 5000 + "test" + "/en" * 5000]
     pages = [*enumerate(urls), (None, urls[3]), (3, urls[3])]
     places = rng.sample(list(product(["test", "a.test", "a.b.test", "b.test"], PATHS)), 16)
     rules = [(rng.choice(["allow", "block"]), *place) for place in places * 2]
     written = [(verdict, host.upper(), path or None) for verdict, host, path in rules]
-    written += [(None, "test", "/"), ("maybe", "test", "/"), ("block", None, "/"), ("block", "", "")]
-    found = judge_urls(with_clashes(table(spark, PAGE, pages)), table(spark, RULE, written), **tuning)
+    written += [(None, "test", "/"), ("maybe", "test", "/")]
+    written += [("block", None, "/"), ("block", "", "")]
+    given = with_clashes(table(spark, PAGE, pages))
+    found = judge_urls(given, table(spark, RULE, written), **tuning)
     assert_same_rows(found, [(page_id, *plain_verdict(url, rules)) for page_id, url in pages])
 
 
 def test_empty_tables(spark):
     pages, rules = table(spark, PAGE, [(1, "x://a/")]), rule_table(spark, [("block", "a", "/")])
-    assert judge_urls(pages, rule_table(spark, []), "block").collect() == [(1, "a", "/", None, "block")]
+    unruled = judge_urls(pages, rule_table(spark, []), default="block")
+    assert unruled.collect() == [(1, "a", "/", None, "block")]
     assert judge_urls(pages.limit(0), rules).collect() == []
 
 
