@@ -95,7 +95,7 @@ def near_duplicate_vectors(
     threshold: float = 0.98,
     *,
     label: str | None = "label",
-    recall: float = 0.9999,
+    recall: float = 0.999999,
     unrelated: float = 0.0,
     block_rows: int = 1024,
     seed: int = 0,
