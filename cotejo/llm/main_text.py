@@ -223,9 +223,10 @@ def _lay_out(lines: list[_Line], window: int) -> list[int | None]:
     """The numbers of the lines, with a window of empty lines, as None, between the page's parts.
 
     A line that is mostly links is a menu entry and is emptied, unless it is a paragraph among
-    others. Where the page marks an article, so is every line outside it.
+    others. Where the page marks an article, and no headline says otherwise, so is all outside it.
     """
-    marked = any(line.element.article and not _is_link(line) for line in lines)
+    telling = [line for line in lines if line.element.block == "h1"] or lines
+    marked = any(line.element.article and not _is_link(line) for line in telling)
     laid, before = [], None
     for number, line in enumerate(lines):
         follows = before and _continues(before, line.element)

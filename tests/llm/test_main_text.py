@@ -38,6 +38,7 @@ LAYOUTS = {
     "headline apart": f"""<div><p>{LONG}</div><div><div class="post-header"><h1>Title</h1></div>
         <div>{BODY.removeprefix("<h1>Title</h1>")}</div></div><div>{TALK}</div>""",
     "nested comments": f"<article>{BODY}{LINKS}<article>{TALK}</article></article>",
+    "only teasers are marked": f"<div>{BODY}</div><div><article>{TALK}</article></div>",
     "wrapped in a form": f"<form>Log in<div>{BODY}</div><div>Copyright</div></form>",
     "inside a form": f"<form><nav>{LINKS}</nav><main>{BODY}</main><p>Search</p></form>",
     "indented": re.sub("(<[^/])", r"\n\n\n\n  \1", f"<div>{BODY}</div><div hidden>{TALK}</div>"),
