@@ -46,6 +46,14 @@ def _cells(hashing: LatticeHash) -> Column:
     return lattice_cells("vector", F.xxhash64("label", F.size("vector")))
 
 
+def _popular_cells(cells: np.ndarray) -> np.ndarray:
+    """For each row, a bit for each of the 64 commonest cells that it is in."""
+    _, places, counts = np.unique(cells, return_inverse=True, return_counts=True)
+    commonest, bits = np.argsort(-counts)[:64], np.zeros(len(counts), np.uint64)
+    bits[commonest] = 1 << np.arange(len(commonest), dtype=np.uint64)
+    return np.bitwise_or.reduce(bits[places.reshape(len(cells), -1)], axis=1)
+
+
 def _verifier(hashing: LatticeHash, rows: pa.RecordBatch):
     matrix = _matrix(rows["vector"])
     norms = np.linalg.norm(matrix, axis=1)
@@ -55,11 +63,15 @@ def _verifier(hashing: LatticeHash, rows: pa.RecordBatch):
     # Cells from this one on are replaced by a value that no other row has.
     unshared = -1 - np.arange(len(rows))[:, None, None]
     earlier = np.where(cells < rows["bucket"].to_numpy()[:, None, None], cells, unshared)
+    popular = _popular_cells(earlier)
     earlier = np.ascontiguousarray(earlier.transpose(1, 2, 0))
     step = max(1, _COMPONENTS_AT_ONCE // matrix.shape[1])
 
     def verify(left: np.ndarray, right: np.ndarray) -> Pairs:
         """A pair is judged only in the first cell that it shares, so it is counted once."""
+        # In a crowd of near copies, this one test dismisses nearly all pairs that have met before.
+        new = popular[left] & popular[right] == 0
+        left, right = left[new], right[new]
         for table in earlier:
             new = ~(table[:, left][:, None] == table[:, right][None, :]).any((0, 1))
             left, right = left[new], right[new]
