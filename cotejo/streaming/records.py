@@ -13,7 +13,7 @@ from cotejo.functions.values import as_period, period_of, period_text
 from cotejo.operators.columns import select_once
 from cotejo.operators.groups import stack
 from cotejo.operators.joins import listed_in, skew_join, with_key
-from cotejo.plans.coverage import member_provinces
+from cotejo.plans.coverage import roster_areas
 from cotejo.plans.income import after_death, death_dates
 from cotejo.rules import CURRENT_LIMITS, Limits
 from cotejo.sinks.filesystem import Folder
@@ -48,6 +48,11 @@ def _add_up(store: Store, name: str, rows: DataFrame, key: Sequence[str], count:
     return store.beside_stored(name, added).groupBy(*key).agg(F.sum(count).alias(count))
 
 
+def _concerning(batch: DataFrame, static: DataFrame) -> DataFrame:
+    """A large table's rows for the people of a stored batch, so that only those are shuffled."""
+    return listed_in(static, batch, [PERSON])
+
+
 def watch_jobs(
     landing: str,
     store: Store,
@@ -76,7 +81,8 @@ def watch_jobs(
     )
 
     def to_changes(updated: DataFrame, scratch: Folder) -> dict[str, Change]:
-        of_members = listed_in(materialize(updated, scratch), delivery.roster, [PERSON])
+        updated = materialize(updated, scratch)
+        of_members = listed_in(updated, _concerning(updated, delivery.roster), [PERSON])
         return {ALERTS: upsert(of_members, alert)}
 
     return start_into(store, alerts, to_changes, pace)
@@ -97,9 +103,10 @@ def watch_vehicles(
     plates = first_sightings(select_once(vehicles, PERSON, plate=plate()).dropna())
 
     def to_changes(new_plates: DataFrame, scratch: Folder) -> dict[str, Change]:
-        totals = _add_up(store, _PLATES, materialize(new_plates, scratch), [PERSON], "n_plates")
+        new_plates = materialize(new_plates, scratch)
+        totals = _add_up(store, _PLATES, new_plates, [PERSON], "n_plates")
         over_limit = totals.where(F.col("n_plates") > limits.vehicles)
-        owners = listed_in(over_limit, delivery.identities, [PERSON])
+        owners = listed_in(over_limit, _concerning(new_plates, delivery.identities), [PERSON])
         return {_PLATES: upsert(totals, [PERSON]), OWNERS: upsert(owners, [PERSON])}
 
     return start_into(store, plates, to_changes, pace)
@@ -115,7 +122,8 @@ def watch_benefits(
 
     def to_changes(new_months: DataFrame, scratch: Folder) -> dict[str, Change]:
         people = materialize(new_months, scratch).withColumn("periodo", period_text("period"))
-        members = skew_join(people, member_provinces(delivery), [PERSON])
+        provinces = _concerning(people, roster_areas(delivery)).drop("localidad").distinct()
+        members = skew_join(people, provinces, [PERSON])
         return {COVERAGE: upsert(_add_up(store, COVERAGE, members, cell, "n_members"), cell)}
 
     return start_into(store, months, to_changes, pace)
