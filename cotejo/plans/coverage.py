@@ -102,13 +102,9 @@ def by_area(
 
 
 def for_print(report: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """A ``by_area`` report in reading order, with TOTAL last and each delivery in one piece."""
+    """A ``by_area`` report in reading order, with TOTAL last. Tasks share a long sheet."""
     is_total = F.expr(f"provincia <=> '{TOTAL}' AND localidad IS NULL AND sexo IS NULL")
-    order = [*scope, is_total, *AREA, "sexo", "efectores"]
-    if not scope:
-        return report.orderBy(order)
-    cores = report.sparkSession.sparkContext.defaultParallelism
-    return report.repartition(cores, *scope).sortWithinPartitions(order)
+    return report.orderBy(*scope, is_total, *AREA, "sexo", "efectores")
 
 
 def active_matches(forms: DataFrame, active_list: DataFrame, per: Sequence[str] = ()) -> DataFrame:

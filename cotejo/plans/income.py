@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cotejo.catalog import CODE_LIST_OF, JOBS, PENSIONS, PERSON
 from cotejo.functions.values import as_date, as_number, as_period, finite, period_of, period_text
-from cotejo.operators.groups import stack
+from cotejo.operators.groups import merge_lane, stack, sums
 from cotejo.operators.joins import skew_join, with_key
 from cotejo.rules import CURRENT_LIMITS, Limits
 from cotejo.sources.delivery import StoredDelivery
@@ -127,19 +127,32 @@ def benefit_totals(delivery: StoredDelivery) -> DataFrame:
 
 
 def monthly_quantiles(
-    delivery: StoredDelivery, limits: Limits = CURRENT_LIMITS, accuracy: int = 1000
+    delivery: StoredDelivery, limits: Limits = CURRENT_LIMITS, sketch_size: int = 2000
 ) -> DataFrame:
-    """Wage and pension percentiles per month, within ``1 / accuracy`` of the true rank."""
+    """Wage and pension percentiles per month, within about ``3 / sketch_size`` of the true rank.
+
+    The KLL sketches of the tasks are merged in two steps, so no task merges those of all.
+    """
+    cuts = (
+        f"kll_sketch_get_quantile_double(sketch, {percent / 100}D) AS p{percent}"
+        for percent in (50, 90, 99)
+    )
     return (
         with_key(payments(delivery), "period", "monto")
         .where(F.col("registry").isin(JOBS, PENSIONS))
-        .groupBy("registry", period_text("period").alias("periodo"))
+        .withColumn("lane", merge_lane())
+        .groupBy("registry", "period", "lane")
         .agg(
             F.count("*").alias("n_records"),
             F.count_if(limits.is_over_income()).alias("n_over_limit"),
-            F.percentile_approx("monto", [0.5, 0.9, 0.99], accuracy).alias("cuts"),
+            F.kll_sketch_agg_double("monto", sketch_size).alias("sketch"),
+        )
+        .groupBy("registry", period_text("period").alias("periodo"))
+        .agg(
+            *sums(["n_records", "n_over_limit"]),
+            F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"),
         )
-        .selectExpr("* EXCEPT (cuts)", "cuts[0] AS p50", "cuts[1] AS p90", "cuts[2] AS p99")
+        .selectExpr("* EXCEPT (sketch)", *cuts)
     )
 
 
