@@ -5,6 +5,8 @@ the last return the columns they were given. Each inherits its operator's treatm
 and very long texts, ties, repeated rows and further columns, and gives no rows for no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from cotejo.llm.packing import pack_sequences
 from cotejo.llm.quality import drop_low_quality
 from cotejo.llm.secret_scan import redact_secrets
 from cotejo.llm.simhash import drop_near_duplicates
+from cotejo.session import build_session
 from cotejo.sinks.scratch import materialize, scratch_folder
 
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), scratch)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed sequences")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
