@@ -60,18 +60,17 @@ def _fit(parts: Sequence[_Examples]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic coefficients for each view and its share in the blend; without any, a constant."""
+    """Logistic coefficients for each view and its share in the blend; without any, all is 0.5."""
 
     coefficients: Sequence[np.ndarray] = ()
     blend: Sequence[float] = (0.5, 0.5)
-    constant: float = 0.5
 
     def scores(self, described: Column) -> Column:
         """Each view's probability that a row of ``views`` is good, and their blend as ``score``."""
 
         @F.arrow_udf(_SCORES)
         def quality(rows: pa.Array) -> pa.Array:
-            chances = np.full((len(VIEWS), len(rows)), self.constant)
+            chances = np.full((len(VIEWS), len(rows)), 0.5)
             for view, (inputs, fitted) in enumerate(zip(design_matrices(rows), self.coefficients)):
                 chances[view] = sigmoid(inputs @ fitted)
             names = [*(f"{view}_score" for view in VIEWS), "score"]
@@ -127,7 +126,7 @@ def describe(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each row's ``views`` and ``label``, stored, so that co-training reads the texts only once."""
     described = docs.select(
         "doc_id",
-        F.xxhash64(whole_text()).alias("digest"),
+        F.xxhash64("text", "lang", "source", "n_chars").alias("digest"),
         _has_words().alias("has_words"),
         views().alias("views"),
     )
@@ -147,9 +146,9 @@ def co_train(
 
     A fit holds at most ``rows_per_class`` labelled rows of each class. Each exchange adds at most
     ``pseudo_labels_per_class`` of the rows to which the other view gives a probability of at least
-    ``confidence``, and all these together weigh no more than the true labels. Copies of a text are
-    drawn once. With fewer than two examples of either class there is nothing to tell apart, and the
-    model gives every row 0.5.
+    ``confidence``, and all these together weigh no more than the true labels. Rows that look the
+    same are drawn once. With fewer than two examples of either class there is nothing to tell
+    apart, and the model gives every row 0.5.
     """
     with_label = described.where("label IS NOT NULL").select("digest", "views", "label")
     in_order = [("label", "ascending"), ("digest", "ascending")]
