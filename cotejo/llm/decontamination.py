@@ -94,15 +94,27 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
         f"THEN position - {overlap.lead - shift} END"
         for shift in range(overlap.lead + 1)
     )
-    short_item = (
-        f"CASE WHEN item_words BETWEEN {overlap.min_words} AND bit_count(agreement) "
-        "THEN position - item_position END"
-    )
+    short_item = "CASE WHEN short.words = bit_count(agreement) THEN position - short.position END"
     return (
         hits.withColumn("agreement", F.expr(agreement))
         .withColumn("first_word", F.explode(F.expr(f"array({starts}, {short_item})")))
         .where("first_word IS NOT NULL")
-        .withColumn("end_word", F.expr(f"first_word + least(item_words, {overlap.window})"))
+        .withColumn("end_word", F.expr(f"first_word + nvl(short.words, {overlap.window})"))
+    )
+
+
+def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each item's seeds with the words ``expected`` around them, without repeats."""
+    is_short = F.size("words").between(overlap.min_words, overlap.window - 1)
+    return (
+        _seeds(benchmark.select("item_id", _words()).distinct(), overlap)
+        .select(
+            "seed",
+            "item_id",
+            F.when(is_short, F.struct("position", F.size("words").alias("words"))).alias("short"),
+            _surroundings(overlap).alias("expected"),
+        )
+        .distinct()
     )
 
 
@@ -128,15 +140,7 @@ def find_overlaps(
     null, repeated rows on either side count once, and other columns are ignored. An empty table on
     either side gives no rows.
     """
-    wanted = materialize(
-        _seeds(benchmark.select("item_id", _words()).distinct(), overlap).select(
-            "seed",
-            "item_id",
-            F.col("position").alias("item_position"),
-            F.size("words").alias("item_words"),
-            _surroundings(overlap).alias("expected"),
-        )
-    )
+    wanted = materialize(_benchmark_seeds(benchmark, overlap))
     slot = f"(seed >>> 18) % {sieve_slots}"
     sieve = wanted.groupBy(F.expr(slot).alias("slot")).agg(F.expr(f"bit_or({_SIEVE_BITS}) AS bits"))
     passes = F.expr(f"{slot} = slot AND ~bits & ({_SIEVE_BITS}) = 0")
@@ -174,5 +178,6 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_overlaps`` finds nothing."""
-    keys = find_overlaps(docs, benchmark, overlap).select("row_key").distinct()
-    return without_rows(docs, materialize(keys))
+    # As one item, a template that thousands of items share is looked for only once.
+    pooled = benchmark.withColumn("item_id", F.lit(0))
+    return without_rows(docs, materialize(find_overlaps(docs, pooled, overlap).select("row_key")))

@@ -64,6 +64,12 @@ def test_odd_rows(spark):
     assert_same_rows(drop_contaminated(docs, benchmark), documents(spark, ODD_TEXTS))
 
 
+def test_long_repetitive_texts_on_both_sides_do_not_multiply(spark):
+    texts = [(1, "again and again " * 10_000)]
+    found = find_overlaps(documents(spark, texts), table(spark, ITEM, texts))
+    assert_same_rows(found.drop("row_key"), [(1, 1, 0, 30_000)])
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ODD_TEXTS), table(spark, ITEM, [(1, "a b c d e f g h i")])
     assert flag_contaminated(docs, benchmark.limit(0)).where("NOT contaminated").count() == 10
