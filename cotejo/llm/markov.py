@@ -13,6 +13,8 @@ from cotejo.llm.expressions import let
 ALPHABET = string.ascii_letters + string.digits + "+/_-="
 # State 0 is the start of a string, and any character outside the alphabet.
 _STATES = len(ALPHABET) + 1
+# A longer string is scored as a series of strings, which bounds the memory that it takes.
+_CHARACTERS_AT_ONCE = 4096
 
 # Words that are common in source code and configuration, whatever language a corpus is in.
 _CODE_WORDS = """
@@ -52,10 +54,15 @@ class RandomnessModel:
     def log_likelihood_ratio(self, value: Column) -> Column:
         """In nats; above zero where the random model explains the string better."""
         written = F.lit(" ".join(f"{ratio:.3f}" for ratio in self.log_ratios))
-        return let(
-            F.split(written, " ").cast("array<double>"),
-            lambda table: F.aggregate(_pairs(value), F.lit(0.0), lambda sum_, at: sum_ + table[at]),
-        )
+        stretches = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{_CHARACTERS_AT_ONCE}}}"), 0)
+
+        def total(table: Column) -> Column:
+            def add_stretch(so_far: Column, stretch: Column) -> Column:
+                return F.aggregate(_pairs(stretch), so_far, lambda sum_, pair: sum_ + table[pair])
+
+            return F.aggregate(stretches, F.lit(0.0), add_stretch)
+
+        return let(F.split(written, " ").cast("array<double>"), total)
 
 
 def train_randomness(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:

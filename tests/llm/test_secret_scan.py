@@ -53,7 +53,7 @@ def test_spans_and_redaction_equal_a_plain_scan(spark, model):
     rng = random.Random(1)
     texts = [(n, "".join(rng.choices(FRAGMENTS, k=60))) for n in range(400)]
     texts += [*ODD_TEXTS, (500, "é token=madeup12345 " * 20_000)]
-    texts += [(501, "token=secret: madeup12345")]
+    texts += [(501, "token=secret: madeup12345"), (502, "a" * 300_000)]
     docs = documents(spark, texts)
     scanned, cleaned = find_secrets(docs, model).collect(), redact_secrets(docs, model)
     assert cleaned.columns == docs.columns
