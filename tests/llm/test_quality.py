@@ -1,8 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cotejo.llm import quality_views
 from cotejo.llm.corpus import read_table
 from cotejo.llm.quality import co_train, describe, drop_low_quality, score_quality
 from tests.checks import assert_same_rows, rows_of
@@ -11,6 +16,17 @@ from tests.llm.samples import ODD_TEXTS, documents, junk, prose, table, with_cla
 LABEL = "doc_id bigint, quality int"
 
 
+@settings(max_examples=200)
+@given(st.lists(st.text("ab !\n") | st.text(), min_size=1))
+def test_a_description_is_finite_and_does_not_depend_on_the_batch(texts):
+    def described(some):
+        return np.hstack(quality_views._describe(pa.array(["a", *some])[1:], np.zeros(len(some))))
+
+    together = described(texts)
+    assert np.isfinite(together).all()
+    assert together == pytest.approx(np.vstack([described([text]) for text in texts]))
+
+
 def test_junk_goes_and_odd_rows_get_a_verdict(spark):
     rng = random.Random(0)
     texts = [(n, (prose if n % 4 else junk)(rng, rng.randint(20, 400))) for n in range(400)]

@@ -6,6 +6,8 @@ import zlib
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cotejo.llm.queries import toxicity_scores
 from cotejo.llm.toxicity import score_toxicity, train_toxicity
@@ -45,6 +47,13 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
     assert scored[0].score == scored[1].score == scored[2].score
 
 
+@settings(max_examples=200)
+@given(st.lists(st.sampled_from(["", " ", "a", "!", "snazzwit"]) | st.text(), min_size=1))
+def test_a_score_does_not_depend_on_the_batch(model, texts):
+    alone = [model.probabilities(pa.array([text]))[0] for text in texts]
+    assert model.probabilities(pa.array(["skipped", *texts])[1:]) == pytest.approx(alone)
+
+
 def test_nothing_to_learn_from_or_to_score(spark):
     blank = train_toxicity(documents(spark, []), table(spark, LABEL, []))
     scored = score_toxicity(documents(spark, ODD_TEXTS), blank)
