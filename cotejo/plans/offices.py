@@ -11,8 +11,8 @@ from cotejo.catalog import DATA_TABLES, PACKAGE, PERSON
 from cotejo.functions.labels import any_of
 from cotejo.functions.values import as_period, period_text
 from cotejo.operators.columns import select_once
-from cotejo.operators.groups import group_filter, keep_last
-from cotejo.operators.joins import listed_in, skew_join, with_key
+from cotejo.operators.groups import count_rows, group_filter, keep_last
+from cotejo.operators.joins import flag_listed, listed_in, skew_join, with_key
 from cotejo.plans.screening import assess
 from cotejo.rules import CURRENT_LIMITS, RULES, SCREENED_TABLES, Limits
 from cotejo.sinks.scratch import materialize
@@ -102,6 +102,37 @@ def self_employment(packages: Delivery, receipts: DataFrame) -> DataFrame:
     )
 
 
+def listed_standing(packages: Delivery, receipts: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each tax id on an office's active list, its entries there and where it stands.
+
+    That is the first of: ``on_roster`` of the office's newest delivery, ``other_office`` if on the
+    newest of another, ``dropped`` if on an earlier one of its own, and ``unknown``.
+    """
+    is_newest = F.col("corte") == F.max("corte").over(Window.partitionBy("oficina"))
+    counted = _counted_receipts(packages, receipts).withColumn("is_newest", is_newest)
+    rosters = materialize(
+        skew_join(with_key(packages.roster, "cuit").select(PACKAGE, "cuit"), counted, [PACKAGE])
+        .groupBy("oficina", "cuit")
+        .agg(F.bool_or("is_newest").alias("is_current"))
+    )
+    entries = count_rows({"n_entries": lists}, ["oficina", "cuit"])
+    return (
+        entries.join(rosters, ["oficina", "cuit"], "left")
+        .transform(flag_listed, rosters.where("is_current"), ["cuit"], "on_any")
+        .selectExpr(
+            *entries.columns,
+            """CASE WHEN is_current THEN 'on_roster' WHEN on_any THEN 'other_office'
+                    WHEN NOT is_current THEN 'dropped' ELSE 'unknown' END AS standing""",
+        )
+    )
+
+
+def office_list_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each office's active tax ids against the rosters, to find those that it should not list."""
+    receipts, lists = (read_table(spark, folder, name) for name in ("paquetes", "cuits_oficinas"))
+    return listed_standing(stored_packages(spark, folder, ["B00"]).staged(), receipts, lists)
+
+
 def self_employment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's months of self-employment and latest category, over all deliveries."""
     packages = stored_packages(spark, folder, [_SELF_EMPLOYMENT]).staged()

@@ -11,8 +11,9 @@ from cotejo.functions.values import as_date, period_equals, without_nan
 from cotejo.operators.groups import count_rows, sort_by_key, stack
 from cotejo.operators.joins import skew_join, with_key
 from cotejo.plans.holdings import too_many_vehicles
-from cotejo.rules import CURRENT_LIMITS, EARLY_LIMITS, RULES, Limits
+from cotejo.rules import CURRENT_LIMITS, EARLY_LIMITS, RULES, SCREENED_TABLES, Limits
 from cotejo.sources.delivery import Delivery, StoredDelivery
+from cotejo.sources.packages import Packages, stored_packages
 
 REVIEW_DAY = date(2022, 6, 30)
 
@@ -126,6 +127,26 @@ def reasons(delivery: Delivery, limits: Limits = CURRENT_LIMITS) -> DataFrame:
     return people.join(counts, delivery.person, "left").fillna(0, list(tables))
 
 
+def layout_misses(packages: Packages, limits: Limits = CURRENT_LIMITS) -> DataFrame:
+    """The people whose reasons change when files are read by their header instead of by position.
+
+    A person whom one reading does not identify at all has null reasons there.
+    """
+    readings = {"reasons_by_position": False, "reasons_by_header": True}
+    outcomes = (
+        assess(packages.parsed(by_header=by_header), limits).select(
+            *packages.person, names_of_set(RULES).alias(name)
+        )
+        for name, by_header in readings.items()
+    )
+    return (
+        stack(*outcomes)
+        .groupBy(*packages.person)
+        .agg(*(F.max(name).alias(name) for name in readings))
+        .where(" IS DISTINCT FROM ".join(readings))
+    )
+
+
 def screen_first_records(delivery: Delivery, limits: Limits = CURRENT_LIMITS) -> DataFrame:
     """The older screening: one row per identity record with any Si, ordered by person.
 
@@ -213,3 +234,8 @@ def eligibility_screen_first_record(spark: SparkSession, folder: str) -> DataFra
 def screen_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
     """The rules that each person broke on the day of the mid-2022 review."""
     return screen_on(StoredDelivery(spark, folder), REVIEW_DAY)
+
+
+def package_layout_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """People whom the regular run judges wrongly because a file departs from the catalog."""
+    return layout_misses(stored_packages(spark, folder, SCREENED_TABLES).staged())

@@ -279,6 +279,34 @@ def test_each_delivery_meets_only_the_active_list_of_its_office(result, folder):
     assert_same_rows(result(deliveries.package_active_coverage), expected)
 
 
+def test_layout_misses(result, folder):
+    def reading(by_header):
+        reasons = reasons_of(per_delivery(folder, screening.eligibility_screen, by_header))
+        people = ((a.id, one) for a in readable_in(folder, by_header) for one in a.people("DATOS"))
+        return {person: reasons.get(person, "") for person in people}
+
+    one, other = reading(False), reading(True)
+    expected = [(*key, one.get(key), other.get(key)) for key in one | other]
+    assert_same_rows(result(screening.package_layout_misses), [e for e in expected if e[2] != e[3]])
+
+
+def test_office_list_reconciliation(result, folder):
+    used = {(a.receipt["oficina"], a.receipt["corte"]): a for a in readable_in(folder)}
+    newest, ever = {}, set()
+    for (office, _), archive in used.items():
+        newest[office] = {row["cuit"] for row in archive.rows("B00")}
+        ever |= {(office, cuit) for cuit in newest[office]}
+
+    def standing(office, cuit):
+        if holders := [other for other, listed in newest.items() if cuit in listed]:
+            return "on_roster" if office in holders else "other_office"
+        return "dropped" if (office, cuit) in ever else "unknown"
+
+    entries = Counter(tuple(row.values()) for row in rows_of(folder, "cuits_oficinas"))
+    expected = [(*key, n, standing(*key)) for key, n in entries.items() if key[1] is not None]
+    assert_same_rows(result(offices.office_list_reconciliation), expected)
+
+
 def test_self_employment_history(result, folder):
     months = {}
     used = {(a.receipt["oficina"], a.receipt["corte"]): a for a in readable_in(folder)}
