@@ -1,30 +1,33 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary file."""
 
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import astuple, dataclass
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from cotejo.llm.arrays import offsets_of, ranges, split_words, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "word_bpe_49k.json"
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 _WORDS_PER_CALL = 200
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 40 << 20
+_MAX_DEFINITION_CHARACTERS = 64 << 20
 _PROBE = " One  two,\tthree's\n\n4 5\r\nété\x0b(six)\x0cof the end. "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, which travels with the tasks, and the id that ends a document."""
+    """A tokenizer's definition, and the id that ends a document."""
 
     definition: str
     end_id: int
@@ -46,6 +49,19 @@ class Vocabulary:
         highest = max(self.end_id, *self.tokenizer().get_vocab().values())
         return np.dtype("<u2") if highest < 1 << 16 else ID_TYPE
 
+    def encoder_per_worker(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """A function that gives a task its Python worker's encoder, with the words seen so far."""
+        if len(self.definition) > _MAX_DEFINITION_CHARACTERS:
+            raise ValueError("the tokenizer is too large to broadcast")
+        shared = spark.sparkContext.broadcast({"vocabulary": astuple(self)})
+
+        def encoder() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
+            return shared.value["encoder"]
+
+        return encoder
+
 
 class Encoder:
     """Encodes whole texts, without special tokens but for the end id after each.
@@ -86,18 +102,29 @@ class Encoder:
         return self._known_ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
+        self._known = pa.array([""], pa.large_string())
         self._known_ids = np.empty(0, ID_TYPE)
-        self._offsets = np.zeros(1, np.int64)
+        self._offsets = np.zeros(2, np.int64)
+        # The known words' hashes in ascending order, with their places. The last ends every search.
+        self._hashes = np.array([2**64 - 1], np.uint64)
+        self._places = np.zeros(1, np.int32)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         words = words.cast(pa.large_string())
-        places = np.array(pc.index_in(words, self._known).fill_null(-1))
-        new = places < 0
-        places[new] = len(self._known) + np.arange(new.sum())
-        self._learn(words.filter(new))
+        spelt = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spelt), np.uint64)
+        by_hash = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[by_hash])
+        places = np.empty(len(words), np.int32)
+        places[by_hash] = self._places[slots]
+        unknown = pc.not_equal(self._known.take(places), words).to_numpy(zero_copy_only=False)
+        new, slots = by_hash[unknown[by_hash]], slots[unknown[by_hash]]
+        places[new] = len(self._known) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        self._learn(words.take(new))
         return places
 
     def _learn(self, words: pa.Array) -> None:

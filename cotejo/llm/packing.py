@@ -4,7 +4,7 @@ A document is cut only where it is longer than a sequence. The pieces are dealt
 random order, and each group of them is packed on its own, so no task sees more than one group.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from math import ceil
 
@@ -48,9 +48,12 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
 
 
 def _cut(
-    vocabulary: Vocabulary, id_type: np.dtype, capacity: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder],
+    id_type: np.dtype,
+    capacity: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for doc_ids, ids, offsets in Encoder(vocabulary).encode(batches):
+    for doc_ids, ids, offsets in encoder().encode(batches):
         doc_tokens = np.diff(offsets)
         n_pieces = -(-doc_tokens // capacity)
         owners = np.repeat(np.arange(len(n_pieces)), n_pieces)
@@ -136,8 +139,9 @@ def pack_sequences(
 
     texts = texts_of(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
+    cut = partial(_cut, vocabulary.encoder_per_worker(docs.sparkSession), id_type, capacity)
     return (
-        texts.mapInArrow(partial(_cut, vocabulary, id_type, capacity), f"{_PIECE}, ids binary")
+        texts.mapInArrow(cut, f"{_PIECE}, ids binary")
         .repartition(ceil(n_bytes / _TEXT_BYTES_PER_TASK))
         .sortWithinPartitions(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"))
         .mapInArrow(pack, _SEQUENCE)

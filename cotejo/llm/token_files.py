@@ -11,11 +11,10 @@ shards before. Every task attempt writes under new names and only the manifest m
 a retried task cannot damage the output.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from math import ceil
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -29,6 +28,7 @@ from cotejo.llm.arrays import binary_array, bounded_slices
 from cotejo.llm.corpus import texts_of
 from cotejo.llm.encoding import ID_TYPE, Encoder, Vocabulary
 from cotejo.sinks.filesystem import Folder
+from cotejo.sources.files import locate
 
 _OFFSET_TYPE = np.dtype("<u8")
 _DOC_ID_TYPE = np.dtype("<i8")
@@ -37,16 +37,12 @@ _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _TOKENS_AT_ONCE = 1 << 20
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
-
-
 def _write_shard(
-    vocabulary: Vocabulary, id_type: np.dtype, uri: str, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder], id_type: np.dtype, uri: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    files, folder = _locate(uri)
+    files, folder = locate(uri)
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid4().hex}"
     n_docs = n_tokens = 0
@@ -56,7 +52,7 @@ def _write_shard(
         files.open_output_stream(f"{folder}/{name}.ids") as doc_id_file,
     ):
         offset_file.write(np.zeros(1, _OFFSET_TYPE))
-        for doc_ids, ids, offsets in Encoder(vocabulary).encode(chain([first], batches)):
+        for doc_ids, ids, offsets in encoder().encode(chain([first], batches)):
             token_file.write(ids.astype(id_type))
             offset_file.write((n_tokens + offsets[1:]).astype(_OFFSET_TYPE))
             doc_id_file.write(doc_ids.drop_null().to_numpy().astype(_DOC_ID_TYPE))
@@ -85,7 +81,8 @@ def write_token_files(
     texts = texts_of(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
     order = [F.col("doc_id").asc_nulls_last(), F.col("digest")]
-    write = partial(_write_shard, vocabulary, vocabulary.narrowest_type(), folder.uri)
+    encoder = vocabulary.encoder_per_worker(docs.sparkSession)
+    write = partial(_write_shard, encoder, vocabulary.narrowest_type(), folder.uri)
     shards = (
         texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
         # The origin lets a range boundary fall inside a long run of identical rows.
@@ -106,7 +103,7 @@ def _mapped(files: FileSystem, path: str, dtype: np.dtype) -> np.ndarray:
 
 
 def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _locate(uri)
+    files, folder = locate(uri)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         stem = f"{folder}/{shard['name']}"
         ids = _mapped(files, f"{stem}.bin", np.dtype(shard["id_type"]))
