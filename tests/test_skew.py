@@ -94,10 +94,11 @@ def test_screening_reads_jobs_once(spark, skewed, settings):
 def test_the_holders_of_one_popular_item_are_linked_by_many_tasks(spark, tmp_path, report):
     items = [10**10 + (0 if number % 3 == 0 else number // 4) for number in range(ROWS // 2)]
     rows = [
-        {"id_persona": number, "cuit": item, "cuit_soc": str(item), "dominio": str(item)}
+        {"id_persona": number, "cuit": item, "cuit_soc": str(item), "partida": str(item)}
+        | {"provincia": "01"}
         for number, item in enumerate(items)
     ]
-    tables = dict.fromkeys(["datos", "personas_juridicas", "padron_automotores"], rows)
+    tables = dict.fromkeys(["datos", "personas_juridicas", "inmuebles"], rows)
     with patch.object(components, "connected_components", side_effect=InterruptedError) as linked:
         with pytest.raises(InterruptedError):
             report(spark, write_tables(tmp_path, row_group_size=1000, **tables))
