@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,21 +26,20 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def draw(rows: DataFrame, classes: Sequence[str], key: str, per_class: int, seed: int) -> DataFrame:
-    """At most ``per_class`` rows of each of a few classes, chosen by a hash of their ``key``.
+    """About ``per_class`` rows of each of a few classes, or all it has, by a hash of their ``key``.
 
-    The added ``weight`` is the number of rows that each stands for. A filter thins every class to
-    about twice the bound first, so only a bounded number of rows is ever ranked.
+    There are never more than ``per_class`` times the number of classes, and a key occurs once in a
+    class. The added ``weight`` is the number of rows that each stands for.
     """
-    size = F.lit(1)
-    for *values, count in rows.groupBy(*classes).count().collect():
+    counts, size = rows.groupBy(*classes).count().collect(), F.lit(1)
+    for *values, count in counts:
         member = reduce(and_, (F.col(name) == value for name, value in zip(classes, values)))
         size = F.when(member, count).otherwise(size)
     lot = F.xxhash64(F.lit(seed), key)
-    rank = F.row_number().over(Window.partitionBy(*classes).orderBy(lot))
     return (
-        rows.where(F.pmod(lot, size) < 2 * per_class)
+        rows.where(F.pmod(lot, size) < per_class)
         .dropDuplicates([*classes, key])
-        .withColumns({"rank": rank, "weight": F.greatest(size / per_class, F.lit(1.0))})
-        .where(F.col("rank") <= per_class)
-        .drop("rank")
+        .withColumn("weight", F.greatest(size / per_class, F.lit(1.0)))
+        .orderBy(lot, *classes)
+        .limit(per_class * len(counts))
     )

@@ -144,11 +144,11 @@ def co_train(
 ) -> QualityModel:
     """Fit both views to the rows of ``describe``.
 
-    A fit holds at most ``rows_per_class`` labelled rows of each class. Each exchange adds at most
-    ``pseudo_labels_per_class`` of the rows to which the other view gives a probability of at least
-    ``confidence``, and all these together weigh no more than the true labels. Rows that look the
-    same are drawn once. With fewer than two examples of either class there is nothing to tell
-    apart, and the model gives every row 0.5.
+    A fit holds about ``rows_per_class`` labelled rows of each class, and at most twice that in all.
+    Each exchange likewise draws ``pseudo_labels_per_class`` from all the rows to which a view gives
+    a probability of at least ``confidence``; together these weigh no more than the true labels.
+    Rows that look the same are drawn once. With fewer than two examples of either class there is
+    nothing to tell apart, and the model gives every row 0.5.
     """
     with_label = described.where("label IS NOT NULL").select("digest", "views", "label")
     in_order = [("label", "ascending"), ("digest", "ascending")]

@@ -212,10 +212,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the texts of ``(doc_id, text)`` that ``(doc_id, toxic)`` labels.
 
-    It learns from at most ``rows_per_class`` whole texts of each class, and near copies among them
-    count once. Null ids and labels teach nothing, and an id with several labels takes the majority.
-    Without examples of both classes the model gives every text the smoothed share of toxic labels,
-    which is a half if there are none.
+    It learns from about ``rows_per_class`` whole texts of each class, at most twice that in all,
+    and near copies among them count once. Null ids and labels teach nothing, and an id with several
+    labels takes the majority. Without examples of both classes the model gives every text the
+    smoothed share of toxic labels, which is a half if there are none.
     """
     texts = texts_of(docs)
     chosen = draw(agreed_labels(labels, "toxic"), ["label"], "doc_id", rows_per_class, seed)
