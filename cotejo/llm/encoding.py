@@ -20,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 _DEFAULT_FILE = "word_bpe_49k.json"
 _BYTES_AT_ONCE = 2 << 20
 _WORDS_PER_CALL = 200
-_REMEMBERED_BYTES = 40 << 20
+_REMEMBERED_BYTES = 44 << 20
 _MAX_DEFINITION_CHARACTERS = 64 << 20
 _PROBE = " One  two,\tthree's\n\n4 5\r\nété\x0b(six)\x0cof the end. "
 
@@ -49,7 +49,7 @@ class Vocabulary:
         highest = max(self.end_id, *self.tokenizer().get_vocab().values())
         return np.dtype("<u2") if highest < 1 << 16 else ID_TYPE
 
-    def encoder_per_worker(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+    def encoder_per_worker(self, spark: SparkSession, id_type: np.dtype) -> Callable[[], "Encoder"]:
         """A function that gives a task its Python worker's encoder, with the words seen so far."""
         if len(self.definition) > _MAX_DEFINITION_CHARACTERS:
             raise ValueError("the tokenizer is too large to broadcast")
@@ -57,7 +57,7 @@ class Vocabulary:
 
         def encoder() -> Encoder:
             if "encoder" not in shared.value:
-                shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
+                shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]), id_type)
             return shared.value["encoder"]
 
         return encoder
@@ -70,9 +70,9 @@ class Encoder:
     encoded once and remembered. That gives the same ids several times faster.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, id_type: np.dtype = ID_TYPE):
         self._tokenizer = vocabulary.tokenizer()
-        self._end_id = vocabulary.end_id
+        self._end_id, self._id_type = vocabulary.end_id, id_type
         self._by_word = self._ids(_PROBE) == list(chain(*map(self._ids, _PROBE.split())))
         self._forget()
 
@@ -91,7 +91,7 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
+        ids = [np.array(self._ids(text), self._id_type) for text in texts.to_pylist()]
         return np.concatenate(ids), offsets_of(np.array([len(part) for part in ids]))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +103,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self._known = pa.array([""], pa.large_string())
-        self._known_ids = np.empty(0, ID_TYPE)
+        self._known_ids = np.empty(0, self._id_type)
         self._offsets = np.zeros(2, np.int64)
         # The known words' hashes in ascending order, with their places. The last ends every search.
         self._hashes = np.array([2**64 - 1], np.uint64)
@@ -128,12 +128,14 @@ class Encoder:
         return places
 
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._known_ids], [np.diff(self._offsets)]
+        ids, lengths = [self._known_ids], [np.empty(0, int)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
+            ids.append(np.array(encoded.ids, self._id_type))
             lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
         self._known = pa.concat_arrays([self._known, words])
         self._known_ids = np.concatenate(ids)
-        self._offsets = offsets_of(np.concatenate(lengths))
+        self._offsets = np.r_[self._offsets, self._offsets[-1] + np.concatenate(lengths).cumsum()]
+        # Arrow would otherwise hold on to every outgrown copy of the words.
+        pa.default_memory_pool().release_unused()

@@ -19,9 +19,8 @@ from cotejo.llm.corpus import texts_of
 from cotejo.llm.encoding import ID_TYPE, Encoder, Vocabulary
 
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint"
-_SEQUENCE = (
-    f"sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<{_PIECE}, offset bigint>>"
-)
+_PLACED = f"struct<{_PIECE}, offset bigint>"
+_SEQUENCE = f"sequence_id bigint, n_tokens bigint, ids binary, pieces array<{_PLACED}>"
 _TEXT_BYTES_PER_TASK = 32 << 20
 
 
@@ -48,10 +47,7 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
 
 
 def _cut(
-    encoder: Callable[[], Encoder],
-    id_type: np.dtype,
-    capacity: int,
-    batches: Iterator[pa.RecordBatch],
+    encoder: Callable[[], Encoder], capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for doc_ids, ids, offsets in encoder().encode(batches):
         doc_tokens = np.diff(offsets)
@@ -64,7 +60,7 @@ def _cut(
             "start": starts,
             "length": np.diff(bounds),
             "doc_tokens": doc_tokens[owners],
-            "ids": binary_array(ids.astype(id_type), bounds),
+            "ids": binary_array(ids, bounds),
         })
 
 
@@ -139,7 +135,7 @@ def pack_sequences(
 
     texts = texts_of(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
-    cut = partial(_cut, vocabulary.encoder_per_worker(docs.sparkSession), id_type, capacity)
+    cut = partial(_cut, vocabulary.encoder_per_worker(docs.sparkSession, id_type), capacity)
     return (
         texts.mapInArrow(cut, f"{_PIECE}, ids binary")
         .repartition(ceil(n_bytes / _TEXT_BYTES_PER_TASK))

@@ -53,7 +53,7 @@ def _write_shard(
     ):
         offset_file.write(np.zeros(1, _OFFSET_TYPE))
         for doc_ids, ids, offsets in encoder().encode(chain([first], batches)):
-            token_file.write(ids.astype(id_type))
+            token_file.write(ids)
             offset_file.write((n_tokens + offsets[1:]).astype(_OFFSET_TYPE))
             doc_id_file.write(doc_ids.drop_null().to_numpy().astype(_DOC_ID_TYPE))
             n_docs, n_tokens = n_docs + len(doc_ids), n_tokens + len(ids)
@@ -81,8 +81,9 @@ def write_token_files(
     texts = texts_of(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
     order = [F.col("doc_id").asc_nulls_last(), F.col("digest")]
-    encoder = vocabulary.encoder_per_worker(docs.sparkSession)
-    write = partial(_write_shard, encoder, vocabulary.narrowest_type(), folder.uri)
+    id_type = vocabulary.narrowest_type()
+    encoder = vocabulary.encoder_per_worker(docs.sparkSession, id_type)
+    write = partial(_write_shard, encoder, id_type, folder.uri)
     shards = (
         texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
         # The origin lets a range boundary fall inside a long run of identical rows.
@@ -114,11 +115,12 @@ def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         doc_ids = pa.concat_arrays([known, pa.nulls(shard["n_docs"] - len(known), pa.int64())])
         for part in bounded_slices(np.diff(offsets), _TOKENS_AT_ONCE):
             bounds = offsets[part.start : part.stop + 1]
+            widened = ids[bounds[0] : bounds[-1]].astype(ID_TYPE)
             yield pa.record_batch({
                 "doc_id": doc_ids[part],
                 "start": shard["base"] + bounds[:-1],
                 "n_tokens": np.diff(bounds),
-                "ids": binary_array(ids[bounds[0] : bounds[-1]].astype(ID_TYPE), bounds - bounds[0]),
+                "ids": binary_array(widened, bounds - bounds[0]),
             })
 
 
