@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of compressed lines is already seconds of parsing and writing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Past 2,000 partitions Spark averages block sizes, which would hide a hot key from the above.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets a task write parsed rows into a folder per table without sorting them first.

@@ -196,21 +196,18 @@ class Packages(Archived):
         )
         texts = {slot: f"get(fields, get(places, {number}))" for number, slot in enumerate(SLOTS)}
         values = (f"{typed_sql(texts[slot], kind)} AS {slot}" for slot, kind in SLOTS.items())
-        unreadable = " + ".join(
-            f"if({slot} IS NULL AND {is_present_sql(texts[slot])}, 1, 0)"
+        unreadable = ", ".join(
+            f"{is_present_sql(texts[slot])} AND {typed_sql(texts[slot], kind)} IS NULL"
             for slot, kind in SLOTS.items()
             if kind != "string"
         )
-        rows = (
-            select_once(lines, "*", fields=split_fields("line"))
-            .selectExpr("*", *values)
-            .selectExpr(
-                *kept,
-                "first_line_no + offset AS line_no",
-                "size(fields) = width AS is_record",
-                f"{unreadable} AS n_unreadable",
-                *SLOTS,
-            )
+        # The lambda has this projection compiled in pieces. Whole, it is too long for the JIT.
+        rows = select_once(lines, "*", fields=split_fields("line")).selectExpr(
+            *kept,
+            "first_line_no + offset AS line_no",
+            "size(fields) = width AS is_record",
+            f"size(filter(array({unreadable}), flag -> flag)) AS n_unreadable",
+            *values,
         )
         return ParsedPackages(*_stored_by_table(rows, scratch), self.scope)
 
