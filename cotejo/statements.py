@@ -42,5 +42,7 @@ def expand(sql: str) -> str:
 def statement_of(report: Callable) -> str | None:
     """A report's SQL over views named like the input tables, or None if it has none."""
     package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = files(package) / "sql" / f"{report.__name__}.sql"
     return expand(file.read_text(encoding="utf-8")) if file.is_file() else None
