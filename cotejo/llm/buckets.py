@@ -73,14 +73,22 @@ def link_within_buckets(members: DataFrame, verifier: Verifier, block_rows: int)
     ``members`` has the ``bucket``, its ``size``, a ``node``, the ``copies`` that the node stands
     for, and whatever the verifier reads. ``root`` is a node that the node is connected to, and
     ``n_links`` adds up the copies of its direct partners in the tile.
+
+    Where ``core_size`` of a bucket's members, but not all, are marked ``in_core``, their links with
+    one another are already known, and they meet only the rest.
     """
-    n_blocks = f"ceil(size / {block_rows})"
+    if "in_core" not in members.columns:
+        members = members.withColumns({"in_core": F.lit(False), "core_size": F.lit(0)})
+    n_rest, n_core = (f"ceil(({n}) / {block_rows})" for n in ("size - core_size", "core_size"))
+    n_blocks, lot = f"({n_rest} + {n_core})", "xxhash64(node)"
+    block = f"if(in_core, {n_rest} + pmod({lot}, {n_core}), pmod({lot}, {n_rest}))"
+    others = f"sequence(0, if(in_core, {n_rest}, {n_blocks}) - 1)"
     return (
-        members.withColumn("block", F.expr(f"pmod(xxhash64(node), {n_blocks})"))
-        .withColumn("other", F.explode(F.expr(f"sequence(0, {n_blocks} - 1)")))
+        members.withColumn("block", F.expr(block))
+        .withColumn("other", F.explode(F.expr(others)))
         .withColumn("tile", F.expr(f"least(block, other) * {n_blocks} + greatest(block, other)"))
         .withColumn("side", F.expr("tinyint(sign(block - other))"))
-        .drop("size", "block", "other")
+        .drop("size", "core_size", "in_core", "block", "other")
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "side")
         .mapInArrow(partial(_link, verifier), "node bigint, root bigint, n_links bigint")

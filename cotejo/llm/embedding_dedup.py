@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.llm.buckets import Pairs, link_within_buckets, with_component_id
+from cotejo.llm.cores import link_cores
 from cotejo.llm.lattice import LatticeHash
 from cotejo.operators.joins import expanded_join, skew_join
 from cotejo.sinks.scratch import materialize
@@ -58,7 +59,7 @@ def _verifier(hashing: LatticeHash, rows: pa.RecordBatch):
     matrix = _matrix(rows["vector"])
     norms = np.linalg.norm(matrix, axis=1)
     labels = rows["label"].dictionary_encode().indices.to_numpy()
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    lengths, cores = pc.list_value_length(rows["vector"]).to_numpy(), rows["core"].to_numpy()
     cells = rows["cells"].flatten().to_numpy().reshape(len(rows), hashing.tables, hashing.probes)
     # Cells from this one on are replaced by a value that no other row has.
     unshared = -1 - np.arange(len(rows))[:, None, None]
@@ -70,7 +71,7 @@ def _verifier(hashing: LatticeHash, rows: pa.RecordBatch):
     def verify(left: np.ndarray, right: np.ndarray) -> Pairs:
         """A pair is judged only in the first cell that it shares, so it is counted once."""
         # In a crowd of near copies, this one test dismisses nearly all pairs that have met before.
-        new = popular[left] & popular[right] == 0
+        new = (popular[left] & popular[right] == 0) & (cores[left] != cores[right])
         left, right = left[new], right[new]
         for table in earlier:
             new = ~(table[:, left][:, None] == table[:, right][None, :]).any((0, 1))
@@ -102,6 +103,58 @@ def _shared_cells(entries: DataFrame) -> DataFrame:
     )
 
 
+def _entries(vectors: DataFrame, column: str = "node") -> DataFrame:
+    return vectors.select(column, F.explode("cells").alias("bucket"))
+
+
+def _crowd_cores(vectors: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """``link_cores`` of the vectors in crowded cells, each in the crowd of its fullest cell."""
+    crowds = (
+        expanded_join(_entries(vectors), crowded, ["bucket"])
+        .groupBy("node")
+        .agg(F.max_by("bucket", F.struct("size", "bucket")).alias("crowd"))
+    )
+    return materialize(link_cores(expanded_join(vectors, crowds, ["node"]), threshold))
+
+
+def _unsettled_cells(shared: DataFrame, in_cores: DataFrame) -> DataFrame:
+    """The cells that hold more than one core's vectors, with the ``main_core`` and its size."""
+    largest = (
+        _entries(in_cores, "core")
+        .groupBy("bucket", F.col("core").alias("main_core"))
+        .agg(F.count("*").alias("core_size"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("core_size", "main_core")).alias("largest"))
+        .select("bucket", "largest.*")
+    )
+    cells = expanded_join(shared, largest, ["bucket"], "left")
+    return cells.fillna({"core_size": 0}).where("size > core_size")
+
+
+def _links(vectors: DataFrame, hashing: LatticeHash, block_rows: int) -> DataFrame:
+    """``(node, root, n_links)`` rows that count every link once: within a core, or in a cell."""
+
+    def members_of(cells: DataFrame, described: DataFrame) -> DataFrame:
+        meeting = expanded_join(_entries(vectors), cells, ["bucket"])
+        return expanded_join(meeting, described, ["node"])
+
+    verifier = partial(_verifier, hashing)
+    shared = materialize(_shared_cells(_entries(vectors)))
+    if (crowded := shared.where(F.col("size") > block_rows)).isEmpty():
+        members = members_of(shared, vectors.withColumn("core", F.col("node")))
+        return link_within_buckets(members, verifier, block_rows)
+
+    known = _crowd_cores(vectors, crowded, hashing.threshold)
+    placed = skew_join(vectors, known.selectExpr("node", "root AS core"), ["node"], "left")
+    cells = _unsettled_cells(shared, placed.where("core IS NOT NULL"))
+    members = (
+        members_of(cells, placed.withColumn("core", F.coalesce("core", "node")))
+        .withColumn("in_core", F.expr("core <=> main_core"))
+        .drop("main_core")
+    )
+    return link_within_buckets(members, verifier, block_rows).union(known)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -119,8 +172,9 @@ def near_duplicate_vectors(
     probability ``recall`` and a closer one more surely; no pair below it links. ``n_links`` counts
     the other rows linked directly, ``component_id`` is the smallest id reachable, and ``kept``
     marks the row with that id. Exact copies are hashed once, only vectors that share a cell are
-    shuffled, and a cell of over ``block_rows`` vectors is shared among tasks. ``unrelated`` is the
-    usual cosine of vectors that are no copies; cells are made fine enough to keep those apart.
+    shuffled, and a cell of over ``block_rows`` vectors is shared among tasks, after the links in
+    its tight core are counted without pairs. ``unrelated`` is the usual cosine of vectors that are
+    no copies; cells are made fine enough to keep those apart.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null
     or non-finite component. Vectors of different lengths never link. Repeated rows are copies, and
@@ -140,10 +194,7 @@ def near_duplicate_vectors(
         "digest": F.expr(_DIGEST),
         "cells": _cells(hashing),
     }))
-    entries = vectors.select("node", F.explode("cells").alias("bucket"))
-    meeting = expanded_join(entries, _shared_cells(entries), ["bucket"])
-    members = expanded_join(meeting, vectors.drop("digest"), ["node"])
-    links = materialize(link_within_buckets(members, partial(_verifier, hashing), block_rows))
+    links = materialize(_links(vectors.drop("digest"), hashing, block_rows))
 
     partners = links.groupBy("node").agg(F.sum("n_links").alias("partners"))
     nodes = vectors.select("digest", "node", "copies").join(partners, "node", "left")

@@ -5,6 +5,8 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from cotejo.llm import embedding_dedup
+from cotejo.llm.cores import link_cores
 from cotejo.llm.embedding_dedup import near_duplicate_vectors
 from cotejo.llm.lattice import LatticeHash, e8_neighbours, nearest_e8
 from cotejo.llm.queries import embedding_near_dedup
@@ -88,6 +90,47 @@ def test_crowds_borderline_pairs_and_odd_rows_equal_all_pairs(spark):
     assert_same_rows(found, by_all_pairs(rows))
 
 
+def test_touching_cores_and_their_fringes_equal_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    centre = units(rng, 1)
+    spreads = [(120, 0.9995), (40, 0.9953), (40, 0.9947), (20, 0.98)]
+    vectors = np.vstack([
+        turned(rng, np.repeat(middle, count, 0), cosine)
+        for middle in (centre, turned(rng, centre, 0.981), turned(rng, centre, 0.96))
+        for count, cosine in spreads
+    ])
+    vectors = np.vstack([vectors, vectors[::7], 1e30 * vectors[::11]])
+    rows = [(n, one.tolist(), int(n % 10 == 0)) for n, one in enumerate(vectors)]
+    found = near_duplicate_vectors(table(spark, EMBEDDING, rows), block_rows=32)
+    assert_same_rows(found, by_all_pairs(rows))
+
+
+def test_a_tight_crowd_is_counted_without_comparing_a_pair(spark, monkeypatch):
+    def refuse(hashing, rows):
+        raise AssertionError("pairs were compared")
+
+    monkeypatch.setattr(embedding_dedup, "_verifier", refuse)
+    rng = np.random.default_rng(4)
+    crowd = turned(rng, np.repeat(units(rng, 1), 3000, 0), 0.99999)
+    rows = [(n, one.tolist(), 0) for n, one in enumerate(crowd)]
+    found = near_duplicate_vectors(table(spark, EMBEDDING, rows))
+    assert_same_rows(found, [(n, 2999, 0, n == 0) for n in range(3000)])
+
+
+def test_a_core_has_one_label_one_length_and_a_direction(spark):
+    rows = [
+        (1, 0, "a", [1e-300, 0.0], 2),
+        (2, 0, "a", [1e300, 1e298], 3),
+        (3, 0, "b", [1.0, 0.0], 1),
+        (4, 0, "a", [1.0, 0.0, 0.0], 1),
+        (5, 1, "a", [1.0, 0.0], 1),
+        (6, 1, "a", [-1.0, 0.0], 1),
+    ]
+    columns = "node bigint, crowd bigint, label string, vector array<double>, copies bigint"
+    found = link_cores(table(spark, columns, rows), 0.98)
+    assert_same_rows(found, [(1, 1, 3), (2, 1, 2), (3, 3, 0), (4, 4, 0)])
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(table(spark, EMBEDDING, []), label=None).collect() == []
 
