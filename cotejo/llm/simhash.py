@@ -10,10 +10,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -25,6 +26,9 @@ from cotejo.sinks.scratch import materialize
 _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
+# Shuffling one midpoint costs about as much as meeting this many more members of a bucket.
+_MIDPOINT_COST = 32
+_VISITS_PER_TASK = 4_000_000
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -116,14 +120,43 @@ def _verifier(ring: Ring, head: int, rows: pa.RecordBatch):
     return verify
 
 
+def _link_through_midpoints(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """``(node, root)`` edges that connect all that links do, at a fixed cost per fingerprint.
+
+    Two linked fingerprints have a point halfway between them, and both link to the fingerprint
+    nearest that point. So each one visits the points within half the distance, and is compared
+    there with the nearest visitor alone. A point has no more visitors than a visitor has points.
+    """
+    visits = nodes.selectExpr("node", "node AS point", "-1 AS bit")
+    for _ in range(ceil(max_distance / 2)):
+        # Bits are flipped in ascending order, and the one past the last stands for none.
+        later = F.expr(f"sequence(least(bit + 1, {_BITS}), {_BITS})")
+        moved = F.expr(f"if(bit < {_BITS}, point ^ shiftleft(1L, bit), point)")
+        visits = visits.withColumn("bit", F.explode(later)).withColumn("point", moved)
+    by_nearness = Window.partitionBy("point").orderBy(F.expr("bit_count(node ^ point)"), "node")
+    nearest = F.first("node").over(by_nearness.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        visits.select("node", nearest.alias("root"))
+        .where(f"bit_count(node ^ root) BETWEEN 1 AND {max_distance}")
+        .distinct()
+    )
+
+
 def fingerprint_components(
-    rows: DataFrame, max_distance: int = 4, *, bucket_rows: int = 128, block_rows: int = 2048
+    rows: DataFrame,
+    max_distance: int = 4,
+    *,
+    bucket_rows: int = 128,
+    block_rows: int = 2048,
+    crowd_rows: int | None = None,
 ) -> DataFrame:
     """Add ``component`` and ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``.
 
     Equal fingerprints are searched once. Keys lengthen with the corpus to keep about
     ``bucket_rows`` unrelated fingerprints in a bucket, and a bucket of over ``block_rows`` is
-    shared among tasks. Neither setting changes the result.
+    shared among tasks. The members of a bucket of over ``crowd_rows`` meet at midpoints instead of
+    in pairs, so the work grows linearly with any crowd of near copies; by default that is from the
+    size at which it is cheaper. None of these settings changes the result.
     """
     if not 0 <= max_distance < _BITS // 2:
         raise ValueError("max_distance must be from 0 to 31")
@@ -137,9 +170,17 @@ def fingerprint_components(
     )
     distinct = rows.groupBy("node").agg(F.count("*").alias("copies"))
     entries = distinct.selectExpr("node", "copies", f"inline(array({keys}))")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = expanded_join(entries, shared, ["bucket"])
-    links = link_within_buckets(members, partial(_verifier, ring, head), block_rows)
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = materialize(sizes.where("size > 1"))
+    n_points = sum(comb(_BITS, flips) for flips in range(ceil(max_distance / 2) + 1))
+    is_crowd = F.col("size") > (crowd_rows or _MIDPOINT_COST * n_points)
+
+    members = expanded_join(entries, shared.where(~is_crowd), ["bucket"])
+    links = link_within_buckets(members, partial(_verifier, ring, head), block_rows).drop("n_links")
+    if not (crowds := shared.where(is_crowd)).isEmpty():
+        nodes = materialize(expanded_join(entries, crowds, ["bucket"]).select("node").distinct())
+        spread = nodes.repartition(ceil(nodes.count() * n_points / _VISITS_PER_TASK), "node")
+        links = links.union(_link_through_midpoints(spread, max_distance))
     return with_component_id(rows, "doc_id", links).drop("node")
 
 

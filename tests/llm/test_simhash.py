@@ -51,8 +51,17 @@ def test_every_close_pair_has_a_key_and_a_viable_chain(distance):
             )
 
 
-@pytest.mark.parametrize("tuning", [{}, {"bucket_rows": 0.001, "block_rows": 16}])
-def test_chains_and_crowds_of_fingerprints_equal_all_pairs(spark, tuning):
+@pytest.mark.parametrize(
+    ("distance", "tuning"),
+    [
+        (4, {}),
+        (4, {"bucket_rows": 0.001, "block_rows": 16}),
+        (4, {"crowd_rows": 30}),
+        (4, {"crowd_rows": 1}),
+        (3, {"crowd_rows": 1}),
+    ],
+)
+def test_chains_and_crowds_of_fingerprints_equal_all_pairs(spark, distance, tuning):
     rng = random.Random(1)
     prints = [0, 2**64 - 1]
     for _ in range(600):
@@ -62,8 +71,9 @@ def test_chains_and_crowds_of_fingerprints_equal_all_pairs(spark, tuning):
     rng.shuffle(prints)
     signed = [(n, one - (one >> 63 << 64)) for n, one in enumerate(prints)]
     rows = table(spark, "doc_id bigint, fingerprint bigint", signed)
-    found = fingerprint_components(rows, **tuning).select("doc_id", "component_id")
-    assert_same_rows(found, [(n, first) for n, _, first in by_all_pairs(list(enumerate(prints)))])
+    found = fingerprint_components(rows, distance, **tuning).select("doc_id", "component_id")
+    expected = by_all_pairs(list(enumerate(prints)), distance)
+    assert_same_rows(found, [(n, first) for n, _, first in expected])
 
 
 def test_odd_rows(spark):
