@@ -13,7 +13,7 @@ from cotejo.functions.text import declared_name, fold
 from cotejo.functions.values import as_integer
 from cotejo.models.training import held_out, predict_probability, weighted
 from cotejo.operators.columns import select_once
-from cotejo.operators.groups import keep_first
+from cotejo.operators.groups import count_rows, keep_first
 from cotejo.operators.joins import (
     expanded_join,
     flag_listed,
@@ -48,6 +48,8 @@ _BLOCKS = (
 # that has a digit changed, added or lost, or two neighbours swapped.
 _NEAR_DOCUMENTS = "transform(sequence(1, length(document) + 1), i -> overlay(document, '', i, 1))"
 
+_LIKELIEST = "struct(-score, predicted_id)"
+
 
 def _profiles(
     rows: DataFrame, side: str, kept: Sequence[str], traits: Sequence[Column]
@@ -74,31 +76,48 @@ def _blocked(profiles: DataFrame, *kept: str) -> DataFrame:
     return keys.where("key IS NOT NULL").selectExpr(*kept, "xxhash64(key) AS block")
 
 
-def candidates(forms: DataFrame, people: DataFrame) -> DataFrame:
-    """``declared`` profiles with the ``registered`` ones worth comparing, and their ``agreement``.
+def _bearers(people: DataFrame) -> DataFrame:
+    """Each ``registered`` profile once, with its smallest id as ``predicted_id``."""
+    return people.groupBy("registered", *_TRAITS).agg(F.min(PERSON).alias("predicted_id"))
+
+
+def comparisons(forms: DataFrame, people: DataFrame, tile_size: int = 256) -> DataFrame:
+    """Each ``agreement`` that a ``declared`` profile has with anybody in any of its blocks.
 
-    Every block, of whatever size, is stood for by its smallest id, which would win a tie anyway. A
-    person who agrees with the form on more than the others do also stands for a narrower block. So
-    a form has at most one candidate per block, however many people there are.
+    People who agree with a form in the same way get the same score, so the smallest of their ids,
+    which would win the tie, stands for them as ``predicted_id``. Blocks are compared whole, in
+    tiles of about ``tile_size`` a side, and the pairs are reduced in the task that makes them.
     """
-    declared = forms.select("declared", *_TRAITS).distinct()
-    registered = people.groupBy("registered", *_TRAITS).agg(F.min(PERSON).alias(PERSON))
-    representatives = (
-        _blocked(registered, "registered", PERSON)
-        .groupBy("block")
-        .agg(F.expr(f"min_by(registered, struct({PERSON}, registered)) AS registered"))
+    traits = F.struct(*_TRAITS)
+    declared = forms.select("declared", *_TRAITS).distinct().withColumn("form", traits)
+    left = _blocked(declared, "declared", "form")
+    right = _blocked(_bearers(people).withColumn("record", traits), "predicted_id", "record")
+    grids = materialize(
+        count_rows({"n_forms": left, "n_records": right}, ["block"])
+        .where("n_forms > 0 AND n_records > 0")
+        .selectExpr(
+            "block",
+            f"ceil(n_forms / {tile_size}) AS height",
+            f"ceil(n_records / {tile_size}) AS width",
+        )
     )
 
-    def traits(profiles: DataFrame, side: str, name: str) -> DataFrame:
-        return profiles.select(side, F.struct(*_TRAITS).alias(name))
-
+    def tiled(members: DataFrame, side: str, dealt: str, repeated: str) -> DataFrame:
+        return expanded_join(members, grids, ["block"]).selectExpr(
+            *members.columns,
+            f"pmod(xxhash64({side}), {dealt}) AS {dealt}",
+            f"explode(sequence(0, {repeated} - 1)) AS {repeated}",
+        )
+
+    pairs = expanded_join(
+        tiled(left, "form", "height", "width"),
+        tiled(right, "record", "width", "height"),
+        ["block", "height", "width"],
+    )
     return materialize(
-        expanded_join(_blocked(declared, "declared"), representatives, ["block"])
-        .drop("block")
-        .distinct()
-        .transform(skew_join, traits(declared, "declared", "form"), ["declared"])
-        .transform(skew_join, traits(registered, "registered", "record"), ["registered"])
-        .select("declared", "registered", _agreement().alias("agreement"))
+        pairs.select("declared", "predicted_id", _agreement().alias("agreement"))
+        .groupBy("declared", "agreement")
+        .agg(F.min("predicted_id").alias("predicted_id"))
     )
 
 
@@ -133,9 +152,10 @@ def _pattern_scores(pairs: DataFrame, known: DataFrame, people: DataFrame) -> Da
     """The chance of a true match for each ``agreement``, learned from the ``known`` forms."""
     bits = (f"double(getbit(agreement, {place}))" for place in range(len(_agreement_tests())))
     features = array_to_vector(F.expr(f"array({', '.join(bits)})"))
+    matches = skew_join(people.select(PERSON, "registered"), _bearers(people), ["registered"])
     examples = (
         skew_join(pairs, known.select(PERSON, "declared").distinct(), ["declared"])
-        .transform(flag_listed, people, [PERSON, "registered"], "is_match")
+        .transform(flag_listed, matches, [PERSON, "predicted_id"], "is_match")
         .withColumn("label", F.col("is_match").cast("int"))
     )
     training = weighted(examples, "agreement").withColumn("features", features)
@@ -144,6 +164,17 @@ def _pattern_scores(pairs: DataFrame, known: DataFrame, people: DataFrame) -> Da
     return materialize(scores.drop("features"))
 
 
+def candidates(forms: DataFrame, people: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """For each ``declared`` profile, the likeliest ``predicted_id`` in its blocks and its score.
+
+    Scores are learned from the ``known`` forms. Without any, plain agreement ranks.
+    """
+    pairs = comparisons(forms, people)
+    scores = _pattern_scores(pairs, forms.limit(0) if known is None else known, people)
+    scored = skew_join(pairs, scores, ["agreement"]).drop("agreement")
+    return keep_first(scored, ["declared"], _LIKELIEST)
+
+
 def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
     """For each held-out or unidentified request, the likeliest registered person and its score.
 
@@ -166,7 +197,6 @@ def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
     )
     forms = _profiles(delivery.roster, "declared", ["qid", PERSON], declared)
     people = _profiles(with_key(delivery.identities, PERSON), "registered", [PERSON], registered)
-    pairs = candidates(forms, people)
     targets = (
         with_key(forms, "qid")
         .groupBy("qid")
@@ -174,18 +204,10 @@ def link_forms(delivery: StoredDelivery, min_score: float = 0.2) -> DataFrame:
         .where(held_out("qid") | F.col("known_id").isNull())
     )
     known = with_key(not_listed_in(forms, targets, ["qid"]), PERSON)
-    scores = _pattern_scores(pairs, known, people)
-
+    likely = candidates(forms, people, known).where(F.col("score") >= min_score)
     asked = listed_in(forms, targets, ["qid"]).select("qid", "declared")
-    bearers = people.groupBy("registered").agg(F.min(PERSON).alias("predicted_id"))
-    likely = skew_join(pairs, scores.where(F.col("score") >= min_score), ["agreement"])
-    proposals = skew_join(listed_in(likely, asked, ["declared"]), bearers, ["registered"])
-    likeliest = "struct(-score, predicted_id)"
-    per_profile = keep_first(
-        proposals.select("declared", "predicted_id", "score"), ["declared"], likeliest
-    )
-    answers = skew_join(asked, per_profile, ["declared"]).drop("declared")
-    return targets.join(keep_first(answers, ["qid"], likeliest), "qid", "left")
+    answers = skew_join(asked, likely, ["declared"]).drop("declared")
+    return targets.join(keep_first(answers, ["qid"], _LIKELIEST), "qid", "left")
 
 
 def record_linkage_model(spark: SparkSession, folder: str) -> DataFrame:
