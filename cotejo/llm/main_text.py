@@ -284,8 +284,8 @@ def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
 
     A window of lines surges if it holds ``surge`` times as much text as the fullest one, and dives
     if it holds none. The threshold is relative, so the shortest article is still found. A headline
-    narrows the search to its own element, and a surge that lies deeper in the page than the highest
-    is taken for a comment.
+    narrows the search to its own element, where the text runs from it to the last prose, however
+    full the rest is. A surge that lies deeper in the page than the highest is taken for a comment.
     """
     lines = _strip_markup(html)
     if not (hills := _hills(lines, window)):
@@ -294,14 +294,15 @@ def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
     hills = titled or hills
     highest = max(hills, key=lambda hill: hill.height)
     body = lines[highest.lines[-1]].element
+    least = min(_PROSE, surge * highest.height) if titled else surge * highest.height
 
     def belongs(hill: _Hill) -> bool:
         element = lines[hill.lines[0]].element
-        surges = hill.height >= surge * highest.height and element.part_depth <= body.part_depth
+        surges = hill.height >= least and element.part_depth <= body.part_depth
         return surges or hill is highest or element.part == body.part
 
     chosen = [place for place, hill in enumerate(hills) if belongs(hill)]
-    first = 0 if titled and chosen[0] == 1 else chosen[0]
+    first = 0 if titled else chosen[0]
     return "\n\n".join(lines[n].text for hill in hills[first : chosen[-1] + 1] for n in hill.lines)
 
 

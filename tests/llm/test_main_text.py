@@ -50,6 +50,16 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(("n_leading", "n_closing"), [(6, 0), (1, 0), (0, 6), (6, 6)])
+def test_a_lead_and_a_closing_in_their_own_containers_are_kept(n_leading, n_closing):
+    lead = " ".join(["A sentence of the lead."] * n_leading)
+    closing = " ".join(["A sentence of the closing."] * n_closing)
+    page = f"""<div>The site</div><div class=title><h1>Title</h1></div><div class=lead>{lead}</div>
+        <div class=body><p>{LONG}<p>{LONG}</div><div class=closing>{closing}</div>
+        <div><div class=c>{TALK[:200]}</div></div><div>Copyright</div>"""
+    assert main_text(page) == "\n\n".join(filter(None, ["Title", lead, LONG, LONG, closing]))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
