@@ -25,32 +25,43 @@ class Overlap:
     """What counts as an overlap, and the masks that find it.
 
     Two texts overlap where ``window`` consecutive words of each begin and end alike and differ in
-    at most ``substitutions`` places. A benchmark item of fewer words must occur unchanged, and one
-    of fewer than ``min_words`` is too short to be evidence. The masks must leave no way to place
-    the substitutions that spoils every seed, which is checked here.
+    at most ``substitutions`` places. A benchmark item of fewer words must occur whole, with
+    proportionally fewer substitutions in any places, and one of fewer than ``min_words`` is too
+    short to be evidence. Short items are seeded with ``short_masks`` as well. The masks must leave
+    no way to place the substitutions that spoils every seed, which is checked here for each length.
     """
 
     window: int = 13
     substitutions: int = 3
     min_words: int = 8
     masks: tuple[str, ...] = ("1101111", "11110101", "111010011", "1100010111", "11001100011")
+    short_masks: tuple[str, ...] = ("10111011", "100011111", "101111001", "110100111", "111001101")
 
     def __post_init__(self):
         if not min(map(len, self.masks)) <= self.min_words <= self.window <= 32:
             raise ValueError("need the shortest mask <= min_words <= window <= 32")
+        self._check(self.masks, self.window, range(1, self.window - 1))
+        for n_words in range(self.min_words, self.window):
+            self._check(self.all_masks, n_words, range(n_words))
+
+    def _check(self, masks: tuple[str, ...], n_words: int, changeable: range) -> None:
         placements = [
             {shift + place for place, bit in enumerate(mask) if bit == "1"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+            for mask in masks
+            for shift in range(n_words - len(mask) + 1)
         ]
-        for changed in combinations(range(1, self.window - 1), self.substitutions):
+        for changed in combinations(changeable, n_words * self.substitutions // self.window):
             if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss substitutions at {changed}")
+                raise ValueError(f"the masks miss substitutions at {changed} of {n_words} words")
+
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        return (*self.masks, *self.short_masks)
 
     @property
     def lead(self) -> int:
         """How many words before a hit its window can begin."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min(map(len, self.all_masks))
 
 
 def _words() -> Column:
@@ -58,13 +69,13 @@ def _words() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
 
 
-def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
+def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """A row for each ``position`` in ``words`` and each mask that fits there, with its ``seed``."""
     hashes = (
         f"CASE WHEN position + {len(mask)} <= size(words) THEN xxhash64({number}, "
         + ", ".join(f"words[position + {place}]" for place, bit in enumerate(mask) if bit == "1")
         + ") END"
-        for number, mask in enumerate(overlap.masks)
+        for number, mask in enumerate(masks)
     )
     return (
         texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
@@ -94,7 +105,12 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
         f"THEN position - {overlap.lead - shift} END"
         for shift in range(overlap.lead + 1)
     )
-    short_item = "CASE WHEN short.words = bit_count(agreement) THEN position - short.position END"
+    # A word beyond either end of the text is missing, not substituted.
+    short_item = f"""CASE WHEN position >= short.position
+        AND size(found) >= {overlap.lead} - short.position + short.words
+        AND short.words - bit_count(agreement)
+            <= short.words * {overlap.substitutions} div {overlap.window}
+        THEN position - short.position END"""
     return (
         hits.withColumn("agreement", F.expr(agreement))
         .withColumn("first_word", F.explode(F.expr(f"array({starts}, {short_item})")))
@@ -106,8 +122,10 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
 def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each item's seeds with the words ``expected`` around them, without repeats."""
     is_short = F.size("words").between(overlap.min_words, overlap.window - 1)
+    items = benchmark.select("item_id", _words()).distinct()
     return (
-        _seeds(benchmark.select("item_id", _words()).distinct(), overlap)
+        _seeds(items.where(~is_short), overlap.masks)
+        .unionByName(_seeds(items.where(is_short), overlap.all_masks))
         .select(
             "seed",
             "item_id",
@@ -141,15 +159,17 @@ def find_overlaps(
     either side gives no rows.
     """
     wanted = materialize(_benchmark_seeds(benchmark, overlap))
+    n_seeds, n_short = wanted.agg(F.count("*"), F.count("short")).first()
+    masks = overlap.all_masks if n_short else overlap.masks
     slot = f"(seed >>> 18) % {sieve_slots}"
     sieve = wanted.groupBy(F.expr(slot).alias("slot")).agg(F.expr(f"bit_or({_SIEVE_BITS}) AS bits"))
     passes = F.expr(f"{slot} = slot AND ~bits & ({_SIEVE_BITS}) = 0")
     likely = (
-        _seeds(docs.select("doc_id", row_key(), _words()), overlap)
+        _seeds(docs.select("doc_id", row_key(), _words()), masks)
         .join(F.broadcast(sieve), passes, "left_semi")
         .select("doc_id", "row_key", "position", "seed", _surroundings(overlap).alias("found"))
     )
-    if wanted.count() <= broadcast_seeds:
+    if n_seeds <= broadcast_seeds:
         hits = likely.join(F.broadcast(wanted), "seed")
     else:
         hits = expanded_join(likely, wanted, ["seed"])

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -20,8 +21,8 @@ def plain_overlap(text, item):
         for i in range(len(ours) - size + 1)
         for j in range(len(theirs) - size + 1)
         if size >= 8
-        and (ours[i], ours[i + size - 1]) == (theirs[j], theirs[j + size - 1])
-        and sum(a != b for a, b in zip(ours[i : i + size], theirs[j:])) <= 3 * (size == 13)
+        and (size < 13 or (ours[i], ours[i + size - 1]) == (theirs[j], theirs[j + size - 1]))
+        and sum(a != b for a, b in zip(ours[i : i + size], theirs[j:])) <= 3 * size // 13
     ]
     return (min(starts), max(starts) + size) if starts else None
 
@@ -46,9 +47,31 @@ def test_overlaps_equal_those_of_all_windows(spark, tuning):
     assert_same_rows(found.drop("row_key"), expected)
 
 
+def test_short_items_are_found_with_substitutions_in_any_places(spark):
+    # The items and their altered copies are made up for the test.
+    allowed = {8: 1, 9: 2, 10: 2, 11: 2, 12: 2}
+    items = {size: [f"w{size}x{place}" for place in range(size)] for size in allowed}
+    texts, expected = [], []
+    for size, words in items.items():
+        texts += [" ".join(words[1:]), " ".join(words[:-1])]
+        for changed in (one for n in range(4) for one in combinations(range(size), n)):
+            padding = ["around"] * (len(texts) % 3 * 4)
+            if len(changed) <= allowed[size]:
+                expected.append((len(texts), size, len(padding), len(padding) + size))
+            copy = ("other" if place in changed else word for place, word in enumerate(words))
+            texts.append(" ".join([*padding, *copy, *padding]))
+    docs = documents(spark, list(enumerate(texts)))
+    benchmark = table(spark, ITEM, [(size, " ".join(words)) for size, words in items.items()])
+    assert_same_rows(find_overlaps(docs, benchmark).drop("row_key"), expected)
+    kept = {row.doc_id for row in drop_contaminated(docs, benchmark).collect()}
+    assert kept == set(range(len(texts))) - {doc_id for doc_id, *_ in expected}
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss substitutions"):
         Overlap(masks=("1111111",))
+    with pytest.raises(ValueError, match="miss substitutions .* of 8 words"):
+        Overlap(short_masks=())
 
 
 def test_odd_rows(spark):
