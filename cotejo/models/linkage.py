@@ -1,7 +1,7 @@
 """Linking declared identities to registered ones without the person key."""
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from cotejo.functions.text import declared_name, fold
 from cotejo.functions.values import as_integer
 from cotejo.models.training import held_out, predict_probability, weighted
 from cotejo.operators.columns import select_once
-from cotejo.operators.groups import count_rows, keep_first
+from cotejo.operators.groups import count_rows, keep_first, stack
 from cotejo.operators.joins import (
     expanded_join,
     flag_listed,
@@ -35,12 +35,12 @@ _HALVES = {
     "document": ("left(document, 4)", "right(document, 4)"),
 }
 
-# A block holds the profiles that agree on all parts of one of these.
+# A block holds the profiles that agree on all parts of one of these, or on a near document and the
+# name or birth date. So profiles that agree on any two traits besides sex share a block.
 _BLOCKS = (
-    _TRAITS,
-    *(parts for size in (4, 3, 2) for parts in combinations(_TRAITS[:4], size)),
+    ("name", "birth"),
     ("tax_id",),
-    *product(("document", "tax_id"), _HALVES["name"]),
+    *product(("document",), _HALVES["name"]),
     *product(*_HALVES.values()),
 )
 
@@ -48,6 +48,9 @@ _BLOCKS = (
 # that has a digit changed, added or lost, or two neighbours swapped.
 _NEAR_DOCUMENTS = "transform(sequence(1, length(document) + 1), i -> overlay(document, '', i, 1))"
 
+# In a block with more people than this, listing the pairs moves more data than tiling it does.
+_FEW_PEOPLE = 8
+
 _LIKELIEST = "struct(-score, predicted_id)"
 
 
@@ -64,16 +67,29 @@ def _positive(number: Column) -> Column:
     return F.when(number > 0, number)
 
 
-def _blocked(profiles: DataFrame, *kept: str) -> DataFrame:
+def _numbered(profiles: DataFrame, kept: str, side: str) -> DataFrame:
+    """The traits as a struct named ``side``, and a number that stands for them in shuffles."""
+    number = F.monotonically_increasing_id().alias(f"{side}_no")
+    return materialize(profiles.select(number, kept, F.struct(*_TRAITS).alias(side)))
+
+
+def _blocked(numbered: DataFrame, side: str) -> DataFrame:
+    """Each profile's number with each ``block`` that it is in."""
     exact = ", ".join(
         " || '|' || ".join([f"'{rule}'", *parts]) for rule, parts in enumerate(_BLOCKS)
     )
-    near = (
-        f"nvl(transform({_NEAR_DOCUMENTS}, one -> '{trait}|' || {trait} || '|' || one), array())"
+    near = ", ".join(
+        f"nvl(transform(near, one -> '{trait}|' || {trait} || '|' || one), array())"
         for trait in ("name", "birth")
     )
-    keys = profiles.selectExpr(*kept, f"explode(concat(array({exact}), {', '.join(near)})) AS key")
-    return keys.where("key IS NOT NULL").selectExpr(*kept, "xxhash64(key) AS block")
+    number = f"{side}_no"
+    return (
+        numbered.select(number, f"{side}.*")
+        .withColumn("near", F.array_distinct(F.expr(_NEAR_DOCUMENTS)))
+        .selectExpr(number, f"explode(concat(array({exact}), {near})) AS key")
+        .where("key IS NOT NULL")
+        .selectExpr(number, "xxhash64(key) AS block")
+    )
 
 
 def _bearers(people: DataFrame) -> DataFrame:
@@ -81,17 +97,24 @@ def _bearers(people: DataFrame) -> DataFrame:
     return people.groupBy("registered", *_TRAITS).agg(F.min(PERSON).alias("predicted_id"))
 
 
-def comparisons(forms: DataFrame, people: DataFrame, tile_size: int = 256) -> DataFrame:
-    """Each ``agreement`` that a ``declared`` profile has with anybody in any of its blocks.
+def _listed_pairs(declared: DataFrame, registered: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The pairs in blocks that are not ``crowded``, each once, however many blocks it shares."""
+    few = not_listed_in(_blocked(registered, "record"), crowded, ["block"])
+    return (
+        expanded_join(_blocked(declared, "form"), few, ["block"])
+        .drop("block")
+        .distinct()
+        .transform(skew_join, declared, ["form_no"])
+        .transform(skew_join, registered, ["record_no"])
+    )
 
-    People who agree with a form in the same way get the same score, so the smallest of their ids,
-    which would win the tie, stands for them as ``predicted_id``. Blocks are compared whole, in
-    tiles of about ``tile_size`` a side, and the pairs are reduced in the task that makes them.
-    """
-    traits = F.struct(*_TRAITS)
-    declared = forms.select("declared", *_TRAITS).distinct().withColumn("form", traits)
-    left = _blocked(declared, "declared", "form")
-    right = _blocked(_bearers(people).withColumn("record", traits), "predicted_id", "record")
+
+def _tiled_pairs(
+    declared: DataFrame, registered: DataFrame, crowded: DataFrame, tile_size: int
+) -> DataFrame:
+    """All pairs in the ``crowded`` blocks, made in tiles of about ``tile_size`` a side."""
+    left = materialize(listed_in(_blocked(declared, "form"), crowded, ["block"]))
+    right = materialize(listed_in(_blocked(registered, "record"), crowded, ["block"]))
     grids = materialize(
         count_rows({"n_forms": left, "n_records": right}, ["block"])
         .where("n_forms > 0 AND n_records > 0")
@@ -102,18 +125,42 @@ def comparisons(forms: DataFrame, people: DataFrame, tile_size: int = 256) -> Da
         )
     )
 
-    def tiled(members: DataFrame, side: str, dealt: str, repeated: str) -> DataFrame:
-        return expanded_join(members, grids, ["block"]).selectExpr(
-            *members.columns,
+    def tiled(
+        members: DataFrame, profiles: DataFrame, side: str, dealt: str, repeated: str
+    ) -> DataFrame:
+        placed = expanded_join(skew_join(members, grids, ["block"]), profiles, [f"{side}_no"])
+        return placed.selectExpr(
+            *profiles.columns,
+            "block",
             f"pmod(xxhash64({side}), {dealt}) AS {dealt}",
             f"explode(sequence(0, {repeated} - 1)) AS {repeated}",
         )
 
-    pairs = expanded_join(
-        tiled(left, "form", "height", "width"),
-        tiled(right, "record", "width", "height"),
+    return expanded_join(
+        tiled(left, declared, "form", "height", "width"),
+        tiled(right, registered, "record", "width", "height"),
         ["block", "height", "width"],
     )
+
+
+def comparisons(forms: DataFrame, people: DataFrame, tile_size: int = 256) -> DataFrame:
+    """Each ``agreement`` that a ``declared`` profile has with anybody in any of its blocks.
+
+    People who agree with a form in the same way get the same score, so the smallest of their ids,
+    which would win the tie, stands for them as ``predicted_id``. Blocks are compared whole.
+
+    A profile is in some thirty blocks, so only its number is sent to them, and its traits are
+    fetched once per pair. Crowded blocks have too many pairs for that: they are cut into tiles of
+    about ``tile_size`` a side, whose pairs are reduced in the task that makes them.
+    """
+    declared = _numbered(forms.select("declared", *_TRAITS).distinct(), "declared", "form")
+    registered = _numbered(_bearers(people), "predicted_id", "record")
+    sizes = _blocked(registered, "record").groupBy("block").count()
+    crowded = materialize(sizes.where(F.col("count") > _FEW_PEOPLE).select("block"))
+    pairs = stack(
+        _listed_pairs(declared, registered, crowded),
+        _tiled_pairs(declared, registered, crowded, tile_size),
+    )
     return materialize(
         pairs.select("declared", "predicted_id", _agreement().alias("agreement"))
         .groupBy("declared", "agreement")

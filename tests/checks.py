@@ -1,8 +1,11 @@
 """Comparing results."""
 
+import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from typing import NamedTuple
 from unittest.mock import patch
 
@@ -71,3 +74,13 @@ def plan_of(collected: DataFrame) -> str:
 def executed_plan(rows: DataFrame) -> str:
     rows.collect()
     return plan_of(rows)
+
+
+def shuffled_bytes(rows: DataFrame) -> float:
+    """The size, before compression, of all that is shuffled to compute the rows."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20, "GiB": 2**30}
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w+)", plan.getvalue())
+    return sum(float(size) * units[unit] for size, unit in sizes)
