@@ -5,6 +5,7 @@ import tarfile
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from cotejo.functions.text import code_page_characters
 from cotejo.plans import coverage, screening
@@ -60,6 +61,38 @@ def test_large_files_are_streamed_from_their_path(spark, tmp_path, max_inline_by
     assert_same_rows(open_packages(files).table("PNC").groupBy("paquete_id").count(), [(42, 200)])
 
 
+def named_by_task(spark, folder):
+    """The parsed archives of a folder, each named after the task that inflated it."""
+    files = read_files(spark, str(folder), "paquete_id")
+    return open_packages(files.withColumn("nombre", F.spark_partition_id().cast("string"))).parsed()
+
+
+def test_tasks_share_archives_by_their_size(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.minPartitionNum": "1"})
+    small = archive_of({"DATOS.txt": table_file("DATOS", {"id_persona": 7}, {"deno": "no key"})})
+    contents = [*[small] * 30, small[:-4], b"", *[bytes(3 * 2**20)] * 3]
+    for number, content in enumerate(contents):
+        (tmp_path / f"id{number}--archive").write_bytes(content)
+    packages = named_by_task(spark, tmp_path)
+    tasks = [row.nombre for row in packages.archives().orderBy("paquete_id").collect()]
+    assert len(set(tasks[:30])) <= 2
+    assert len(set(tasks[-3:])) == 3
+    assert_same_rows(packages.unreadable().select("paquete_id"), [(n,) for n in range(30, 35)])
+    assert_same_rows(
+        packages.identities.select("paquete_id", "id_persona"),
+        [(number, person) for number in range(30) for person in (7, None)],
+    )
+
+
+def test_parsing_leaves_the_settings_of_the_session_as_they_are(spark, tmp_path, settings):
+    settings({"spark.sql.files.openCostInBytes": "1g"})
+    for number in range(3):
+        (tmp_path / f"id{number}--archive").write_bytes(archive_of(FILES))
+    before = spark.conf.getAll
+    assert named_by_task(spark, tmp_path).archives().select("nombre").distinct().count() == 3
+    assert spark.conf.getAll == before
+
+
 def test_an_archive_is_inflated_in_one_pass():
     large = table_file("PNC", *({"id_persona": number} for number in range(50_000)))
     content = archive_of({"a PNC and RUBPS": large, "PNC again": large, **FILES})
