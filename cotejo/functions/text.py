Shuffle narrower rows in registry_key_audit

Symptom: The audit shuffled 234 MB to read 62 MB of tables.
Evidence: 213 MB were whole records sent column by column to find repeats, with 8 bytes and padding for each short code. Two more shuffles, by table and person and for a window, took 21 MB.
Fix: Each count shuffles only what it needs. Repeats are found with a record's text columns joined into one escaped text, so the comparison stays exact. People are counted from a scan of the key column, in one shuffle and without a window. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 512 -> 513 s, shuffle 2.47 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.67 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 1772 -> 1777 s, shuffle 15.39 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 4.00 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 515 -> 499 s, shuffle 2.41 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.66 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -77,6 +77,15 @@ def split_fields(line: str) -> Column:
     """)
 
 
+def join_texts(texts: Iterable[str]) -> Column:
+    """Several texts as one, which two rows share only if they agree in each of them.
+
+    Tabs part the texts, whose own tabs and backslashes are escaped. A lone backslash is a null.
+    """
+    escaped = (rf"replace(replace({text}, '\\', '\\\\'), '\t', '\\t')" for text in texts)
+    return F.concat_ws("\t", *(F.expr(rf"coalesce({text}, '\\')") for text in escaped))
+
+
 def header_names(header: str) -> Column:
     """The column names in a header line, trimmed and in lower case."""
     return F.transform(split_fields(header), lambda name: F.lower(F.trim(name)))

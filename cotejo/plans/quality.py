@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.catalog import CODE_LIST_OF, PERSON
 from cotejo.functions.labels import each_of
+from cotejo.functions.text import join_texts
 from cotejo.operators.groups import merge_lane, stack
 from cotejo.operators.joins import not_listed_in, with_key
 from cotejo.operators.profile import profile
@@ -29,36 +30,46 @@ def profile_tables(delivery: StoredDelivery) -> DataFrame:
     return _tagged({name: profile(delivery.stored(name)) for name in PERSON_TABLES})
 
 
+def _narrowed(records: DataFrame) -> DataFrame:
+    """The records with their text columns as one, which tells the same records apart.
+
+    A shuffle gives each column 8 bytes and pads its text, which outweighs the short codes.
+    """
+    texts = [name for name, kind in records.dtypes if kind == "string"]
+    return records.withColumn("_texts", join_texts(texts)).drop(*texts)
+
+
 def audit_keys(delivery: StoredDelivery) -> DataFrame:
-    """Per table, its null keys, repeated records, unknown people and heaviest key."""
+    """Per table, its null keys, repeated records, unknown people and heaviest key.
+
+    Only the repeats need whole records. All else is counted from the key column.
+    """
 
     def distinct_records(name: str) -> DataFrame:
         records = delivery.stored(name).drop("line_no")
-        return records.groupBy(*records.columns).count().select(PERSON, "count")
+        return _narrowed(records).distinct().selectExpr("1 AS n_distinct")
 
-    # After grouping, the window holds one row per table.
-    across_tables = Window.partitionBy(PERSON)
     keyed = f"{PERSON} IS NOT NULL"
-    audits = (
-        _tagged({name: distinct_records(name) for name in PERSON_TABLES})
-        .groupBy("table_name", PERSON)
-        .agg(F.sum("count").alias("n"), F.count("*").alias("n_distinct"))
-        .withColumns({
-            "on_roster": F.expr("max(table_name = 'b00')").over(across_tables),
-            "identified": F.expr("max(table_name = 'datos')").over(across_tables),
-        })
+    distinct = _tagged({name: distinct_records(name) for name in PERSON_TABLES})
+    people = (
+        _tagged({name: delivery.stored(name).select(PERSON) for name in PERSON_TABLES})
+        .groupBy(PERSON)
+        .agg(*(F.expr(f"count_if(table_name = '{name}') AS {name}") for name in PERSON_TABLES))
+        .withColumns({"on_roster": F.expr("b00 > 0"), "identified": F.expr("datos > 0")})
+        .unpivot([PERSON, "on_roster", "identified"], list(PERSON_TABLES), "table_name", "n")
+        .where("n > 0")
     )
     # An empty table is reported too, through a row that counts for nothing.
     every_table = delivery.spark.range(1).select(
         each_of(PERSON_TABLES).alias("table_name"), F.expr("0 AS n"), F.expr("0 AS n_distinct")
     )
     return (
-        stack(audits, every_table)
+        stack(people, distinct, every_table)
         .groupBy("table_name")
         .agg(
             F.expr("sum(n) AS n_rows"),
             F.expr(f"sum(if({keyed}, 0, n)) AS n_null_key"),
-            F.expr("sum(n - n_distinct) AS n_repeated"),
+            F.expr("sum(n) - sum(n_distinct) AS n_repeated"),
             F.expr(f"count({PERSON}) AS n_people"),
             F.expr(f"count_if({keyed} AND NOT on_roster) AS n_not_on_roster"),
             F.expr(f"count_if({keyed} AND NOT identified) AS n_without_identity"),
