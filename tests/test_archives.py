@@ -5,8 +5,10 @@ import tarfile
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cotejo.catalog import DATA_TABLES
 from cotejo.functions.text import code_page_characters
 from cotejo.plans import coverage, screening
 from cotejo.sources import archives
@@ -93,6 +95,28 @@ def test_parsing_leaves_the_settings_of_the_session_as_they_are(spark, tmp_path,
     assert spark.conf.getAll == before
 
 
+def test_any_session_writes_parsed_rows_without_sorting_them(spark, tmp_path, settings):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    write, allowed = DataFrameWriter.parquet, []
+
+    def watched(*args, **options):
+        allowed.append(int(spark.conf.get(setting)))
+        write(*args, **options)
+
+    settings({setting: "0"})
+    spark.conf.unset(setting)
+    rows = [{"id_persona": 7}, {"id_persona": 7}, {"id_persona": "?"}]
+    files = {name: table_file(name, *rows) for name in DATA_TABLES}
+    for number in range(2):
+        (tmp_path / f"id{number}--archive").write_bytes(archive_of(files))
+    with patch.object(DataFrameWriter, "parquet", watched):
+        packages = read_packages(spark, str(tmp_path)).parsed()
+    assert min(allowed) > len([*DATA_TABLES, archives.SUMMARY])
+    assert_same_rows(
+        packages.load_counts(), [(n, name, 3, 0, 1) for n in range(2) for name in DATA_TABLES]
+    )
+
+
 def test_an_archive_is_inflated_in_one_pass():
     large = table_file("PNC", *({"id_persona": number} for number in range(50_000)))
     content = archive_of({"a PNC and RUBPS": large, "PNC again": large, **FILES})
